@@ -1,0 +1,54 @@
+"""Finding the library's queries, and the plain SQL that states their results, by name."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import re
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame
+
+QUERY_PACKAGES = (
+    "plans",
+    "reports",
+    "quality",
+    "analytics",
+    "streaming",
+    "mining",
+    "sketches",
+    "models",
+)
+
+
+def queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of ``(spark, data_dir)`` in a package's ``queries`` module, by its name."""
+    found = {}
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"shoptrail.{package}.queries")
+        for name, function in vars(module).items():
+            is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
+                found[name] = function
+    return found
+
+
+def definition(name: str) -> str | None:
+    """The DuckDB SQL in ``<package>/sql/<name>.sql``, or None if there is no such file.
+
+    These statements say what a query returns as directly as possible, with no thought for scale.
+    ``${other}`` in one stands for the statement of that name.
+    """
+    for package in ("operators", *QUERY_PACKAGES):
+        source = resources.files(f"shoptrail.{package}") / "sql" / f"{name}.sql"
+        if source.is_file():
+            return re.sub(r"\$\{(\w+)\}", _included, source.read_text(encoding="utf-8"))
+    return None
+
+
+def _included(placeholder: re.Match) -> str:
+    statement = definition(placeholder[1])
+    if statement is None:
+        raise KeyError(f"no SQL file is named {placeholder[1]}")
+    return f"(\n{statement})"
