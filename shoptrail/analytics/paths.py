@@ -1,76 +1,70 @@
-"""The order in which sessions go through the funnel.
-
-A session's stages are spelled with one letter each, a minute at a time. The clock bounds what a
-minute can hold, repeated rows fall away before the shuffle, and a huge session is spread over up
-to 1,440 tasks.
-"""
+"""The order in which sessions go through the funnel."""
 
 from __future__ import annotations
 
+import datetime as dt
 import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import MINUTE, slot_start
-from shoptrail.functions.measures import percent
-from shoptrail.schemas import FUNNEL_STAGES, SESSION_KEY
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.functions.clock import slot_start
+from shoptrail.functions.measures import is_type, percent
+from shoptrail.functions.records import session_digest
+from shoptrail.operators.frames import stack
+from shoptrail.schemas import FUNNEL_STAGES
+from shoptrail.sources.scratch import checkpointed, stored
 
 TOP_PATHS = 50
 SHORT_PATH_STEPS = 1_000
+SLOT = dt.timedelta(minutes=5)
 
 STAGES = list(FUNNEL_STAGES)
 
 # Each stage's letter, in funnel order. Letters sort like the names, and so routes like the paths.
 LETTERS = [string.ascii_lowercase[sorted(STAGES).index(stage)] for stage in STAGES]
-STAGES_REACHED = ("viewed", "clicked", "carted", "purchased")
-
-
-def _collapsed(route: Column) -> Column:
-    return F.regexp_replace(route, r"(.)(?=\1)", "")
-
-
-def _minutes(events: DataFrame) -> DataFrame:
-    """Each session's minutes with their number of events and their collapsed ``route``."""
-    stage = F.nullifzero(F.array_position(F.lit(STAGES), F.col("event_type"))) - 1
-    steps = F.sort_array(F.collect_set(F.unix_micros("timestamp") * len(STAGES) + stage))
-    letters = F.transform(
-        steps, lambda step: F.get(F.lit(LETTERS), F.pmod(step, F.lit(len(STAGES))).cast("int"))
-    )
-    return events.groupBy(*SESSION_KEY, slot_start("timestamp", MINUTE).alias("minute")).agg(
-        F.count("*").alias("events"), _collapsed(F.array_join(letters, "")).alias("route")
-    )
 
 
-def _in_order(value: Column) -> Column:
-    """An aggregate that lists a value of each of a session's minutes, in time order."""
-    return F.sort_array(F.collect_list(F.struct("minute", value.alias("value"))))["value"]
+def _time_of(event_type: str) -> Column:
+    return F.when(is_type(event_type), F.col("timestamp"))
 
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per date, the sessions that bounce and those that pass each stage after the ones before it.
 
-    A minute is reduced to how far it takes a session from each stage that it may have reached.
+    If any four events are in order, then so are the first view, the first click after it, the last
+    purchase and the last cart before that. Two aggregations find these, and nothing is sorted.
     """
-
-    def advance(reached: int) -> Column:
-        found, further = F.lit(1), F.lit(reached)
-        for letter in LETTERS[reached:]:
-            found = F.position(F.lit(letter), F.col("route"), found)
-            further += (found > 0).cast("int")
-        return further
-
-    moves = _in_order(F.array(*map(advance, range(len(STAGES) + 1))))
-    reached = F.aggregate(moves, F.lit(0), lambda so_far, move: F.get(move, so_far))
-    sessions = _minutes(events).groupBy(*SESSION_KEY).agg(
-        F.sum("events").alias("events"), reached.alias("reached")
+    events = events.select(session_digest(), "date", "timestamp", "event_type")
+    sessions = stored(
+        events.groupBy("session", "date").agg(
+            F.count("*").alias("events"),
+            F.min(_time_of("page_view")).alias("first_view"),
+            F.max(_time_of("click")).alias("last_click"),
+            F.max(_time_of("add_to_cart")).alias("last_cart"),
+            F.max(_time_of("purchase")).alias("last_purchase"),
+        )
     )
-    return sessions.groupBy("date").agg(
-        F.count("*").alias("sessions"),
-        F.count_if(F.col("events") == 1).alias("bounced"),
-        *(F.count_if(F.col("reached") > n).alias(name) for n, name in enumerate(STAGES_REACHED)),
+    at = F.col("timestamp")
+    click = F.min(F.when(at >= F.col("first_view"), _time_of("click")))
+    cart = F.max(F.when(at <= F.col("last_purchase"), _time_of("add_to_cart")))
+    promising = sessions.where("first_view <= last_click AND first_view <= last_cart")
+    later_stages = (
+        events.where(is_type("click", "add_to_cart"))
+        .join(promising, ["session", "date"])
+        .groupBy("session", "date")
+        .agg((click <= F.max("last_cart")).alias("carted"), (click <= cart).alias("purchased"))
     )
+    conditions = {
+        "sessions": "events > 0",
+        "bounced": "events = 1",
+        "viewed": "first_view IS NOT NULL",
+        "clicked": "first_view <= last_click",
+        "carted": "carted",
+        "purchased": "purchased",
+    }
+    counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
+    return stack([sessions, later_stages]).groupBy("date").agg(*counts)
 
 
 def top_paths(
@@ -81,8 +75,8 @@ def top_paths(
     Long paths are at first only measured. Equal paths have equal lengths, so they need spelling
     out only if enough sessions share a length for one of them to make the list.
     """
-    minutes = _minutes(events.where(F.col("event_type").isin(STAGES)))
-    sessions = _measured_routes(minutes, short_steps)
+    slots = _slot_routes(events)
+    sessions = _measured_routes(slots, short_steps)
     counts = checkpointed(sessions.groupBy("steps", "route").agg(F.count("*").alias("sessions")))
 
     routes = counts.where("route IS NOT NULL").drop("steps")
@@ -90,8 +84,9 @@ def top_paths(
     needed = leaders[-1].sessions if len(leaders) == count else 1
     contending = counts.where(F.col("route").isNull() & (F.col("sessions") >= needed))
     if not contending.isEmpty():
-        long_sessions = sessions.join(contending, "steps", "left_semi")
-        routes = routes.unionByName(_whole_routes(minutes, long_sessions))
+        chosen = slots.join(sessions.join(contending, "steps", "left_semi"), "session", "left_semi")
+        whole = chosen.groupBy("session").agg(_joined(F.col("route")).alias("route"))
+        routes = stack([routes, whole.groupBy("route").agg(F.count("*").alias("sessions"))])
 
     order = [F.desc("sessions"), F.asc("route")]
     names = F.map_from_arrays(F.lit(LETTERS), F.lit(STAGES))
@@ -108,31 +103,45 @@ def top_paths(
     )
 
 
-def _session() -> Column:
-    return F.struct(*SESSION_KEY).alias("session")
+def _collapsed(parts: Column) -> Column:
+    return F.regexp_replace(F.array_join(parts, ""), r"(.)(?=\1)", "")
 
 
-def _measured_routes(minutes: DataFrame, short_steps: int) -> DataFrame:
+def _joined(route: Column) -> Column:
+    """An aggregate that strings the routes of a session's slots together."""
+    return _collapsed(F.sort_array(F.collect_list(F.struct("slot", route.alias("route"))))["route"])
+
+
+def _slot_routes(events: DataFrame) -> DataFrame:
+    """Each session's stages as a ``route`` of one letter per step, a few minutes at a time.
+
+    Repeated rows fall away before the shuffle, the clock bounds what a slot can hold, and a huge
+    session is spread over hundreds of tasks.
+    """
+    stage = F.array_position(F.lit(STAGES), F.col("event_type")) - 1
+    steps = F.sort_array(F.collect_set(F.unix_micros("timestamp") * len(STAGES) + stage))
+    letters = F.transform(
+        steps, lambda step: F.get(F.lit(LETTERS), F.pmod(step, F.lit(len(STAGES))).cast("int"))
+    )
+    slot = slot_start("timestamp", SLOT).alias("slot")
+    slots = events.where(is_type(*STAGES)).groupBy(session_digest(), slot)
+    return slots.agg(_collapsed(letters).alias("route"))
+
+
+def _measured_routes(slots: DataFrame, short_steps: int) -> DataFrame:
     """Each session's exact number of ``steps``, and its ``route`` if that is short.
 
-    Only the two ends of a long minute can merge with its neighbours, so its middle is counted
-    rather than shuffled.
+    Only the two ends of a long slot can merge with its neighbours, so its middle is counted rather
+    than shuffled.
     """
     is_long = F.length("route") > max(short_steps, 3)
     ends = F.concat_ws("*", F.substring("route", 1, 1), F.substring("route", -1, 1))
     outline = F.when(is_long, ends).otherwise(F.col("route"))
-    route = _collapsed(F.array_join(_in_order(outline), ""))
-    sessions = minutes.groupBy(_session()).agg(
-        route.alias("route"), F.sum(F.length("route") - F.length(outline)).alias("left_out")
+    sessions = slots.groupBy("session").agg(
+        _joined(outline).alias("route"),
+        F.sum(F.length("route") - F.length(outline)).alias("left_out"),
     )
     steps = F.length("route") + F.col("left_out")
     return sessions.select(
         "session", steps.alias("steps"), F.when(steps <= short_steps, F.col("route")).alias("route")
     )
-
-
-def _whole_routes(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
-    chosen = minutes.select(_session(), "minute", "route").join(sessions, "session", "left_semi")
-    route = _collapsed(F.array_join(_in_order(F.col("route")), ""))
-    routes = chosen.groupBy("session").agg(route.alias("route"))
-    return routes.groupBy("route").agg(F.count("*").alias("sessions"))

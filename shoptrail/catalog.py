@@ -38,15 +38,19 @@ def definition(name: str) -> str | None:
     """The DuckDB SQL in ``<package>/sql/<name>.sql``, or None if there is no such file.
 
     These statements say what a query returns as directly as possible, with no thought for scale.
-    ``${other}`` in one stands for the statement of that name.
     """
     for package in ("operators", *QUERY_PACKAGES):
         source = resources.files(f"shoptrail.{package}") / "sql" / f"{name}.sql"
         if source.is_file():
-            return re.sub(r"\$\{(\w+)\}", _included, source.read_text(encoding="utf-8"))
+            return expand(source.read_text(encoding="utf-8"))
     return None
 
 
+def expand(sql: str) -> str:
+    """Replace each ``${name}`` in a statement with the definition of that name."""
+    return re.sub(r"\$\{(\w+)\}", _included, sql)
+
+
 def _included(placeholder: re.Match) -> str:
     statement = definition(placeholder[1])
     if statement is None:

@@ -12,12 +12,12 @@ def session_id(date: Column) -> Column:
 
 
 def session_digest() -> Column:
-    """Sixteen bytes that stand for a session in wide shuffles.
+    """A ``session`` column of sixteen bytes, which shuffle and sort faster than its three parts.
 
     Unlike in the session id, no user id can run into the address, and null differs from empty.
     """
     parts = [F.octet_length("user_id"), F.unix_date("date"), F.col("user_id"), F.col("ip_address")]
-    return F.unhex(F.md5(F.concat_ws(" ", *parts)))
+    return F.unhex(F.md5(F.concat_ws(" ", *parts))).alias("session")
 
 
 def line_records(line: Column | str) -> Column:

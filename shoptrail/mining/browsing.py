@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.measures import is_type, total
+from shoptrail.functions.records import session_digest
 from shoptrail.operators.communities import communities
-from shoptrail.operators.components import both_ways
 from shoptrail.operators.fixed_point import fixed_point
+from shoptrail.operators.graphs import both_ways
 from shoptrail.operators.timeline import with_next
-from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.scratch import stored
 
 DAMPING = 0.85
@@ -27,9 +27,9 @@ def _is_product_view() -> Column:
 
 def view_steps(events: DataFrame) -> DataFrame:
     """Each distinct product view as ``source``, with its session's next and the seconds until it."""
-    views = events.where(_is_product_view()).select(*SESSION_KEY, "timestamp", "product_id")
+    views = events.where(_is_product_view()).select(session_digest(), "timestamp", "product_id")
     view = F.struct("product_id", "timestamp")
-    return with_next(views.distinct(), SESSION_KEY, view, ["product_id"]).select(
+    return with_next(views.distinct(), ["session"], view, ["product_id"]).select(
         F.col("product_id").alias("source"),
         F.col("next.product_id").alias("target"),
         seconds_between("timestamp", "next.timestamp").alias("seconds"),
@@ -87,11 +87,11 @@ def purchase_chance(events: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     )
     all_views = steps.agg(total("steps")).first()[0]
     precision = max(tolerance / max(all_views, 1), 1e-12)
-    chances = fixed_point(nodes, edges, allowed_residual=precision * F.col("value"))
+    chances = fixed_point(nodes, edges, allowed_residual=precision * F.abs("value"))
     return chances.select(
         F.col("node").alias("product_id"),
         "page_views",
-        F.least("value", F.lit(1.0)).alias("purchase_chance"),
+        F.least(F.abs("value"), F.lit(1.0)).alias("purchase_chance"),
     )
 
 
@@ -100,10 +100,10 @@ def _steps_to_purchase(events: DataFrame) -> DataFrame:
     product = F.when(is_type("page_view"), F.col("product_id")).alias("source")
     actions = (
         events.where(_is_product_view() | is_type("purchase"))
-        .groupBy(*SESSION_KEY, "timestamp", is_type("purchase").alias("buys"), product)
+        .groupBy(session_digest(), "timestamp", is_type("purchase").alias("buys"), product)
         .agg(F.count("*").alias("views"))
     )
-    followed = with_next(actions, SESSION_KEY, F.struct("buys", "source"), ["buys", "source"])
+    followed = with_next(actions, ["session"], F.struct("buys", "source"), ["buys", "source"])
     outcome = F.col("next.source").alias("target"), F.col("next.buys").alias("bought")
     return (
         followed.where("NOT buys")
@@ -132,10 +132,10 @@ def product_communities(events: DataFrame, catalog: DataFrame) -> DataFrame:
     A community is named after its smallest product id. A product that is never viewed along with
     another is a community of its own.
     """
-    found = communities(product_ties(events, catalog)).withColumnRenamed("node", "product_id")
-    members = catalog.join(found, "product_id", "left").withColumn(
-        "label", F.coalesce("label", "product_id")
-    )
+    ties = product_ties(events, catalog)
+    found = communities(ties.withColumns({end: F.xxhash64(end) for end in ("source", "target")}))
+    products = catalog.withColumn("node", F.xxhash64("product_id"))
+    members = products.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
     categories = members.groupBy("label", "category").agg(
         F.count("*").alias("products"), F.min("product_id").alias("first")
     )

@@ -31,7 +31,7 @@ def frequent_category_sequences(
 ) -> DataFrame:
     """Sequences of two to four categories that many sessions view at strictly increasing times."""
     viewed = events.where(is_type("page_view") & F.col("category").isNotNull())
-    views = stored(viewed.select(session_digest().alias("session"), "timestamp", "category"))
+    views = stored(viewed.select(session_digest(), "timestamp", "category"))
     lengths = stored(views.groupBy("session").count())
     sessions = lengths.count()
     needed = max(min_sessions, -(-sessions // one_in))

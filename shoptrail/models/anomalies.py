@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +22,34 @@ SUSPICIONS = {
 }
 SIGNALS = list(itertools.chain(*SUSPICIONS.values()))
 
-# Signals are binned by their logarithm. The last bin takes everything beyond 2 to the 50th.
-BINS_PER_DOUBLING = 4
-LAST_BIN = 200
+# Normal sessions reach up to this quantile of each signal.
+NORMAL_QUANTILE = 0.99
+FLAGGED_SCORE = 1.5
 
-FLAGGED_SHARE = 0.005
 
+def session_anomalies(events: DataFrame, flagged_score: float = FLAGGED_SCORE) -> DataFrame:
+    """Score how far every session lies beyond normal ones, and flag those that lie far beyond.
 
-def session_anomalies(events: DataFrame, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
-    """Score every session by how rarely sessions reach its values, and flag the highest scores.
-
-    What is normal is learnt as one histogram per signal. A signal adds the negative decimal
-    logarithm of the share of sessions that are at least as high, so a score of 6 reads as one in a
-    million. Unlike a clustering, this cannot mistake a group of alike crawlers for normal.
+    For each signal the median and the upper edge of normal sessions are learnt. On a logarithmic
+    scale, a value scores 0 up to the median and 1 at the edge, and a suspicion scores the root mean
+    square of its signals. Unlike a clustering, this cannot take a group of alike crawlers for
+    normal, and it flags nobody where nobody stands out.
     """
     sessions = checkpointed(_signals(events))
-    surprises = _learn_surprises(sessions)
-    crawler, fraud = (sum(surprises[name] for name in names) for names in SUSPICIONS.values())
-    scored = sessions.withColumns({"crawler_score": crawler, "fraud_score": fraud})
-    scored = scored.withColumn("score", F.col("crawler_score") + F.col("fraud_score"))
-    usual = scored.agg(F.percentile_approx("score", 1 - flagged_share)).first()[0]
-    suspicion = F.when(F.col("crawler_score") >= F.col("fraud_score"), "crawler").otherwise("fraud")
-    flagged = F.col("score") > F.lit(usual)
-    return scored.withColumns({"flagged": flagged, "suspicion": F.when(flagged, suspicion)})
+    quantiles = (F.percentile_approx(name, [0.5, NORMAL_QUANTILE], 2_000) for name in SIGNALS)
+    normal = dict(zip(SIGNALS, sessions.agg(*quantiles).first()))
+
+    def score(signals: Sequence[str]) -> Column:
+        squares = [_excess(name, *(normal[name] or (0, 0))) ** 2 for name in signals]
+        return F.sqrt(sum(squares) / len(squares))
+
+    scored = sessions.withColumns({f"{name}_score": score(of) for name, of in SUSPICIONS.items()})
+    highest = F.greatest("crawler_score", "fraud_score")
+    flagged = highest >= flagged_score
+    suspicion = F.when(F.col("crawler_score") == highest, "crawler").otherwise("fraud")
+    return scored.withColumns(
+        {"score": highest, "flagged": flagged, "suspicion": F.when(flagged, suspicion)}
+    )
 
 
 def _signals(events: DataFrame) -> DataFrame:
@@ -69,20 +75,7 @@ def _signals(events: DataFrame) -> DataFrame:
     )
 
 
-def _bin(signal: str) -> Column:
-    doublings = F.least(F.log2(F.col(signal) + 1), F.lit(LAST_BIN / BINS_PER_DOUBLING))
-    return F.floor(doublings * BINS_PER_DOUBLING).cast("int")
-
-
-def _learn_surprises(sessions: DataFrame) -> dict[str, Column]:
-    """For each signal, an expression that looks up how surprising a session's value is."""
-    bins = sessions.select(*(_bin(signal).alias(signal) for signal in SIGNALS))
-    histograms = bins.unpivot([], SIGNALS, "signal", "bin").groupBy("signal", "bin").count().collect()
-    surprises = {}
-    for signal in SIGNALS:
-        counts = {row.bin: row["count"] for row in histograms if row.signal == signal} or {0: 1}
-        from_top = (counts.get(index, 0) for index in range(max(counts), -1, -1))
-        at_least = list(itertools.accumulate(from_top))[::-1]
-        table = [math.log10(at_least[0] / reaching) for reaching in at_least]
-        surprises[signal] = F.get(F.lit(table), _bin(signal))
-    return surprises
+def _excess(signal: str, median: float, edge: float) -> Column:
+    """The edge counts as at least twice the median, so a nearly constant signal stays calm."""
+    normal_range = max(math.log1p(edge) - math.log1p(median), math.log(2))
+    return F.greatest(F.log1p(signal) - math.log1p(median), F.lit(0.0)) / normal_range

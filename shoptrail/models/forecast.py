@@ -21,6 +21,9 @@ SHARE_HALF_LIFE = 90
 # A day that misses the first fit by more than this many standard errors is a one-off.
 OUTLIER_ERRORS = 2.5
 
+# A trend read from a few days can be wild, so no forecast exceeds the best day by more than this.
+MAX_RECORD_FACTOR = 1.5
+
 RESULT_COLUMNS = {
     "category": "string",
     "date": "date",
@@ -82,4 +85,4 @@ def _shop_units(history: DataFrame, days: list[dt.date]) -> list[float]:
     model = learner.fit(usual.drop("prediction"))
     future = small_frame(history.sparkSession, zip(days), {"date": "date"}).select("date", features)
     predicted = dict(model.transform(future).select("date", F.exp("prediction")).collect())
-    return [predicted[day] for day in days]
+    return [min(predicted[day], MAX_RECORD_FACTOR * highest) for day in days]

@@ -53,9 +53,11 @@ def recommend(
     mixture, tastes = concurrently(
         events.sparkSession, lambda learn: learn(interactions), [_best_mixture, _ranked_tastes]
     )
-    open_choices = _described(_candidates(tastes, count), tastes).where("bought = 0")
-    scored = open_choices.withColumn("score", _likelihood(mixture))
-    lists = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count)
+    scored = _candidates(tastes, count).groupBy("user_id", "product_id").agg(
+        F.max(_likelihood(mixture)).alias("score"), F.max("bought").alias("bought")
+    )
+    order = [F.desc("score"), "product_id"]
+    lists = top_per_group(scored.where("bought = 0"), ["user_id"], order, count)
     return lists.select("user_id", "position", "product_id", "score")
 
 
@@ -82,6 +84,10 @@ def _tastes(interactions: DataFrame) -> _Tastes:
             F.sum("days").alias(f"{level}_days"), F.sum("bought").alias(f"{level}_bought")
         )
 
+    user_categories = stored(summed("user_category", "user_id", "category"))
+    users = user_categories.groupBy("user_id").agg(
+        *(F.sum(f"user_category_{name}").alias(f"user_{name}") for name in ("days", "bought"))
+    )
     products = summed("product", "product_id", "category").drop("product_bought")
     categories = products.groupBy("category").agg(F.sum("product_days").alias("category_days"))
     shares = products.join(categories, "category").select(
@@ -90,12 +96,8 @@ def _tastes(interactions: DataFrame) -> _Tastes:
         (F.col("product_days") / F.col("category_days")).alias("share_of_category"),
         (F.col("product_days") / interactions.agg(F.sum("days")).scalar()).alias("share_of_shop"),
     )
-    return _Tastes(
-        user_products=interactions.select("user_id", "product_id", "days", "bought"),
-        user_categories=summed("user_category", "user_id", "category"),
-        users=summed("user", "user_id"),
-        products=shares,
-    )
+    user_products = interactions.select("user_id", "product_id", "days", "bought")
+    return _Tastes(user_products, user_categories, users, shares)
 
 
 def _ranked_tastes(interactions: DataFrame) -> _Tastes:
@@ -106,14 +108,13 @@ def _ranked_tastes(interactions: DataFrame) -> _Tastes:
     return tastes._replace(products=stored(with_totals_before(ranked, order, {"in_shop": F.lit(1)})))
 
 
-def _described(choices: DataFrame, tastes: _Tastes) -> DataFrame:
-    """Add all that the likelihood needs to pairs of a known user and a known product."""
+def _described(user_products: DataFrame, tastes: _Tastes) -> DataFrame:
+    """Add all that the likelihood needs to the ``days`` of a known user with a known product."""
     return (
-        choices.join(tastes.user_products, ["user_id", "product_id"], "left")
-        .join(tastes.products, "product_id")
+        user_products.join(tastes.products, "product_id")
         .join(tastes.user_categories, ["user_id", "category"], "left")
         .join(tastes.users, "user_id")
-        .fillna(0, ["days", "bought", "user_category_days"])
+        .fillna(0, "user_category_days")
     )
 
 
@@ -127,9 +128,9 @@ def _likelihood(mixture: Mixture) -> Column:
 
 def _best_mixture(interactions: DataFrame) -> Mixture:
     """The mixture under which the earlier weeks make the latest one most likely."""
-    earlier = interactions.withColumn("days", F.col("days") - F.col("latest_days")).where("days > 0")
-    latest = interactions.where("latest_days > 0").select("user_id", "product_id")
-    explained = _described(latest, _tastes(earlier))
+    earlier = interactions.withColumn("days", F.col("days") - F.col("latest_days"))
+    latest = earlier.where("latest_days > 0").select("user_id", "product_id", "days")
+    explained = _described(latest, _tastes(earlier.where("days > 0")))
     fits = explained.agg(*(F.sum(F.log(_likelihood(mixture))) for mixture in MIXTURES)).first()
     return DEFAULT_MIXTURE if fits[0] is None else max(zip(fits, MIXTURES))[1]
 
@@ -140,16 +141,18 @@ def _candidates(tastes: _Tastes, count: int) -> DataFrame:
     Apart from the user's own products, the score only falls with popularity, within a category the
     user knows as well as across all others. So it is enough to go down each of these rankings by
     the list's length plus what the user has bought there. The lists are exact without scoring every
-    product for every user.
+    product for every user. A product can come up in several ways, of which the best informed has
+    the highest and true score.
     """
 
     def leaders(users: DataFrame, bought: str, key: list[str]) -> DataFrame:
         places = F.explode(F.sequence(F.lit(0), F.col(bought) + count - 1))
         return users.withColumn(key[-1], places).join(tastes.products, key)
 
+    known_categories = tastes.user_categories.join(tastes.users, "user_id")
     sources = [
-        tastes.user_products,
-        leaders(tastes.user_categories, "user_category_bought", ["category", "in_category_before"]),
+        _described(tastes.user_products, tastes),
+        leaders(known_categories, "user_category_bought", ["category", "in_category_before"]),
         leaders(tastes.users, "user_bought", ["in_shop_before"]),
     ]
-    return stack(source.select("user_id", "product_id") for source in sources).distinct()
+    return stack(sources).fillna(0, ["days", "bought", "user_category_days"])

@@ -30,8 +30,9 @@ def behaviour_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame
         return users.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        learner = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.005)
-        model = learner.fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        learner = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, solver="row")
+        model = learner.setSeed(seed).fit(points)
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         return unused, model.summary.trainingCost, model
 

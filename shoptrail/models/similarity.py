@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.mining.browsing import READING_SECONDS, product_ties
-from shoptrail.operators.components import relabelled
+from shoptrail.operators.graphs import relabelled
 from shoptrail.operators.nearest import nearest_neighbours
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources.scratch import small_frame, stored

@@ -3,81 +3,92 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.components import followed_by, relabelled
-from shoptrail.sources.scratch import stored
+from shoptrail.operators.graphs import followed_by, relabelled, sending_along
+from shoptrail.sources.scratch import checkpointed, stored
 
-SWEEPS_PER_LEVEL = 3
-FINAL_SWEEPS = 2
+SWEEPS_PER_LEVEL = 4
 MIN_MODULARITY_GAIN = 0.02
 
 # One node in this many rests in each sweep. If all moved at once, neighbours would swap for ever.
 RESTING_ONE_IN = 4
 
 
+class _Level:
+    """A stored graph whose nodes are the communities of the level before."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges = stored(edges)
+        inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
+        self.nodes = stored(
+            self.edges.groupBy(F.col("target").alias("node")).agg(
+                F.sum("weight").alias("degree"), F.sum(inside).alias("inside")
+            )
+        )
+        self.node_count, self.total_weight, self.modularity = self.nodes.selectExpr(
+            "count(*)",
+            "coalesce(sum(degree), 1)",
+            "coalesce(sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2), 0)",
+        ).first()
+
+    def contracted(self, labels: DataFrame) -> _Level:
+        merged = relabelled(self.edges, labels).groupBy("source", "target")
+        return _Level(merged.agg(F.sum("weight").alias("weight")))
+
+    def swept(self, seeds: Iterable[int], labels: DataFrame | None = None) -> DataFrame:
+        """The nodes' labels after one sweep per seed, starting from the given ones or all alone."""
+        if labels is None:
+            members = self.nodes.selectExpr("node", "degree", "node AS label")
+        else:
+            members = stored(self.nodes.join(labels, "node").select("node", "degree", "label"))
+        degrees = self.nodes.selectExpr("node AS target", "degree")
+        # An edge without weight to itself lets a node consider staying where it is.
+        ties = self.edges.where("source != target").join(degrees, "target").unionByName(
+            degrees.selectExpr("*", "target AS source", "0D AS weight")
+        )
+        with sending_along(ties, self.node_count) as send:
+            for seed in seeds:
+                volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+                offers = send(members.drop("degree").join(volumes, "label"))
+                members = checkpointed(self._best_offers(offers, str(seed)))
+        return stored(members.select("node", "label"))
+
+    def _best_offers(self, offers: DataFrame, seed: str) -> DataFrame:
+        """Each node picks the community it is tied to most beyond chance, or none if none is."""
+        draw = F.xxhash64(F.lit(seed), "target")
+        choices = offers.groupBy("target", "degree", "label", "volume").agg(
+            F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays")
+        )
+        gain = F.expr(f"weight - degree * (volume - IF(stays, degree, 0)) / {self.total_weight}D")
+        best = F.max(F.struct(gain.alias("gain"), "stays", "label"))
+        return (
+            choices.where(F.col("stays") | (F.pmod(draw, F.lit(RESTING_ONE_IN)) > 0))
+            .groupBy("target", "degree")
+            .agg(F.when(best["gain"] < 0, draw).otherwise(best["label"]).alias("label"))
+            .withColumnRenamed("target", "node")
+        )
+
+
 def communities(edges: DataFrame) -> DataFrame:
     """Give each ``node`` the ``label`` of its community.
 
-    ``edges`` lists every tie in both directions, as ``source``, ``target`` and a positive
-    ``weight``. In a sweep, nodes move to the neighbouring community that raises modularity most.
-    After a few, the communities become the nodes of a smaller graph, until that gains too little.
-    Last, the original nodes may move once more.
+    ``edges`` lists every tie between numbered nodes in both directions, with a positive ``weight``.
+    In a sweep, nodes move to the neighbouring community that raises modularity most. After a few,
+    the communities become the nodes of a smaller graph, until that gains too little. Last, the
+    original nodes may move once more.
     """
-    graph = original = stored(edges)
-    total_weight = original.agg(F.sum("weight")).first()[0]
-    seeds = itertools.count()
-
-    def swept(ties: DataFrame, members: DataFrame, sweeps: int) -> DataFrame:
-        for _ in range(sweeps):
-            members = stored(_sweep(ties, members, total_weight, next(seeds)))
-        return members
-
-    labels, reached = None, -1.0
-    while True:
-        members = swept(graph, _degrees(graph).withColumn("label", F.col("node")), SWEEPS_PER_LEVEL)
-        labels = members if labels is None else followed_by(labels, members)
-        merged = relabelled(graph, members).groupBy("source", "target")
-        graph = stored(merged.agg(F.sum("weight").alias("weight")))
-        previous, reached = reached, _modularity(graph, total_weight)
-        if reached - previous < MIN_MODULARITY_GAIN:
-            break
-    members = stored(_degrees(original).join(labels.select("node", "label"), "node"))
-    return swept(original, members, FINAL_SWEEPS).select("node", "label")
-
-
-def _degrees(graph: DataFrame) -> DataFrame:
-    return graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-
-
-def _sweep(graph: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """Let each node pick the community it is tied to most beyond what chance would give."""
-    neighbours = members.select(F.col("node").alias("target"), "label")
-    offers = graph.where("source != target").join(neighbours, "target")
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    choices = (
-        offers.select(F.col("source").alias("node"), "label", "weight")
-        .unionByName(members.select("node", "label", F.lit(0.0).alias("weight")))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "label")
-        .join(members.withColumnRenamed("label", "current"), "node")
-    )
-    stays = F.col("label") == F.col("current")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0.0)
-    gain = F.col("weight") - F.col("degree") * others / F.lit(total_weight)
-    awake = F.pmod(F.xxhash64(F.lit(str(seed)), "node"), F.lit(RESTING_ONE_IN)) > 0
-    best = F.max(F.struct(gain, stays, "label"))["label"]
-    return choices.where(stays | awake).groupBy("node", "degree").agg(best.alias("label"))
-
-
-def _modularity(graph: DataFrame, total_weight: float) -> float:
-    """The modularity of a graph whose nodes are the communities."""
-    inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
-    whole = F.lit(total_weight)
-    parts = graph.groupBy("source").agg(
-        (F.sum(inside) / whole - (F.sum("weight") / whole) ** 2).alias("part")
-    )
-    return parts.agg(F.sum("part")).first()[0] or 0.0
+    sweeps = itertools.count()
+
+    def seeds() -> Iterable[int]:
+        return itertools.islice(sweeps, SWEEPS_PER_LEVEL)
+
+    level = original = _Level(edges)
+    labels = moves = level.swept(seeds())
+    while (coarser := level.contracted(moves)).modularity - level.modularity >= MIN_MODULARITY_GAIN:
+        level, moves = coarser, coarser.swept(seeds())
+        labels = followed_by(labels, moves)
+    return original.swept(seeds(), labels)

@@ -5,31 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.graphs import both_ways, followed_by, relabelled
 from shoptrail.sources.scratch import stored
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge from ``source`` to ``target`` together with its reverse."""
-    others = [name for name in edges.columns if name not in ("source", "target")]
-    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
-
-
-def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge with the ``label`` of that ``node``."""
-    for end in ("source", "target"):
-        of_end = labels.select(F.col("node").alias(end), "label")
-        edges = edges.join(of_end, end).drop(end).withColumnRenamed("label", end)
-    return edges
-
-
-def followed_by(labels: DataFrame, further: DataFrame) -> DataFrame:
-    """Move each ``node`` on to the label that its own ``label`` has, if that has one."""
-    onward = further.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    joined = labels.join(onward, "label", "left")
-    return joined.select("node", F.coalesce("onward", "label").alias("label"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge to another the ``label`` of one node of its component.
 
@@ -37,20 +16,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves (Bögeholz, Brand and Todor, 2020). Each level shrinks it by a constant factor, so even a
     long chain takes a logarithmic number of ever cheaper levels, and finished components drop out.
     """
-
-    def between_different_nodes(links: DataFrame) -> DataFrame:
-        ends = F.least("source", "target").alias("source"), F.greatest("source", "target")
-        return stored(links.where("source != target").select(ends[0], ends[1].alias("target")).distinct())
-
-    levels = []
-    edges = between_different_nodes(edges)
+    levels: list[DataFrame] = []
+    edges = stored(_simple(edges))
     while not levels or not edges.isEmpty():
-        around = both_ways(edges).withColumn("near", F.explode(F.array("source", "target")))
-        lowest = F.min_by("near", F.xxhash64(F.lit(len(levels)), "near"))
-        levels.append(stored(around.groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))))
-        edges = between_different_nodes(relabelled(edges, levels[-1]))
+        levels.append(stored(_moves(edges, seed=len(levels))))
+        edges = stored(_simple(relabelled(edges, levels[-1])))
 
     labels = levels.pop()
     while levels:
         labels = followed_by(levels.pop(), labels)
     return labels
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each two different nodes' edge, once."""
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    return edges.where("source != target").selectExpr(*ends).distinct()
+
+
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    around = both_ways(edges).withColumn("near", F.explode(F.array("source", "target")))
+    lowest = F.min_by("near", F.xxhash64(F.lit(str(seed)), "near"))
+    return around.groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))

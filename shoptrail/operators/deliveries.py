@@ -1,4 +1,4 @@
-"""Which run dates a table of deliveries holds."""
+"""Finding, choosing and arranging the run dates of a table of deliveries."""
 
 from __future__ import annotations
 
@@ -14,6 +14,23 @@ def run_dates(deliveries: DataFrame) -> list[dt.date]:
     return sorted(row.run_date for row in deliveries.select("run_date").distinct().collect())
 
 
+def arranged_by_run_date(deliveries: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """The rows, ready to be written to daily folders, and their run dates.
+
+    A large table of deliveries is usually stored in the order they came, and shuffling it would
+    cost more than all else. So rows are only rebalanced if their tasks would each write to many
+    folders, or would leave most cores idle.
+    """
+    pieces = deliveries.select("run_date", F.spark_partition_id().alias("task")).distinct()
+    days = pieces.groupBy("run_date").agg(F.count("*"), F.max("task") + 1).collect()
+    files = sum(count for _, count, _ in days)
+    tasks = max((reach for *_, reach in days), default=0)
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if files > 2 * (tasks + len(days)) or 2 * tasks < cores:
+        deliveries = deliveries.hint("rebalance", "run_date")
+    return deliveries, sorted(day for day, *_ in days)
+
+
 def of_run_dates(deliveries: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """The rows of the given run dates, as a filter that reaches the scan."""
     return deliveries.where(F.col("run_date").isin(list(days)))

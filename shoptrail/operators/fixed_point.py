@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.frames import broadcast_if_small
+from shoptrail.operators.frames import stack
+from shoptrail.operators.graphs import relabelled, sending_along
 from shoptrail.sources.scratch import checkpointed, stored
 
 STEPS_PER_CYCLE = 6
-MAX_CYCLES = 500
+CYCLES_BEFORE_SHORTCUTS = 8
+MAX_SHORTCUTS = 500
 
 # A cycle that leaves more of the squared residual than this has stalled, and takes plain steps.
 STALLED = 0.9
@@ -21,53 +24,47 @@ STALLED = 0.9
 def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) -> DataFrame:
     """Solve ``value(target) = constant(target) + sum of weight * value(source)`` over the edges.
 
-    ``nodes`` has ``node``, ``constant`` and ``importance``, and gains ``value``. ``edges`` has
-    ``source``, ``target`` and ``weight``. Iteration ends when no node's equation is off by more
-    than ``allowed_residual``, which may depend on its ``value``.
+    ``nodes`` has ``node``, ``constant`` and ``importance``, and gains ``value``. Iteration ends
+    when no node's equation is off by more than ``allowed_residual``, which may use its ``value``.
 
     Each cycle pushes the residual a few steps along the edges, and then mixes those steps so that
     the least residual is left, weighted by importance (restarted GMRES; Saad and Schultz, 1986).
     That takes far fewer passes than plain iteration, above all where value circles for long. Only
-    the few inner products of each cycle leave the executors.
+    a few inner products per cycle leave the executors.
     """
-    numbered = stored(nodes.withColumn("id", F.monotonically_increasing_id()))
+    numbered = stored(nodes.withColumn("label", F.monotonically_increasing_id()))
     node_count = numbered.count()
-    links = stored(_links(numbered, edges))
-    state = numbered.select(
-        "id", "importance", F.lit(0.0).alias("value"), F.col("constant").alias("residual")
-    )
-    for _ in range(MAX_CYCLES):
-        if state.where(F.abs("residual") > allowed_residual).isEmpty():
-            return numbered.join(state.select("id", "value"), "id").drop("id")
-        state = _mixed(checkpointed(_pushed(state, links, node_count)))
-    raise RuntimeError(f"the values did not settle within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
-
-
-def _links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges between node ids, and a link without weight that hands each node its own row."""
-    for end in ("source", "target"):
-        ids = numbered.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))
-        edges = edges.join(ids, end)
-    own = numbered.select(F.col("id").alias("source_id"), F.col("id").alias("target_id"))
-    return edges.select("source_id", "target_id", "weight").unionByName(own, allowMissingColumns=True)
-
-
-def _pushed(state: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
+    links = stored(relabelled(edges.select("source", "target", "weight"), numbered))
+    state = numbered.selectExpr("label AS node", "importance", "0D AS value", "constant AS residual")
+
+    # A link without weight hands each node its own row, which saves a join in every step.
+    own_rows = numbered.selectExpr("label AS source", "label AS target")
+    for shortcuts in range(MAX_SHORTCUTS):
+        with sending_along(stack([links, own_rows]), node_count) as send:
+            for _ in range(1 if shortcuts else CYCLES_BEFORE_SHORTCUTS):
+                state = _mixed(checkpointed(_pushed(state, send)))
+                if not state.where(F.abs("residual") > allowed_residual).count():
+                    values = state.selectExpr("node AS label", "value")
+                    return numbered.join(values, "label").drop("label")
+        state, links = _with_shortcuts(state, links)
+    raise RuntimeError("the values did not settle")
+
+
+def _pushed(state: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``step_0``, the residual, and what arrives of it after each further step."""
-    state = state.withColumnRenamed("residual", "step_0")
+    state, kept = state.withColumnRenamed("residual", "step_0"), ["importance", "value"]
     for step in range(STEPS_PER_CYCLE):
-        sources = broadcast_if_small(state.withColumnRenamed("id", "source_id"), node_count)
-        kept = (f"sum(IF(weight IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:])
-        arrived = f"sum(coalesce(weight, 0) * step_{step}) AS step_{step + 1}"
-        targets = links.join(sources, "source_id").groupBy(F.col("target_id").alias("id"))
-        state = targets.agg(*map(F.expr, (*kept, arrived)))
+        kept.append(f"step_{step}")
+        sums = [f"sum(IF(weight IS NULL, {name}, 0)) AS {name}" for name in kept]
+        sums.append(f"sum(coalesce(weight, 0) * step_{step}) AS step_{step + 1}")
+        state = send(state).groupBy(F.col("target").alias("node")).agg(*map(F.expr, sums))
     return state
 
 
 def _mixed(pushed: DataFrame) -> DataFrame:
     """Add the mix of steps to the value that leaves the least residual."""
-    steps = range(STEPS_PER_CYCLE)
-    removed = [f"(step_{step} - step_{step + 1})" for step in steps]
+    steps = [f"step_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+    removed = [f"({step} - {following})" for step, following in itertools.pairwise(steps)]
     products = _inner_products(pushed, [*removed, "step_0"])
     gram, overlap, before = products[:-1, :-1], products[:-1, -1], products[-1, -1]
 
@@ -77,11 +74,11 @@ def _mixed(pushed: DataFrame) -> DataFrame:
     if before - shares @ overlap >= STALLED * before:
         shares = np.ones(STEPS_PER_CYCLE)
 
-    gained = " + ".join(f"shares[{step}] * step_{step}" for step in steps)
-    settled = " + ".join(f"shares[{step}] * {removed[step]}" for step in steps)
-    return pushed.withColumn("shares", F.lit(shares.tolist())).selectExpr(
-        "id", "importance", f"value + {gained} AS value", f"step_0 - ({settled}) AS residual"
-    )
+    def mix(vectors: list[str]) -> str:
+        return " + ".join(f"{share}D * {vector}" for share, vector in zip(shares.tolist(), vectors))
+
+    value, residual = f"value + {mix(steps)}", f"step_0 - ({mix(removed)})"
+    return pushed.selectExpr("node", "importance", f"{value} AS value", f"{residual} AS residual")
 
 
 def _inner_products(rows: DataFrame, vectors: list[str]) -> np.ndarray:
@@ -89,5 +86,24 @@ def _inner_products(rows: DataFrame, vectors: list[str]) -> np.ndarray:
     sums = rows.selectExpr(*(f"sum(importance * {vectors[i]} * {vectors[j]})" for i, j in pairs))
     products = np.zeros((len(vectors), len(vectors)))
     for (i, j), product in zip(pairs, sums.first()):
-        products[i, j] = products[j, i] = product
+        products[i, j] = products[j, i] = product or 0.0
     return products
+
+
+def _with_shortcuts(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Substitute each node that has a single source into the equations that use it.
+
+    The solution and the number of links stay the same, but a chain, such as a crawler leaves
+    through products that nobody else views, becomes half as long.
+    """
+    sole = links.groupBy(F.col("target").alias("source")).agg(
+        F.max("source").alias("origin"), F.max("weight").alias("share"), F.count("*").alias("links")
+    )
+    routes = stored(links.join(sole.where("links = 1"), "source", "left"))
+    skipped = routes.where("origin IS NOT NULL").join(state, F.col("source") == F.col("node"))
+    gains = skipped.selectExpr("target AS node", "weight * residual AS residual")
+    sums = (F.sum(name).alias(name) for name in state.columns[1:])
+    shorter = routes.selectExpr(
+        "coalesce(origin, source) AS source", "target", "weight * coalesce(share, 1) AS weight"
+    )
+    return stored(stack([state, gains]).groupBy("node").agg(*sums)), shorter

@@ -1,4 +1,4 @@
-"""Small helpers for combining frames."""
+"""Combining frames."""
 
 from __future__ import annotations
 
@@ -6,17 +6,8 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames below each other by column name. A column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
-def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a counted frame of fixed-width columns if it is small, else leave it to a shuffle."""
-    row_bytes = 8 * (len(numbers.columns) + 1)
-    return F.broadcast(numbers) if row_count * row_bytes <= MAX_BROADCAST_BYTES else numbers

@@ -48,7 +48,8 @@ def _cells(units: DataFrame, cells: int) -> tuple[DataFrame, np.ndarray | None]:
     if cells < 2:
         return units.withColumn("cell", F.lit(0)), None
     points = units.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=cells, maxIter=5, initMode="random", seed=0, predictionCol="cell").fit(points)
+    learner = KMeans(k=cells, maxIter=5, initMode="random", solver="row", seed=0)
+    model = learner.setPredictionCol("cell").fit(points)
     return model.transform(points).drop("features"), np.array(model.clusterCenters())
 
 

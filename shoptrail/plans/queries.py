@@ -59,7 +59,7 @@ def generate_events(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
     """Land a synthetic stand-in for every delivery: as many events, but no real user among them."""
     volumes = ShopTables(spark, data_dir).bronze_events().groupBy("run_date").count().collect()
     lake = _new_lake(spark)
-    lake.land_events(synthetic.generate_events(spark, dict(volumes), seed), clustered=True)
+    lake.land_events(synthetic.generate_events(spark, dict(volumes), seed))
     return lake.bronze.read()
 
 

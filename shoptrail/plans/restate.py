@@ -8,8 +8,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import cleaning
+from shoptrail.operators import cleaning, gold
 from shoptrail.operators.deliveries import run_dates
+from shoptrail.operators.frames import stack
 from shoptrail.schemas import SILVER_COLUMNS, USERS
 from shoptrail.session import prepare
 from shoptrail.sources import files
@@ -65,8 +66,8 @@ class EventDateTables:
 
 
 def _daily_users(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("date").agg(
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count("*").alias("total_events"),
-        F.count_distinct("run_date").alias("run_dates"),
-    )
+    """Run dates are counted apart, from folder names alone. A second distinct count in the same
+    aggregation would have every event handled three times."""
+    deliveries = silver.groupBy("date").agg(F.count_distinct("run_date").alias("run_dates"))
+    both = stack([gold.daily_active_users(silver), deliveries])
+    return both.groupBy("date").agg(*(F.max(name).alias(name) for name in both.columns[1:]))

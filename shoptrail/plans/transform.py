@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shoptrail.operators import cleaning
-from shoptrail.operators.deliveries import run_dates
+from shoptrail.operators.deliveries import arranged_by_run_date
 from shoptrail.operators.gold import gold_tables
 from shoptrail.schemas import SALES, USERS, WarehouseTable
 from shoptrail.session import concurrently
@@ -54,6 +54,6 @@ def transform(lake: Lake, days: Sequence[dt.date]) -> None:
 
 def transform_delivery(lake: Lake, bronze: DataFrame) -> None:
     """Take already decoded raw events to gold, replacing exactly the run dates they belong to."""
-    days = run_dates(bronze)
-    lake.silver.replace(cleaning.to_silver(bronze), days)
+    arranged, days = arranged_by_run_date(bronze)
+    lake.silver.replace(cleaning.to_silver(arranged), days, clustered=True)
     build_gold(lake, days)

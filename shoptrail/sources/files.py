@@ -55,13 +55,17 @@ class Folder:
 
     def add_text(self, relative: str, text: str) -> None:
         """Add a small file. It appears whole or not at all, and never replaces another."""
-        if self.exists(relative):
-            raise FileExistsError(self._path(relative).toString())
-        draft = self._path(f".{relative}.draft")
-        stream = self._file_system.create(draft, True)
+        draft = f".{relative}.draft"
+        stream = self._file_system.create(self._path(draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path(relative)):
-            raise OSError(f"could not write {self._path(relative).toString()}")
+        self.move(draft, relative)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or subfolder a new path, where nothing may exist yet."""
+        if self.exists(target):
+            raise FileExistsError(self._path(target).toString())
+        if not self._file_system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {self._path(target).toString()}")

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.clock import day_folder_columns, run_date_of_folder
+from shoptrail.operators.deliveries import arranged_by_run_date
 from shoptrail.schemas import (
     DAY_FOLDER_COLUMNS,
     EVENT_COLUMNS,
@@ -110,10 +111,12 @@ class Lake:
             for table in WAREHOUSE_TABLES
         }
 
-    def land_events(self, events: DataFrame, days: Iterable[dt.date] = (), **layout) -> None:
+    def land_events(self, events: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write raw events as JSON lines. Each run date replaces its earlier copy."""
-        self.bronze.replace(events, days, **layout)
+        arranged, _ = arranged_by_run_date(events)
+        self.bronze.replace(arranged, days, clustered=True)
 
     def land_lines(self, lines: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write undecoded lines as they are. Any of ``days`` without lines gets an empty file."""
-        self.bronze_lines.replace(lines, days, order_by=["line_id"])
+        arranged, _ = arranged_by_run_date(lines)
+        self.bronze_lines.replace(arranged, days, clustered=True, order_by=["line_id"])

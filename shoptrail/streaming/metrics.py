@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import HOUR
 from shoptrail.functions.measures import conversion_rate, funnel_counts, is_type
 from shoptrail.operators import cleaning, gold
 from shoptrail.operators.ranking import top_per_group
@@ -12,7 +13,7 @@ from shoptrail.schemas import FUNNEL_STAGES, SALES, USERS
 from shoptrail.streaming.job import UpsertJob, punctual_events, sightings
 
 TRENDING_PRODUCTS = 5
-TRENDING_WINDOW = "6 hours"
+TRENDING_HOURS = 6
 
 
 def _with_window_start(batch: DataFrame, name: str) -> DataFrame:
@@ -95,7 +96,9 @@ class HourlyFunnel(UpsertJob):
 class TrendingProducts(UpsertJob):
     """The most viewed products of every six-hour window that starts on the hour.
 
-    Counts only grow, so a window's new leaders are among its old ones and the batch's updates.
+    One state row counts a product's views for all 24 windows that start on a day, which takes a
+    tenth of the state that a row per window would. Counts only grow, so a window's new leaders are
+    among its old ones and the batch's updates.
     """
 
     columns = {
@@ -108,11 +111,19 @@ class TrendingProducts(UpsertJob):
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         views = punctual_events(arrivals.where(is_type("page_view") & F.isnotnull("product_id")))
-        windows = views.groupBy(F.window("timestamp", TRENDING_WINDOW, "1 hour"), "product_id")
-        return windows.agg(F.count("*").alias("page_views"))
+        day = F.window("timestamp", f"{23 + TRENDING_HOURS} hours", "24 hours")
+        hour = F.timestamp_diff("HOUR", F.col("window.start"), F.col("timestamp"))
+        counts = (F.count_if(F.col("hour").between(at, at + TRENDING_HOURS - 1)) for at in range(24))
+        days = views.select(day, "timestamp", "product_id").withColumn("hour", hour)
+        return days.groupBy("window", "product_id").agg(F.array(*counts).alias("counts"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return self._leaders(_with_window_start(batch, "window_start"))
+        windows = batch.select("*", F.posexplode("counts").alias("hour", "page_views"))
+        start = F.col("day") + F.col("hour") * F.lit(HOUR)
+        counts = _with_window_start(windows.where("page_views > 0"), "day").select(
+            "month", start.alias("window_start"), "product_id", "page_views"
+        )
+        return self._leaders(counts)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         products = rows.groupBy("month", "window_start", "product_id")

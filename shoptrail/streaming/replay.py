@@ -6,11 +6,11 @@ each wave and restarted from its checkpoint for the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from shoptrail.operators.deliveries import of_run_dates, run_dates, split_evenly
+from shoptrail.session import concurrently
+from shoptrail.sources import files
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import new_folder
 from shoptrail.streaming.job import StreamJob
@@ -18,32 +18,32 @@ from shoptrail.streaming.job import StreamJob
 WAVES = 3
 
 
-def replay_events(job: StreamJob, bronze: DataFrame, waves: int = WAVES) -> DataFrame:
-    """Let decoded raw events arrive as Parquet files, and return the job's result."""
-    inbox = new_folder(job.spark, "inbox")
-
-    def deliver(wave: DataFrame) -> DataFrame:
-        wave.write.mode("append").parquet(inbox)
-        return job.spark.readStream.schema(bronze.schema).parquet(inbox)
+def _in_waves(history: DataFrame, count: int) -> list[DataFrame]:
+    return [of_run_dates(history, days) for days in split_evenly(run_dates(history), count)]
 
-    return _replay(job, bronze, deliver, waves)
 
+def replay_events(job: StreamJob, bronze: DataFrame, wave_count: int = WAVES) -> DataFrame:
+    """Let decoded raw events arrive as Parquet files, and return the job's result."""
+    inbox, waves = new_folder(job.spark, "inbox"), _in_waves(bronze, wave_count)
 
-def replay_lines(job: StreamJob, lines: DataFrame, decoded: bool, waves: int = WAVES) -> DataFrame:
-    """Let raw lines land in a lake, which the job reads ``decoded`` to records or line by line."""
-    lake = Lake(job.spark, new_folder(job.spark, "lake"))
-
-    def deliver(wave: DataFrame) -> DataFrame:
-        lake.land_lines(wave)
-        return (lake.bronze if decoded else lake.bronze_lines).arrivals()
+    def prepare_wave(number: int) -> None:
+        waves[number].write.parquet(files.join(inbox, f"waiting-{number}"))
 
-    return _replay(job, lines, deliver, waves)
+    concurrently(job.spark, prepare_wave, range(len(waves)))
+    for number, wave in enumerate(waves):
+        files.Folder(job.spark, inbox).move(f"waiting-{number}", f"arrived-{number}")
+        arrivals = job.spark.readStream.schema(bronze.schema).parquet(files.join(inbox, "arrived-*"))
+        job.catch_up(arrivals, settle=wave is waves[-1])
+    return job.read()
 
 
-def _replay(
-    job: StreamJob, history: DataFrame, deliver: Callable[[DataFrame], DataFrame], waves: int
+def replay_lines(
+    job: StreamJob, lines: DataFrame, decoded: bool, wave_count: int = WAVES
 ) -> DataFrame:
-    schedule = split_evenly(run_dates(history), waves)
-    for days in schedule:
-        job.catch_up(deliver(of_run_dates(history, days)), settle=days is schedule[-1])
+    """Let raw lines land in a lake, which the job reads ``decoded`` to records or line by line."""
+    lake, waves = Lake(job.spark, new_folder(job.spark, "lake")), _in_waves(lines, wave_count)
+    landed = lake.bronze if decoded else lake.bronze_lines
+    for wave in waves:
+        lake.land_lines(wave)
+        job.catch_up(landed.arrivals(), settle=wave is waves[-1])
     return job.read()

@@ -7,8 +7,8 @@ import pytest
 from shoptrail.session import start_session
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.warehouse import ParquetWarehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,38 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each kind of input that a query must get right."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sample", "large_sample"])
+def realistic_dir(request) -> str:
+    """Inputs with enough pattern in them to measure accuracy."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -3,21 +3,16 @@
 import pytest
 
 from shoptrail import catalog
-from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 
 QUERIES = catalog.queries()
-DEFINED = [name for name in QUERIES if catalog.definition(name)]
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    tables = odd_tables() if request.param == "odd" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
-
-
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.definition(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), catalog.definition(name), data_dir)
+
+
+def test_including_an_unknown_definition_is_an_error():
+    with pytest.raises(KeyError, match="no_such_table"):
+        catalog.expand("FROM ${no_such_table}")
