@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans.daily import DayReport, RunOptions, run_days
+from shoptrail.plans.daily import DayReport, RunOptions, RunStopped, StopSignal, never, run_days
 from shoptrail.sources.journal import Journal
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import small_frame
@@ -44,14 +44,28 @@ class RunLog:
         self.spark = spark
         self._journal = Journal(spark, path)
 
-    def mark(self, days: Iterable[dt.date], status: str) -> None:
-        self._append(Outcome(day, status) for day in days)
-
-    def record(self, reports: Iterable[DayReport]) -> None:
+    def run(
+        self,
+        lake: Lake,
+        warehouse: WritableWarehouse,
+        days: Sequence[dt.date],
+        options: RunOptions = RunOptions(),
+        should_stop: StopSignal = never,
+    ) -> list[DayReport]:
+        """Do the daily run for some dates, recording its start and how it ended."""
+        self._append(Outcome(day, "started") for day in days)
+        try:
+            reports = run_days(lake, warehouse, days, options, should_stop)
+        except RunStopped:
+            raise
+        except Exception:
+            self._append(Outcome(day, "error") for day in days)
+            raise
         self._append(
             Outcome(day.run_date, day.status, day.gate.bronze_count, day.gate.silver_count)
             for day in reports
         )
+        return reports
 
     def _append(self, outcomes: Iterable[Outcome]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
@@ -70,10 +84,6 @@ class RunLog:
         return small_frame(self.spark, self.outcomes().values(), OUTCOME_COLUMNS)
 
 
-class _Stopped(Exception):
-    """The caller asked the backfill to stop."""
-
-
 def backfill(
     lake: Lake,
     warehouse: WritableWarehouse,
@@ -83,41 +93,33 @@ def backfill(
     *,
     options: RunOptions = RunOptions(),
     dates_per_step: int = DATES_PER_STEP,
-    should_stop: Callable[[str, Sequence[dt.date]], bool] = lambda stage, days: False,
+    should_stop: StopSignal = never,
 ) -> bool:
     """Run every delivered date from ``first`` to ``last`` that the log does not show as finished.
 
     Dates go through in steps of several, so that Spark gets few large jobs and a stop loses one
     step at most. Every stage replaces what it writes, so a half-done date is simply done again.
+    If a step ends in an error, its dates are tried one by one, so that one cannot block the others.
     ``should_stop`` is asked before each stage, for example to keep within a maintenance window.
     Returns whether the backfill reached its end.
     """
 
     def run_step(days: Sequence[dt.date]) -> None:
-        def stop_if_asked(stage: str) -> None:
-            if should_stop(stage, days):
-                raise _Stopped
-
-        run_log.mark(days, "started")
         try:
-            reports = run_days(lake, warehouse, days, options, stop_if_asked)
-        except _Stopped:
+            run_log.run(lake, warehouse, days, options, should_stop)
+        except RunStopped:
             raise
         except Exception:
             log.exception("the run of %s to %s failed", days[0], days[-1])
-            if len(days) == 1:
-                run_log.mark(days, "error")
-            else:
+            if len(days) > 1:
                 for day in days:
                     run_step([day])
-        else:
-            run_log.record(reports)
 
     finished = {day for day, outcome in run_log.outcomes().items() if outcome.status in FINISHED}
     pending = [day for day in lake.bronze.days() if first <= day <= last and day not in finished]
     try:
         for start in range(0, len(pending), dates_per_step):
             run_step(pending[start : start + dates_per_step])
-    except _Stopped:
+    except RunStopped:
         return False
     return True

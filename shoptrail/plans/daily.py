@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# Asked before each stage, with its name and its dates, whether the run should end there.
+StopSignal = Callable[[str, Sequence[dt.date]], bool]
+
 STAGE_COLUMNS = {
     "run_date": "date",
     "stage_order": "int",
@@ -32,6 +35,14 @@ STAGE_COLUMNS = {
 }
 
 
+class RunStopped(Exception):
+    """The run ended early because its stop signal said so."""
+
+
+def never(stage: str, days: Sequence[dt.date]) -> bool:
+    return False
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """How strict the gate is, and how a stage that raises an error is tried again."""
@@ -94,7 +105,7 @@ def run_days(
     warehouse: WritableWarehouse,
     days: Sequence[dt.date],
     options: RunOptions = RunOptions(),
-    before_stage: Callable[[str], None] = lambda stage: None,
+    should_stop: StopSignal = never,
 ) -> list[DayReport]:
     """Run several dates together, each with its own verdict.
 
@@ -104,7 +115,8 @@ def run_days(
     attempts: dict[str, int] = {}
 
     def stage(name: str, work: Callable[[], Result]) -> Result:
-        before_stage(name)
+        if should_stop(name, days):
+            raise RunStopped(f"stopped before stage {name}")
         while True:
             attempts[name] = attempts.get(name, 0) + 1
             try:

@@ -143,7 +143,7 @@ def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = {"options": WITHOUT_WAITING, "dates_per_step": max(1, math.ceil(len(days) / 2))}
 
     def start(**stopping) -> RunLog:
-        run_log = RunLog(spark, files.join(lake.root, "runs"))
+        run_log = RunLog(spark, lake.run_log_path)
         backfill(lake, warehouse, run_log, first, last, **settings, **stopping)
         return run_log
 

@@ -23,8 +23,7 @@ def build_silver(lake: Lake, days: Sequence[dt.date]) -> None:
 
     Silver has the layout of bronze, so nothing is shuffled.
     """
-    records = cleaning.forget_infinite_prices(lake.bronze.read(days))
-    lake.silver.replace(cleaning.to_silver(records), days, clustered=True)
+    lake.silver.replace(cleaning.to_silver(lake.records(days)), days, clustered=True)
 
 
 def build_gold(lake: Lake, days: Sequence[dt.date]) -> list[dt.date]:

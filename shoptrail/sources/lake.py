@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.clock import day_folder_columns, run_date_of_folder
+from shoptrail.operators.cleaning import forget_infinite_prices
 from shoptrail.operators.deliveries import arranged_by_run_date
 from shoptrail.schemas import (
     DAY_FOLDER_COLUMNS,
@@ -62,6 +63,7 @@ class DailyTable:
 
     def arrivals(self) -> DataFrame:
         """The stream of rows in files that have landed or will land."""
+        self.folders.folder.create()
         reader = self.folders.spark.readStream.format(self.folders.file_format)
         return self._with_run_date(reader.schema(ddl(self.folders.columns)).load(self.folders.path))
 
@@ -100,7 +102,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         prepare(spark)
         self.spark = spark
-        self.root = root
+        self.run_log_path = files.join(root, "runs")
         bronze = files.join(root, "bronze", "")
         self.bronze = DailyTable(spark, bronze, EVENT_COLUMNS, "json")
         self.bronze_lines = DailyTable(spark, bronze, {"line": "string"}, "text")
@@ -111,6 +113,14 @@ class Lake:
             for table in WAREHOUSE_TABLES
         }
 
+    def records(self, days: Iterable[dt.date]) -> DataFrame:
+        """The days' raw records as cleaning takes them: a price that is no JSON number is null."""
+        return forget_infinite_prices(self.bronze.read(days))
+
+    def arriving_records(self) -> DataFrame:
+        """The same records as a stream."""
+        return forget_infinite_prices(self.bronze.arrivals())
+
     def land_events(self, events: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write raw events as JSON lines. Each run date replaces its earlier copy."""
         arranged, _ = arranged_by_run_date(events)

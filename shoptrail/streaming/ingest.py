@@ -12,7 +12,7 @@ from shoptrail.functions.records import has_both_ids, line_records
 from shoptrail.operators import cleaning
 from shoptrail.plans.gate import falls_short
 from shoptrail.schemas import CLEAN_EVENT_COLUMNS, DAY_FOLDER_COLUMNS, SILVER_COLUMNS
-from shoptrail.sources.lake import DailyTable
+from shoptrail.sources.lake import DailyTable, Lake
 from shoptrail.streaming.job import AppendJob, StreamJob, UpsertJob, punctual_events, sightings
 
 
@@ -20,7 +20,7 @@ class SilverStream(StreamJob):
     """Appends cleaned records to silver. The file sink's own log makes that exactly once."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        silver = cleaning.to_silver(cleaning.forget_infinite_prices(arrivals))
+        silver = cleaning.to_silver(arrivals)
         stamped = silver.withColumns(day_folder_columns("run_date")).drop("run_date")
         writer = stamped.writeStream.format("parquet").partitionBy(*DAY_FOLDER_COLUMNS)
         return writer.option("path", self.table_path)
@@ -41,6 +41,9 @@ class RetentionMonitor(UpsertJob):
     }
     partitioning = {"month": "date"}
 
+    def arrivals(self, lake: Lake) -> DataFrame:
+        return lake.bronze_lines.arrivals()
+
     def updates(self, arrivals: DataFrame) -> DataFrame:
         kept = F.size(F.filter(line_records("line"), has_both_ids))
         return arrivals.select("run_date", kept.alias("kept"))

@@ -13,6 +13,7 @@ from shoptrail.operators import cleaning
 from shoptrail.schemas import Columns
 from shoptrail.session import overriding, prepare
 from shoptrail.sources import files
+from shoptrail.sources.lake import Lake
 from shoptrail.sources.partitioned import PartitionedTable
 from shoptrail.sources.upserts import UpsertTable
 
@@ -70,6 +71,10 @@ class StreamJob(ABC):
         self.table_path = files.join(root, "table")
         self.state_partitions = state_partitions
 
+    def arrivals(self, lake: Lake) -> DataFrame:
+        """The job's input, from the files that land in a lake."""
+        return lake.arriving_records()
+
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """The job's query and sink, given the stream of its input."""

@@ -19,13 +19,13 @@ def _over_events(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> D
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, appended to as the raw files land."""
     job = ingest.SilverStream(spark, new_folder(spark, "stream"))
-    return replay_lines(job, ShopTables(spark, data_dir).bronze_lines(), decoded=True)
+    return replay_lines(job, ShopTables(spark, data_dir).bronze_lines())
 
 
 def stream_retention_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run date's retention, with an alert where it is under 95%."""
     job = ingest.RetentionMonitor(spark, new_folder(spark, "stream"))
-    return replay_lines(job, ShopTables(spark, data_dir).bronze_lines(), decoded=False)
+    return replay_lines(job, ShopTables(spark, data_dir).bronze_lines())
 
 
 def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:

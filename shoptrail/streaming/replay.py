@@ -37,13 +37,10 @@ def replay_events(job: StreamJob, bronze: DataFrame, wave_count: int = WAVES) ->
     return job.read()
 
 
-def replay_lines(
-    job: StreamJob, lines: DataFrame, decoded: bool, wave_count: int = WAVES
-) -> DataFrame:
-    """Let raw lines land in a lake, which the job reads ``decoded`` to records or line by line."""
+def replay_lines(job: StreamJob, lines: DataFrame, wave_count: int = WAVES) -> DataFrame:
+    """Let raw lines land in a lake as daily files, and return the job's result."""
     lake, waves = Lake(job.spark, new_folder(job.spark, "lake")), _in_waves(lines, wave_count)
-    landed = lake.bronze if decoded else lake.bronze_lines
     for wave in waves:
         lake.land_lines(wave)
-        job.catch_up(landed.arrivals(), settle=wave is waves[-1])
+        job.catch_up(job.arrivals(lake), settle=wave is waves[-1])
     return job.read()

@@ -138,6 +138,32 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def gold_rows(lake) -> list[list[tuple]]:
+    return [rows(stored.read(), *table.columns) for table, stored in lake.gold.items()]
+
+
+def warehouse_rows(warehouse) -> list[list[tuple]]:
+    return [rows(warehouse.read(table)) for table in WAREHOUSE_TABLES]
+
+
+def data_files(folder: Path | str, containing: str = "") -> set[Path]:
+    """The data files under a folder. Every write names them anew."""
+    return {file for file in Path(folder).rglob("part-*") if containing in str(file.parent)}
+
+
+def fail_once(monkeypatch, owner: object, name: str, *, afterwards: bool = False) -> None:
+    """Make a function's next call raise, before or after it has done its work."""
+    original = getattr(owner, name)
+
+    def failing(*args, **kwargs):
+        monkeypatch.setattr(owner, name, original)
+        if afterwards:
+            original(*args, **kwargs)
+        raise OSError("simulated outage")
+
+    monkeypatch.setattr(owner, name, failing)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -1,0 +1,39 @@
+import uuid
+
+import pytest
+
+from shoptrail.plans import queries
+from shoptrail.sources import synthetic
+from tests.support import DAY, ask, day, rows
+
+
+def test_generated_events_follow_their_distributions(spark):
+    events = synthetic.generate_events(spark, {DAY: 100_000}, users=1_000).toPandas()
+    for column, shares in [("event_type", synthetic.EVENT_TYPE_SHARES), ("device", synthetic.DEVICE_SHARES)]:
+        assert dict(100 * events[column].value_counts(normalize=True)) == pytest.approx(shares, abs=0.6)
+    assert set(zip(events.category, events.product_id, events.price)) == {
+        (category, f"prod_{name}", price)
+        for category, prices in synthetic.DEMO_CATALOG.items()
+        for name, price in prices.items()
+    }
+    assert set(events.user_id) == {f"user_{n}" for n in range(1, 1_001)}
+    assert set(events.ip_address.str.split(".").explode().astype(int)) == set(range(1, 256))
+    assert events.timestamp.str.fullmatch(r"2026-06-19T\d\d:\d\d:\d\d\.000Z").all()
+    assert events.timestamp.str[11:16].nunique() == 24 * 60
+    assert events.event_id.is_unique and str(uuid.UUID(events.event_id[0])) == events.event_id[0]
+
+
+def test_events_depend_on_seed_and_day_but_not_on_the_partitioning(spark, monkeypatch):
+    counts = {DAY: 200, day(1): 200}
+    in_one_task = rows(synthetic.generate_events(spark, counts, seed=1))
+    monkeypatch.setattr(synthetic, "MAX_EVENTS_PER_TASK", 30)
+    assert rows(synthetic.generate_events(spark, counts, seed=1)) == in_one_task
+    others = rows(synthetic.generate_events(spark, counts, seed=2))
+    assert len({row[0] for row in in_one_task + others}) == 800
+
+
+def test_the_stand_in_has_each_deliverys_size_and_survives_landing(spark, data_dir):
+    counts = dict(ask(data_dir, "SELECT run_date, count(*) FROM bronze_events GROUP BY ALL"))
+    landed = queries.generate_events(spark, data_dir)
+    assert dict(landed.groupBy("run_date").count().collect()) == counts
+    assert rows(landed) == rows(synthetic.generate_events(spark, counts))
