@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, slot_start
+from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import checkpointed, stored
 
 BURST_EVENTS = 20
@@ -22,9 +23,10 @@ def burst_users(
     That cheap count rules out nearly all users before anything is sorted.
     """
     slots = events.groupBy("user_id", slot_start("timestamp", span)).count()
-    suspects = stored(slots.where(F.col("count") * 2 >= min_events).select("user_id").distinct())
+    busy = slots.where(F.col("count") * 2 >= min_events)
+    suspects = stored(busy.groupBy("user_id").agg(F.sum("count").alias("busy_events")))
     instants = checkpointed(
-        events.join(suspects, "user_id", "left_semi")
+        salted_join(events, suspects, ["user_id"], size="busy_events", how="left_semi")
         .groupBy("user_id", "timestamp", "ip_address")
         .agg(F.count("*").alias("events"))
     )

@@ -21,7 +21,8 @@ SAME_USER_AND_PRODUCT = ("user_id", "product_id")
 
 def cart_abandonment(events: DataFrame, within: dt.timedelta = CART_LIFETIME) -> DataFrame:
     """Per date and category, the cart additions that a purchase followed in time, and how soon."""
-    carts = fill_defaults(events.where(is_type("add_to_cart") & F.col("product_id").isNotNull()))
+    added = events.where(is_type("add_to_cart") & F.col("product_id").isNotNull())
+    carts = fill_defaults(added, "category", "price")
     purchases = events.where(is_type("purchase"))
     matched = as_of_join(carts, purchases, SAME_USER_AND_PRODUCT, within, forward=True)
 

@@ -12,6 +12,7 @@ from shoptrail.functions.clock import slot_start
 from shoptrail.functions.measures import is_type, percent
 from shoptrail.functions.records import session_digest
 from shoptrail.operators.frames import stack
+from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import FUNNEL_STAGES
 from shoptrail.sources.scratch import checkpointed, stored
 
@@ -49,9 +50,9 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     click = F.min(F.when(at >= F.col("first_view"), _time_of("click")))
     cart = F.max(F.when(at <= F.col("last_purchase"), _time_of("add_to_cart")))
     promising = sessions.where("first_view <= last_click AND first_view <= last_cart")
+    middle_stages = events.where(is_type("click", "add_to_cart"))
     later_stages = (
-        events.where(is_type("click", "add_to_cart"))
-        .join(promising, ["session", "date"])
+        salted_join(middle_stages, promising, ["session", "date"], size="events")
         .groupBy("session", "date")
         .agg((click <= F.max("last_cart")).alias("carted"), (click <= cart).alias("purchased"))
     )

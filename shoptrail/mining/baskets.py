@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.evaluation import once
 from shoptrail.functions.measures import is_type
 from shoptrail.functions.records import session_digest
 from shoptrail.operators.frames import stack
 from shoptrail.operators.pairs import frequent_pairs
-from shoptrail.sources.scratch import stored
+from shoptrail.sources.scratch import checkpointed, stored
 
 MIN_SHARED_BASKETS = 2
 
@@ -108,9 +109,9 @@ def _longer_stems(growing: DataFrame, frequent: DataFrame) -> DataFrame:
     return _narrowed(longer, frequent, F.slice("stem", 2, F.size("stem")))
 
 
-def _narrowed(growing: DataFrame, frequent: DataFrame, part) -> DataFrame:
+def _narrowed(growing: DataFrame, frequent: DataFrame, part: Column) -> DataFrame:
     """Keep those of the rest that make a frequent set with the given part of the stem."""
     partners = frequent.groupBy(F.col("stem").alias("part")).agg(F.collect_list("item").alias("fit"))
-    matched = growing.withColumn("part", part).join(partners, "part")
-    narrowed = matched.select("stem", F.array_intersect("fit", "rest").alias("rest"))
+    matched = growing.withColumn("part", part).join(checkpointed(partners), "part")
+    narrowed = matched.select("stem", once(F.array_intersect("fit", "rest")).alias("rest"))
     return narrowed.where(F.size("rest") > 0)

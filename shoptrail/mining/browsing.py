@@ -45,9 +45,8 @@ def pagerank(events: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     """
     steps = stored(view_steps(events).groupBy("source", "target").agg(F.count("*").alias("steps")))
     moves = F.col("source") != F.col("target")
-    products = steps.groupBy("source").agg(
-        F.sum("steps").alias("views"), F.sum(F.when(moves, F.col("steps"))).alias("departures")
-    )
+    departures = F.sum(F.when(moves, F.col("steps"))).alias("departures")
+    products = stored(steps.groupBy("source").agg(F.sum("steps").alias("views"), departures))
     nodes = products.select(
         F.col("source").alias("node"),
         F.lit(1.0).alias("constant"),
@@ -68,10 +67,12 @@ def purchase_chance(events: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     """
     steps = stored(_steps_to_purchase(events))
     bought, stays = F.col("bought"), F.col("source").eqNullSafe(F.col("target"))
-    products = steps.groupBy("source").agg(
-        F.sum("views").alias("page_views"),
-        total(F.when(bought, F.col("steps"))).alias("purchases"),
-        total(F.when(~stays, F.col("steps"))).alias("departures"),
+    products = stored(
+        steps.groupBy("source").agg(
+            F.sum("views").alias("page_views"),
+            total(F.when(bought, F.col("steps"))).alias("purchases"),
+            total(F.when(~stays, F.col("steps"))).alias("departures"),
+        )
     )
     nodes = products.select(
         F.col("source").alias("node"),
@@ -145,7 +146,7 @@ def product_communities(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("products"), "category"))["category"].alias("main_category"),
         (F.max("products") / F.sum("products")).alias("main_category_share"),
     )
-    return members.join(profiles, "label").select(
+    return members.join(stored(profiles), "label").select(
         "product_id",
         "category",
         *profiles.columns[1:],

@@ -21,13 +21,15 @@ def linked_user_groups(events: DataFrame, max_partners: int = MAX_PARTNERS) -> D
     links = seen.where(F.col("ip_address") != "")
     private = links
     for end in ("user_id", "ip_address"):
-        public = links.groupBy(end).count().where(F.col("count") > max_partners)
+        public = stored(links.groupBy(end).count().where(F.col("count") > max_partners))
         private = private.join(public, end, "left_anti")
 
     first_at_address = F.min("user_id").over(Window.partitionBy("ip_address"))
     edges = private.select(F.col("user_id").alias("source"), first_at_address.alias("target"))
     members = stored(connected_components(edges).withColumnRenamed("node", "user_id"))
-    groups = members.groupBy("label").agg(F.min("user_id").alias("first"), F.count("*").alias("size"))
+    groups = stored(
+        members.groupBy("label").agg(F.min("user_id").alias("first"), F.count("*").alias("size"))
+    )
     users = seen.select("user_id").distinct()
     return users.join(members.join(groups, "label"), "user_id", "left").select(
         "user_id",

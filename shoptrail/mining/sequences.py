@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type
 from shoptrail.functions.records import session_digest
+from shoptrail.operators.frames import stack
+from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import checkpointed, small_frame, stored
 
 MIN_SESSIONS = 5
@@ -38,10 +40,9 @@ def frequent_category_sequences(
 
     reach = views.groupBy("category").agg(F.count_distinct("session").alias("sessions"))
     views = views.join(stored(reach.where(F.col("sessions") >= needed)), "category", "left_semi")
-    long = lengths.where(F.col("count") > long_session)
-    bounded = views.join(long, "session", "left_anti").unionByName(
-        _thinned(views.join(long, "session", "left_semi"))
-    )
+    long = stored(lengths.where(F.col("count") > long_session))
+    sized = salted_join(views, long, ["session"], size="count", how="left")
+    bounded = stack([sized.where("count IS NULL"), _thinned(stored(sized.where("count > 0")))])
     sequences = checkpointed(_sequences(bounded))
     mined = sequences.count()
     if mined < needed:
@@ -70,16 +71,17 @@ def _thinned(views: DataFrame) -> DataFrame:
     latest before the end. So between two such first or last views, only each category's earliest
     and latest view matter.
     """
-    spans = views.groupBy("session", "category").agg(
+    spans = views.groupBy("session", "count", "category").agg(
         F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
-    marks = spans.groupBy("session").agg(
+    marks = spans.groupBy("session", "count").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")
     )
+    marked = salted_join(views.drop("count"), stored(marks), ["session"], size="count")
     at = F.col("timestamp")
     begun = F.size(F.filter("firsts", lambda first: first < at)).alias("begun")
     ahead = F.size(F.filter("lasts", lambda last: last > at)).alias("ahead")
-    stretches = views.join(marks, "session").groupBy("session", "category", begun, ahead)
+    stretches = marked.groupBy("session", "category", begun, ahead)
     kept = stretches.agg(F.array_distinct(F.array(F.min(at), F.max(at))).alias("kept"))
     return kept.select("session", "category", F.explode("kept").alias("timestamp"))
 

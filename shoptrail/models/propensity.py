@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.measures import is_type
+from shoptrail.functions.records import session_digest
+from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.scratch import stored
 
+MAIN_DEVICES = ("desktop", "mobile")
+
 ACTIVE_DAYS = 14
 CHURN_DAYS = 7
 HISTORY_DAYS = 21
@@ -57,8 +61,7 @@ def cart_conversion(events: DataFrame, cutoff: dt.date) -> DataFrame:
         F.log1p("browsing_seconds"),
         F.col("browsing_seconds") == 0,
         F.hour("carted_at"),
-        F.col("device").eqNullSafe("desktop"),
-        F.col("device").eqNullSafe("mobile"),
+        *(F.col(f"on_{device}") for device in MAIN_DEVICES),
     ]
     is_past = F.col("date") < cutoff
     scored = with_probability(sessions.where(~is_past), sessions.where(is_past), features, "purchased")
@@ -67,26 +70,22 @@ def cart_conversion(events: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def _cart_sessions(events: DataFrame) -> DataFrame:
     """Sessions with a cart: what happened until their first, and whether a purchase followed."""
-    events = events.select(F.struct(*SESSION_KEY).alias("session"), "timestamp", "event_type", "device")
-    first = F.min(F.struct("timestamp", "device"))
-    carts = (
-        events.where(is_type("add_to_cart"))
-        .groupBy("session")
-        .agg(first["timestamp"].alias("carted_at"), first["device"].alias("device"))
-    )
+    events = events.withColumn("session", session_digest())
+    carted_at = F.min(F.when(is_type("add_to_cart"), F.col("timestamp"))).alias("carted_at")
+    carts = events.groupBy("session").agg(carted_at, F.count("*").alias("events"))
     known = F.col("timestamp") <= F.col("carted_at")
-    sessions = (
-        events.drop("device")
-        .join(carts, "session")
-        .groupBy("session", "carted_at", "device")
+    used = (F.count_if(known & (F.col("device") == device)) > 0 for device in MAIN_DEVICES)
+    return (
+        salted_join(events, stored(carts.where("carted_at IS NOT NULL")), ["session"], size="events")
+        .groupBy(*SESSION_KEY, "carted_at")
         .agg(
             F.count_if(known & is_type("page_view")).alias("views"),
             F.count_if(known & is_type("click")).alias("clicks"),
+            *(flag.alias(f"on_{device}") for device, flag in zip(MAIN_DEVICES, used)),
             seconds_between(F.min("timestamp"), "carted_at").alias("browsing_seconds"),
             (F.count_if(~known & is_type("purchase")) > 0).alias("purchased"),
         )
     )
-    return sessions.select("session.*", *sessions.columns[1:])
 
 
 def _with_user_history(sessions: DataFrame) -> DataFrame:

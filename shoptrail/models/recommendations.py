@@ -88,16 +88,17 @@ def _tastes(interactions: DataFrame) -> _Tastes:
     users = user_categories.groupBy("user_id").agg(
         *(F.sum(f"user_category_{name}").alias(f"user_{name}") for name in ("days", "bought"))
     )
-    products = summed("product", "product_id", "category").drop("product_bought")
+    products = stored(summed("product", "product_id", "category").drop("product_bought"))
     categories = products.groupBy("category").agg(F.sum("product_days").alias("category_days"))
-    shares = products.join(categories, "category").select(
+    all_days = products.agg(F.sum("product_days")).scalar()
+    shares = products.join(stored(categories), "category").select(
         "product_id",
         "category",
         (F.col("product_days") / F.col("category_days")).alias("share_of_category"),
-        (F.col("product_days") / interactions.agg(F.sum("days")).scalar()).alias("share_of_shop"),
+        (F.col("product_days") / all_days).alias("share_of_shop"),
     )
     user_products = interactions.select("user_id", "product_id", "days", "bought")
-    return _Tastes(user_products, user_categories, users, shares)
+    return _Tastes(user_products, user_categories, stored(users), shares)
 
 
 def _ranked_tastes(interactions: DataFrame) -> _Tastes:

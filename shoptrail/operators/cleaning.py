@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import parse_instant
+from shoptrail.functions.evaluation import once
 from shoptrail.functions.records import session_id
 
 UNKNOWN = "unknown"
@@ -60,11 +61,7 @@ def identified_events(bronze: DataFrame) -> DataFrame:
 
 
 def timed_events(bronze: DataFrame) -> DataFrame:
-    """Like ``identified_events``, but only those with a readable time.
-
-    The instant passes through ``explode`` because Spark would otherwise copy the parsing into
-    every later filter on time or date. Filters on other columns still reach the scan.
-    """
-    instant = F.explode(F.array(parse_instant(F.col("timestamp"))))
+    """Like ``identified_events``, but only those with a readable time."""
+    instant = once(parse_instant(F.col("timestamp")))
     parsed = drop_missing_ids(bronze).withColumn("timestamp", instant)
     return add_event_date(parsed.where(F.col("timestamp").isNotNull()))

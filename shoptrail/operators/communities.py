@@ -53,7 +53,7 @@ class _Level:
         with sending_along(ties, self.node_count) as send:
             for seed in seeds:
                 volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-                offers = send(members.drop("degree").join(volumes, "label"))
+                offers = send(members.drop("degree").join(checkpointed(volumes), "label"))
                 members = checkpointed(self._best_offers(offers, str(seed)))
         return stored(members.select("node", "label"))
 

@@ -99,7 +99,7 @@ def _with_shortcuts(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     sole = links.groupBy(F.col("target").alias("source")).agg(
         F.max("source").alias("origin"), F.max("weight").alias("share"), F.count("*").alias("links")
     )
-    routes = stored(links.join(sole.where("links = 1"), "source", "left"))
+    routes = stored(links.join(stored(sole.where("links = 1")), "source", "left"))
     skipped = routes.where("origin IS NOT NULL").join(state, F.col("source") == F.col("node"))
     gains = skipped.selectExpr("target AS node", "weight * residual AS residual")
     sums = (F.sum(name).alias(name) for name in state.columns[1:])

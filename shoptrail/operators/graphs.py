@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.sources.scratch import stored
+
 # With a dozen numbers per node, this many take about 50 MB.
 MAX_BROADCAST_NODES = 500_000
 
@@ -43,7 +45,7 @@ def sending_along(edges: DataFrame, node_count: int) -> Iterator[Callable[[DataF
     must be cheap to read again, as a lost executor takes its part of the cache with it.
     """
     if node_count > MAX_BROADCAST_NODES:
-        yield lambda values: edges.join(values.withColumnRenamed("node", "source"), "source")
+        yield lambda values: edges.join(stored(values).withColumnRenamed("node", "source"), "source")
         return
     cores = edges.sparkSession.sparkContext.defaultParallelism
     cached = edges.repartition(cores, "target").persist()

@@ -35,7 +35,7 @@ def nearest_neighbours(vectors: DataFrame, count: int, block_rows: int = BLOCK_R
         measured.select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     )
     placed, centres = _cells(units, min(MAX_CELLS, math.ceil(units.count() / block_rows)))
-    blocks = stored(_blocks(placed, block_rows))
+    blocks = stored(_blocks(checkpointed(placed), block_rows))
 
     # Rows stand for much more work than their size shows, so they are dealt out over all cores.
     cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -58,7 +58,7 @@ def _blocks(placed: DataFrame, block_rows: int) -> DataFrame:
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     members = F.collect_list(F.struct(F.col("id").cast("bigint").alias("id"), "vector"))
     return (
-        placed.join(sizes, "cell")
+        placed.join(stored(sizes), "cell")
         .groupBy("cell", block)
         .agg(members["id"].alias("ids"), F.flatten(members["vector"]).alias("vectors"))
     )

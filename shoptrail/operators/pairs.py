@@ -33,7 +33,7 @@ def frequent_pairs(memberships: DataFrame, min_shared: int, tile_items: int = TI
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     sized = stored(
         memberships.join(supports, "item", "left_semi")
-        .join(sizes, "basket")
+        .join(stored(sizes), "basket")
         .select("item", F.struct("size", "basket").alias("basket"))
     )
     largest = top_per_group(sized, ["item"], [F.desc("basket")], set_aside)

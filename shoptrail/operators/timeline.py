@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, micros, slot_start
+from shoptrail.operators.frames import stack
+from shoptrail.operators.skew import salted_join
+from shoptrail.sources.scratch import stored
 
 
 def with_next(
@@ -48,38 +51,42 @@ def as_of_join(
     row's timestamp and ``carry`` columns, or null. Ties go to the smallest carried values, nulls
     last. Null keys match nothing. No pairs of rows are formed, so the work stays linear.
     """
-    has_key = F.lit(True)
-    for name in on:
-        has_key &= F.col(name).isNotNull()
-    asked = left.where(has_key).select(*on, "timestamp", F.lit(True).alias("asks"))
-    offered = right.where(has_key).select(*on, "timestamp", *carry, F.lit(False).alias("asks"))
+    asked = left.select(*on, "timestamp", F.lit(True).alias("asks"))
+    offered = right.select(*on, "timestamp", *carry, F.lit(False).alias("asks"))
+    instants = stack([asked, offered.dropna(subset=list(on))]).groupBy(*offered.columns).count()
 
-    # Looking forward is looking back on a reversed clock. The best match is the least struct.
+    # Looking forward is looking back on a reversed clock. The best offer is the least struct.
     clock = F.unix_micros("timestamp") * (-1 if forward else 1)
     preference = [part for name in carry for part in (F.col(name).isNull(), F.col(name))]
     offer = F.when(~F.col("asks"), F.struct((-clock).alias("age"), *preference, "timestamp"))
-    minute = F.coalesce(clock - F.pmod(clock, F.lit(micros(MINUTE))), F.lit(0))
-    timeline = (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .distinct()
-        .withColumn("minute", minute)
-        .repartition(*on, "minute")
-    )
+    answers = _with_best_so_far(instants, on, clock, offer)
+
+    near_enough = clock + F.col("best.age") <= micros(within)
+    match = F.when(near_enough, F.struct(*(f"best.{name}" for name in ("timestamp", *carry))))
+    matches = stored(answers.select(*on, "timestamp", "count", match.alias("match")))
+    return salted_join(left, matches, [*on, "timestamp"], size="count", how="left").drop("count")
+
+
+def _with_best_so_far(
+    instants: DataFrame, key: Sequence[str], clock: Column, offer: Column
+) -> DataFrame:
+    """The asking instants, each with the ``best`` offer of its key up to its place on the clock.
+
+    Both branches need the same rows and columns, which lets Spark share one shuffle between them.
+    """
+    slot = [*key, "minute"]
+    timeline = instants.withColumn("minute", clock - F.pmod(clock, F.lit(micros(MINUTE))))
+    timeline = timeline.repartition(*slot)
 
-    so_far = Window.partitionBy(*on, "minute").orderBy(clock)
+    so_far = Window.partitionBy(*slot).orderBy(clock)
     same_minute = timeline.withColumn("nearby", F.min(offer).over(so_far)).where("asks")
-    before = Window.partitionBy(*on).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     earlier_minutes = (
-        timeline.groupBy(*on, "minute")
-        .agg(F.min(offer).alias("best"), F.bool_or("asks").alias("asks"))
-        .select(*on, "minute", "asks", F.min("best").over(before).alias("earlier"))
-        .where("asks AND earlier IS NOT NULL")
-    )
-    best = F.coalesce("nearby", "earlier")
-    match = F.struct(*(best[name].alias(name) for name in ("timestamp", *carry)))
-    matches = (
-        same_minute.join(earlier_minutes, [*on, "minute"], "left")
-        .where(clock + best["age"] <= micros(within))
-        .select(*on, "timestamp", match.alias("match"))
+        timeline.groupBy(*slot)
+        .agg(F.min(offer).alias("best"), F.expr("sum(count) FILTER (WHERE asks) AS asking"))
+        .withColumn("earlier", F.min("best").over(before))
+        .where("asking > 0 AND earlier IS NOT NULL")
+        .select(F.struct(*slot).alias("slot"), "earlier")
     )
-    return left.join(matches, [*on, "timestamp"], "left")
+    joined = same_minute.withColumn("slot", F.struct(*slot)).join(earlier_minutes, "slot", "left")
+    return joined.withColumn("best", F.coalesce("nearby", "earlier"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.evaluation import once
 from shoptrail.functions.measures import percent
 from shoptrail.functions.records import has_both_ids, line_records
 from shoptrail.operators.deliveries import run_dates
@@ -15,8 +16,7 @@ from shoptrail.sources.scratch import checkpointed
 
 def lost_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no silver row, each with the first ``reason`` that applies."""
-    # Passing through explode keeps Spark from parsing a line again for each use of its records.
-    parsed = lines.withColumn("records", F.explode(F.array(line_records("line"))))
+    parsed = lines.withColumn("records", once(line_records("line")))
     has_event_id = F.exists("records", lambda record: record["event_id"].isNotNull())
     reason = (
         F.when(F.btrim("line", F.lit(" \t")) == "", "blank")

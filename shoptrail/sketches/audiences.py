@@ -71,10 +71,14 @@ def category_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Theta sketches can be intersected, so a category's audience is summarised once. Each sketch is
     then sent to exactly the result rows that need it.
     """
-    touched = events.select("user_id", "product_id").join(catalog, "product_id")
-    audiences = touched.groupBy("category").agg(
+    products = events.groupBy("product_id").agg(
         F.theta_sketch_agg(_hashed("user_id"), CATEGORY_AUDIENCE_PRECISION).alias("users")
     )
+    audiences = (
+        products.join(catalog, "product_id")
+        .groupBy("category")
+        .agg(F.theta_union_agg("users", CATEGORY_AUDIENCE_PRECISION).alias("users"))
+    )
     numbered = with_totals_before(audiences, ["category"], {"categories": F.lit(1)})
     place, last = F.col("categories_before"), F.col("categories_total") - 1
 

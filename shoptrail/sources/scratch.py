@@ -44,7 +44,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table.
 
     Unlike a checkpoint, the table has a known size and can be read column by column, so Spark
-    broadcasts it exactly when it turned out small.
+    broadcasts it exactly when it turned out small. An aggregate that is joined back to its own rows
+    should be stored first: Spark only splits a join's hot key if it shuffles both sides afresh.
     """
     path = files.join(new_folder(rows.sparkSession, "rows"), "table")
     rows.write.parquet(path)

@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import catalog
-from shoptrail.analytics import paths, users
+from shoptrail.analytics import bursts, carts, paths, users
 from shoptrail.mining import baskets, browsing, sequences
-from shoptrail.operators import graphs
+from shoptrail.operators import graphs, skew
 from shoptrail.operators.deliveries import split_evenly
 from shoptrail.operators.nearest import nearest_neighbours
 from shoptrail.operators.pairs import frequent_pairs
@@ -42,6 +42,14 @@ def test_days_are_split_evenly():
     assert split_evenly("ab", 3) == ["a", "b"] and split_evenly("", 3) == []
 
 
+def test_a_flood_of_equal_rows_is_joined_in_several_tasks(spark, many_blocks):
+    flood = spark.range(0, 1_200_000, 1, 12).selectExpr("IF(id % 4 = 0, id, -1) AS key")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.salted_join(flood, flood.groupBy("key").count(), ["key"], size="count")
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_200_000 and max(per_task) < 600_000
+
+
 def test_totals_run_on_across_blocks(spark, many_blocks):
     chance = random.Random(3)
     values = [(chance.choice("aaab"), n, chance.randint(-5, 9)) for n in range(300)]
@@ -138,19 +146,24 @@ def test_a_graph_too_large_to_broadcast_gives_the_same_ranks(spark, odd_events,
         assert dict(browsing.pagerank(odd_events).collect()) == pytest.approx(broadcast)
 
 
-WAYS_FOR_HUGE_SESSIONS = {
+WAYS_FOR_HUGE_GROUPS = {
     "top_session_paths": lambda events: paths.top_paths(events, short_steps=2),
     "frequent_product_sets": lambda events: baskets.frequent_product_sets(events, small_basket=3),
     "frequent_category_sequences": lambda events: sequences.frequent_category_sequences(
         events, long_session=2
     ),
     "buyer_rfm_scores": users.rfm_scores,
+    "ordered_session_funnel": paths.ordered_funnel,
+    "burst_users": bursts.burst_users,
+    "cart_abandonment": carts.cart_abandonment,
+    "last_click_attribution": carts.last_click_attribution,
 }
 
 
-@pytest.mark.parametrize("name", WAYS_FOR_HUGE_SESSIONS)
-def test_the_way_for_huge_groups_gives_the_same_result(spark, data_dir, many_blocks, name):
-    result = WAYS_FOR_HUGE_SESSIONS[name](ShopTables(spark, data_dir).timed_events())
+@pytest.mark.parametrize("name", WAYS_FOR_HUGE_GROUPS)
+def test_the_way_for_huge_groups_gives_the_same(spark, data_dir, many_blocks, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
+    result = WAYS_FOR_HUGE_GROUPS[name](ShopTables(spark, data_dir).timed_events())
     assert_matches_sql(result, catalog.definition(name), data_dir)
 
 
