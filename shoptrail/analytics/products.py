@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import conversion_rate, funnel_counts, purchase_revenue
+from shoptrail.functions.measures import (
+    conversion_rate,
+    funnel_counts,
+    is_type,
+    purchase_revenue,
+)
+
+# Two prices closer than this are the same price.
+HALF_A_CENT = 0.005
 
 
 def product_conversion(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -15,6 +23,36 @@ def product_conversion(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return listed.fillna(0).withColumn("conversion_rate", conversion_rate())
 
 
+def markdown_lift(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalogue category, how much more a page view sells under the list price than at it.
+
+    Each product is compared only with itself, so it does not matter which products get marked
+    down. ``lift`` pools these comparisons as a Mantel-Haenszel rate ratio; 1 means no effect.
+    """
+    priced = events.where(is_type("page_view", "purchase")).where("price > 0 AND NOT isnan(price)")
+    offers = priced.groupBy("product_id", "price").agg(*funnel_counts())
+    saving = F.col("list_price") - F.col("price")
+    sides = {"list": F.abs(saving) <= HALF_A_CENT, "markdown": saving > HALF_A_CENT}
+    counts = {
+        f"{side}_{name}": F.sum(F.when(applies, F.col(name)))
+        for side, applies in sides.items()
+        for name in ("page_views", "purchases")
+    }
+    products = (
+        offers.join(catalog.withColumnRenamed("price", "list_price"), "product_id")
+        .groupBy("product_id", "category")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .where("list_page_views > 0 AND markdown_page_views > 0")
+    )
+    views = F.col("list_page_views") + F.col("markdown_page_views")
+    lift = F.try_divide(
+        F.sum(F.col("markdown_purchases") / views * F.col("list_page_views")),
+        F.sum(F.col("list_purchases") / views * F.col("markdown_page_views")),
+    )
+    sums = (F.sum(name).alias(name) for name in counts)
+    return products.groupBy("category").agg(F.count("*").alias("products"), *sums, lift.alias("lift"))
+
+
 def daily_prices(events: DataFrame) -> DataFrame:
     """Each product's most frequent positive price per date. Ties go to the lowest."""
     priced = events.where("product_id IS NOT NULL AND price > 0 AND NOT isnan(price)")

@@ -74,6 +74,12 @@ def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_conversion(tables.events(), tables.catalog())
 
 
+def markdown_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how much better its products sell while they are marked down."""
+    tables = ShopTables(spark, data_dir)
+    return products.markdown_lift(tables.events(), tables.catalog())
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price periods, from the prices that its events carried."""
     return products.price_history(ShopTables(spark, data_dir).timed_events())

@@ -1,11 +1 @@
-WITH counted AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY epoch_us("timestamp")
-                             RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS in_minute
-    FROM ${timed_events}
-)
-SELECT user_id, max(in_minute) AS peak_events,
-       first("timestamp" ORDER BY in_minute DESC, "timestamp") AS peak_start,
-       count(*) AS total_events, count(DISTINCT ip_address) AS addresses
-FROM counted
-GROUP BY user_id
-HAVING peak_events >= 20
+WITH events AS ${timed_events} FROM ${bursts}

@@ -1,13 +1,3 @@
-WITH days AS (
-    SELECT date, count(DISTINCT user_id) AS users, count(*) FILTER (event_type = 'purchase') AS bought,
-           count(*) FILTER (event_type = 'page_view') AS viewed,
-           round(sum(if(event_type = 'purchase', amount, 0)), 2) AS revenue
-    FROM ${timed_events}
-    GROUP BY date
-), metrics AS (
-    SELECT date, unnest(['active_users', 'purchases', 'revenue', 'conversion_pct']) AS metric,
-           unnest([users, bought, revenue, if(viewed = 0, 0, 100 * bought / viewed)]) AS value
-    FROM days
-)
+WITH events AS ${timed_events}, metrics AS ${headline_kpis}
 SELECT m.*, p.value AS previous, 100 * m.value / nullif(p.value, 0) AS pct_of_previous
 FROM metrics m LEFT JOIN metrics p ON p.metric = m.metric AND p.date = m.date - 1

@@ -16,8 +16,8 @@ from shoptrail.functions.measures import (
 from shoptrail.operators.gold import purchases_only
 
 
-def kpi_day_over_day(events: DataFrame) -> DataFrame:
-    """The four headline KPIs of each date, beside those of the calendar day before."""
+def headline_kpis(events: DataFrame) -> DataFrame:
+    """The four headline KPIs of each date with events, as ``metric`` and ``value``."""
     metrics = {
         "active_users": F.count_distinct("user_id"),
         "purchases": purchase_count(),
@@ -27,9 +27,14 @@ def kpi_day_over_day(events: DataFrame) -> DataFrame:
     days = events.groupBy("date").agg(
         *(value.cast("double").alias(name) for name, value in metrics.items())
     )
+    return days.unpivot("date", list(metrics), "metric", "value")
+
+
+def kpi_day_over_day(events: DataFrame) -> DataFrame:
+    """The headline KPIs beside those of the calendar day before."""
     day_before = Window.partitionBy("metric").orderBy(F.unix_date("date")).rangeBetween(-1, -1)
     return (
-        days.unpivot("date", list(metrics), "metric", "value")
+        headline_kpis(events)
         .withColumn("previous", F.max("value").over(day_before))
         .withColumn("pct_of_previous", F.try_divide(100 * F.col("value"), F.col("previous")))
     )

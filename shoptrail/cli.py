@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail import catalog
 from shoptrail.plans import backfill, daily, gate, publish, transform
 from shoptrail.reports import dashboard, status
+from shoptrail.schemas import USERS
 from shoptrail.session import object_store_options, start_session
 from shoptrail.sources import synthetic
 from shoptrail.sources.database import DatabaseWarehouse
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.metastore import CatalogWarehouse
 from shoptrail.sources.warehouse import ParquetWarehouse, WritableWarehouse
 from shoptrail.streaming import behaviour, ingest, metrics
 
@@ -39,7 +41,7 @@ STREAM_JOBS = {
 OBJECT_STORE_VARIABLES = ("AWS_ENDPOINT_URL", "AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY")
 DATABASE_VARIABLES = {"user": "SHOPTRAIL_DB_USER", "password": "SHOPTRAIL_DB_PASSWORD"}
 
-SHOWN_ROWS = 100
+SHOWN_ROWS = 1_000
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -120,6 +122,11 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(page.orderBy("panel", "position"), args.output)
 
 
+def _trend(spark: SparkSession, args: Namespace) -> None:
+    """Show the loaded dates with their active users and events, oldest first."""
+    _show(dashboard.users_trend(_warehouse(spark, args).read(USERS)), args.output)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over the three warehouse tables."""
     _show(_warehouse(spark, args).query(args.statement, dict(args.param)), args.output)
@@ -156,6 +163,7 @@ COMMANDS = {
     "status": (_status, "--warehouse"),
     "history": (_history, "--lake", "--run-log"),
     "dashboard": (_dashboard, "--warehouse", "--on", "--output"),
+    "trend": (_trend, "--warehouse", "--output"),
     "sql": (_sql, "statement", "--warehouse", "--param", "--output"),
     "stream": (_stream, "job", "--lake", "--root", "--every"),
     "query": (_query, "name", "--tables", "--output"),
@@ -163,10 +171,13 @@ COMMANDS = {
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> WritableWarehouse:
-    if not args.warehouse.startswith("jdbc:"):
-        return ParquetWarehouse(spark, args.warehouse)
-    given = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
-    return DatabaseWarehouse(spark, args.warehouse, given)
+    scheme, _, rest = args.warehouse.partition(":")
+    if scheme == "catalog":
+        return CatalogWarehouse(spark, rest)
+    if scheme == "jdbc":
+        login = {key: os.getenv(name) for key, name in DATABASE_VARIABLES.items() if os.getenv(name)}
+        return DatabaseWarehouse(spark, args.warehouse, login)
+    return ParquetWarehouse(spark, args.warehouse)
 
 
 def _run_options(args: Namespace) -> daily.RunOptions:
@@ -206,7 +217,7 @@ def _arguments() -> dict[str, dict]:
     usual = daily.RunOptions()
     return {
         "--lake": location("SHOPTRAIL_LAKE", "the lake's root, as any Hadoop URI"),
-        "--warehouse": location("SHOPTRAIL_WAREHOUSE", "the warehouse's folder or JDBC URL"),
+        "--warehouse": location("SHOPTRAIL_WAREHOUSE", "a folder, a JDBC URL or catalog:DATABASE"),
         "--tables": location("SHOPTRAIL_TABLES", "the folder of input tables"),
         "--date": {"type": _date, "required": True, "help": "the run date"},
         "--first": {"type": _date, "required": True, "help": "the first run date"},

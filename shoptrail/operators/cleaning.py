@@ -47,12 +47,14 @@ def add_session_id(events: DataFrame) -> DataFrame:
     return events.withColumn("session_id", session_id(F.col("timestamp").cast("date")))
 
 
+def enrich(events: DataFrame) -> DataFrame:
+    """Fill in defaults, and add each event's hour and session id."""
+    return events.transform(fill_defaults).transform(add_hour).transform(add_session_id)
+
+
 def to_silver(bronze: DataFrame) -> DataFrame:
-    """Clean raw records and add their hour and session. Repeated events stay."""
-    steps = (drop_missing_ids, parse_timestamp, fill_defaults, add_hour, add_session_id)
-    for step in steps:
-        bronze = step(bronze)
-    return bronze
+    """Clean and enrich raw records. Repeated events stay."""
+    return bronze.transform(drop_missing_ids).transform(parse_timestamp).transform(enrich)
 
 
 def identified_events(bronze: DataFrame) -> DataFrame:

@@ -46,8 +46,9 @@ class EventDateTables:
         Nothing is added up in place, so an increment that was cut short can be repeated.
         """
         days = run_dates(bronze)
-        silver = cleaning.add_event_date(cleaning.to_silver(bronze))
-        unfilled = self.silver.overwrite(silver, self._brought_by(days))
+        events = cleaning.identified_events(bronze).hint("rebalance", *self.silver.partition_by)
+        silver = cleaning.enrich(events)
+        unfilled = self.silver.overwrite(silver, self._brought_by(days), clustered=True)
         delivered = {folder.rpartition("=")[2] for folder in self._brought_by(days) - unfilled}
         replaced = self._brought_by(delivered)
         self.silver.clear(replaced & unfilled)

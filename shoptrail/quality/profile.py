@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.products import HALF_A_CENT
 from shoptrail.functions.clock import parse_instant
 from shoptrail.functions.measures import percent, purchase_count, purchase_revenue, total
 from shoptrail.schemas import EVENT_COLUMNS
 
-PRICE_TOLERANCE = 0.005
-
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, unusable values, exact distinct values and the longest value, per run date and field.
@@ -63,7 +62,7 @@ def catalog_mismatches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = catalog.withColumnsRenamed({"category": "list_category", "price": "list_price"})
     known = F.col("list_category").isNotNull()
     unpriced = F.col("price").isNull() | F.isnan("price")
-    repriced = F.abs(F.col("price") - F.col("list_price")) > PRICE_TOLERANCE
+    repriced = F.abs(F.col("price") - F.col("list_price")) > HALF_A_CENT
     faults = {
         "unknown_product": ~known,
         "wrong_category": known & ~F.col("category").eqNullSafe(F.col("list_category")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.gold import gold_tables
-from shoptrail.quality import lines, profile, resends, rules
+from shoptrail.quality import drift, impact, lines, profile, resends, rules
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import new_folder
 from shoptrail.sources.tables import ShopTables
@@ -54,6 +54,22 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends.redelivery_diff(tables.bronze_events(), tables.bronze_redelivered())
 
 
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing each second delivery would do to the KPIs of its date."""
+    tables = ShopTables(spark, data_dir)
+    return impact.redelivery_impact(tables.bronze_events(), tables.bronze_redelivered())
+
+
+def adjusted_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's KPIs as reported, and without resent events and users who send in bursts."""
+    return impact.adjusted_kpis(ShopTables(spark, data_dir).timed_events())
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's event types, devices and categories are from the week before."""
+    return drift.delivery_drift(ShopTables(spark, data_dir).events())
+
+
 def catalog_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's products, categories and prices, checked against the catalogue."""
     tables = ShopTables(spark, data_dir)

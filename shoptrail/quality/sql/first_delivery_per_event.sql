@@ -1,6 +1 @@
-SELECT * EXCLUDE (date), count(*) OVER (PARTITION BY event_id) AS copies
-FROM ${cleaned_events}
-QUALIFY row_number() OVER (
-    PARTITION BY event_id
-    ORDER BY run_date, "timestamp" NULLS LAST, user_id, event_type NULLS LAST, product_id, category,
-             price, device NULLS LAST, ip_address NULLS LAST) = 1
+WITH silver AS ${cleaned_events} SELECT * EXCLUDE (date) FROM ${first_deliveries}

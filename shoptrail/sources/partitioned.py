@@ -14,9 +14,13 @@ from shoptrail.sources.scratch import small_frame
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Opening a file costs the same however little goes into it, so tiny partitions must not be merged
-# into one task that then writes hundreds of folders in a row.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+WRITE_SETTINGS = {
+    # Opening a file costs the same however little goes into it, so tiny partitions must not be
+    # merged into one task that then writes hundreds of folders in a row.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # A task with rows for only a few folders need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
 class PartitionedTable:
@@ -99,7 +103,7 @@ class PartitionedTable:
         if order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *order_by)
         writer = rows.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
-        with overriding(self.spark, SPREAD_SMALL_WRITES):
+        with overriding(self.spark, WRITE_SETTINGS):
             writer.save(self.path, self.file_format, "overwrite", self.partition_by)
         return {name for name, file in before.items() if self.folder.first_file(name) == file}
 

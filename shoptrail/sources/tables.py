@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.operators import cleaning
 from shoptrail.schemas import (
@@ -19,7 +18,7 @@ from shoptrail.schemas import (
 )
 from shoptrail.session import prepare
 from shoptrail.sources import files
-from shoptrail.sources.warehouse import Warehouse
+from shoptrail.sources.warehouse import Warehouse, of_dates
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, columns: Columns) -> DataFrame:
@@ -35,7 +34,7 @@ class WarehouseExport(Warehouse):
 
     def read(self, table: WarehouseTable, dates: Sequence[dt.date] | None = None) -> DataFrame:
         rows = _read(self.spark, self.data_dir, f"wh_{table.name}", table.columns)
-        return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
+        return of_dates(rows, dates)
 
 
 class ShopTables:

@@ -22,6 +22,11 @@ def conform(rows: DataFrame, table: WarehouseTable) -> DataFrame:
     return rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
 
 
+def of_dates(rows: DataFrame, dates: Sequence[dt.date] | None) -> DataFrame:
+    """The rows of the given dates, or all of them, as a filter that reaches the scan."""
+    return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
+
+
 class Warehouse(ABC):
     """What reports need from a warehouse."""
 

@@ -14,13 +14,14 @@ from shoptrail.schemas import Columns
 from shoptrail.session import overriding, prepare
 from shoptrail.sources import files
 from shoptrail.sources.lake import Lake
-from shoptrail.sources.partitioned import PartitionedTable
+from shoptrail.sources.partitioned import WRITE_SETTINGS, PartitionedTable
 from shoptrail.sources.upserts import UpsertTable
 
 MAX_LATE_DAYS = 2
 
 # State lives off the heap, and a busy user's visits are merged in each task before the shuffle.
 STREAM_SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -33,6 +33,7 @@ def test_a_generated_day_runs_end_to_end(run, warehouse):
     assert rows(warehouse.read(USERS), "date", "total_events") == [(DAY, 2_000)]
     assert "published" in run("history")[1]
     assert "prod_laptop" in run("dashboard")[1]
+    assert "2000" in run("trend")[1]
     statement = "SELECT total_events + 1 FROM daily_active_users WHERE date = :day"
     assert "2001" in run("sql", statement, "--param", f"day={DAY}")[1]
 

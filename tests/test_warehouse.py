@@ -1,5 +1,6 @@
-"""Publishing to both kinds of warehouse, and the reports that read them."""
+"""Publishing to every kind of warehouse, and the reports that read it."""
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from shoptrail.reports.dashboard import dashboard_page
 from shoptrail.reports.status import preview_users, table_row_counts
 from shoptrail.schemas import SALES, USERS
 from shoptrail.sources.database import DatabaseWarehouse, embedded_database_url
+from shoptrail.sources.metastore import CatalogWarehouse
 from shoptrail.sources.warehouse import SCHEMA_FILE, ParquetWarehouse
 from tests.days import PAST_MIDNIGHT, SOCKS_WITHOUT_CATEGORY, clean_day, clean_gold
 from tests.support import DAY, bronze, data_files, day, deliver, event, frame, rows, warehouse_rows
@@ -23,7 +25,14 @@ def database(spark) -> DatabaseWarehouse:
     return created
 
 
-@pytest.fixture(params=["warehouse", "database"])
+@pytest.fixture
+def metastore(spark, tmp_path) -> CatalogWarehouse:
+    name = f"shop_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path / name}'")
+    return CatalogWarehouse(spark, name)
+
+
+@pytest.fixture(params=["warehouse", "database", "metastore"])
 def target(request):
     return request.getfixturevalue(request.param)
 
@@ -113,7 +122,7 @@ def test_a_folder_with_another_table_is_not_taken_over(spark, tmp_path):
         ParquetWarehouse(spark, str(tmp_path)).create_tables()
 
 
-def test_the_dashboard_and_sql_read_either_warehouse(lake, target):
+def test_the_dashboard_and_sql_read_any_warehouse(lake, target):
     load(lake, target, clean_day())
     page = rows(dashboard_page(target), "panel", "position", "label", "value")
     assert [(label, round(value, 2)) for *_, label, value in page] == [
