@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, slot_start
+from shoptrail.functions.windows import all_rows, sum_before
 from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import checkpointed, stored
 
@@ -65,8 +66,6 @@ def _events_in_span(instants: DataFrame, span: dt.timedelta) -> DataFrame:
         .withColumn("slot", slot_start("timestamp", span))
     )
     slot = Window.partitionBy("user_id", "slot").orderBy("timestamp")
-    whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    passed = slot.rowsBetween(Window.unboundedPreceding, -1)
-    gained = F.coalesce(F.sum(F.col("entering") - F.col("leaving")).over(passed), none)
-    counted = changes.withColumn("in_span", F.sum("leaving").over(whole) + gained)
+    gained = sum_before(F.col("entering") - F.col("leaving"), slot)
+    counted = changes.withColumn("in_span", F.sum("leaving").over(all_rows(slot)) + gained)
     return counted.where("leaving > 0")

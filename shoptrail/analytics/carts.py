@@ -28,9 +28,8 @@ def cart_abandonment(events: DataFrame, within: dt.timedelta = CART_LIFETIME) ->
 
     group = ["date", "category"]
     wait = seconds_between("timestamp", "match.timestamp").alias("seconds")
-    waits = checkpointed(
-        matched.groupBy(*group, wait).agg(F.count("*").alias("carts"), F.sum("price").alias("value"))
-    )
+    sums = F.count("*").alias("carts"), F.sum("price").alias("value")
+    waits = checkpointed(matched.groupBy(*group, wait).agg(*sums))
     converted = F.col("seconds").isNotNull()
     totals = waits.groupBy(*group).agg(
         total("carts").alias("carts"),

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import (
+    HALF_A_CENT,
     conversion_rate,
     funnel_counts,
     is_type,
     purchase_revenue,
 )
-
-# Two prices closer than this are the same price.
-HALF_A_CENT = 0.005
+from shoptrail.functions.windows import all_rows
 
 
 def product_conversion(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The funnel and revenue of every catalogue product, with zeros for those without events."""
-    funnels = events.groupBy("product_id").agg(*funnel_counts(), purchase_revenue().alias("revenue"))
+    funnels = events.groupBy("product_id").agg(
+        *funnel_counts(), purchase_revenue().alias("revenue")
+    )
     listed = catalog.select("product_id", "category").join(funnels, "product_id", "left")
     return listed.fillna(0).withColumn("conversion_rate", conversion_rate())
 
@@ -50,7 +51,9 @@ def markdown_lift(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.col("list_purchases") / views * F.col("markdown_page_views")),
     )
     sums = (F.sum(name).alias(name) for name in counts)
-    return products.groupBy("category").agg(F.count("*").alias("products"), *sums, lift.alias("lift"))
+    return products.groupBy("category").agg(
+        F.count("*").alias("products"), *sums, lift.alias("lift")
+    )
 
 
 def daily_prices(events: DataFrame) -> DataFrame:
@@ -64,11 +67,10 @@ def daily_prices(events: DataFrame) -> DataFrame:
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's periods of one price. A period ends where the next begins."""
     by_date = Window.partitionBy("product_id").orderBy("date")
-    remaining = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = daily_prices(events).withColumns(
         {
             "previous_price": F.lag("price").over(by_date),
-            "days_left": F.count("*").over(remaining) - F.row_number().over(by_date) + 1,
+            "days_left": F.count("*").over(all_rows(by_date)) - F.row_number().over(by_date) + 1,
         }
     )
     changes = days.where(~F.col("price").eqNullSafe(F.col("previous_price")))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import slot_start
 from shoptrail.functions.measures import funnel_counts, purchase_count, purchase_revenue, total
 from shoptrail.functions.records import session_id
+from shoptrail.functions.windows import earlier_rows
 from shoptrail.schemas import SESSION_KEY
 
 IDLE_LIMIT = dt.timedelta(minutes=30)
@@ -34,7 +35,7 @@ def visits(events: DataFrame, idle_limit: dt.timedelta = IDLE_LIMIT) -> DataFram
     slot, and what a user's window sees is bounded by the calendar, however busy the user is.
     """
     in_order = Window.partitionBy("user_id").orderBy("started_at")
-    last_seen = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last_seen = F.max("ended_at").over(earlier_rows(in_order))
     opens_visit = F.coalesce(F.col("started_at") > last_seen + F.lit(idle_limit), F.lit(True))
     numbered = (
         _slots(events, idle_limit)
@@ -72,7 +73,7 @@ def _slots(events: DataFrame, length: dt.timedelta) -> DataFrame:
     )
 
 
-def _merged_spans() -> list:
+def _merged_spans() -> list[Column]:
     return [
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),

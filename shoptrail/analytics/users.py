@@ -5,7 +5,7 @@ Every window here runs over a user's distinct days or weeks, which the calendar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import week_start
@@ -28,7 +28,7 @@ def _active_days(events: DataFrame) -> DataFrame:
     return events.select("user_id", "date").distinct()
 
 
-def _by_user() -> Window:
+def _by_user() -> WindowSpec:
     return Window.partitionBy("user_id").orderBy("date")
 
 
@@ -103,12 +103,13 @@ def rfm_scores(events: DataFrame) -> DataFrame:
             to_cents(F.sum("price")).alias("revenue"),
         )
     )
-    scores = (
-        (F.size(F.filter(f"cuts.{value}", lambda cut: cut < F.col(value))) + 1).alias(score)
-        for score, value in RFM_SCORES.items()
-    )
-    with_cuts = buyers.withColumn("cuts", _quantile_cuts(buyers, list(RFM_SCORES.values())).scalar())
-    return with_cuts.select(*buyers.columns, *scores)
+
+    def score(value: str) -> Column:
+        return F.size(F.filter(f"cuts.{value}", lambda cut: cut < F.col(value))) + 1
+
+    cuts = _quantile_cuts(buyers, list(RFM_SCORES.values())).scalar()
+    scores = {name: score(value) for name, value in RFM_SCORES.items()}
+    return buyers.withColumn("cuts", cuts).withColumns(scores).drop("cuts")
 
 
 def _quantile_cuts(buyers: DataFrame, values: list[str]) -> DataFrame:

@@ -12,8 +12,9 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail import catalog
+from shoptrail import registry
 from shoptrail.plans import backfill, daily, gate, publish, transform
 from shoptrail.reports import dashboard, status
 from shoptrail.schemas import USERS
@@ -76,7 +77,8 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
         _generate(spark, args)
     lake = Lake(spark, args.lake)
     run_log = backfill.RunLog(spark, lake.run_log_path)
-    [report] = run_log.run(lake, _warehouse(spark, args), [args.date], _run_options(args))
+    warehouse, options = _warehouse(spark, args), _run_options(args)
+    [report] = backfill.run_and_record(lake, warehouse, run_log, [args.date], options)
     _show(daily.stage_report(spark, [report]))
     return report.status == "published"
 
@@ -86,17 +88,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     lake = Lake(spark, args.lake)
     run_log = backfill.RunLog(spark, args.run_log or lake.run_log_path)
     deadline = time.monotonic() + 60 * args.max_minutes
+    options = _run_options(args, should_stop=lambda stage, days: time.monotonic() > deadline)
     reached_end = backfill.backfill(
-        lake,
-        _warehouse(spark, args),
-        run_log,
-        args.first,
-        args.last,
-        options=_run_options(args),
-        dates_per_step=args.dates_per_step,
-        should_stop=lambda stage, days: time.monotonic() > deadline,
+        lake, _warehouse(spark, args), run_log, args.first, args.last, options, args.dates_per_step
     )
-    outcomes = run_log.report().where(f"run_date BETWEEN '{args.first}' AND '{args.last}'")
+    outcomes = run_log.report().where(F.col("run_date").between(args.first, args.last))
     _show(outcomes)
     return reached_end and outcomes.where("status != 'published'").isEmpty()
 
@@ -145,21 +141,22 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the library's queries over a folder of input tables."""
-    _show(catalog.queries()[args.name](spark, args.tables), args.output)
+    _show(registry.queries()[args.name](spark, args.tables), args.output)
 
 
+STORES = ("--lake", "--warehouse")
+GENERATOR_OPTIONS = ("--count", "--seed")
 RUN_OPTIONS = ("--min-retention", "--retries", "--retry-seconds")
+BACKFILL_OPTIONS = ("--dates-per-step", "--max-minutes", "--run-log")
+
+# Each command's function, followed by the arguments that it takes.
 COMMANDS = {
-    "generate": (_generate, "--lake", "--date", "--count", "--seed"),
+    "generate": (_generate, "--lake", "--date", *GENERATOR_OPTIONS),
     "transform": (_transform, "--lake", "--date"),
     "gate": (_gate, "--lake", "--date", "--min-retention"),
-    "publish": (_publish, "--lake", "--warehouse", "--date"),
-    "run": (_run, "--lake", "--warehouse", "--date", "--generate", "--count", "--seed", *RUN_OPTIONS),
-    "backfill": (
-        _backfill,
-        *("--lake", "--warehouse", "--first", "--last"),
-        *("--dates-per-step", "--max-minutes", "--run-log", *RUN_OPTIONS),
-    ),
+    "publish": (_publish, *STORES, "--date"),
+    "run": (_run, *STORES, "--date", *RUN_OPTIONS, "--generate", *GENERATOR_OPTIONS),
+    "backfill": (_backfill, *STORES, "--first", "--last", *RUN_OPTIONS, *BACKFILL_OPTIONS),
     "status": (_status, "--warehouse"),
     "history": (_history, "--lake", "--run-log"),
     "dashboard": (_dashboard, "--warehouse", "--on", "--output"),
@@ -175,14 +172,15 @@ def _warehouse(spark: SparkSession, args: Namespace) -> WritableWarehouse:
     if scheme == "catalog":
         return CatalogWarehouse(spark, rest)
     if scheme == "jdbc":
-        login = {key: os.getenv(name) for key, name in DATABASE_VARIABLES.items() if os.getenv(name)}
-        return DatabaseWarehouse(spark, args.warehouse, login)
+        login = {key: os.getenv(variable) for key, variable in DATABASE_VARIABLES.items()}
+        properties = {key: value for key, value in login.items() if value}
+        return DatabaseWarehouse(spark, args.warehouse, properties)
     return ParquetWarehouse(spark, args.warehouse)
 
 
-def _run_options(args: Namespace) -> daily.RunOptions:
+def _run_options(args: Namespace, should_stop: Callable | None = None) -> daily.RunOptions:
     delay = dt.timedelta(seconds=args.retry_seconds)
-    return daily.RunOptions(args.min_retention, args.retries, delay)
+    return daily.RunOptions(args.min_retention, args.retries, delay, should_stop)
 
 
 def _show(result: DataFrame, output: str | None = None) -> None:
@@ -238,7 +236,7 @@ def _arguments() -> dict[str, dict]:
         "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
         "statement": {"help": "Spark SQL, with :NAME for each parameter"},
         "job": {"choices": STREAM_JOBS},
-        "name": {"choices": catalog.queries(), "metavar": "name"},
+        "name": {"choices": registry.queries(), "metavar": "name"},
     }
 
 
@@ -254,14 +252,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         for argument in accepted:
             command.add_argument(argument, **arguments[argument])
-    listing = (f"  {name}\n      {_summary(query)}" for name, query in catalog.queries().items())
+    listing = (f"  {name}\n      {_summary(query)}" for name, query in registry.queries().items())
     commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code. A session that is already active is left running."""
+    """Run one command and return its exit code. A session that was active stays so."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)

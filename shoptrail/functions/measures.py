@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.schemas import FUNNEL_STAGES
 
+# Two prices no further apart than this are the same price.
+HALF_A_CENT = 0.005
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

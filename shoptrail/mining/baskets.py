@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,15 +57,9 @@ def frequent_product_sets(
     memberships = _memberships(events, "page_view")
     sizes = stored(memberships.groupBy("basket").count())
     sessions = sizes.count()
-    needed = max(min_sessions, -(-sessions // one_in))
-
-    # With its rarer product first, a pair gives even a bestseller only few products to grow by.
-    pairs = frequent_pairs(memberships, needed)
-    ends = (F.struct(F.col(f"baskets_{x}").alias("n"), F.col(f"item_{x}").alias("item")) for x in "ab")
-    ordered = F.sort_array(F.array(*ends))["item"]
-    pairs = pairs.select(F.array(ordered[0]).alias("stem"), ordered[1].alias("item"), "baskets")
-    levels = [stored(pairs)]
+    needed = max(min_sessions, math.ceil(sessions / one_in))
 
+    levels = [stored(_rarer_first(frequent_pairs(memberships, needed)))]
     large = sizes.where(F.col("count") > small_basket)
     growing = _first_stems(memberships, large, levels[0])
     for size in range(3, max_size + 1):
@@ -84,6 +80,19 @@ def frequent_product_sets(
     )
 
 
+def _rarer_first(pairs: DataFrame) -> DataFrame:
+    """Split each pair into its rarer item as the ``stem``, and the ``item`` that extends it.
+
+    Sets then only grow towards more popular items, of which even a bestseller has few.
+    """
+    a, b, a_is_rarer = F.col("item_a"), F.col("item_b"), F.col("baskets_a") <= F.col("baskets_b")
+    return pairs.select(
+        F.array(F.when(a_is_rarer, a).otherwise(b)).alias("stem"),
+        F.when(a_is_rarer, b).otherwise(a).alias("item"),
+        "baskets",
+    )
+
+
 def _first_stems(memberships: DataFrame, large: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per basket, each item as a ``stem``, with the ``rest`` of the items it is frequent with."""
     small = memberships.join(large, "basket", "left_anti").groupBy("basket")
@@ -111,7 +120,7 @@ def _longer_stems(growing: DataFrame, frequent: DataFrame) -> DataFrame:
 
 def _narrowed(growing: DataFrame, frequent: DataFrame, part: Column) -> DataFrame:
     """Keep those of the rest that make a frequent set with the given part of the stem."""
-    partners = frequent.groupBy(F.col("stem").alias("part")).agg(F.collect_list("item").alias("fit"))
-    matched = growing.withColumn("part", part).join(checkpointed(partners), "part")
+    partners = checkpointed(frequent.groupBy("stem").agg(F.collect_list("item")))
+    matched = growing.withColumn("part", part).join(partners.toDF("part", "fit"), "part")
     narrowed = matched.select("stem", once(F.array_intersect("fit", "rest")).alias("rest"))
     return narrowed.where(F.size("rest") > 0)

@@ -26,7 +26,7 @@ def _is_product_view() -> Column:
 
 
 def view_steps(events: DataFrame) -> DataFrame:
-    """Each distinct product view as ``source``, with its session's next and the seconds until it."""
+    """Each distinct product view as ``source``, with the next one and the seconds until it."""
     views = events.where(_is_product_view()).select(session_digest(), "timestamp", "product_id")
     view = F.struct("product_id", "timestamp")
     return with_next(views.distinct(), ["session"], view, ["product_id"]).select(
@@ -36,7 +36,9 @@ def view_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(events: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def pagerank(
+    events: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each viewed product's PageRank over the steps between different products.
 
     A jump from a dead end lands like any other jump, so it only scales all scores alike. It is

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def frequent_category_sequences(
     views = stored(viewed.select(session_digest(), "timestamp", "category"))
     lengths = stored(views.groupBy("session").count())
     sessions = lengths.count()
-    needed = max(min_sessions, -(-sessions // one_in))
+    needed = max(min_sessions, math.ceil(sessions / one_in))
 
     reach = views.groupBy("category").agg(F.count_distinct("session").alias("sessions"))
     views = views.join(stored(reach.where(F.col("sessions") >= needed)), "category", "left_semi")

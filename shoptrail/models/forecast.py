@@ -43,7 +43,8 @@ def category_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFram
     if newest is None or (newest - oldest).days < horizon:
         return small_frame(sales.sparkSession, [], RESULT_COLUMNS)
     days = [newest - dt.timedelta(days=back) for back in reversed(range(horizon))]
-    history = daily.where(F.col("date") < days[0]).withColumn("units", F.greatest("units", F.lit(0)))
+    history = daily.where(F.col("date") < days[0])
+    history = history.withColumn("units", F.greatest("units", F.lit(0)))
 
     fading = F.pow(0.5, F.datediff(F.lit(days[0]), "date") / SHARE_HALF_LIFE)
     categories = history.groupBy("category").agg(F.sum(F.col("units") * fading).alias("recent"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.measures import is_type
 from shoptrail.functions.records import session_digest
+from shoptrail.functions.windows import sum_before
 from shoptrail.operators.skew import salted_join
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.scratch import stored
@@ -39,8 +40,9 @@ def with_probability(
     vector = array_to_vector(F.array(*numbers))
     training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-    terms = (number * float(weight) for number, weight in zip(numbers, model.coefficients.toArray()))
-    return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(number * weight for number, weight in zip(numbers, weights))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def cart_conversion(events: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -63,8 +65,8 @@ def cart_conversion(events: DataFrame, cutoff: dt.date) -> DataFrame:
         F.hour("carted_at"),
         *(F.col(f"on_{device}") for device in MAIN_DEVICES),
     ]
-    is_past = F.col("date") < cutoff
-    scored = with_probability(sessions.where(~is_past), sessions.where(is_past), features, "purchased")
+    past, recent = sessions.where(F.col("date") < cutoff), sessions.where(F.col("date") >= cutoff)
+    scored = with_probability(recent, past, features, "purchased")
     return scored.select(*SESSION_KEY, "purchased", "probability")
 
 
@@ -72,11 +74,12 @@ def _cart_sessions(events: DataFrame) -> DataFrame:
     """Sessions with a cart: what happened until their first, and whether a purchase followed."""
     events = events.withColumn("session", session_digest())
     carted_at = F.min(F.when(is_type("add_to_cart"), F.col("timestamp"))).alias("carted_at")
-    carts = events.groupBy("session").agg(carted_at, F.count("*").alias("events"))
+    sessions = events.groupBy("session").agg(carted_at, F.count("*").alias("events"))
+    carts = stored(sessions.where("carted_at IS NOT NULL"))
     known = F.col("timestamp") <= F.col("carted_at")
     used = (F.count_if(known & (F.col("device") == device)) > 0 for device in MAIN_DEVICES)
     return (
-        salted_join(events, stored(carts.where("carted_at IS NOT NULL")), ["session"], size="events")
+        salted_join(events, carts, ["session"], size="events")
         .groupBy(*SESSION_KEY, "carted_at")
         .agg(
             F.count_if(known & is_type("page_view")).alias("views"),
@@ -92,11 +95,8 @@ def _with_user_history(sessions: DataFrame) -> DataFrame:
     days = sessions.groupBy("user_id", "date").agg(
         F.count("*").alias("carts"), F.count_if("purchased").alias("bought")
     )
-    earlier = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    sums = (
-        F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"earlier_{name}")
-        for name in ("carts", "bought")
-    )
+    by_date = Window.partitionBy("user_id").orderBy("date")
+    sums = (sum_before(name, by_date).alias(f"earlier_{name}") for name in ("carts", "bought"))
     return sessions.join(days.select("user_id", "date", *sums), ["user_id", "date"])
 
 

@@ -1,13 +1,13 @@
 """Which products to show each user.
 
 A user's next product is modelled as a mixture: one they had before, a popular one from a category
-they like, or one that is popular with everybody. The more a user has done, the less the last counts.
+they like, or one that is popular with everybody. The more a user has done, the less the last
+of these counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,9 @@ class Mixture(NamedTuple):
 
 
 DEFAULT_MIXTURE = Mixture(loyalty=0.1, crowd=4.0)
-MIXTURES = [Mixture(*pair) for pair in itertools.product((0.02, 0.05, 0.1, 0.2, 0.5), (1.0, 4.0, 16.0))]
+MIXTURES = [
+    Mixture(loyalty, crowd) for loyalty in (0.02, 0.05, 0.1, 0.2, 0.5) for crowd in (1.0, 4.0, 16.0)
+]
 
 
 class _Tastes(NamedTuple):
@@ -106,7 +108,8 @@ def _ranked_tastes(interactions: DataFrame) -> _Tastes:
     tastes = _tastes(interactions)
     order = [F.desc("share_of_shop"), F.asc("product_id")]
     ranked = with_totals_before(tastes.products, order, {"in_category": F.lit(1)}, ["category"])
-    return tastes._replace(products=stored(with_totals_before(ranked, order, {"in_shop": F.lit(1)})))
+    ranked = with_totals_before(ranked, order, {"in_shop": F.lit(1)})
+    return tastes._replace(products=stored(ranked))
 
 
 def _described(user_products: DataFrame, tastes: _Tastes) -> DataFrame:

@@ -29,15 +29,18 @@ def behaviour_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
 
-    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+    def fit(seed: int) -> KMeansModel:
         # The default solver fails when there are fewer distinct points than segments.
         learner = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, solver="row")
-        model = learner.setSeed(seed).fit(points)
-        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
-        return unused, model.summary.trainingCost, model
+        return learner.setSeed(seed).fit(points)
 
-    *_, model = min(concurrently(events.sparkSession, fit, range(STARTS)), key=lambda fit: fit[:2])
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return segments - used, model.summary.trainingCost
+
+    model = min(concurrently(events.sparkSession, fit, range(STARTS)), key=shortfall)
     activity = [centre.sum() for centre in model.clusterCenters()]
     rising = sorted(range(len(activity)), key=activity.__getitem__)
     segment = (F.array_position(F.lit(rising), F.col("prediction")) - 1).cast("int")
-    return model.transform(users.select("*", point)).select(*users.columns, segment.alias("segment"))
+    assigned = model.transform(users.select("*", point))
+    return assigned.select(*users.columns, segment.alias("segment"))

@@ -1 +1 @@
-"""Building blocks from frame to frame: cleaning, gold metrics, and operators that withstand skew."""
+"""Building blocks on frames: cleaning, gold metrics, and operators that withstand skew."""

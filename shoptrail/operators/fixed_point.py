@@ -35,7 +35,9 @@ def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) ->
     numbered = stored(nodes.withColumn("label", F.monotonically_increasing_id()))
     node_count = numbered.count()
     links = stored(relabelled(edges.select("source", "target", "weight"), numbered))
-    state = numbered.selectExpr("label AS node", "importance", "0D AS value", "constant AS residual")
+    state = numbered.selectExpr(
+        "label AS node", "importance", "0D AS value", "constant AS residual"
+    )
 
     # A link without weight hands each node its own row, which saves a join in every step.
     own_rows = numbered.selectExpr("label AS source", "label AS target")

@@ -44,16 +44,17 @@ def sending_along(edges: DataFrame, node_count: int) -> Iterator[Callable[[DataF
     no shuffle. Many nodes take a shuffle join, in which Spark splits the edges of a hub. The edges
     must be cheap to read again, as a lost executor takes its part of the cache with it.
     """
-    if node_count > MAX_BROADCAST_NODES:
-        yield lambda values: edges.join(stored(values).withColumnRenamed("node", "source"), "source")
-        return
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    cached = edges.repartition(cores, "target").persist()
+    few_nodes = node_count <= MAX_BROADCAST_NODES
+    if few_nodes:
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        edges = edges.repartition(cores, "target").persist()
 
     def send(values: DataFrame) -> DataFrame:
-        return cached.join(F.broadcast(values.withColumnRenamed("node", "source")), "source")
+        sources = values.withColumnRenamed("node", "source")
+        return edges.join(F.broadcast(sources) if few_nodes else stored(sources), "source")
 
     try:
         yield send
     finally:
-        cached.unpersist()
+        if few_nodes:
+            edges.unpersist()

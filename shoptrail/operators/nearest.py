@@ -29,7 +29,7 @@ def nearest_neighbours(vectors: DataFrame, count: int, block_rows: int = BLOCK_R
     vector's own block tells how far its neighbours are at most. It then visits only those cells
     whose border is closer than that, where one matrix product compares whole blocks.
     """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x**2))
     measured = vectors.withColumn("length", length).where("length > 0")
     units = checkpointed(
         measured.select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))

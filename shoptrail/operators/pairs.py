@@ -12,7 +12,9 @@ MAX_SET_ASIDE = 100
 TILE_ITEMS = 256
 
 
-def frequent_pairs(memberships: DataFrame, min_shared: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    memberships: DataFrame, min_shared: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """All pairs of items that share at least ``min_shared`` baskets, which must be two or more.
 
     ``memberships`` holds distinct ``basket`` and ``item`` rows and is read several times. The
@@ -70,7 +72,8 @@ def _meetings(memberships: DataFrame, tile_items: int) -> DataFrame:
         groups.select("low", "high", "rights", F.explode("lefts").alias("left"))
         .withColumn("right", F.explode("rights"))
         .where((F.col("low") < F.col("high")) | (F.col("left") < F.col("right")))
-        .select(F.least("left", "right").alias("item_a"), F.greatest("left", "right").alias("item_b"))
+        .select(F.least("left", "right"), F.greatest("left", "right"))
+        .toDF("item_a", "item_b")
     )
 
 
@@ -84,10 +87,10 @@ def _with_large_baskets(candidates: DataFrame, items: DataFrame, sized: DataFram
         candidates = candidates.join(about_side, f"item_{side}")
     a_first = F.col("largest_a")[0] <= F.col("largest_b")[0]
     pair = ["item_a", "item_b", "baskets_a", "baskets_b", "met"]
+    set_aside = F.when(a_first, F.col("largest_a")).otherwise(F.col("largest_b"))
+    other_item = F.when(a_first, F.col("item_b")).otherwise(F.col("item_a"))
     lookups = candidates.select(
-        *pair,
-        F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        F.explode(F.when(a_first, F.col("largest_a")).otherwise(F.col("largest_b"))).alias("basket"),
+        *pair, other_item.alias("item"), F.explode(set_aside).alias("basket")
     )
     found = lookups.join(sized.withColumn("found", F.lit(True)), ["item", "basket"], "left")
     counted = found.groupBy(*pair).agg((F.col("met") + F.count("found")).alias("baskets"))

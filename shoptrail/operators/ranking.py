@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.windows import all_rows, sum_before
 from shoptrail.sources.scratch import checkpointed
 
 
@@ -40,12 +41,7 @@ def with_totals_before(
     ranged = rows.repartitionByRange(*group, *order)
     blocks = checkpointed(ranged.withColumn("block", F.spark_partition_id()))
 
-    def sum_before(amount: Column | str, window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-
     across = Window.partitionBy(*group).orderBy("block")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = blocks.groupBy(*group, "block").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
@@ -53,7 +49,7 @@ def with_totals_before(
         *group,
         "block",
         *(sum_before(name, across).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+        *(F.sum(name).over(all_rows(across)).alias(f"{name}_total") for name in amounts),
     )
     within = Window.partitionBy(*group, "block").orderBy(*order)
     running = {

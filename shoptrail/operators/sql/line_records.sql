@@ -4,8 +4,9 @@ WITH documents AS (
     FROM bronze_lines
 ), records AS (
     SELECT line_id, run_date,
-           unnest(CASE json_type(document) WHEN 'OBJECT' THEN [document]
-                                           WHEN 'ARRAY' THEN json_extract(document, '$[*]') END) AS r
+           unnest(CASE json_type(document)
+                  WHEN 'OBJECT' THEN [document]
+                  WHEN 'ARRAY' THEN json_extract(document, '$[*]') END) AS r
     FROM documents
 )
 SELECT line_id, run_date,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, micros, slot_start
+from shoptrail.functions.windows import earlier_rows
 from shoptrail.operators.frames import stack
 from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import stored
@@ -80,7 +81,7 @@ def _with_best_so_far(
 
     so_far = Window.partitionBy(*slot).orderBy(clock)
     same_minute = timeline.withColumn("nearby", F.min(offer).over(so_far)).where("asks")
-    before = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = earlier_rows(Window.partitionBy(*key).orderBy("minute"))
     earlier_minutes = (
         timeline.groupBy(*slot)
         .agg(F.min(offer).alias("best"), F.expr("sum(count) FILTER (WHERE asks) AS asking"))

@@ -1,4 +1,4 @@
-"""Running the daily job over a range of dates, restartably."""
+"""Keeping a record of daily runs, and running a whole range of dates restartably."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans.daily import DayReport, RunOptions, RunStopped, StopSignal, never, run_days
+from shoptrail.plans.daily import DayReport, RunOptions, RunStopped, run_days
 from shoptrail.sources.journal import Journal
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import small_frame
@@ -29,7 +29,7 @@ OUTCOME_COLUMNS = {
 
 
 class Outcome(NamedTuple):
-    """Where a run date stands: finished with a verdict, only ``started``, or ended by an ``error``."""
+    """Where a run date stands: finished with a verdict, only ``started``, or in ``error``."""
 
     run_date: dt.date
     status: str
@@ -44,35 +44,12 @@ class RunLog:
         self.spark = spark
         self._journal = Journal(spark, path)
 
-    def run(
-        self,
-        lake: Lake,
-        warehouse: WritableWarehouse,
-        days: Sequence[dt.date],
-        options: RunOptions = RunOptions(),
-        should_stop: StopSignal = never,
-    ) -> list[DayReport]:
-        """Do the daily run for some dates, recording its start and how it ended."""
-        self._append(Outcome(day, "started") for day in days)
-        try:
-            reports = run_days(lake, warehouse, days, options, should_stop)
-        except RunStopped:
-            raise
-        except Exception:
-            self._append(Outcome(day, "error") for day in days)
-            raise
-        self._append(
-            Outcome(day.run_date, day.status, day.gate.bronze_count, day.gate.silver_count)
-            for day in reports
-        )
-        return reports
-
-    def _append(self, outcomes: Iterable[Outcome]) -> None:
+    def record(self, outcomes: Iterable[Outcome]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         self._journal.append({"at": now, "outcomes": [outcome._asdict() for outcome in outcomes]})
 
     def outcomes(self) -> dict[dt.date, Outcome]:
-        """The latest outcome of every run date."""
+        """The latest outcome of every run date, oldest date first."""
         latest = {}
         for entry in self._journal.entries():
             for fields in entry["outcomes"]:
@@ -84,29 +61,49 @@ class RunLog:
         return small_frame(self.spark, self.outcomes().values(), OUTCOME_COLUMNS)
 
 
+def run_and_record(
+    lake: Lake,
+    warehouse: WritableWarehouse,
+    run_log: RunLog,
+    days: Sequence[dt.date],
+    options: RunOptions = RunOptions(),
+) -> list[DayReport]:
+    """Do the daily run for some dates, recording its start and how it ended."""
+    run_log.record(Outcome(day, "started") for day in days)
+    try:
+        reports = run_days(lake, warehouse, days, options)
+    except RunStopped:
+        raise
+    except Exception:
+        run_log.record(Outcome(day, "error") for day in days)
+        raise
+    run_log.record(
+        Outcome(report.run_date, report.status, report.gate.bronze_count, report.gate.silver_count)
+        for report in reports
+    )
+    return reports
+
+
 def backfill(
     lake: Lake,
     warehouse: WritableWarehouse,
     run_log: RunLog,
     first: dt.date,
     last: dt.date,
-    *,
     options: RunOptions = RunOptions(),
     dates_per_step: int = DATES_PER_STEP,
-    should_stop: StopSignal = never,
 ) -> bool:
     """Run every delivered date from ``first`` to ``last`` that the log does not show as finished.
 
     Dates go through in steps of several, so that Spark gets few large jobs and a stop loses one
     step at most. Every stage replaces what it writes, so a half-done date is simply done again.
     If a step ends in an error, its dates are tried one by one, so that one cannot block the others.
-    ``should_stop`` is asked before each stage, for example to keep within a maintenance window.
-    Returns whether the backfill reached its end.
+    Returns whether the backfill reached its end rather than being stopped.
     """
 
     def run_step(days: Sequence[dt.date]) -> None:
         try:
-            run_log.run(lake, warehouse, days, options, should_stop)
+            run_and_record(lake, warehouse, run_log, days, options)
         except RunStopped:
             raise
         except Exception:

@@ -22,9 +22,6 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# Asked before each stage, with its name and its dates, whether the run should end there.
-StopSignal = Callable[[str, Sequence[dt.date]], bool]
-
 STAGE_COLUMNS = {
     "run_date": "date",
     "stage_order": "int",
@@ -36,20 +33,21 @@ STAGE_COLUMNS = {
 
 
 class RunStopped(Exception):
-    """The run ended early because its stop signal said so."""
-
-
-def never(stage: str, days: Sequence[dt.date]) -> bool:
-    return False
+    """The run ended early because its options asked for that."""
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How strict the gate is, and how a stage that raises an error is tried again."""
+    """How strict the gate is, how a stage that raises an error is tried again, and when to stop.
+
+    ``should_stop`` is asked before each stage, with the stage's name and dates, for example to keep
+    within a maintenance window.
+    """
 
     min_retention_pct: float = MIN_RETENTION_PCT
     retries: int = 1
     retry_delay: dt.timedelta = dt.timedelta(minutes=2)
+    should_stop: Callable[[str, Sequence[dt.date]], bool] | None = None
 
 
 class StageOutcome(NamedTuple):
@@ -105,7 +103,6 @@ def run_days(
     warehouse: WritableWarehouse,
     days: Sequence[dt.date],
     options: RunOptions = RunOptions(),
-    should_stop: StopSignal = never,
 ) -> list[DayReport]:
     """Run several dates together, each with its own verdict.
 
@@ -115,7 +112,7 @@ def run_days(
     attempts: dict[str, int] = {}
 
     def stage(name: str, work: Callable[[], Result]) -> Result:
-        if should_stop(name, days):
+        if options.should_stop and options.should_stop(name, days):
             raise RunStopped(f"stopped before stage {name}")
         while True:
             attempts[name] = attempts.get(name, 0) + 1

@@ -59,7 +59,7 @@ def check_retention(
     """Compare each day's landed lines, blank and broken ones included, with its silver rows."""
     layers = [lake.bronze_lines, lake.silver]
     bronze, silver = concurrently(lake.spark, lambda layer: _count_days(layer, days), layers)
-    return [_judge(day, bronze[day], silver[day], min_pct) for day in days]
+    return [_verdict(day, bronze[day], silver[day], min_pct) for day in days]
 
 
 def retention_report(spark: SparkSession, results: Iterable[GateResult]) -> DataFrame:
@@ -84,7 +84,7 @@ def _count_present_days(layer: DailyTable, days: Sequence[dt.date]) -> dict[dt.d
         return dict.fromkeys(days, _Count(problem="unreadable"))
 
 
-def _judge(day: dt.date, bronze: _Count, silver: _Count, min_pct: float) -> GateResult:
+def _verdict(day: dt.date, bronze: _Count, silver: _Count, min_pct: float) -> GateResult:
     if bronze.problem:
         reason = f"{bronze.problem}_bronze"
     elif silver.problem:

@@ -5,8 +5,10 @@ Each job works in a new lake or warehouse in the shared scratch folder, and retu
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +102,7 @@ def transform_run_date(
 
 
 def retention_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every day's silver and judge whether it kept enough of the raw lines."""
+    """Build every day's silver and check whether it kept enough of the raw lines."""
     lake = _lake_of_lines(spark, data_dir)
     days = lake.bronze.days()
     build_silver(lake, days)
@@ -140,15 +142,15 @@ def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_tables()
     days = lake.bronze.days()
     first, last = min(days, default=dt.date.min), max(days, default=dt.date.max)
-    settings = {"options": WITHOUT_WAITING, "dates_per_step": max(1, math.ceil(len(days) / 2))}
+    half = max(1, math.ceil(len(days) / 2))
 
-    def start(**stopping) -> RunLog:
-        run_log = RunLog(spark, lake.run_log_path)
-        backfill(lake, warehouse, run_log, first, last, **settings, **stopping)
-        return run_log
+    def midway(stage: str, step: Sequence[dt.date]) -> bool:
+        return stage == "gate" and last in step
 
-    start(should_stop=lambda stage, step: stage == "gate" and last in step)
-    outcomes = start().report()
+    for options in (dataclasses.replace(WITHOUT_WAITING, should_stop=midway), WITHOUT_WAITING):
+        backfill(lake, warehouse, RunLog(spark, lake.run_log_path), first, last, options, half)
+
+    outcomes = RunLog(spark, lake.run_log_path).report()
     totals = daily_totals(*map(warehouse.read, WAREHOUSE_TABLES))
     measures = ["unique_users", "total_events", "units_sold", "revenue", "page_views"]
     joined = outcomes.join(totals, outcomes.run_date == totals.date, "left")

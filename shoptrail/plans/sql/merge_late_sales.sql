@@ -1,5 +1,6 @@
 WITH late AS (
-    SELECT date, product_id, min(category) AS category, count(*) AS units_sold, sum(price) AS revenue
+    SELECT date, product_id, min(category) AS category,
+           count(*) AS units_sold, sum(price) AS revenue
     FROM ${cleaned_events}
     WHERE event_type = 'purchase' AND date < run_date
       AND length(product_id) <= 50 AND length(category) <= 50

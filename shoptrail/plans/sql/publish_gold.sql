@@ -11,7 +11,9 @@ WITH gold AS ${silver_to_gold}, runs AS (
            coalesce(old, 0) AS old,
            CASE WHEN run_date IN ${rejected_run_dates} THEN 'rejected'
                 WHEN on_date > 0 THEN 'loaded' ELSE 'skipped' END AS status
-    FROM runs LEFT JOIN batches USING (run_date, gold_table) LEFT JOIN held USING (run_date, gold_table)
+    FROM runs
+    LEFT JOIN batches USING (run_date, gold_table)
+    LEFT JOIN held USING (run_date, gold_table)
 )
 SELECT run_date, gold_table AS table_name, status, total AS gold_rows,
        total - on_date AS rows_off_date,

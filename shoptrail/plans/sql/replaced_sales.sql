@@ -1,6 +1,7 @@
 -- The sales table after each acceptable batch of "delivered" has replaced its date.
 WITH batches AS (
-    SELECT date, product_id, category, CAST(count(*) AS INTEGER) AS units_sold, sum(price) AS revenue
+    SELECT date, product_id, category,
+           CAST(count(*) AS INTEGER) AS units_sold, sum(price) AS revenue
     FROM ${cleaned}
     WHERE event_type = 'purchase' AND date = run_date
     GROUP BY ALL

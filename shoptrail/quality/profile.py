@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.products import HALF_A_CENT
 from shoptrail.functions.clock import parse_instant
-from shoptrail.functions.measures import percent, purchase_count, purchase_revenue, total
+from shoptrail.functions.measures import (
+    HALF_A_CENT,
+    percent,
+    purchase_count,
+    purchase_revenue,
+    total,
+)
 from shoptrail.schemas import EVENT_COLUMNS
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, unusable values, exact distinct values and the longest value, per run date and field.
 
-    All nine fields are counted by value in one pass, and each distinct value is judged only once.
+    All nine fields are counted by value in one pass, and each distinct value is examined only once.
     """
     # Adding zero turns -0.0 into 0.0, which is the same price but other text.
     texts = bronze.withColumn("price", (F.col("price") + 0.0).cast("string"))

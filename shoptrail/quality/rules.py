@@ -13,7 +13,7 @@ from shoptrail.schemas import WarehouseTable
 
 
 def key_collisions(gold: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
-    """Primary keys that two or more gold rows would claim, within one run date or across several."""
+    """Primary keys that two or more gold rows would claim, in one run date or across several."""
 
     def collisions(table: WarehouseTable, rows: DataFrame) -> DataFrame:
         repeated = repeated_keys(rows, table.key, F.count_distinct("run_date").alias("run_dates"))

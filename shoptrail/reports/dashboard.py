@@ -52,10 +52,10 @@ def users_trend_series(users: DataFrame) -> DataFrame:
 def _listed(values: Mapping[str, Column]) -> Column:
     """One row of position, label and value for each entry."""
     entries = (
-        F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), value.alias("value"))
+        F.struct(F.lit(position), F.lit(label), value.alias("value"))
         for position, (label, value) in enumerate(values.items(), start=1)
     )
-    return F.inline(F.array(*entries))
+    return F.inline(F.array(*entries)).alias("position", "label", "value")
 
 
 def funnel_stages(funnel: DataFrame) -> DataFrame:
@@ -111,12 +111,14 @@ def kpi_cards(users: DataFrame, sales: DataFrame, funnel: DataFrame) -> DataFram
 def dashboard_page(warehouse: Warehouse, day: dt.date | None = None) -> DataFrame:
     """Every panel for one date, by default the newest. Only that date's rows are read."""
     day = day or warehouse.read(USERS).agg(F.max("date")).first()[0]
-    users, sales, funnel = (warehouse.read(table, [day] if day else []) for table in WAREHOUSE_TABLES)
+    dates = [day] if day else []
+    users, sales, funnel = (warehouse.read(table, dates) for table in WAREHOUSE_TABLES)
+    stages = funnel_stages(funnel).withColumnRenamed("stage_order", "position")
     by_views = Window.partitionBy("date").orderBy(F.desc("page_views"), "device")
     devices = funnel.withColumn("position", F.row_number().over(by_views))
     panels = {
         "kpi": (kpi_cards(users, sales, funnel), "label", "value"),
-        "funnel": (funnel_stages(funnel).withColumnRenamed("stage_order", "position"), "stage", "events"),
+        "funnel": (stages, "stage", "events"),
         "device": (devices, "device", "page_views"),
         "category": (category_revenue(sales), "category", "revenue"),
         "product": (top_products(sales), "product_id", "revenue"),

@@ -39,7 +39,8 @@ class UserSummaries:
 
     def active_users(self) -> DataFrame:
         """Exact events and estimated users per day, week and month, without reading any event."""
-        starts = {"day": F.col("date"), "week": week_start("date"), "month": F.trunc("date", "month")}
+        date = F.col("date")
+        starts = {"day": date, "week": week_start(date), "month": F.trunc(date, "month")}
         summaries = self.table.read().withColumns(starts)
         periods = summaries.unpivot(["events", "users"], list(starts), "period", "period_start")
         return periods.groupBy("period", "period_start").agg(

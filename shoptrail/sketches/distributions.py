@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_between
@@ -52,16 +52,14 @@ def heavy_hitters(
     heavy too, and a field has at most ``one_in`` of those. The second pass counts only the values
     that fall into them, so none is missed and the counts come out exact.
     """
-
-    def counter() -> Column:
-        return F.pmod(F.xxhash64("field", "value"), F.lit(counters * len(fields)))
-
+    counter = F.pmod(F.xxhash64("field", "value"), F.lit(counters * len(fields)))
     cells = events.unpivot([], list(fields), "field", "value")
-    sums = cells.groupBy(counter().alias("counter")).agg(F.count("*").alias("hits"))
+    sums = cells.groupBy(counter.alias("counter")).agg(F.count("*").alias("hits"))
     totalled = sums.withColumn("cells", sums.agg(F.sum("hits")).scalar())
     heavy = totalled.where(F.col("hits") * one_in * len(fields) >= F.col("cells")).collect()
     event_count = heavy[0].cells // len(fields) if heavy else 0
 
-    candidates = cells.where(F.col("value").isNotNull() & counter().isin([r.counter for r in heavy]))
+    in_heavy_counter = counter.isin([row.counter for row in heavy])
+    candidates = cells.where(F.col("value").isNotNull() & in_heavy_counter)
     counted = candidates.groupBy("field", "value").agg(F.count("*").alias("approx_events"))
     return counted.where(F.col("approx_events") * one_in >= event_count)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 
 from pyspark.sql import SparkSession
@@ -9,21 +10,38 @@ from pyspark.sql import SparkSession
 from shoptrail.sources import files
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Journal:
     """Numbered JSON files in a folder. Entries are only ever added, by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = files.Folder(spark, path)
-        self._names = self._folder.glob("[0-9]*.json")
+        self._length = self._first_free_number()
+
+    def _first_free_number(self) -> int:
+        """Search rather than list, as a stream that has run for long leaves very many entries."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(_file_name(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect.bisect_left(range(limit), True, key=is_free)
+
+    def _entry(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(_file_name(number)))
 
     def append(self, entry: dict) -> None:
         """Add an entry. This fails if another job has added one since the journal was opened."""
-        name = f"{len(self._names):012d}.json"
-        self._folder.add_text(name, json.dumps(entry, default=str))
-        self._names.append(name)
+        self._folder.add_text(_file_name(self._length), json.dumps(entry, default=str))
+        self._length += 1
 
     def entries(self) -> list[dict]:
-        return [json.loads(self._folder.read_text(name)) for name in self._names]
+        return [self._entry(number) for number in range(self._length)]
 
     def last(self) -> dict | None:
-        return json.loads(self._folder.read_text(self._names[-1])) if self._names else None
+        return self._entry(self._length - 1) if self._length else None

@@ -1,4 +1,4 @@
-"""A warehouse of tables in Spark's catalog, which other jobs and SQL tools can then read by name."""
+"""A warehouse of tables in Spark's catalog, which other jobs and SQL tools can read by name."""
 
 from __future__ import annotations
 
@@ -30,8 +30,9 @@ class CatalogWarehouse(WritableWarehouse):
     def create_tables(self) -> None:
         for table in WAREHOUSE_TABLES:
             limited = {name: f"varchar({limit})" for name, limit in table.max_lengths.items()}
+            columns = ddl({**table.columns, **limited})
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl({**table.columns, **limited})})"
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns})"
                 f" USING {self.provider} PARTITIONED BY (date)",
                 args={"name": self._name(table)},
             )

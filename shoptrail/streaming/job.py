@@ -34,7 +34,7 @@ STREAM_SETTINGS = {
 def punctual_events(bronze: DataFrame) -> DataFrame:
     """The events dated their run date or up to two days before, under a watermark.
 
-    Lateness is judged against each row's own run date before the watermark sees it, so a clock
+    Lateness is measured against each row's own run date before the watermark sees it, so a clock
     that runs a year ahead cannot push the watermark past everybody else. As long as run dates
     arrive in order, the watermark never drops a row; it only lets old state go.
     """
@@ -105,7 +105,7 @@ class StreamJob(ABC):
         self.start(arrivals, settle=settle, availableNow=True).awaitTermination()
 
     def state(self) -> DataFrame | None:
-        """The ``key`` and ``value`` of all that the job remembers, or None before its first batch."""
+        """The ``key`` and ``value`` of all the job remembers, or None before its first batch."""
         if not files.Folder(self.spark, self.checkpoint).glob("commits/[0-9]*"):
             return None
         return self.spark.read.format("statestore").load(self.checkpoint)

@@ -112,9 +112,11 @@ class TrendingProducts(UpsertJob):
     def updates(self, arrivals: DataFrame) -> DataFrame:
         views = punctual_events(arrivals.where(is_type("page_view") & F.isnotnull("product_id")))
         day = F.window("timestamp", f"{23 + TRENDING_HOURS} hours", "24 hours")
-        hour = F.timestamp_diff("HOUR", F.col("window.start"), F.col("timestamp"))
-        counts = (F.count_if(F.col("hour").between(at, at + TRENDING_HOURS - 1)) for at in range(24))
-        days = views.select(day, "timestamp", "product_id").withColumn("hour", hour)
+        days = views.select(day, "timestamp", "product_id").withColumn(
+            "hour", F.timestamp_diff("HOUR", "window.start", "timestamp")
+        )
+        hour = F.col("hour")
+        counts = (F.count_if(hour.between(at, at + TRENDING_HOURS - 1)) for at in range(24))
         return days.groupBy("window", "product_id").agg(F.array(*counts).alias("counts"))
 
     def changes(self, batch: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def replay_events(job: StreamJob, bronze: DataFrame, wave_count: int = WAVES) ->
     concurrently(job.spark, prepare_wave, range(len(waves)))
     for number, wave in enumerate(waves):
         files.Folder(job.spark, inbox).move(f"waiting-{number}", f"arrived-{number}")
-        arrivals = job.spark.readStream.schema(bronze.schema).parquet(files.join(inbox, "arrived-*"))
-        job.catch_up(arrivals, settle=wave is waves[-1])
+        reader = job.spark.readStream.schema(bronze.schema)
+        job.catch_up(reader.parquet(files.join(inbox, "arrived-*")), settle=wave is waves[-1])
     return job.read()
 
 

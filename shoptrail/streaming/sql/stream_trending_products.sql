@@ -4,7 +4,8 @@ WITH windowed AS (
     WHERE event_type = 'page_view' AND product_id IS NOT NULL
 )
 SELECT window_start,
-       CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product_id) AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product_id)
+            AS INTEGER) AS position,
        product_id, count(*) AS page_views
 FROM windowed
 GROUP BY window_start, product_id

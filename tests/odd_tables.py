@@ -36,14 +36,20 @@ DEVICES = ["desktop", "desktop", "mobile", "mobile ", "Mobile", "", "\U0001f4f1"
 SECONDS = [0, 0, 0.001, 30, 59.999, 60, 1800, 1860, 3660.001, 43_200, 84_600, 86_399.999]
 DAYS_LATE = [0] * 14 + [1, 1, 2, 3, 14, -1, -365, 7_000]
 RUN_DATES = [day(offset) for offset in (-4, -3, -2, 0, 1, 3, 4, 7, 12, 16, 23, 24, 26)]
-DIRTY_RUN_DATES = {day(-3): "timestamp", day(1): "device", day(4): "category", day(12): "product_id"}
+DIRTY_RUN_DATES = {
+    day(-3): "timestamp",
+    day(1): "device",
+    day(4): "category",
+    day(12): "product_id",
+}
 REFUSED_VALUES = {
     "timestamp": [None, "", "today", "86400", "1781627179", "19.06.2026 07:41", "2026-02-30"],
     "device": [None, "d" * 21, "d" * 20 + " "],
     "category": [None, "other", "c" * 51],
     "product_id": ["p" * 51, "p" * 3_000],
 }
-BROKEN_LINES = ["", " \t", "null", "503", '"text"', "[]", "{}", "<html>", '{"event_id": "e", "user_i']
+BROKEN_LINES = ["", " \t", "null", "503", '"text"', "[]", "{}", "<html>"]
+BROKEN_LINES += ['{"event_id": "e", "user_i']
 
 
 def _spelled(chance: random.Random, at: dt.datetime) -> str:
@@ -102,7 +108,8 @@ def _warehouse(chance: random.Random) -> dict[str, list]:
         if date == DAY or chance.random() < 0.9:
             for product in chance.sample([*CATALOG, *"abcd", "unknown"], chance.randint(1, 14)):
                 revenue = chance.choice([0.0, -0.0, 0.1, 0.2, 0.3, 5.0, 5.0, 120.5])
-                sales.append((date, product, CATALOG.get(product, "unknown"), date.day % 3, revenue))
+                category = CATALOG.get(product, "unknown")
+                sales.append((date, product, category, date.day % 3, revenue))
         for device in chance.sample(sorted(set(DEVICES)), chance.randint(date == DAY, 3)):
             funnel.append((date, device, chance.choice([0, 7, 2**31 - 1]), 3, 2, date.day % 3, 0.5))
     return {"wh_daily_active_users": users, "wh_product_sales": sales, "wh_funnel_metrics": funnel}

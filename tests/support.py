@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from shoptrail import catalog
+from shoptrail import registry
 from shoptrail.operators import cleaning
 from shoptrail.schemas import (
     CATALOG_COLUMNS,
@@ -121,14 +121,14 @@ def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 def ask(data_dir: Path | str, sql: str) -> list[tuple]:
     """DuckDB's answer to SQL over the input tables, which may include the library's definitions."""
     with duckdb_over(data_dir) as connection:
-        return connection.execute(catalog.expand(sql)).fetchall()
+        return connection.execute(registry.expand(sql)).fetchall()
 
 
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
-    return exact, inexact
+    inexact = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else value for value in inexact]
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

@@ -64,7 +64,8 @@ def test_defaults_cover_product_category_and_price_only(spark, price, cleaned):
 )
 def test_hour_and_session_id(spark, fields, hour, hashed):
     silver = cleaning.to_silver(bronze(spark, [event(**fields)]))
-    assert rows(silver, "hour", "session_id") == [(hour, hashlib.sha256(hashed.encode()).hexdigest())]
+    session_id = hashlib.sha256(hashed.encode()).hexdigest()
+    assert rows(silver, "hour", "session_id") == [(hour, session_id)]
 
 
 def test_each_warehouse_rule_is_reported_at_its_bound(spark):

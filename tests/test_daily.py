@@ -36,7 +36,8 @@ def test_a_failed_gate_protects_gold_and_the_warehouse(lake, warehouse):
     for lines in (clean_day(), DIRTY_DAY):
         deliver(lake, DAY, lines)
         report = daily.run_day(lake, warehouse, DAY, NO_RETRY)
-    assert [stage.outcome for stage in report.stages] == ["succeeded", "failed", "blocked", "blocked"]
+    outcomes = [stage.outcome for stage in report.stages]
+    assert outcomes == ["succeeded", "failed", "blocked", "blocked"]
     assert gold_rows(lake) == warehouse_rows(warehouse) == clean_gold()
 
 
@@ -62,10 +63,10 @@ def test_a_restart_skips_finished_dates_and_redoes_half_done_ones(spark, lake, w
     for offset, lines in [*enumerate(deliveries), (9, clean_day(day(9)))]:
         deliver(lake, day(offset), lines)
 
-    def start(**stopping) -> bool:
+    def start(should_stop=None) -> bool:
         run_log = RunLog(spark, lake.run_log_path)
-        settings = {"options": NO_RETRY, "dates_per_step": 2, **stopping}
-        return backfill(lake, warehouse, run_log, day(-5), day(5), **settings)
+        options = daily.RunOptions(retries=0, should_stop=should_stop)
+        return backfill(lake, warehouse, run_log, day(-5), day(5), options, dates_per_step=2)
 
     assert not start(should_stop=lambda stage, days: stage == "publish" and day(3) in days)
     assert statuses(spark, lake) == ["published", "gate_failed", "started", "started"]
@@ -84,5 +85,5 @@ def test_an_unreadable_date_does_not_block_its_neighbours(spark, lake, warehouse
     # This file is corrupted on purpose.
     Path(lake.bronze.path(DAY), "more.json.gz").write_text("this is not gzip")
 
-    assert backfill(lake, warehouse, RunLog(spark, lake.run_log_path), DAY, day(1), options=NO_RETRY)
+    assert backfill(lake, warehouse, RunLog(spark, lake.run_log_path), DAY, day(1), NO_RETRY)
     assert statuses(spark, lake) == ["error", "published"]

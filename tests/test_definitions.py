@@ -2,17 +2,17 @@
 
 import pytest
 
-from shoptrail import catalog
+from shoptrail import registry
 from tests.support import assert_matches_sql
 
-QUERIES = catalog.queries()
+QUERIES = registry.queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.definition(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if registry.definition(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), catalog.definition(name), data_dir)
+    assert_matches_sql(QUERIES[name](spark, data_dir), registry.definition(name), data_dir)
 
 
 def test_including_an_unknown_definition_is_an_error():
     with pytest.raises(KeyError, match="no_such_table"):
-        catalog.expand("FROM ${no_such_table}")
+        registry.expand("FROM ${no_such_table}")

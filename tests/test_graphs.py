@@ -65,10 +65,11 @@ def test_purchase_chance_solves_the_chain_of_observed_steps(spark, data_dir):
 def test_purchase_chance_settles_where_a_walk_circles_for_long(spark):
     circling = [event(at=n, product_id="ab"[n % 2]) for n in range(20_000)]
     hopeless = [event(at=n, user_id="bob", product_id="xy"[n % 2]) for n in range(6)]
-    events = [*circling, event("purchase", at=30_000), event(user_id="cy", product_id="b"), *hopeless]
+    ways_out = [event("purchase", at=30_000), event(user_id="cy", product_id="b")]
 
-    chances = dict(rows(browsing.purchase_chance(timed(spark, events)), "product_id", "purchase_chance"))
-    assert chances == {"a": pytest.approx(0.5, rel=1e-3), "b": pytest.approx(0.5, rel=1e-3), "x": 0, "y": 0}
+    found = browsing.purchase_chance(timed(spark, circling + hopeless + ways_out))
+    chances, half = dict(rows(found, "product_id", "purchase_chance")), pytest.approx(0.5, rel=1e-3)
+    assert chances == {"a": half, "b": half, "x": 0, "y": 0}
 
 
 def test_purchase_chance_reaches_back_along_a_long_chain(spark):
@@ -102,7 +103,9 @@ def test_linked_groups_equal_a_search_from_every_user(spark, data_dir):
 
 def test_a_long_chain_of_shared_addresses_is_one_group(spark):
     events = [
-        event(user_id=f"u{n:04d}", ip_address=f"a{n + side}") for n in range(1_500) for side in (0, 1)
+        event(user_id=f"u{n:04d}", ip_address=f"a{n + side}")
+        for n in range(1_500)
+        for side in (0, 1)
     ]
     groups = households.linked_user_groups(cleaning.identified_events(bronze(spark, events)))
     assert set(rows(groups, "group_id", "group_size")) == {("u0000", 1_500)}
@@ -136,10 +139,12 @@ def test_every_catalogue_product_is_in_one_community(spark, data_dir):
         members = [other for other in found if other.community_id == row.community_id]
         agreeing = sum(member.category_agrees for member in members)
         assert row.community_id == min(member.product_id for member in members)
-        assert (row.community_size, row.main_category_share) == (len(members), agreeing / len(members))
+        assert row.community_size == len(members)
+        assert row.main_category_share == agreeing / len(members)
 
 
 def test_communities_rediscover_the_categories_they_were_never_told(spark, realistic_dir):
-    grouped = queries.product_communities(spark, realistic_dir).where("community_size > 1").collect()
+    products = queries.product_communities(spark, realistic_dir)
+    grouped = products.where("community_size > 1").collect()
     assert 10 <= len({row.community_id for row in grouped}) <= 30
     assert np.mean([row.category_agrees for row in grouped]) > 0.9

@@ -18,7 +18,9 @@ FAILURES = {
 
 
 @pytest.mark.parametrize("owner, step, afterwards", FAILURES.values(), ids=FAILURES)
-def test_an_interrupted_increment_counts_once(spark, tmp_path, monkeypatch, owner, step, afterwards):
+def test_an_interrupted_increment_counts_once(
+    spark, tmp_path, monkeypatch, owner, step, afterwards
+):
     events = bronze(spark, [event("purchase", on=day(n), device=f"d{n}") for n in range(3)])
     path = str(tmp_path / "totals")
     UserTotals(spark, path).apply(events, [DAY])
@@ -50,7 +52,8 @@ def test_two_jobs_cannot_add_to_one_journal(spark, tmp_path):
 
 
 def test_late_sales_do_not_depend_on_the_increments(spark, warehouse):
-    loaded = [(day(-1), "kettle", "old", 1, 1.0), (DAY, "kettle", "old", 1, 1.0), (DAY, "pan", "old", 1, 1.0)]
+    keys = [(day(-1), "kettle"), (DAY, "kettle"), (DAY, "pan")]
+    loaded = [(*key, "old", 1, 1.0) for key in keys]
     warehouse.replace_dates(SALES, frame(spark, loaded, SALES.columns))
     untouched = data_files(warehouse.path(SALES), "2026-06-18")
     first = [
@@ -83,11 +86,13 @@ def test_restating_touches_only_the_dates_of_the_increment(spark, tmp_path, monk
     tables.take_in(bronze(spark, first + withdrawn))
     untouched = data_files(tmp_path, "/date=2026-06-14")
 
-    redelivery = bronze(spark, [event(), event(on=day(-1), run_date=DAY), event(on=day(-5), user_id=None)])
+    without_events = event(on=day(-5), user_id=None)
+    redelivery = bronze(spark, [event(), event(on=day(-1), run_date=DAY), without_events])
     fail_once(monkeypatch, tables.daily_users, "overwrite")
     with pytest.raises(OSError, match="simulated outage"):
         tables.take_in(redelivery)
     for _ in range(2):
         tables.take_in(redelivery)
-        assert rows(tables.daily_users.read()) == [(day(-5), 1, 1, 1), (day(-1), 1, 2, 2), (DAY, 1, 1, 1)]
+        restated = rows(tables.daily_users.read())
+        assert restated == [(day(-5), 1, 1, 1), (day(-1), 1, 2, 2), (DAY, 1, 1, 1)]
     assert untouched and data_files(tmp_path, "/date=2026-06-14") == untouched

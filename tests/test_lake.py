@@ -73,7 +73,8 @@ def test_a_rerun_replaces_its_own_day_and_no_other(lake, tmp_path):
     deliver(lake, DAY, [event()])
     transform(lake, [DAY])
     users, sales, funnel = clean_gold(day(1))
-    assert gold_rows(lake) == [[(DAY, 1, 1), *users], sales, [(DAY, "desktop", 1, 0, 0, 0, 0.0), *funnel]]
+    one_view = (DAY, "desktop", 1, 0, 0, 0, 0.0)
+    assert gold_rows(lake) == [[(DAY, 1, 1), *users], sales, [one_view, *funnel]]
     assert data_files(tmp_path, "day=20") == neighbours
 
 

@@ -212,7 +212,8 @@ def test_forecast_learns_weekends_and_ignores_a_sale_day_and_the_held_out_days(s
 
     units = {offset: usual(offset) if offset < -13 else 1 for offset in range(-120, 1)} | {-20: 900}
     sales = [(day(offset), "kite", "toys", sold, 1.0) for offset, sold in units.items()]
-    found = rows(forecast.category_forecast(frame(spark, sales, SALES.columns)), "date", "forecast_units")
+    forecasts = forecast.category_forecast(frame(spark, sales, SALES.columns))
+    found = rows(forecasts, "date", "forecast_units")
     assert dict(found) == pytest.approx({day(n): usual(n) for n in range(-13, 1)}, rel=0.02)
 
 
@@ -242,7 +243,9 @@ def test_similar_products_share_the_category_they_were_never_told(spark, realist
 
 
 def test_every_session_gets_an_anomaly_score(spark, data_dir):
-    expected = ask(data_dir, "SELECT user_id, ip_address, date, session_id, events FROM ${session_summary}")
+    expected = ask(
+        data_dir, "SELECT user_id, ip_address, date, session_id, events FROM ${session_summary}"
+    )
     found = queries.session_anomaly_scores(spark, data_dir).collect()
     assert_same_rows((row[:5] for row in found), expected)
     assert all(0 <= row.score < math.inf for row in found)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail import catalog
+from shoptrail import registry
 from shoptrail.analytics import bursts, carts, paths, users
 from shoptrail.mining import baskets, browsing, sequences
 from shoptrail.operators import graphs, skew
@@ -54,17 +54,21 @@ def test_totals_run_on_across_blocks(spark, many_blocks):
     chance = random.Random(3)
     values = [(chance.choice("aaab"), n, chance.randint(-5, 9)) for n in range(300)]
     numbers = frame(spark, values, {"kind": "string", "n": "int", "x": "int"})
-    expected = [
-        (kind, n, x, *(sum(v for k, m, v in values if k == kind and m > least) for least in (n, -1)))
-        for kind, n, x in values
-    ]
+
+    def sum_above(wanted: str, least: int) -> int:
+        return sum(x for kind, n, x in values if kind == wanted and n > least)
+
+    expected = [(kind, n, x, sum_above(kind, n), sum_above(kind, -1)) for kind, n, x in values]
     found = with_totals_before(numbers, [F.desc("n")], {"x": F.col("x")}, ["kind"])
     assert rows(found) == sorted(expected)
 
 
 def test_medians_are_exact(spark, many_blocks):
     chance = random.Random(4)
-    values = [(chance.randrange(20), chance.choice([None, *range(9)]), chance.randint(1, 3)) for _ in range(90)]
+    values = [
+        (chance.randrange(20), chance.choice([None, *range(9)]), chance.randint(1, 3))
+        for _ in range(90)
+    ]
     listed = defaultdict(list)
     for group, value, copies in values:
         listed[group] += [] if value is None else [value] * copies
@@ -111,7 +115,9 @@ def test_frequent_pairs_are_exact(spark, min_shared):
     contents = [sorted(chance.sample(range(40), size)) for size in sizes]
     support = Counter(itertools.chain(*contents))
     shared = Counter(pair for items in contents for pair in itertools.combinations(items, 2))
-    expected = [(a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_shared]
+    expected = [
+        (a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_shared
+    ]
 
     memberships = [(basket, item) for basket, items in enumerate(contents) for item in items]
     found = frequent_pairs(frame(spark, memberships, MEMBERSHIPS), min_shared, tile_items=7)
@@ -130,9 +136,10 @@ def test_nearest_neighbours_are_exact(spark, distinct_vectors, block_rows):
     vectors = np.resize(np.random.default_rng(5).normal(size=(distinct_vectors, 3)), (400, 3))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(400)
-    given = spark.createDataFrame([*enumerate(vectors.tolist()), (400, [0.0] * 3)], ["id", "vector"])
+    with_zero = list(enumerate([*vectors.tolist(), [0.0] * 3]))
 
-    found = rows(nearest_neighbours(given, 4, block_rows), "id", "position", "neighbour", "similarity")
+    nearest = nearest_neighbours(spark.createDataFrame(with_zero, ["id", "vector"]), 4, block_rows)
+    found = rows(nearest, "id", "position", "neighbour", "similarity")
     ids, _, neighbours, similarities = zip(*found)
     assert similarities == pytest.approx(-np.sort(-cosines)[:, :4].ravel())
     assert similarities == pytest.approx(cosines[ids, neighbours])
@@ -164,13 +171,14 @@ WAYS_FOR_HUGE_GROUPS = {
 def test_the_way_for_huge_groups_gives_the_same(spark, data_dir, many_blocks, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
     result = WAYS_FOR_HUGE_GROUPS[name](ShopTables(spark, data_dir).timed_events())
-    assert_matches_sql(result, catalog.definition(name), data_dir)
+    assert_matches_sql(result, registry.definition(name), data_dir)
 
 
 def test_thinning_keeps_every_short_sequence_of_a_long_session(spark):
     chance = random.Random(6)
     sessions = [
-        [(chance.randrange(12), chance.choice("aaaaaabbbcde")) for _ in range(14)] for _ in range(30)
+        [(chance.randrange(12), chance.choice("aaaaaabbbcde")) for _ in range(14)]
+        for _ in range(30)
     ]
     expected = Counter()
     for views in sessions:
@@ -182,5 +190,7 @@ def test_thinning_keeps_every_short_sequence_of_a_long_session(spark):
         for user, views in enumerate(sessions)
         for at, category in views
     ]
-    found = sequences.frequent_category_sequences(timed(spark, events), min_sessions=1, long_session=0)
+    found = sequences.frequent_category_sequences(
+        timed(spark, events), min_sessions=1, long_session=0
+    )
     assert {"".join(row.categories): row.sessions for row in found.collect()} == expected

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import itertools
-import math
 
 import pytest
 from pyspark.sql import functions as F

@@ -3,13 +3,23 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail import catalog
+from shoptrail import registry
 from shoptrail.sources.tables import ShopTables
 from shoptrail.sources.upserts import UpsertTable
 from shoptrail.streaming import behaviour, ingest, metrics
 from shoptrail.streaming.job import AppendJob, UpsertJob
 from shoptrail.streaming.replay import replay_events
-from tests.support import DAY, assert_matches_sql, day, deliver, event, fail_once, instant, line, rows
+from tests.support import (
+    DAY,
+    assert_matches_sql,
+    day,
+    deliver,
+    event,
+    fail_once,
+    instant,
+    line,
+    rows,
+)
 
 STATEFUL_JOBS = {
     "stream_drop_resent_events": ingest.ResentEventFilter,
@@ -49,7 +59,7 @@ def test_a_crash_after_every_write_doubles_nothing(spark, odd_dir, tmp_path, mon
 
     monkeypatch.setattr(job, "catch_up", crash_and_resume)
     result = replay_events(job, ShopTables(spark, odd_dir).bronze_events(), wave_count=5)
-    assert_matches_sql(result, catalog.definition(name), odd_dir)
+    assert_matches_sql(result, registry.definition(name), odd_dir)
 
 
 @pytest.mark.parametrize("kind", STATEFUL_JOBS.values())
@@ -70,12 +80,16 @@ def test_a_clock_far_ahead_drops_nobody_else(feed):
 
 
 def test_a_late_event_bridges_two_visits(feed):
-    job = feed(behaviour.Visits, DAY, [event(at=0), event("purchase", at=3_600), event(at=5_400.001)])
+    far_apart = [event(at=0), event("purchase", at=3_600), event(at=5_400.001)]
+    job = feed(behaviour.Visits, DAY, far_apart)
     assert job.read().count() == 3 and job.written().isEmpty()
     feed(behaviour.Visits, day(2), [event(at=1_800)])
     job = feed(behaviour.Visits, day(5), [event(on=day(5))])
     last = instant(5_400.001)
-    assert rows(job.written()) == [("ann", instant(), instant(3_600), 3, 1), ("ann", last, last, 1, 0)]
+    assert rows(job.written()) == [
+        ("ann", instant(), instant(3_600), 3, 1),
+        ("ann", last, last, 1, 0),
+    ]
 
 
 def test_a_purchase_settles_carts_whichever_arrives_first(feed):

@@ -9,8 +9,10 @@ from tests.support import DAY, ask, day, rows
 
 def test_generated_events_follow_their_distributions(spark):
     events = synthetic.generate_events(spark, {DAY: 100_000}, users=1_000).toPandas()
-    for column, shares in [("event_type", synthetic.EVENT_TYPE_SHARES), ("device", synthetic.DEVICE_SHARES)]:
-        assert dict(100 * events[column].value_counts(normalize=True)) == pytest.approx(shares, abs=0.6)
+    weighted = {"event_type": synthetic.EVENT_TYPE_SHARES, "device": synthetic.DEVICE_SHARES}
+    for column, shares in weighted.items():
+        drawn = 100 * events[column].value_counts(normalize=True)
+        assert dict(drawn) == pytest.approx(shares, abs=0.6)
     assert set(zip(events.category, events.product_id, events.price)) == {
         (category, f"prod_{name}", price)
         for category, prices in synthetic.DEMO_CATALOG.items()

@@ -107,8 +107,8 @@ def test_rows_that_a_repeated_task_stages_twice_are_loaded_once(spark, database)
 
 
 def test_the_standard_table_definition(spark):
-    definition = DatabaseWarehouse(spark, "jdbc:postgresql://db.example/shop").table_definition(SALES)
-    assert definition == (
+    standard = DatabaseWarehouse(spark, "jdbc:postgresql://db.example/shop")
+    assert standard.table_definition(SALES) == (
         'CREATE TABLE "product_sales" ("date" DATE NOT NULL, "product_id" VARCHAR(50) NOT NULL, '
         '"category" VARCHAR(50) NOT NULL, "units_sold" INTEGER NOT NULL, '
         '"revenue" DOUBLE PRECISION NOT NULL, PRIMARY KEY ("date", "product_id"))'
