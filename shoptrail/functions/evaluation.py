@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def once(costly: Column) -> Column:
-    """A column that is computed once per row, however many later filters use it.
+    """A column that is computed once per row, however many later filters or lambdas use it.
 
     Spark pushes a filter below a projection by copying the projected expression into it, but it
     cannot do so through ``explode``. Filters on other columns still reach the scan.

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.evaluation import once
 from shoptrail.functions.measures import is_type
 from shoptrail.functions.records import session_digest
 from shoptrail.operators.frames import stack
 from shoptrail.operators.skew import salted_join
-from shoptrail.sources.scratch import checkpointed, small_frame, stored
+from shoptrail.session import tasks_for
+from shoptrail.sources.scratch import checkpointed, stored
 
 MIN_SESSIONS = 5
 MIN_ONE_IN = 200
@@ -20,11 +21,7 @@ MIN_ONE_IN = 200
 # Thinning keeps exactly the sequences up to this length.
 MAX_LENGTH = 4
 LONG_SESSION_VIEWS = 100
-
-# The most views that PrefixSpan may hand to one task. Beyond that it keeps the work distributed.
-MAX_LOCAL_VIEWS = 1_000_000
-
-RESULT_COLUMNS = {"categories": "array<string>", "sessions": "bigint", "support": "double"}
+MIN_SESSIONS_PER_TASK = 5_000
 
 
 def frequent_category_sequences(
@@ -33,36 +30,33 @@ def frequent_category_sequences(
     one_in: int = MIN_ONE_IN,
     long_session: int = LONG_SESSION_VIEWS,
 ) -> DataFrame:
-    """Sequences of two to four categories that many sessions view at strictly increasing times."""
+    """Sequences of two to four categories that many sessions view at strictly increasing times.
+
+    Frequent sequences grow by one category at a time, as in PrefixSpan (Pei and others, 2001). Most
+    sessions take one of few routes, so equal ones are mined once, with their number. Spark's own
+    PrefixSpan has no such weights, and tries every frequent prefix on every session.
+    """
     viewed = events.where(is_type("page_view") & F.col("category").isNotNull())
     views = stored(viewed.select(session_digest(), "timestamp", "category"))
-    lengths = stored(views.groupBy("session").count())
+    lengths = stored(views.groupBy("session").agg(F.count("*").alias("views")))
     sessions = lengths.count()
-    needed = max(min_sessions, math.ceil(sessions / one_in))
+    is_frequent = F.col("sessions") >= max(min_sessions, math.ceil(sessions / one_in))
 
     reach = views.groupBy("category").agg(F.count_distinct("session").alias("sessions"))
-    views = views.join(stored(reach.where(F.col("sessions") >= needed)), "category", "left_semi")
-    long = stored(lengths.where(F.col("count") > long_session))
-    sized = salted_join(views, long, ["session"], size="count", how="left")
-    bounded = stack([sized.where("count IS NULL"), _thinned(stored(sized.where("count > 0")))])
-    sequences = checkpointed(_sequences(bounded))
-    mined = sequences.count()
-    if mined < needed:
-        return small_frame(events.sparkSession, [], RESULT_COLUMNS)
-
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / mined,
-        maxPatternLength=MAX_LENGTH,
-        maxLocalProjDBSize=MAX_LOCAL_VIEWS,
-    )
-    patterns = miner.findFrequentSequentialPatterns(sequences)
-    categories = F.flatten("sequence")
-    one_by_one = F.size(categories) == F.size("sequence")
-    return patterns.where(one_by_one & (F.size("sequence") > 1)).select(
-        categories.alias("categories"),
-        F.col("freq").alias("sessions"),
-        (F.col("freq") / sessions).alias("support"),
-    )
+    usable = views.join(stored(reach.where(is_frequent)), "category", "left_semi")
+    long_sessions = stored(lengths.where(F.col("views") > long_session))
+    sized = salted_join(usable, long_sessions, ["session"], size="views", how="left")
+    bounded = stack([sized.where("views IS NULL"), _thinned(stored(sized.where("views > 0")))])
+
+    # Routes take little space for the work in them, so Spark would give them too few tasks.
+    tasks = tasks_for(events.sparkSession, sessions, MIN_SESSIONS_PER_TASK)
+    growing, levels = checkpointed(_grown(_routes(bounded).repartition(tasks))), []
+    for _ in range(MAX_LENGTH - 1):
+        growing = _grown(growing)
+        counts = growing.groupBy("categories").agg(F.sum("sessions").alias("sessions"))
+        levels.append(stored(counts.where(is_frequent)))
+        growing = growing.join(levels[-1], "categories", "left_semi")
+    return stack(levels).withColumn("support", F.col("sessions") / sessions)
 
 
 def _thinned(views: DataFrame) -> DataFrame:
@@ -73,24 +67,52 @@ def _thinned(views: DataFrame) -> DataFrame:
     latest before the end. So between two such first or last views, only each category's earliest
     and latest view matter.
     """
-    spans = views.groupBy("session", "count", "category").agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    at = F.col("timestamp")
+    spans = views.groupBy("session", "views", "category").agg(
+        F.min(at).alias("first"), F.max(at).alias("last")
     )
-    marks = spans.groupBy("session", "count").agg(
+    marks = spans.groupBy("session", "views").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")
     )
-    marked = salted_join(views.drop("count"), stored(marks), ["session"], size="count")
-    at = F.col("timestamp")
+    marked = salted_join(views.drop("views"), stored(marks), ["session"], size="views")
     begun = F.size(F.filter("firsts", lambda first: first < at)).alias("begun")
     ahead = F.size(F.filter("lasts", lambda last: last > at)).alias("ahead")
     stretches = marked.groupBy("session", "category", begun, ahead)
-    kept = stretches.agg(F.array_distinct(F.array(F.min(at), F.max(at))).alias("kept"))
+    kept = stretches.agg(F.array(F.min(at), F.max(at)).alias("kept"))
     return kept.select("session", "category", F.explode("kept").alias("timestamp"))
 
 
-def _sequences(views: DataFrame) -> DataFrame:
-    """Each session with several instants as the sets of categories that it viewed at them."""
-    instants = views.groupBy("session", "timestamp").agg(F.collect_set("category").alias("set"))
-    sequence = F.sort_array(F.collect_list(F.struct("timestamp", "set")))["set"]
-    sessions = instants.groupBy("session").agg(sequence.alias("sequence"))
-    return sessions.where(F.size("sequence") > 1).select("sequence")
+def _routes(views: DataFrame) -> DataFrame:
+    """The distinct routes with their ``sessions``, as an empty sequence and the ``rest`` to come.
+
+    Instants are replaced with their rank, so that sessions at different times can be equal.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct("timestamp", "category")))
+    sessions = views.groupBy("session").agg(in_order.alias("views")).where(F.size("views") > 1)
+    ranked = F.transform(
+        "views",
+        lambda view: F.struct(
+            F.array_position("instants", view["timestamp"]).alias("rank"),
+            view["category"].alias("category"),
+        ),
+    )
+    return (
+        sessions.withColumn("instants", once(F.array_distinct("views.timestamp")))
+        .groupBy(ranked.alias("rest"))
+        .agg(F.count("*").alias("sessions"))
+        .withColumn("categories", F.array().cast("array<string>"))
+    )
+
+
+def _grown(growing: DataFrame) -> DataFrame:
+    """Extend each sequence by each category in its rest, at that category's earliest view."""
+    earliest = F.get("rest", F.array_position("rest.category", F.col("category")).cast("int") - 1)
+    return (
+        growing.withColumn("category", F.explode(F.array_distinct("rest.category")))
+        .withColumn("reached", once(earliest["rank"]))
+        .select(
+            F.array_append("categories", F.col("category")).alias("categories"),
+            F.filter("rest", lambda view: view["rank"] > F.col("reached")).alias("rest"),
+            "sessions",
+        )
+    )

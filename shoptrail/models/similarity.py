@@ -12,12 +12,13 @@ from shoptrail.mining.browsing import READING_SECONDS, product_ties
 from shoptrail.operators.graphs import relabelled
 from shoptrail.operators.nearest import nearest_neighbours
 from shoptrail.operators.ranking import with_position
+from shoptrail.session import tasks_for
 from shoptrail.sources.scratch import small_frame, stored
 
 ALTERNATIVES = 10
 DIMENSIONS = 16
-TIES_PER_BLOCK = 1_000_000
-MIN_BLOCKS = 4
+MIN_TIES_PER_BLOCK = 25_000
+MAX_TIES_PER_BLOCK = 5_000_000
 
 
 def similar_products(events: DataFrame, catalog: DataFrame, count: int = ALTERNATIVES) -> DataFrame:
@@ -48,7 +49,8 @@ def _vectors(ties: DataFrame, tie_count: int) -> DataFrame:
     """
     if not tie_count:
         return small_frame(ties.sparkSession, [], {"id": "int", "vector": "array<float>"})
-    blocks = max(MIN_BLOCKS, math.ceil(tie_count / TIES_PER_BLOCK))
+    busy = tasks_for(ties.sparkSession, tie_count, MIN_TIES_PER_BLOCK)
+    blocks = max(busy, math.ceil(tie_count / MAX_TIES_PER_BLOCK))
     learner = ALS(
         userCol="source",
         itemCol="target",

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import total
 from shoptrail.operators.frames import stack
 from shoptrail.operators.graphs import relabelled, sending_along
 from shoptrail.sources.scratch import checkpointed, stored
@@ -38,11 +39,8 @@ def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) ->
     state = numbered.selectExpr(
         "label AS node", "importance", "0D AS value", "constant AS residual"
     )
-
-    # A link without weight hands each node its own row, which saves a join in every step.
-    own_rows = numbered.selectExpr("label AS source", "label AS target")
     for shortcuts in range(MAX_SHORTCUTS):
-        with sending_along(stack([links, own_rows]), node_count) as send:
+        with sending_along(links, node_count) as send:
             for _ in range(1 if shortcuts else CYCLES_BEFORE_SHORTCUTS):
                 state = _mixed(checkpointed(_pushed(state, send)))
                 if not state.where(F.abs("residual") > allowed_residual).count():
@@ -54,13 +52,20 @@ def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) ->
 
 def _pushed(state: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``step_0``, the residual, and what arrives of it after each further step."""
-    state, kept = state.withColumnRenamed("residual", "step_0"), ["importance", "value"]
-    for step in range(STEPS_PER_CYCLE):
-        kept.append(f"step_{step}")
-        sums = [f"sum(IF(weight IS NULL, {name}, 0)) AS {name}" for name in kept]
-        sums.append(f"sum(coalesce(weight, 0) * step_{step}) AS step_{step + 1}")
-        state = send(state).groupBy(F.col("target").alias("node")).agg(*map(F.expr, sums))
-    return state
+    steps, moving = [state.withColumnRenamed("residual", "step_0")], state
+    arrived = F.expr("sum(weight * residual) AS residual")
+    for step in range(1, STEPS_PER_CYCLE + 1):
+        targets = send(moving.select("node", "residual")).groupBy(F.col("target").alias("node"))
+        moving = checkpointed(targets.agg(arrived))
+        steps.append(moving.withColumnRenamed("residual", f"step_{step}"))
+    return _added(steps)
+
+
+def _added(parts: list[DataFrame]) -> DataFrame:
+    """Each node's sums of the columns that the parts have for it."""
+    rows = stack(parts)
+    sums = (total(name).alias(name) for name in rows.columns if name != "node")
+    return rows.groupBy("node").agg(*sums)
 
 
 def _mixed(pushed: DataFrame) -> DataFrame:
@@ -104,8 +109,7 @@ def _with_shortcuts(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     routes = stored(links.join(stored(sole.where("links = 1")), "source", "left"))
     skipped = routes.where("origin IS NOT NULL").join(state, F.col("source") == F.col("node"))
     gains = skipped.selectExpr("target AS node", "weight * residual AS residual")
-    sums = (F.sum(name).alias(name) for name in state.columns[1:])
     shorter = routes.selectExpr(
         "coalesce(origin, source) AS source", "target", "weight * coalesce(share, 1) AS weight"
     )
-    return stored(stack([state, gains]).groupBy("node").agg(*sums)), shorter
+    return stored(_added([state, gains])), shorter

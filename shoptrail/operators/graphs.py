@@ -8,10 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.scratch import stored
+from shoptrail.session import tasks_for
 
 # With a dozen numbers per node, this many take about 50 MB.
 MAX_BROADCAST_NODES = 500_000
+MIN_NODES_PER_TASK = 1_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -46,12 +47,12 @@ def sending_along(edges: DataFrame, node_count: int) -> Iterator[Callable[[DataF
     """
     few_nodes = node_count <= MAX_BROADCAST_NODES
     if few_nodes:
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        edges = edges.repartition(cores, "target").persist()
+        tasks = tasks_for(edges.sparkSession, node_count, MIN_NODES_PER_TASK)
+        edges = edges.repartition(tasks, "target").persist()
 
     def send(values: DataFrame) -> DataFrame:
         sources = values.withColumnRenamed("node", "source")
-        return edges.join(F.broadcast(sources) if few_nodes else stored(sources), "source")
+        return edges.join(F.broadcast(sources) if few_nodes else sources, "source")
 
     try:
         yield send

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import gold
+from shoptrail.operators import cleaning, gold
 from shoptrail.operators.deliveries import of_run_dates, run_dates, split_evenly
 from shoptrail.operators.frames import stack
 from shoptrail.plans.backfill import OUTCOME_COLUMNS, RunLog, backfill
@@ -25,7 +25,7 @@ from shoptrail.plans.sales import LateSales, replace_sales
 from shoptrail.plans.transform import build_silver, transform, transform_delivery
 from shoptrail.plans.user_totals import UserTotals
 from shoptrail.reports.totals import daily_totals
-from shoptrail.schemas import FUNNEL, SALES, WAREHOUSE_TABLES, WarehouseTable
+from shoptrail.schemas import EVENT_COLUMNS, FUNNEL, SALES, WAREHOUSE_TABLES, WarehouseTable
 from shoptrail.sources import files, synthetic
 from shoptrail.sources.database import DatabaseWarehouse, embedded_database_url
 from shoptrail.sources.lake import Lake
@@ -73,6 +73,18 @@ def land_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read()
 
 
+def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records in the daily files that have any of the nine fields, before cleaning."""
+    lake = _lake_of_lines(spark, data_dir)
+    has_a_field = F.greatest(*map(F.isnotnull, EVENT_COLUMNS))
+    return lake.records(lake.bronze.days()).where(has_a_field)
+
+
+def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events as silver would hold them, with their event date, without storing them."""
+    return cleaning.enrich(ShopTables(spark, data_dir).events())
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every day's raw lines into silver, and read it back with its folder columns."""
     lake = _lake_of_lines(spark, data_dir)

@@ -43,6 +43,11 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """One task per core, unless the rows are too few to be worth that many."""
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // min_rows_per_task))
+
+
 def object_store_options(
     endpoint: str | None, access_key: str | None = None, secret_key: str | None = None
 ) -> dict[str, str]:
