@@ -30,9 +30,9 @@ def fill_defaults(events: DataFrame, *columns: str) -> DataFrame:
     return events.fillna({name: DEFAULTS[name] for name in columns or DEFAULTS})
 
 
-def forget_infinite_prices(records: DataFrame) -> DataFrame:
-    """Undo a liberty of Spark's JSON reader, which takes the text ``"Infinity"`` for a number."""
-    return records.withColumn("price", F.when(F.abs("price") != float("inf"), F.col("price")))
+def forget_non_numeric_prices(records: DataFrame) -> DataFrame:
+    """Undo a liberty of Spark's JSON reader, which takes "NaN" and "Infinity" for numbers."""
+    return records.withColumn("price", F.when(F.abs("price") < float("inf"), F.col("price")))
 
 
 def add_event_date(events: DataFrame) -> DataFrame:

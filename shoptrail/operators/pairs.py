@@ -2,96 +2,127 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import top_per_group
 from shoptrail.sources.scratch import stored
 
-MAX_SET_ASIDE = 100
-TILE_ITEMS = 256
+# The largest baskets beyond this size are giants. Any further ones are paired like ordinary ones.
+ORDINARY_ITEMS = 64
+MAX_GIANTS = 1_024
+
+TILE_ITEMS = 500
+WORD_BITS = 64
+
+
+class _Giants:
+    """The largest baskets, each with a ``place`` from 0. A set of them is an array of bit words."""
+
+    def __init__(self, sizes: DataFrame) -> None:
+        by_size = [F.desc("size"), F.asc("basket")]
+        place = F.row_number().over(Window.orderBy(*by_size)) - 1
+        largest = sizes.where(F.col("size") > ORDINARY_ITEMS).orderBy(*by_size).limit(MAX_GIANTS)
+        self.places = stored(largest.select("basket", place.alias("place")))
+        self.count = self.places.count()
+        self._words = range(max(1, math.ceil(self.count / WORD_BITS)))
+
+    def gathered(self) -> Column:
+        """An aggregate that makes a set of the rows' places."""
+        bit = f"shiftleft(1L, place % {WORD_BITS})"
+        words = (f"bit_or(IF(place DIV {WORD_BITS} = {word}, {bit}, 0))" for word in self._words)
+        return F.expr(f"array({', '.join(words)})")
+
+    def up_to_place(self, giants: str) -> Column:
+        """A set without the giants that come after the row's place."""
+        own = f"place DIV {WORD_BITS}"
+        low_bits = f"shiftrightunsigned(-1L, {WORD_BITS - 1} - place % {WORD_BITS})"
+        words = (
+            f"{giants}[{word}] & IF({word} < {own}, -1L, IF({word} = {own}, {low_bits}, 0L))"
+            for word in self._words
+        )
+        return F.expr(f"array({', '.join(words)})")
 
+    def shared(self, left: str, right: str) -> Column:
+        """How many giants two sets have in common."""
+        return F.expr(" + ".join(f"bit_count({left}[{w}] & {right}[{w}])" for w in self._words))
 
-def frequent_pairs(
-    memberships: DataFrame, min_shared: int, tile_items: int = TILE_ITEMS
-) -> DataFrame:
-    """All pairs of items that share at least ``min_shared`` baskets, which must be two or more.
+
+def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """All pairs of items that share at least ``min_shared`` baskets.
 
     ``memberships`` holds distinct ``basket`` and ``item`` rows and is read several times. The
     result has ``item_a`` < ``item_b``, the ``baskets`` with both, ``baskets_a`` and ``baskets_b``.
 
-    This is a set similarity join with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each
-    item sets its few largest baskets aside. A frequent pair shares more baskets than that, so it
-    still meets in the smaller ones, and the baskets set aside are merely looked up for the pairs
-    found there. A crawler's basket with half the catalogue in it thus yields no pairs at all, and
-    yet counts in full.
+    Ordinary baskets are counted pair by pair. The giants become one bit per item
+    instead, and a pair's share of them is counted from those bits. A crawler's basket with half the
+    catalogue in it thus adds no pair that is not in the result, and yet counts in full.
     """
-    if min_shared < 2:
-        raise ValueError("pairs must share at least two baskets")
-    set_aside = min(min_shared // 2, MAX_SET_ASIDE)
-
-    counts = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
-    supports = stored(counts.where(F.col("baskets") >= min_shared))
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = stored(
-        memberships.join(supports, "item", "left_semi")
-        .join(stored(sizes), "basket")
-        .select("item", F.struct("size", "basket").alias("basket"))
-    )
-    largest = top_per_group(sized, ["item"], [F.desc("basket")], set_aside)
+    counted = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = stored(counted.where("size > 1"))
+    giants = _Giants(sizes)
+    placed = memberships.join(giants.places, "basket", "left")
     items = stored(
-        largest.groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("largest"))
-        .join(supports, "item")
+        placed.groupBy("item")
+        .agg(F.count("*").alias("baskets"), giants.gathered().alias("giants"))
+        .where(F.col("baskets") >= min_shared)
+    )
+
+    entries = placed.join(sizes, "basket").join(items, "item")
+    candidates = _candidates(entries, giants, min_shared)
+    for side in "ab":
+        about_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        candidates = candidates.join(about_side, f"item_{side}")
+    baskets = F.col("ordinary") + giants.shared("giants_a", "giants_b")
+    return candidates.where(baskets >= min_shared).select(
+        "item_a", "item_b", baskets.alias("baskets"), "baskets_a", "baskets_b"
     )
 
-    smaller = sized.join(items, "item").where(F.col("basket") < F.col("largest")[0])
-    met = _meetings(smaller, tile_items).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
-    candidates = met.where(F.col("met") >= min_shared - set_aside)
-    return _with_large_baskets(candidates, items, sized).where(F.col("baskets") >= min_shared)
 
+def _candidates(entries: DataFrame, giants: _Giants, min_shared: int) -> DataFrame:
+    """Every pair that may be frequent, with the number of ``ordinary`` baskets that it shares.
 
-def _meetings(memberships: DataFrame, tile_items: int) -> DataFrame:
-    """A row for each two items that meet in a basket.
+    A pair that is frequent through giants alone comes up once, in the giant that completes its
+    count. There, only items that are in enough larger giants need comparing at all.
+    """
+    is_ordinary = F.col("place").isNull()
+    members = (
+        entries.withColumn("so_far", F.when(~is_ordinary, giants.up_to_place("giants")))
+        .where(is_ordinary | (giants.shared("so_far", "so_far") >= min_shared))
+        .withColumn("member", F.struct("item", "so_far"))
+    )
+    completes = giants.shared("left.so_far", "right.so_far") == min_shared
+    ends = F.col("left.item"), F.col("right.item")
+    return (
+        _meetings(members)
+        .where(is_ordinary | completes)
+        .groupBy(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
+        .agg(F.count_if(is_ordinary).alias("ordinary"))
+        .where(F.col("ordinary") + giants.count >= min_shared)
+    )
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each two members of a basket as ``left`` and ``right``.
 
     A basket is hashed into tiles, and a group holds two tiles, so no group outgrows a task.
     """
-    tiles = F.ceil(F.col("basket.size") / tile_items)
-    placed = memberships.select(
+    tiles = F.ceil(F.col("size") / TILE_ITEMS)
+    tiled = members.select(
         "basket",
-        "item",
+        "place",
+        "member",
         F.pmod(F.xxhash64("item"), tiles).alias("tile"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
     )
     low, high = F.least("tile", "other"), F.greatest("tile", "other")
-    groups = placed.groupBy("basket", low.alias("low"), high.alias("high")).agg(
-        F.collect_list(F.when(F.col("tile") == low, F.col("item"))).alias("lefts"),
-        F.collect_list(F.when(F.col("tile") == high, F.col("item"))).alias("rights"),
+    groups = tiled.groupBy("basket", "place", low.alias("low"), high.alias("high")).agg(
+        F.collect_list(F.when(F.col("tile") == low, F.col("member"))).alias("lefts"),
+        F.collect_list(F.when(F.col("tile") == high, F.col("member"))).alias("rights"),
     )
     return (
-        groups.select("low", "high", "rights", F.explode("lefts").alias("left"))
+        groups.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
-        .where((F.col("low") < F.col("high")) | (F.col("left") < F.col("right")))
-        .select(F.least("left", "right"), F.greatest("left", "right"))
-        .toDF("item_a", "item_b")
-    )
-
-
-def _with_large_baskets(candidates: DataFrame, items: DataFrame, sized: DataFrame) -> DataFrame:
-    """Complete each pair's count with the shared baskets that one of its items set aside.
-
-    These all lie among the largest baskets of the item that began setting aside first.
-    """
-    for side in "ab":
-        about_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        candidates = candidates.join(about_side, f"item_{side}")
-    a_first = F.col("largest_a")[0] <= F.col("largest_b")[0]
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b", "met"]
-    set_aside = F.when(a_first, F.col("largest_a")).otherwise(F.col("largest_b"))
-    other_item = F.when(a_first, F.col("item_b")).otherwise(F.col("item_a"))
-    lookups = candidates.select(
-        *pair, other_item.alias("item"), F.explode(set_aside).alias("basket")
+        .where((F.col("low") < F.col("high")) | (F.col("left.item") < F.col("right.item")))
     )
-    found = lookups.join(sized.withColumn("found", F.lit(True)), ["item", "basket"], "left")
-    counted = found.groupBy(*pair).agg((F.col("met") + F.count("found")).alias("baskets"))
-    return counted.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")

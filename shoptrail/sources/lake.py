@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.clock import day_folder_columns, run_date_of_folder
-from shoptrail.operators.cleaning import forget_infinite_prices
+from shoptrail.operators.cleaning import forget_non_numeric_prices
 from shoptrail.operators.deliveries import arranged_by_run_date
 from shoptrail.schemas import (
     DAY_FOLDER_COLUMNS,
@@ -115,11 +115,11 @@ class Lake:
 
     def records(self, days: Iterable[dt.date]) -> DataFrame:
         """The days' raw records as cleaning takes them: a price that is no JSON number is null."""
-        return forget_infinite_prices(self.bronze.read(days))
+        return forget_non_numeric_prices(self.bronze.read(days))
 
     def arriving_records(self) -> DataFrame:
         """The same records as a stream."""
-        return forget_infinite_prices(self.bronze.arrivals())
+        return forget_non_numeric_prices(self.bronze.arrivals())
 
     def land_events(self, events: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write raw events as JSON lines. Each run date replaces its earlier copy."""

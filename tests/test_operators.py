@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from shoptrail import registry
 from shoptrail.analytics import bursts, carts, paths, users
 from shoptrail.mining import baskets, browsing, sequences
-from shoptrail.operators import graphs, skew
+from shoptrail.operators import graphs, pairs, skew
 from shoptrail.operators.deliveries import split_evenly
 from shoptrail.operators.nearest import nearest_neighbours
-from shoptrail.operators.pairs import frequent_pairs
 from shoptrail.operators.ranking import exact_median, with_totals_before
 from shoptrail.operators.timeline import as_of_join, with_next
 from shoptrail.session import overriding
@@ -108,10 +107,13 @@ def test_as_of_join_finds_the_nearest_row(odd_events, forward):
     assert_same_rows(found, [(*row, *nearest(*row)) for row in left.collect()])
 
 
-@pytest.mark.parametrize("min_shared", [2, 3, 8])
-def test_frequent_pairs_are_exact(spark, min_shared):
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 8])
+@pytest.mark.parametrize("repeats, max_giants", [(12, 0), (12, 3), (70, 130)])
+def test_frequent_pairs_are_exact(spark, monkeypatch, min_shared, repeats, max_giants):
+    for name, value in {"ORDINARY_ITEMS": 2, "MAX_GIANTS": max_giants, "TILE_ITEMS": 7}.items():
+        monkeypatch.setattr(pairs, name, value)
     chance = random.Random(min_shared)
-    sizes = [1, 2, 2, 3, 5] * 12 + [20, 30, 30, 40]
+    sizes = [1, 2, 2, 3, 5] * repeats + [20, 30, 30, 40]
     contents = [sorted(chance.sample(range(40), size)) for size in sizes]
     support = Counter(itertools.chain(*contents))
     shared = Counter(pair for items in contents for pair in itertools.combinations(items, 2))
@@ -120,14 +122,14 @@ def test_frequent_pairs_are_exact(spark, min_shared):
     ]
 
     memberships = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    found = frequent_pairs(frame(spark, memberships, MEMBERSHIPS), min_shared, tile_items=7)
+    found = pairs.frequent_pairs(frame(spark, memberships, MEMBERSHIPS), min_shared)
     assert rows(found) == sorted(expected)
 
 
 def test_a_basket_with_every_item_is_counted_without_pairing_them_all(spark):
     items = spark.range(200_000).selectExpr("id AS item")
     memberships = items.selectExpr("explode(array(-1, item DIV 2)) AS basket", "item")
-    found = frequent_pairs(memberships, 2)
+    found = pairs.frequent_pairs(memberships, 2)
     assert found.count() == found.where("item_b = item_a + 1 AND baskets = 2").count() == 100_000
 
 
@@ -170,6 +172,7 @@ WAYS_FOR_HUGE_GROUPS = {
 @pytest.mark.parametrize("name", WAYS_FOR_HUGE_GROUPS)
 def test_the_way_for_huge_groups_gives_the_same(spark, data_dir, many_blocks, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(pairs, "ORDINARY_ITEMS", 2)
     result = WAYS_FOR_HUGE_GROUPS[name](ShopTables(spark, data_dir).timed_events())
     assert_matches_sql(result, registry.definition(name), data_dir)
 
