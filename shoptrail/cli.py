@@ -130,8 +130,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in the lake."""
-    job = STREAM_JOBS[args.job](spark, args.root)
-    arrivals = job.arrivals(Lake(spark, args.lake))
+    job = STREAM_JOBS[args.job](spark, args.root, args.state_partitions)
+    limit = {"maxFilesPerTrigger": args.batch_files} if args.batch_files else {}
+    arrivals = job.arrivals(Lake(spark, args.lake), **limit)
     if args.every:
         job.start(arrivals, processingTime=f"{args.every} seconds").awaitTermination()
     else:
@@ -148,6 +149,7 @@ STORES = ("--lake", "--warehouse")
 GENERATOR_OPTIONS = ("--count", "--seed")
 RUN_OPTIONS = ("--min-retention", "--retries", "--retry-seconds")
 BACKFILL_OPTIONS = ("--dates-per-step", "--max-minutes", "--run-log")
+STREAM_OPTIONS = ("--every", "--batch-files", "--state-partitions")
 
 # Each command's function, followed by the arguments that it takes.
 COMMANDS = {
@@ -162,7 +164,7 @@ COMMANDS = {
     "dashboard": (_dashboard, "--warehouse", "--on", "--output"),
     "trend": (_trend, "--warehouse", "--output"),
     "sql": (_sql, "statement", "--warehouse", "--param", "--output"),
-    "stream": (_stream, "job", "--lake", "--root", "--every"),
+    "stream": (_stream, "job", "--lake", "--root", *STREAM_OPTIONS),
     "query": (_query, "name", "--tables", "--output"),
 }
 
@@ -234,6 +236,8 @@ def _arguments() -> dict[str, dict]:
         "--param": {"type": _assignment, "action": "append", "default": [], "help": "NAME=VALUE"},
         "--root": {"required": True, "help": "the folder of the job's table and checkpoint"},
         "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
+        "--batch-files": {"type": int, "help": "work off a backlog in batches of so many files"},
+        "--state-partitions": {"type": int, "help": "fixed by the first start (one per core)"},
         "statement": {"help": "Spark SQL, with :NAME for each parameter"},
         "job": {"choices": STREAM_JOBS},
         "name": {"choices": registry.queries(), "metavar": "name"},

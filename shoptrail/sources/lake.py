@@ -61,11 +61,12 @@ class DailyTable:
         partitions = None if days is None else map(self._partition, days)
         return self._with_run_date(self.folders.read(partitions))
 
-    def arrivals(self) -> DataFrame:
-        """The stream of rows in files that have landed or will land."""
+    def arrivals(self, **options: str) -> DataFrame:
+        """The stream of rows in files that land, oldest first, with options for the file source."""
         self.folders.folder.create()
         reader = self.folders.spark.readStream.format(self.folders.file_format)
-        return self._with_run_date(reader.schema(ddl(self.folders.columns)).load(self.folders.path))
+        rows = reader.schema(ddl(self.folders.columns)).load(self.folders.path, **options)
+        return self._with_run_date(rows)
 
     def _with_run_date(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, run_date_of_folder().alias("run_date"))
@@ -117,9 +118,9 @@ class Lake:
         """The days' raw records as cleaning takes them: a price that is no JSON number is null."""
         return forget_non_numeric_prices(self.bronze.read(days))
 
-    def arriving_records(self) -> DataFrame:
+    def arriving_records(self, **options: str) -> DataFrame:
         """The same records as a stream."""
-        return forget_non_numeric_prices(self.bronze.arrivals())
+        return forget_non_numeric_prices(self.bronze.arrivals(**options))
 
     def land_events(self, events: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write raw events as JSON lines. Each run date replaces its earlier copy."""

@@ -41,8 +41,8 @@ class RetentionMonitor(UpsertJob):
     }
     partitioning = {"month": "date"}
 
-    def arrivals(self, lake: Lake) -> DataFrame:
-        return lake.bronze_lines.arrivals()
+    def arrivals(self, lake: Lake, **options: str) -> DataFrame:
+        return lake.bronze_lines.arrivals(**options)
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         kept = F.size(F.filter(line_records("line"), has_both_ids))

@@ -72,9 +72,9 @@ class StreamJob(ABC):
         self.table_path = files.join(root, "table")
         self.state_partitions = state_partitions
 
-    def arrivals(self, lake: Lake) -> DataFrame:
-        """The job's input, from the files that land in a lake."""
-        return lake.arriving_records()
+    def arrivals(self, lake: Lake, **options: str) -> DataFrame:
+        """The job's input, from the files that land in a lake, with options for the file source."""
+        return lake.arriving_records(**options)
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:

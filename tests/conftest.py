@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",

@@ -56,8 +56,10 @@ def test_a_backfill_into_a_database_resumes_after_its_time_is_up(spark, run, lak
 
 
 def test_a_stream_catches_up_with_the_lake(run, lake, tmp_path):
-    deliver(lake, DAY, clean_day())
-    assert "19.98" in run("stream", "sales", "--root", tmp_path / "sales")[1]
+    for offset in range(2):
+        deliver(lake, day(offset), clean_day())
+    assert "39.96" in run("stream", "sales", "--root", tmp_path / "sales", "--batch-files", 1)[1]
+    assert len(list(tmp_path.glob("sales/checkpoint/commits/[0-9]*"))) == 2
 
 
 def test_a_query_writes_its_whole_result(spark, run, sample_dir, tmp_path):

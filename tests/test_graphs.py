@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from shoptrail.mining import browsing, households, queries
-from shoptrail.operators import cleaning
+from shoptrail.operators import cleaning, fixed_point
 from shoptrail.operators.communities import communities
 from shoptrail.operators.graphs import both_ways
+from shoptrail.sources.scratch import checkpointed
 from tests.support import ask, bronze, event, frame, rows, timed
 
 
@@ -40,6 +41,21 @@ def test_pagerank_is_the_walkers_stationary_distribution(spark, data_dir):
     assert scores == pytest.approx(dict(zip(index, exact)), rel=1e-3)
 
 
+def test_pagerank_survives_losing_all_that_executors_hold(spark, odd_dir, monkeypatch):
+    undisturbed = dict(queries.product_pagerank(spark, odd_dir).collect())
+    context = spark.sparkContext._jsc
+
+    def checkpoint_and_lose_the_rest(result):
+        kept = checkpointed(result)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        for cached in list(context.getPersistentRDDs()):
+            context.env().blockManager().master().removeRdd(cached, True)
+        return kept
+
+    monkeypatch.setattr(fixed_point, "checkpointed", checkpoint_and_lose_the_rest)
+    assert dict(queries.product_pagerank(spark, odd_dir).collect()) == pytest.approx(undisturbed)
+
+
 def test_purchase_chance_solves_the_chain_of_observed_steps(spark, data_dir):
     used = "event_type = 'purchase' OR event_type = 'page_view' AND product_id IS NOT NULL"
     steps = [

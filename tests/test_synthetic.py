@@ -14,9 +14,9 @@ def test_generated_events_follow_their_distributions(spark):
         drawn = 100 * events[column].value_counts(normalize=True)
         assert dict(drawn) == pytest.approx(shares, abs=0.6)
     assert set(zip(events.category, events.product_id, events.price)) == {
-        (category, f"prod_{name}", price)
+        (category, product_id, price)
         for category, prices in synthetic.DEMO_CATALOG.items()
-        for name, price in prices.items()
+        for product_id, price in prices.items()
     }
     assert set(events.user_id) == {f"user_{n}" for n in range(1, 1_001)}
     assert set(events.ip_address.str.split(".").explode().astype(int)) == set(range(1, 256))
