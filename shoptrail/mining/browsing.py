@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.measures import is_type, total
 from shoptrail.functions.records import session_digest
-from shoptrail.operators.communities import communities
+from shoptrail.operators.communities import RESOLUTION, communities
 from shoptrail.operators.fixed_point import fixed_point
 from shoptrail.operators.graphs import both_ways
 from shoptrail.operators.timeline import with_next
@@ -129,14 +129,17 @@ def product_ties(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return ties
 
 
-def product_communities(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_communities(
+    events: DataFrame, catalog: DataFrame, resolution: float = RESOLUTION
+) -> DataFrame:
     """Each catalogue product's community, and whether its category is the usual one there.
 
     A community is named after its smallest product id. A product that is never viewed along with
-    another is a community of its own.
+    another is a community of its own. A higher ``resolution`` gives smaller communities.
     """
     ties = product_ties(events, catalog)
-    found = communities(ties.withColumns({end: F.xxhash64(end) for end in ("source", "target")}))
+    numbered = ties.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
+    found = communities(numbered, resolution)
     products = catalog.withColumn("node", F.xxhash64("product_id"))
     members = products.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
     categories = members.groupBy("label", "category").agg(

@@ -21,11 +21,13 @@ MIN_TIES_PER_BLOCK = 25_000
 MAX_TIES_PER_BLOCK = 5_000_000
 
 
-def similar_products(events: DataFrame, catalog: DataFrame, count: int = ALTERNATIVES) -> DataFrame:
+def similar_products(
+    events: DataFrame, catalog: DataFrame, count: int = ALTERNATIVES, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """The nearest alternatives of each catalogue product that is viewed along with others.
 
     Two products are similar if the same products are viewed just before and after them, even if
-    nobody ever viewed both.
+    nobody ever viewed both. A catalogue with many unrelated ranges needs more ``dimensions``.
     """
     ties = stored(product_ties(events, catalog))
     tied = catalog.join(ties.select(F.col("source").alias("product_id")), "product_id", "left_semi")
@@ -34,15 +36,16 @@ def similar_products(events: DataFrame, catalog: DataFrame, count: int = ALTERNA
     labels = products.select(F.col("product_id").alias("node"), F.col("id").alias("label"))
 
     alternatives = products.toDF("similar_product_id", "similar_category", "neighbour")
-    nearest = nearest_neighbours(_vectors(relabelled(ties, labels), ties.count()), count)
+    vectors = _vectors(relabelled(ties, labels), ties.count(), dimensions)
     return (
-        nearest.join(products, "id")
+        nearest_neighbours(vectors, count)
+        .join(products, "id")
         .join(alternatives, "neighbour")
         .select("product_id", "category", "position", *alternatives.columns[:2], "similarity")
     )
 
 
-def _vectors(ties: DataFrame, tie_count: int) -> DataFrame:
+def _vectors(ties: DataFrame, tie_count: int, dimensions: int) -> DataFrame:
     """Factorise the ties between products by alternating least squares.
 
     This learns what a skip-gram model would, but Spark's Word2Vec keeps all vectors on one machine.
@@ -55,7 +58,7 @@ def _vectors(ties: DataFrame, tie_count: int) -> DataFrame:
         userCol="source",
         itemCol="target",
         implicitPrefs=True,
-        rank=DIMENSIONS,
+        rank=dimensions,
         maxIter=6,
         regParam=0.1,
         alpha=5.0,

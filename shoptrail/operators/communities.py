@@ -8,9 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import total
 from shoptrail.operators.graphs import followed_by, relabelled, sending_along
 from shoptrail.sources.scratch import checkpointed, stored
 
+# How many times chance a tie must exceed. At 1, modularity merges distinct groups of a large graph.
+RESOLUTION = 1.5
+
 SWEEPS_PER_LEVEL = 4
 MIN_MODULARITY_GAIN = 0.02
 
@@ -21,7 +25,8 @@ RESTING_ONE_IN = 4
 class _Level:
     """A stored graph whose nodes are the communities of the level before."""
 
-    def __init__(self, edges: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, resolution: float) -> None:
+        self.resolution = resolution
         self.edges = stored(edges)
         inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
         self.nodes = stored(
@@ -29,15 +34,14 @@ class _Level:
                 F.sum("weight").alias("degree"), F.sum(inside).alias("inside")
             )
         )
-        self.node_count, self.total_weight, self.modularity = self.nodes.selectExpr(
-            "count(*)",
-            "coalesce(sum(degree), 1)",
-            "coalesce(sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2), 0)",
-        ).first()
+        sums = total("degree"), total("inside"), total(F.col("degree") ** 2)
+        self.node_count, weight, within, squares = self.nodes.agg(F.count("*"), *sums).first()
+        self.total_weight = weight or 1.0
+        self.modularity = (within - resolution * squares / self.total_weight) / self.total_weight
 
     def contracted(self, labels: DataFrame) -> _Level:
         merged = relabelled(self.edges, labels).groupBy("source", "target")
-        return _Level(merged.agg(F.sum("weight").alias("weight")))
+        return _Level(merged.agg(F.sum("weight").alias("weight")), self.resolution)
 
     def swept(self, seeds: Iterable[int], labels: DataFrame | None = None) -> DataFrame:
         """The nodes' labels after one sweep per seed, starting from the given ones or all alone."""
@@ -63,7 +67,8 @@ class _Level:
         choices = offers.groupBy("target", "degree", "label", "volume").agg(
             F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays")
         )
-        gain = F.expr(f"weight - degree * (volume - IF(stays, degree, 0)) / {self.total_weight}D")
+        by_chance = F.expr("degree * (volume - IF(stays, degree, 0))") / self.total_weight
+        gain = F.col("weight") - self.resolution * by_chance
         best = F.max(F.struct(gain.alias("gain"), "stays", "label"))
         return (
             choices.where(F.col("stays") | (F.pmod(draw, F.lit(RESTING_ONE_IN)) > 0))
@@ -73,7 +78,7 @@ class _Level:
         )
 
 
-def communities(edges: DataFrame) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """Give each ``node`` the ``label`` of its community.
 
     ``edges`` lists every tie between numbered nodes in both directions, with a positive ``weight``.
@@ -86,7 +91,7 @@ def communities(edges: DataFrame) -> DataFrame:
     def seeds() -> Iterable[int]:
         return itertools.islice(sweeps, SWEEPS_PER_LEVEL)
 
-    level = original = _Level(edges)
+    level = original = _Level(edges, resolution)
     labels = moves = level.swept(seeds())
     while (coarser := level.contracted(moves)).modularity - level.modularity >= MIN_MODULARITY_GAIN:
         level, moves = coarser, coarser.swept(seeds())

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
@@ -28,6 +28,7 @@ def salted_join(
         return rows.join(summary, list(key), how)
     spread = min(MAX_SALTS, math.ceil(max(hot.values()) / HOT_KEY_ROWS))
     salts = F.when(key_hash.isin(*hot), spread).otherwise(1)
+    # The reading task tells even equal rows apart, and a task that runs again gives the same salt.
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, "salt"], how).drop("salt")

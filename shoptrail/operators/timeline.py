@@ -1,7 +1,7 @@
 """Operators over events in time order that withstand a key holding a large share of all rows.
 
-A plain window would sort such a key in one task. Here each key is cut into minutes, which are
-sorted apart, and only a row or two per minute meet to carry the result across the cuts.
+A plain window would sort such a key in one task. Here each key is cut into slots of time, which are
+sorted apart, and only a row or two per slot meet to carry the result across the cuts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from shoptrail.operators.frames import stack
 from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import stored
 
+# Keys of an as-of join span many days, so that longer slots still spread them widely.
+AS_OF_SLOT = 15 * MINUTE
+
 
 def with_next(
     events: DataFrame, key: Sequence[str], value: Column, tie_break: Sequence[str] = ()
@@ -75,19 +78,19 @@ def _with_best_so_far(
 
     Both branches need the same rows and columns, which lets Spark share one shuffle between them.
     """
-    slot = [*key, "minute"]
-    timeline = instants.withColumn("minute", clock - F.pmod(clock, F.lit(micros(MINUTE))))
+    slot = [*key, "start"]
+    timeline = instants.withColumn("start", clock - F.pmod(clock, F.lit(micros(AS_OF_SLOT))))
     timeline = timeline.repartition(*slot)
 
     so_far = Window.partitionBy(*slot).orderBy(clock)
-    same_minute = timeline.withColumn("nearby", F.min(offer).over(so_far)).where("asks")
-    before = earlier_rows(Window.partitionBy(*key).orderBy("minute"))
-    earlier_minutes = (
+    same_slot = timeline.withColumn("nearby", F.min(offer).over(so_far)).where("asks")
+    before = earlier_rows(Window.partitionBy(*key).orderBy("start"))
+    earlier_slots = (
         timeline.groupBy(*slot)
         .agg(F.min(offer).alias("best"), F.expr("sum(count) FILTER (WHERE asks) AS asking"))
         .withColumn("earlier", F.min("best").over(before))
         .where("asking > 0 AND earlier IS NOT NULL")
         .select(F.struct(*slot).alias("slot"), "earlier")
     )
-    joined = same_minute.withColumn("slot", F.struct(*slot)).join(earlier_minutes, "slot", "left")
+    joined = same_slot.withColumn("slot", F.struct(*slot)).join(earlier_slots, "slot", "left")
     return joined.withColumn("best", F.coalesce("nearby", "earlier"))
