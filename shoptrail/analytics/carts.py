@@ -11,7 +11,7 @@ from shoptrail.functions.clock import DAY, seconds_between
 from shoptrail.functions.measures import is_type, total
 from shoptrail.operators.cleaning import fill_defaults
 from shoptrail.operators.ranking import exact_median
-from shoptrail.operators.timeline import as_of_join
+from shoptrail.operators.timeline import as_of_match
 from shoptrail.sources.scratch import checkpointed
 
 CART_LIFETIME = DAY
@@ -21,10 +21,16 @@ SAME_USER_AND_PRODUCT = ("user_id", "product_id")
 
 def cart_abandonment(events: DataFrame, within: dt.timedelta = CART_LIFETIME) -> DataFrame:
     """Per date and category, the cart additions that a purchase followed in time, and how soon."""
-    added = events.where(is_type("add_to_cart") & F.col("product_id").isNotNull())
-    carts = fill_defaults(added, "category", "price")
-    purchases = events.where(is_type("purchase"))
-    matched = as_of_join(carts, purchases, SAME_USER_AND_PRODUCT, within, forward=True)
+    with_product = events.where(F.col("product_id").isNotNull())
+    needed = [*SAME_USER_AND_PRODUCT, "event_type", "timestamp", "date", "category", "price"]
+    matched = as_of_match(
+        fill_defaults(with_product, "category", "price").select(*needed),
+        asking=is_type("add_to_cart"),
+        offering=is_type("purchase"),
+        key=SAME_USER_AND_PRODUCT,
+        within=within,
+        forward=True,
+    )
 
     group = ["date", "category"]
     wait = seconds_between("timestamp", "match.timestamp").alias("seconds")
@@ -42,9 +48,15 @@ def cart_abandonment(events: DataFrame, within: dt.timedelta = CART_LIFETIME) ->
 
 def last_click_attribution(events: DataFrame, within: dt.timedelta = CLICK_LIFETIME) -> DataFrame:
     """Every purchase with the time and device of its buyer's last click on that product."""
-    purchases = fill_defaults(events.where(is_type("purchase")), "price")
-    clicks = events.where(is_type("click"))
-    return as_of_join(purchases, clicks, SAME_USER_AND_PRODUCT, within, carry=["device"]).select(
+    purchases = as_of_match(
+        fill_defaults(events, "price").drop("category", "ip_address", "date", "run_date"),
+        asking=is_type("purchase"),
+        offering=is_type("click"),
+        key=SAME_USER_AND_PRODUCT,
+        within=within,
+        carry=["device"],
+    )
+    return purchases.select(
         "event_id",
         "user_id",
         "product_id",

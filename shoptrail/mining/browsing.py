@@ -29,7 +29,7 @@ def view_steps(events: DataFrame) -> DataFrame:
     """Each distinct product view as ``source``, with the next one and the seconds until it."""
     views = events.where(_is_product_view()).select(session_digest(), "timestamp", "product_id")
     view = F.struct("product_id", "timestamp")
-    return with_next(views.distinct(), ["session"], view, ["product_id"]).select(
+    return with_next(views, ["session"], view, ["product_id"]).select(
         F.col("product_id").alias("source"),
         F.col("next.product_id").alias("target"),
         seconds_between("timestamp", "next.timestamp").alias("seconds"),
@@ -101,17 +101,15 @@ def purchase_chance(events: DataFrame, tolerance: float = TOLERANCE) -> DataFram
 def _steps_to_purchase(events: DataFrame) -> DataFrame:
     """How often each product's view was followed by each ``target``, a purchase, or nothing."""
     product = F.when(is_type("page_view"), F.col("product_id")).alias("source")
-    actions = (
-        events.where(_is_product_view() | is_type("purchase"))
-        .groupBy(session_digest(), "timestamp", is_type("purchase").alias("buys"), product)
-        .agg(F.count("*").alias("views"))
+    actions = events.where(_is_product_view() | is_type("purchase")).select(
+        session_digest(), "timestamp", is_type("purchase").alias("buys"), product
     )
     followed = with_next(actions, ["session"], F.struct("buys", "source"), ["buys", "source"])
     outcome = F.col("next.source").alias("target"), F.col("next.buys").alias("bought")
     return (
         followed.where("NOT buys")
         .groupBy("source", *outcome)
-        .agg(F.count("*").alias("steps"), F.sum("views").alias("views"))
+        .agg(F.count("*").alias("steps"), F.sum("count").alias("views"))
     )
 
 

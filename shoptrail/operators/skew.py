@@ -1,9 +1,9 @@
-"""Joining rows to a summary of themselves when a few keys hold much of the data."""
+"""Giving special treatment to the few keys that hold much of the data, and only to them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,31 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
+# The share of rows that is looked at to find hot keys. It decides a row's route, never its result.
+PROBED_SHARE = 0.01
+
+
+def _hottest(sizes: DataFrame) -> dict[int, float]:
+    """The largest hot keys' hashes with their sizes. Any key beyond them holds under 0.1%."""
+    large = sizes.toDF("key_hash", "size").where(F.col("size") > HOT_KEY_ROWS)
+    return dict(large.orderBy(F.desc("size")).take(MAX_HOT_KEYS))
+
+
+def by_key_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Do the same work in two ways: a cheap one for ordinary keys, and one that splits hot keys."""
+    key_hash = F.xxhash64(*key)
+    probe = rows.sample(PROBED_SHARE, seed=0)
+    hot_keys = _hottest(probe.groupBy(key_hash).agg(F.count("*") / PROBED_SHARE))
+    if not hot_keys:
+        return ordinary(rows)
+    is_hot = key_hash.isin(*hot_keys)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
 
 def salted_join(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], size: str, how: str = "inner"
@@ -22,12 +47,11 @@ def salted_join(
     Spark's own handling of skew goes by compressed bytes, and so overlooks a flood of equal rows.
     """
     key_hash = F.xxhash64(*key)
-    large = summary.where(F.col(size) > HOT_KEY_ROWS).select(key_hash, size)
-    hot = dict(large.orderBy(F.desc(size)).take(MAX_HOT_KEYS))
-    if not hot:
+    hot_keys = _hottest(summary.select(key_hash, size))
+    if not hot_keys:
         return rows.join(summary, list(key), how)
-    spread = min(MAX_SALTS, math.ceil(max(hot.values()) / HOT_KEY_ROWS))
-    salts = F.when(key_hash.isin(*hot), spread).otherwise(1)
+    spread = min(MAX_SALTS, math.ceil(max(hot_keys.values()) / HOT_KEY_ROWS))
+    salts = F.when(key_hash.isin(*hot_keys), spread).otherwise(1)
     # The reading task tells even equal rows apart, and a task that runs again gives the same salt.
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

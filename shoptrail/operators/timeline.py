@@ -1,7 +1,8 @@
 """Operators over events in time order that withstand a key holding a large share of all rows.
 
-A plain window would sort such a key in one task. Here each key is cut into slots of time, which are
-sorted apart, and only a row or two per slot meet to carry the result across the cuts.
+Ordinary keys take one shuffle and a plain window, which would sort a hot key in one task. A hot key
+is cut into slots of time instead. These are sorted apart, and only a row or two per slot meet to
+carry the result across the cuts.
 """
 
 from __future__ import annotations
@@ -9,17 +10,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, micros, slot_start
 from shoptrail.functions.windows import earlier_rows
 from shoptrail.operators.frames import stack
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import by_key_size, salted_join
 from shoptrail.sources.scratch import stored
 
-# Keys of an as-of join span many days, so that longer slots still spread them widely.
-AS_OF_SLOT = 15 * MINUTE
+SLOT = 5 * MINUTE
 
 
 def with_next(
@@ -27,70 +27,85 @@ def with_next(
 ) -> DataFrame:
     """Add ``next``, the value of the key's following event, or null after its last.
 
-    The value must never be null, and a key's events must differ in ``timestamp`` or ``tie_break``.
+    Equal rows become one, with their ``count``. Other events of a key must differ in ``timestamp``
+    or ``tie_break``, and the value must never be null.
     """
-    order = ["timestamp", *tie_break]
-    within_minute = Window.partitionBy(*key, "minute").orderBy(*order)
-    local = events.withColumn("minute", slot_start("timestamp", MINUTE)).withColumns(
-        {"next": F.lead(value).over(within_minute), "place": F.row_number().over(within_minute)}
-    )
-    is_inner = (F.col("place") > 1) & F.col("next").isNotNull()
-    across_minutes = Window.partitionBy(*key, F.when(is_inner, F.col("minute"))).orderBy(*order)
-    following = F.coalesce("next", F.lead(value).over(across_minutes))
-    return local.select(*events.columns, following.alias("next"))
-
 
-def as_of_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
+    def in_order(*slot: Column | str) -> WindowSpec:
+        return Window.partitionBy(*key, *slot).orderBy("timestamp", *tie_break)
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        distinct = rows.repartition(*key).groupBy(*events.columns).count()
+        return distinct.withColumn("next", F.lead(value).over(in_order()))
+
+    def slot_by_slot(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*events.columns).count()
+        local = distinct.withColumn("slot", slot_start("timestamp", SLOT)).select(
+            "*",
+            F.lead(value).over(in_order("slot")).alias("next"),
+            F.row_number().over(in_order("slot")).alias("place"),
+        )
+        # Inner rows stay in their slots, while the first and last of all slots come together.
+        inner_slot = F.when((F.col("place") > 1) & F.col("next").isNotNull(), F.col("slot"))
+        following = F.coalesce("next", F.lead(value).over(in_order(inner_slot)))
+        return local.select(*distinct.columns, following.alias("next"))
+
+    return by_key_size(events, key, ordinary=at_once, hot=slot_by_slot)
+
+
+def as_of_match(
+    events: DataFrame,
+    asking: Column,
+    offering: Column,
+    key: Sequence[str],
     within: dt.timedelta,
     *,
     forward: bool = False,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each left row the latest right row at or before its ``timestamp``, if near enough.
+    """Give each asking event its key's latest offering event at or before it, if near enough.
 
     With ``forward`` it is the earliest at or after. The result has a ``match`` struct with that
-    row's timestamp and ``carry`` columns, or null. Ties go to the smallest carried values, nulls
-    last. Null keys match nothing. No pairs of rows are formed, so the work stays linear.
+    event's ``timestamp`` and ``carry`` columns, or null. Ties go to the smallest carried values,
+    nulls last. Null keys match nothing. No pairs of rows are formed, so the work stays linear.
     """
-    asked = left.select(*on, "timestamp", F.lit(True).alias("asks"))
-    offered = right.select(*on, "timestamp", *carry, F.lit(False).alias("asks"))
-    instants = stack([asked, offered.dropna(subset=list(on))]).groupBy(*offered.columns).count()
-
     # Looking forward is looking back on a reversed clock. The best offer is the least struct.
     clock = F.unix_micros("timestamp") * (-1 if forward else 1)
     preference = [part for name in carry for part in (F.col(name).isNull(), F.col(name))]
-    offer = F.when(~F.col("asks"), F.struct((-clock).alias("age"), *preference, "timestamp"))
-    answers = _with_best_so_far(instants, on, clock, offer)
+    offers = F.least(offering.eqNullSafe(True), *map(F.isnotnull, key))
+    offer = F.when(offers, F.struct((-clock).alias("age"), *preference, "timestamp"))
+    details = F.struct(*(name for name in events.columns if name not in key))
+    timeline = events.where(asking | offering).select(
+        *key, clock.alias("clock"), offer.alias("offer"), F.when(asking, details).alias("asker")
+    )
 
-    near_enough = clock + F.col("best.age") <= micros(within)
+    def at_once(rows: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*key).orderBy("clock")
+        return rows.withColumn("best", F.min("offer").over(so_far)).where("asker IS NOT NULL")
+
+    answered = by_key_size(timeline, key, at_once, hot=lambda rows: _best_slot_by_slot(rows, key))
+    near_enough = F.col("clock") + F.col("best.age") <= micros(within)
     match = F.when(near_enough, F.struct(*(f"best.{name}" for name in ("timestamp", *carry))))
-    matches = stored(answers.select(*on, "timestamp", "count", match.alias("match")))
-    return salted_join(left, matches, [*on, "timestamp"], size="count", how="left").drop("count")
+    return answered.select(*key, "asker.*", match.alias("match"))
 
 
-def _with_best_so_far(
-    instants: DataFrame, key: Sequence[str], clock: Column, offer: Column
-) -> DataFrame:
-    """The asking instants, each with the ``best`` offer of its key up to its place on the clock.
+def _best_slot_by_slot(timeline: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The asking rows of hot keys with their ``best`` offer so far.
 
-    Both branches need the same rows and columns, which lets Spark share one shuffle between them.
+    Each slot starts with one more offer, the best of all slots before it.
     """
-    slot = [*key, "start"]
-    timeline = instants.withColumn("start", clock - F.pmod(clock, F.lit(micros(AS_OF_SLOT))))
-    timeline = timeline.repartition(*slot)
-
-    so_far = Window.partitionBy(*slot).orderBy(clock)
-    same_slot = timeline.withColumn("nearby", F.min(offer).over(so_far)).where("asks")
-    before = earlier_rows(Window.partitionBy(*key).orderBy("start"))
-    earlier_slots = (
-        timeline.groupBy(*slot)
-        .agg(F.min(offer).alias("best"), F.expr("sum(count) FILTER (WHERE asks) AS asking"))
-        .withColumn("earlier", F.min("best").over(before))
-        .where("asking > 0 AND earlier IS NOT NULL")
-        .select(F.struct(*slot).alias("slot"), "earlier")
+    timeline = stored(timeline)
+    slot = (F.col("clock") - F.pmod("clock", F.lit(micros(SLOT)))).alias("slot")
+    instants = timeline.groupBy(*key, slot, "clock").agg(
+        F.min("offer").alias("offer"), F.count("asker").alias("askers")
+    )
+    before = earlier_rows(Window.partitionBy(*key).orderBy("slot"))
+    openings = (
+        timeline.groupBy(*key, slot)
+        .agg(F.min("offer").alias("offer"))
+        .withColumns({"offer": F.min("offer").over(before), "clock": F.col("slot")})
     )
-    joined = same_slot.withColumn("slot", F.struct(*slot)).join(earlier_slots, "slot", "left")
-    return joined.withColumn("best", F.coalesce("nearby", "earlier"))
+    best = F.min("offer").over(Window.partitionBy(*key, "slot").orderBy("clock"))
+    answers = stack([instants, openings]).select(*key, "clock", "askers", best.alias("best"))
+    askers, summary = timeline.where("asker IS NOT NULL"), stored(answers.where("askers > 0"))
+    return salted_join(askers, summary, [*key, "clock"], size="askers", how="left").drop("askers")

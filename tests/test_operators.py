@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shoptrail import registry
 from shoptrail.analytics import bursts, carts, paths, users
+from shoptrail.functions.measures import is_type
 from shoptrail.mining import baskets, browsing, sequences
 from shoptrail.operators import graphs, pairs, skew
 from shoptrail.operators.deliveries import split_evenly
 from shoptrail.operators.nearest import nearest_neighbours
 from shoptrail.operators.ranking import exact_median, with_totals_before
-from shoptrail.operators.timeline import as_of_join, with_next
+from shoptrail.operators.timeline import as_of_match, with_next
 from shoptrail.session import overriding
 from shoptrail.sources.tables import ShopTables
 from tests.support import assert_matches_sql, assert_same_rows, event, frame, rows, timed
@@ -36,6 +37,12 @@ def odd_events(spark, odd_dir):
     return ShopTables(spark, odd_dir).timed_events()
 
 
+@pytest.fixture(params=[10_000, 100, 1], ids=["no hot keys", "some hot keys", "mostly hot keys"])
+def hot_keys(request, monkeypatch):
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", request.param)
+
+
 def test_days_are_split_evenly():
     assert split_evenly("abcdefg", 3) == ["ab", "cd", "efg"]
     assert split_evenly("ab", 3) == ["a", "b"] and split_evenly("", 3) == []
@@ -76,11 +83,12 @@ def test_medians_are_exact(spark, many_blocks):
     assert found == {group: statistics.median(known) for group, known in listed.items() if known}
 
 
-def test_next_values_cross_the_cuts_between_minutes(odd_events):
-    events = odd_events.select("user_id", "ip_address", "timestamp", "event_id").distinct()
-    ordered = sorted(events.collect(), key=lambda row: (repr(row[:2]), *row[2:]))
+def test_each_event_gets_the_next_of_its_key(odd_events, hot_keys):
+    events = odd_events.select("user_id", "ip_address", "timestamp", "event_id")
+    copies = Counter(events.collect())
+    ordered = sorted(copies, key=lambda row: (repr(row[:2]), *row[2:]))
     expected = [
-        (*row, following.event_id if following and following[:2] == row[:2] else None)
+        (*row, copies[row], following.event_id if following and following[:2] == row[:2] else None)
         for row, following in itertools.pairwise([*ordered, None])
     ]
     found = with_next(events, ["user_id", "ip_address"], F.col("event_id"), ["event_id"])
@@ -88,10 +96,11 @@ def test_next_values_cross_the_cuts_between_minutes(odd_events):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_finds_the_nearest_row(odd_events, forward):
-    left = odd_events.where("event_type = 'purchase'").select("product_id", "timestamp")
-    right = odd_events.where("event_type = 'click'").select("product_id", "timestamp", "ip_address")
-    within, offers = dt.timedelta(minutes=30), right.collect()
+def test_as_of_match_finds_the_nearest_event(odd_events, hot_keys, forward):
+    asking, offering = is_type("purchase"), is_type("click")
+    left = odd_events.where(asking).select("product_id", "timestamp")
+    offers = odd_events.where(offering).select(*left.columns, "ip_address").collect()
+    within = dt.timedelta(minutes=30)
 
     def nearest(product, at):
         gaps = (((when - at) * (1 if forward else -1), key, when, ip) for key, when, ip in offers)
@@ -102,7 +111,9 @@ def test_as_of_join_finds_the_nearest_row(odd_events, forward):
         ]
         return min(fitting, default=[None] * 4)[2:]
 
-    joined = as_of_join(left, right, ["product_id"], within, forward=forward, carry=["ip_address"])
+    joined = as_of_match(
+        odd_events, asking, offering, ["product_id"], within, forward=forward, carry=["ip_address"]
+    )
     found = joined.select(*left.columns, "match.ip_address", "match.timestamp").collect()
     assert_same_rows(found, [(*row, *nearest(*row)) for row in left.collect()])
 
@@ -171,6 +182,7 @@ WAYS_FOR_HUGE_GROUPS = {
 
 @pytest.mark.parametrize("name", WAYS_FOR_HUGE_GROUPS)
 def test_the_way_for_huge_groups_gives_the_same(spark, data_dir, many_blocks, monkeypatch, name):
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(pairs, "ORDINARY_ITEMS", 2)
     result = WAYS_FOR_HUGE_GROUPS[name](ShopTables(spark, data_dir).timed_events())

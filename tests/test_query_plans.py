@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import registry
-from shoptrail.operators import cleaning, timeline
+from shoptrail.analytics.carts import last_click_attribution
+from shoptrail.mining.browsing import view_steps
+from shoptrail.operators import cleaning
 from shoptrail.operators.deliveries import arranged_by_run_date
 from shoptrail.session import overriding
 from shoptrail.sources.tables import ShopTables
@@ -71,10 +73,7 @@ def test_only_scattered_deliveries_are_shuffled_for_writing(spark, plan, day_num
     assert len(days) == 30 and ("Exchange" in plan(arranged)) == shuffled
 
 
-def test_the_as_of_join_shuffles_its_timeline_once(spark, sample_dir, plan, monkeypatch):
-    intermediate = []
-    monkeypatch.setattr(timeline, "stored", lambda rows: intermediate.append(rows) or rows)
-    QUERIES["last_click_attribution"](spark, sample_dir)
-    [matches] = intermediate
-    matches.collect()
-    assert "ReusedExchange" in plan(matches)
+def test_without_hot_keys_time_order_costs_one_shuffle(spark, sample_dir, plan):
+    events = ShopTables(spark, sample_dir).timed_events()
+    for result in (last_click_attribution(events), view_steps(events)):
+        assert len(re.findall(r"^\(\d+\) Exchange", plan(result), re.MULTILINE)) == 1
