@@ -17,7 +17,7 @@ from shoptrail.functions.measures import is_type
 from shoptrail.operators.frames import stack
 from shoptrail.operators.ranking import top_per_group, with_totals_before
 from shoptrail.schemas import FUNNEL_STAGES
-from shoptrail.session import concurrently
+from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import stored
 
 LIST_LENGTH = 10
@@ -52,8 +52,10 @@ def recommend(
 ) -> DataFrame:
     """Each user's most likely products among those not bought yet, learnt before the cutoff."""
     interactions = stored(_interactions(events, catalog, cutoff))
-    mixture, tastes = concurrently(
-        events.sparkSession, lambda learn: learn(interactions), [_best_mixture, _ranked_tastes]
+    mixture, tastes = side_by_side(
+        events.sparkSession,
+        lambda: _best_mixture(interactions),
+        lambda: _ranked_tastes(interactions),
     )
     scored = _candidates(tastes, count).groupBy("user_id", "product_id").agg(
         F.max(_likelihood(mixture)).alias("score"), F.max("bought").alias("bought")

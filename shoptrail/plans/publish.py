@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.constraints import inspect_batches
 from shoptrail.operators.frames import stack
 from shoptrail.schemas import WAREHOUSE_TABLES, WarehouseTable
-from shoptrail.session import concurrently
+from shoptrail.session import concurrently, side_by_side
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import small_frame
 from shoptrail.sources.warehouse import Warehouse, WritableWarehouse
@@ -98,8 +98,8 @@ def _decide_loads(lake: Lake, warehouse: Warehouse, days: Sequence[dt.date]) ->
         )
         for table, gold in lake.gold.items()
     )
-    batches, held = concurrently(
-        lake.spark, lambda summary: summary.collect(), [inspections, _rows_held(warehouse, days)]
+    batches, held = side_by_side(
+        lake.spark, inspections.collect, _rows_held(warehouse, days).collect
     )
     rejected = {batch.run_date for batch in batches if batch.refused}
     sizes = {(row.run_date, row.table_name): (row.rows, row.rows_off_date) for row in batches}

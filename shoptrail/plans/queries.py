@@ -26,6 +26,7 @@ from shoptrail.plans.transform import build_silver, transform, transform_deliver
 from shoptrail.plans.user_totals import UserTotals
 from shoptrail.reports.totals import daily_totals
 from shoptrail.schemas import EVENT_COLUMNS, FUNNEL, SALES, WAREHOUSE_TABLES, WarehouseTable
+from shoptrail.session import side_by_side
 from shoptrail.sources import files, synthetic
 from shoptrail.sources.database import DatabaseWarehouse, embedded_database_url
 from shoptrail.sources.lake import Lake
@@ -124,15 +125,21 @@ def retention_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every run date's gold to a copy of the warehouse, and report each table's load."""
     tables, lake = ShopTables(spark, data_dir), _new_lake(spark)
-    warehouse = _working_copy(tables)
-    transform_delivery(lake, tables.bronze_events())
+    warehouse, _ = side_by_side(
+        spark,
+        lambda: _working_copy(tables),
+        lambda: transform_delivery(lake, tables.bronze_events()),
+    )
     return load_report(warehouse, publish(lake, warehouse, lake.silver.days()))
 
 
 def daily_run(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run one day end to end against a copy of the warehouse, and total that warehouse by date."""
-    lake = _lake_of_lines(spark, data_dir, day)
-    warehouse = _working_copy(ShopTables(spark, data_dir))
+    lake, warehouse = side_by_side(
+        spark,
+        lambda: _lake_of_lines(spark, data_dir, day),
+        lambda: _working_copy(ShopTables(spark, data_dir)),
+    )
     run_day(lake, warehouse, day, WITHOUT_WAITING)
     return daily_totals(*map(warehouse.read, WAREHOUSE_TABLES))
 

@@ -27,7 +27,7 @@ def redelivery_impact(first: DataFrame, second: DataFrame) -> DataFrame:
         return cleaning.timed_events(bronze).where(F.col("date") == F.col("run_date"))
 
     earlier = of_run_dates(first, run_dates(second))
-    return _side_by_side({"delivered": publishable(earlier), "redelivered": publishable(second)})
+    return _compared({"delivered": publishable(earlier), "redelivered": publishable(second)})
 
 
 def adjusted_kpis(events: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def adjusted_kpis(events: DataFrame) -> DataFrame:
     unique = stored(cleaning.add_event_date(first_deliveries(events)))
     robots = stored(burst_users(unique))
     human = salted_join(unique, robots, ["user_id"], size="total_events", how="left_anti")
-    return _side_by_side({"reported": events, "adjusted": human})
+    return _compared({"reported": events, "adjusted": human})
 
 
-def _side_by_side(versions: Mapping[str, DataFrame]) -> DataFrame:
+def _compared(versions: Mapping[str, DataFrame]) -> DataFrame:
     """The KPIs of two versions of the events, and the change from the first to the second."""
     old, new = versions
     kpis = stack(

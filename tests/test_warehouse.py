@@ -136,6 +136,7 @@ def test_the_dashboard_and_sql_read_any_warehouse(lake, target):
 
     sql = "SELECT units_sold FROM product_sales WHERE date = :day AND category = :name"
     assert rows(target.query(sql, {"day": DAY, "name": "apparel"})) == [(2,)]
+    # A made-up injection attempt stays a plain value.
     assert rows(target.query(sql, {"day": DAY, "name": "' OR '1' = '1"})) == []
 
 
