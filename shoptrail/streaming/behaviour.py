@@ -1,8 +1,4 @@
-"""Streams that must wait before they know their answer: visits and abandoned carts.
-
-Both store only what can no longer change. Their ``read`` adds what is still open, straight from
-the checkpointed state, so the job never has to be flushed and can always go on.
-"""
+"""Streams that must wait before they know their answer: visits and abandoned carts."""
 
 from __future__ import annotations
 
@@ -15,10 +11,10 @@ from shoptrail.functions.clock import DAY
 from shoptrail.functions.measures import is_type, purchase_count
 from shoptrail.schemas import ddl
 from shoptrail.sources import files
-from shoptrail.streaming.job import AppendJob, punctual_events
+from shoptrail.streaming.job import WaitingJob, punctual_events
 
 
-class Visits(AppendJob):
+class Visits(WaitingJob):
     """Visits that end after 30 idle minutes. A late event can extend one or bridge two."""
 
     columns = {
@@ -28,7 +24,6 @@ class Visits(AppendJob):
         "events": "bigint",
         "purchases": "bigint",
     }
-    emits_on_watermark = True
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         visit = F.session_window("timestamp", f"{IDLE_LIMIT.seconds} seconds")
@@ -40,16 +35,13 @@ class Visits(AppendJob):
         )
         return visits.writeStream.outputMode("append").foreachBatch(self.append)
 
-    def read(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            return self.written()
+    def still_open(self, state: DataFrame) -> DataFrame:
         fields = {"visit": "struct<start: timestamp, end: timestamp>", **self.columns}
-        still_open = state.select(F.col("value").cast(f"struct<{ddl(fields)}>")).select("value.*")
-        return self.written().unionByName(still_open.drop("visit"))
+        named = state.select(F.col("value").cast(f"struct<{ddl(fields)}>"))
+        return named.select("value.*").drop("visit")
 
 
-class AbandonedCarts(AppendJob):
+class AbandonedCarts(WaitingJob):
     """Cart additions that no purchase of the same user and product follows within 24 hours.
 
     A cart is settled by the last purchase of its own day or by the first of the next, if by any.
@@ -59,7 +51,6 @@ class AbandonedCarts(AppendJob):
     """
 
     columns = {"user_id": "string", "product_id": "string", "carted_at": "timestamp"}
-    emits_on_watermark = True
 
     _shopping = ("window", "user_id", "product_id")
     _state_columns = (*_shopping, "carted_at", "last_same_day", "first_next_day")
@@ -91,10 +82,6 @@ class AbandonedCarts(AppendJob):
         checked = carts.join(purchases, list(self._shopping), "left")
         return checked.where(~F.coalesce(bought, F.lit(False))).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        """The abandoned carts, counting those that still wait as abandoned."""
-        state = self.state()
-        if state is None:
-            return self.written()
-        waiting = state.select("key.*", "value.*").toDF(*self._state_columns)
-        return self.written().unionByName(self._abandoned(waiting))
+    def still_open(self, state: DataFrame) -> DataFrame:
+        """Carts that still wait for their purchase count as abandoned."""
+        return self._abandoned(state.select("key.*", "value.*").toDF(*self._state_columns))

@@ -104,11 +104,14 @@ class StreamJob(ABC):
         """Resume the job, work through all that has arrived, and stop."""
         self.start(arrivals, settle=settle, availableNow=True).awaitTermination()
 
-    def state(self) -> DataFrame | None:
-        """The ``key`` and ``value`` of all the job remembers, or None before its first batch."""
-        if not files.Folder(self.spark, self.checkpoint).glob("commits/[0-9]*"):
-            return None
-        return self.spark.read.format("statestore").load(self.checkpoint)
+    def last_batch(self) -> int:
+        """The number of the latest batch that is complete, or -1 before the first."""
+        commits = files.Folder(self.spark, files.join(self.checkpoint, "commits")).glob("*")
+        return max((int(name) for name in commits if name.isdigit()), default=-1)
+
+    def state(self, batch: int) -> DataFrame:
+        """The ``key`` and ``value`` of all that the job remembered after a recent batch."""
+        return self.spark.read.format("statestore").option("batchId", batch).load(self.checkpoint)
 
 
 class UpsertJob(StreamJob):
@@ -121,9 +124,9 @@ class UpsertJob(StreamJob):
     def updates(self, arrivals: DataFrame) -> DataFrame:
         """The streaming query, run in update mode."""
 
+    @abstractmethod
     def changes(self, batch: DataFrame) -> DataFrame:
         """One batch of the query as rows of the table, partition column included."""
-        return batch
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -162,9 +165,29 @@ class AppendJob(StreamJob):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._table().overwrite(rows.withColumn("batch", F.lit(batch_id)), clustered=True)
 
-    def written(self) -> DataFrame:
-        """The rows that are final and stored."""
-        return self._table().read().select(*self.columns)
+    def written(self, up_to_batch: int | None = None) -> DataFrame:
+        """The rows that are final and stored, by default those of all complete batches."""
+        last = self.last_batch() if up_to_batch is None else up_to_batch
+        return self._table().read().where(F.col("batch") <= last).select(*self.columns)
 
     def read(self) -> DataFrame:
         return self.written()
+
+
+class WaitingJob(AppendJob):
+    """A job that stores a result only once the watermark shows that it can no longer change.
+
+    Reading adds what is still open, straight from the checkpointed state. So the job never has to
+    be flushed, and can always go on.
+    """
+
+    emits_on_watermark = True
+
+    @abstractmethod
+    def still_open(self, state: DataFrame) -> DataFrame:
+        """The rows that the state would give if no more input came."""
+
+    def read(self) -> DataFrame:
+        batch = self.last_batch()
+        written = self.written(batch)
+        return written if batch < 0 else written.unionByName(self.still_open(self.state(batch)))

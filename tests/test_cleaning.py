@@ -13,6 +13,7 @@ SPELLINGS = {
     "2026-06-19T07:41:09.250Z": instant(27_669.25),
     "2026-06-19T07:41:09.000001": instant(27_669.000001),
     "2026-06-19 07:41:09": instant(27_669),
+    "2026-06-19 07:41": instant(27_660),
     "2026-06-19T05:30:00+05:30": instant(0),
     "2026-06-19T23:30:00-05:00": instant(16_200, day(1)),
     "2026-06-19": instant(0),

@@ -67,7 +67,8 @@ def test_state_does_not_grow_with_the_days(feed, kind):
     sizes = []
     for offset in (0, 10, 20):
         shopping = [event(step, on=day(offset)) for step in ("page_view", "add_to_cart")]
-        sizes.append(feed(kind, day(offset), shopping).state().count())
+        job = feed(kind, day(offset), shopping)
+        sizes.append(job.state(job.last_batch()).count())
     assert 0 < sizes[2] == sizes[1]
 
 
@@ -92,6 +93,21 @@ def test_a_late_event_bridges_two_visits(feed):
     ]
 
 
+def test_a_reader_never_sees_a_visit_both_stored_and_open(feed, monkeypatch):
+    job = feed(behaviour.Visits, DAY, [event()])
+    store = AppendJob.append
+
+    def crash_once_something_is_stored(self, visits, batch_id):
+        store(self, visits, batch_id)
+        if not self.written(batch_id).isEmpty():
+            raise OSError("simulated outage")
+
+    monkeypatch.setattr(AppendJob, "append", crash_once_something_is_stored)
+    with pytest.raises(StreamingQueryException, match="simulated outage"):
+        feed(behaviour.Visits, day(5), [event(on=day(5))])
+    assert rows(job.read(), "started_at") == [(instant(),), (instant(on=day(5)),)]
+
+
 def test_a_purchase_settles_carts_whichever_arrives_first(feed):
     carts = [event("add_to_cart", at=100, product_id=name) for name in ("just in time", "too late")]
     feed(behaviour.AbandonedCarts, DAY, [*carts, event("purchase", at=500, product_id="early")])
