@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import registry
-from shoptrail.plans import backfill, daily, gate, publish, transform
+from shoptrail.plans import backfill, daily, gate, publish, restate, sales, transform, user_totals
+from shoptrail.quality import lines
 from shoptrail.reports import dashboard, status
 from shoptrail.schemas import USERS
 from shoptrail.session import object_store_options, start_session
-from shoptrail.sources import synthetic
+from shoptrail.sources import files, synthetic
 from shoptrail.sources.database import DatabaseWarehouse
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.metastore import CatalogWarehouse
@@ -97,6 +98,34 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return reached_end and outcomes.where("status != 'published'").isEmpty()
 
 
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Set aside a day's lines that give no silver row, and count them by reason."""
+    lake = Lake(spark, args.lake)
+    landed = lake.bronze_lines.read([args.date])
+    lines.quarantine(lake, landed.withColumn("line_id", F.monotonically_increasing_id()))
+    lost = lake.quarantine.read(filter(lake.quarantine.has, [args.date]))
+    _show(lost.groupBy("reason").count().orderBy("reason"))
+
+
+def _late_sales(spark: SparkSession, args: Namespace) -> None:
+    """Add a day's late purchases to the earlier dates of a Parquet warehouse."""
+    warehouse = _warehouse(spark, args)
+    if not isinstance(warehouse, ParquetWarehouse):
+        raise ValueError("late sales can only be merged into a warehouse that is a folder")
+    sales.LateSales(warehouse).apply(Lake(spark, args.lake).records([args.date]))
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Take a day into the silver and daily users that are kept by event date."""
+    restate.EventDateTables(spark, args.root).take_in(Lake(spark, args.lake).records([args.date]))
+
+
+def _user_totals(spark: SparkSession, args: Namespace) -> None:
+    """Merge a day into the lifetime totals per user."""
+    totals = user_totals.UserTotals(spark, files.join(args.root, "user_totals"))
+    totals.apply(Lake(spark, args.lake).records([args.date]), [args.date])
+
+
 def _status(spark: SparkSession, args: Namespace) -> bool:
     """Show the warehouse's row counts and a preview of its daily users."""
     warehouse = _warehouse(spark, args)
@@ -159,6 +188,10 @@ COMMANDS = {
     "publish": (_publish, *STORES, "--date"),
     "run": (_run, *STORES, "--date", *RUN_OPTIONS, "--generate", *GENERATOR_OPTIONS),
     "backfill": (_backfill, *STORES, "--first", "--last", *RUN_OPTIONS, *BACKFILL_OPTIONS),
+    "quarantine": (_quarantine, "--lake", "--date"),
+    "late-sales": (_late_sales, *STORES, "--date"),
+    "restate": (_restate, "--lake", "--date", "--root"),
+    "user-totals": (_user_totals, "--lake", "--date", "--root"),
     "status": (_status, "--warehouse"),
     "history": (_history, "--lake", "--run-log"),
     "dashboard": (_dashboard, "--warehouse", "--on", "--output"),
@@ -234,7 +267,7 @@ def _arguments() -> dict[str, dict]:
         "--run-log": {"help": "the folder of recorded outcomes (runs/ in the lake)"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--param": {"type": _assignment, "action": "append", "default": [], "help": "NAME=VALUE"},
-        "--root": {"required": True, "help": "the folder of the job's table and checkpoint"},
+        "--root": {"required": True, "help": "the folder of the job's tables and progress"},
         "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
         "--batch-files": {"type": int, "help": "work off a backlog in batches of so many files"},
         "--state-partitions": {"type": int, "help": "fixed by the first start (one per core)"},

@@ -32,17 +32,22 @@ RESULT_COLUMNS = {
 }
 
 
-def category_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the table's last ``horizon`` days from the earlier ones, beside what really sold.
+def category_forecast(
+    sales: DataFrame, horizon: int = HORIZON_DAYS, held_out: int = HORIZON_DAYS
+) -> DataFrame:
+    """Forecast ``horizon`` days, beside what really sold.
+
+    They begin with the table's last ``held_out`` days, which the model does not see. With none
+    held out, they are the days to come.
 
     One category's days are too noisy to show a pattern. So trend and weekdays are learnt for the
     shop as a whole, and each category gets its recent share of that.
     """
     daily = checkpointed(sales.groupBy("category", "date").agg(F.sum("units_sold").alias("units")))
     oldest, newest = daily.agg(F.min("date"), F.max("date")).first()
-    if newest is None or (newest - oldest).days < horizon:
+    if newest is None or (newest - oldest).days < held_out:
         return small_frame(sales.sparkSession, [], RESULT_COLUMNS)
-    days = [newest - dt.timedelta(days=back) for back in reversed(range(horizon))]
+    days = [newest + dt.timedelta(days=ahead + 1 - held_out) for ahead in range(horizon)]
     history = daily.where(F.col("date") < days[0])
     history = history.withColumn("units", F.greatest("units", F.lit(0)))
 

@@ -1,10 +1,11 @@
 import pytest
 
 from shoptrail import cli
-from shoptrail.schemas import USERS
+from shoptrail.plans.restate import EventDateTables
+from shoptrail.schemas import SALES, USERS
 from shoptrail.sources.database import embedded_database_url
 from tests.days import DIRTY_DAY, DIRTY_GOLD, clean_day
-from tests.support import DAY, day, deliver, gold_rows, rows
+from tests.support import DAY, day, deliver, event, gold_rows, rows
 
 
 @pytest.fixture
@@ -45,6 +46,23 @@ def test_failed_checks_show_in_the_exit_code(run, lake):
     assert codes == [0, 1, 1, 1] and gold_rows(lake) == DIRTY_GOLD
 
 
+def test_quarantine_explains_a_failed_gate(run, lake):
+    deliver(lake, DAY, DIRTY_DAY)
+    assert "no_record" in run("quarantine", "--date", DAY)[1]
+    assert lake.quarantine.read().count() == 3
+
+
+def test_a_late_purchase_reaches_each_incremental_table_once(spark, run, lake, warehouse, tmp_path):
+    deliver(lake, day(1), [event("purchase")])
+    for _ in range(2):
+        run("late-sales", "--date", day(1))
+        for command in ("restate", "user-totals"):
+            run(command, "--date", day(1), "--root", tmp_path)
+    assert rows(warehouse.read(SALES)) == [(DAY, "kettle", "kitchen", 1, 10.0)]
+    assert rows(EventDateTables(spark, str(tmp_path)).daily_users.read()) == [(DAY, 1, 1, 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "user_totals")), "revenue") == [(10.0,)]
+
+
 def test_a_backfill_into_a_database_resumes_after_its_time_is_up(spark, run, lake):
     for offset in range(2):
         deliver(lake, day(offset), clean_day(day(offset)))

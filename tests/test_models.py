@@ -217,6 +217,13 @@ def test_forecast_learns_weekends_and_ignores_a_sale_day_and_the_held_out_days(s
     assert dict(found) == pytest.approx({day(n): usual(n) for n in range(-13, 1)}, rel=0.02)
 
 
+def test_forecast_of_the_days_to_come(spark):
+    sales = [(day(-n), "kite", "toys", 900 if n == 9 else 40, 1.0) for n in range(60)]
+    forecasts = forecast.category_forecast(frame(spark, sales, SALES.columns), 2, held_out=0)
+    found = dict(rows(forecasts, "date", "forecast_units"))
+    assert found == pytest.approx({day(1): 40, day(2): 40})
+
+
 @pytest.mark.parametrize("history", [[5], [5, 5], [0, 0], [1, 900], [900, 3, 1]])
 def test_forecast_from_a_few_days_stays_near_what_was_seen(spark, history):
     sales = [(day(n - 400), "kite", "toys", units, 1.0) for n, units in enumerate(history)]
