@@ -65,7 +65,7 @@ def purchase_chance(events: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     """The chance that browsing on from each product, as shoppers did, ends in a purchase.
 
     Viewing the same product again changes nothing about the outcome, so such steps are left out.
-    An error can add up over a walk, but hardly over more steps than there are views.
+    An error can add up over a walk, but hardly over many more steps than there are views.
     """
     steps = stored(_steps_to_purchase(events))
     bought, stays = F.col("bought"), F.col("source").eqNullSafe(F.col("target"))
@@ -89,7 +89,7 @@ def purchase_chance(events: DataFrame, tolerance: float = TOLERANCE) -> DataFram
         .selectExpr("target AS source", "source AS target", "steps / departures AS weight")
     )
     all_views = steps.agg(total("steps")).first()[0]
-    precision = max(tolerance / max(all_views, 1), 1e-12)
+    precision = max(tolerance / 5 / max(all_views, 1), 1e-12)
     chances = fixed_point(nodes, edges, allowed_residual=precision * F.abs("value"))
     return chances.select(
         F.col("node").alias("product_id"),

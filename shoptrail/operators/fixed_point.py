@@ -29,16 +29,15 @@ def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) ->
     when no node's equation is off by more than ``allowed_residual``, which may use its ``value``.
 
     Each cycle pushes the residual a few steps along the edges, and then mixes those steps so that
-    the least residual is left, weighted by importance (restarted GMRES; Saad and Schultz, 1986).
+    the least residual is left, weighted by importance (LGMRES; Baker and others, 2005).
     That takes far fewer passes than plain iteration, above all where value circles for long. Only
     a few inner products per cycle leave the executors.
     """
     numbered = stored(nodes.withColumn("label", F.monotonically_increasing_id()))
     node_count = numbered.count()
     links = stored(relabelled(edges.select("source", "target", "weight"), numbered))
-    state = numbered.selectExpr(
-        "label AS node", "importance", "0D AS value", "constant AS residual"
-    )
+    state = numbered.selectExpr("label AS node", "importance", "constant AS residual")
+    state = state.withColumns(dict.fromkeys(["value", "gained", "settled"], F.lit(0.0)))
     for shortcuts in range(MAX_SHORTCUTS):
         with sending_along(links, node_count) as send:
             for _ in range(1 if shortcuts else CYCLES_BEFORE_SHORTCUTS):
@@ -69,23 +68,29 @@ def _added(parts: list[DataFrame]) -> DataFrame:
 
 
 def _mixed(pushed: DataFrame) -> DataFrame:
-    """Add the mix of steps to the value that leaves the least residual."""
+    """Add the mix of steps to the value that leaves the least residual.
+
+    What the cycle before ``gained``, and how much residual that ``settled``, joins the mix, so that
+    a slow drift in one direction gathers speed.
+    """
     steps = [f"step_{step}" for step in range(STEPS_PER_CYCLE + 1)]
-    removed = [f"({step} - {following})" for step, following in itertools.pairwise(steps)]
-    products = _inner_products(pushed, [*removed, "step_0"])
+    gains = [*steps[:-1], "gained"]
+    effects = [*(f"({step} - {after})" for step, after in itertools.pairwise(steps)), "settled"]
+    products = _inner_products(pushed, [*effects, "step_0"])
     gram, overlap, before = products[:-1, :-1], products[:-1, -1], products[-1, -1]
 
     lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
     shares = np.linalg.lstsq(gram / np.outer(lengths, lengths), overlap / lengths, rcond=1e-14)[0]
     shares /= lengths
     if before - shares @ overlap >= STALLED * before:
-        shares = np.ones(STEPS_PER_CYCLE)
+        shares = np.append(np.ones(STEPS_PER_CYCLE), 0.0)
 
-    def mix(vectors: list[str]) -> str:
-        return " + ".join(f"{share}D * {vector}" for share, vector in zip(shares.tolist(), vectors))
+    def mix(vectors: list[str]) -> Column:
+        return F.expr(" + ".join(f"{share}D * {v}" for share, v in zip(shares.tolist(), vectors)))
 
-    value, residual = f"value + {mix(steps)}", f"step_0 - ({mix(removed)})"
-    return pushed.selectExpr("node", "importance", f"{value} AS value", f"{residual} AS residual")
+    mixed = pushed.withColumns({"gained": mix(gains), "settled": mix(effects)})
+    updated = {"value": F.expr("value + gained"), "residual": F.expr("step_0 - settled")}
+    return mixed.withColumns(updated).drop(*steps)
 
 
 def _inner_products(rows: DataFrame, vectors: list[str]) -> np.ndarray:
@@ -108,8 +113,10 @@ def _with_shortcuts(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     )
     routes = stored(links.join(stored(sole.where("links = 1")), "source", "left"))
     skipped = routes.where("origin IS NOT NULL").join(state, F.col("source") == F.col("node"))
-    gains = skipped.selectExpr("target AS node", "weight * residual AS residual")
+    passed_on = skipped.selectExpr(
+        "target AS node", "weight * residual AS residual", "weight * settled AS settled"
+    )
     shorter = routes.selectExpr(
         "coalesce(origin, source) AS source", "target", "weight * coalesce(share, 1) AS weight"
     )
-    return stored(_added([state, gains])), shorter
+    return stored(_added([state, passed_on])), shorter

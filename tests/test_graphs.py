@@ -88,6 +88,15 @@ def test_purchase_chance_settles_where_a_walk_circles_for_long(spark):
     assert chances == {"a": half, "b": half, "x": 0, "y": 0}
 
 
+def test_purchase_chance_settles_where_a_walk_goes_to_and_fro(spark):
+    there_and_back = [*range(9), *range(9, 0, -1)] * 100
+    pacing = [event(at=n, product_id=str(shelf)) for n, shelf in enumerate([*there_and_back, 0])]
+    ways_out = [event("purchase", at=9_000), event(user_id="bob", product_id="0")]
+
+    chances = browsing.purchase_chance(timed(spark, pacing + ways_out)).collect()
+    assert [row.purchase_chance for row in chances] == pytest.approx([0.5] * 10, rel=1e-3)
+
+
 def test_purchase_chance_reaches_back_along_a_long_chain(spark):
     chain = [event(at=n, product_id=f"p{n}") for n in range(5_000)]
     events = [*chain, event("purchase", at=6_000), event(user_id="bob", product_id="p4999")]
