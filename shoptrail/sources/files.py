@@ -21,6 +21,10 @@ class Folder:
     def _path(self, relative: str):
         return self._hadoop_path(self._root, relative) if relative else self._root
 
+    def uri(self) -> str:
+        """The folder's full URI, with the default file system filled in."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def exists(self, relative: str = "") -> bool:
         return self._file_system.exists(self._path(relative))
 
@@ -54,11 +58,14 @@ class Folder:
             stream.close()
 
     def add_text(self, relative: str, text: str) -> None:
+        self.add_bytes(relative, text.encode())
+
+    def add_bytes(self, relative: str, content: bytes) -> None:
         """Add a small file. It appears whole or not at all, and never replaces another."""
         draft = f".{relative}.draft"
         stream = self._file_system.create(self._path(draft), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, relative)
