@@ -20,7 +20,7 @@ from shoptrail.quality import lines
 from shoptrail.reports import dashboard, status
 from shoptrail.schemas import USERS
 from shoptrail.session import object_store_options, start_session
-from shoptrail.sources import files, synthetic
+from shoptrail.sources import files
 from shoptrail.sources.database import DatabaseWarehouse
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.metastore import CatalogWarehouse
@@ -46,12 +46,6 @@ DATABASE_VARIABLES = {"user": "SHOPTRAIL_DB_USER", "password": "SHOPTRAIL_DB_PAS
 SHOWN_ROWS = 1_000
 
 
-def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Land a day of synthetic events."""
-    events = synthetic.generate_events(spark, {args.date: args.count}, args.seed)
-    Lake(spark, args.lake).land_events(events, [args.date])
-
-
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Take a day's raw files to silver and gold."""
     transform.transform(Lake(spark, args.lake), [args.date])
@@ -74,8 +68,6 @@ def _publish(spark: SparkSession, args: Namespace) -> bool:
 
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Run a day end to end: silver, gate, gold and publishing."""
-    if args.generate:
-        _generate(spark, args)
     lake = Lake(spark, args.lake)
     run_log = backfill.RunLog(spark, lake.run_log_path)
     warehouse, options = _warehouse(spark, args), _run_options(args)
@@ -175,18 +167,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 STORES = ("--lake", "--warehouse")
-GENERATOR_OPTIONS = ("--count", "--seed")
 RUN_OPTIONS = ("--min-retention", "--retries", "--retry-seconds")
 BACKFILL_OPTIONS = ("--dates-per-step", "--max-minutes", "--run-log")
 STREAM_OPTIONS = ("--every", "--batch-files", "--state-partitions")
 
 # Each command's function, followed by the arguments that it takes.
 COMMANDS = {
-    "generate": (_generate, "--lake", "--date", *GENERATOR_OPTIONS),
     "transform": (_transform, "--lake", "--date"),
     "gate": (_gate, "--lake", "--date", "--min-retention"),
     "publish": (_publish, *STORES, "--date"),
-    "run": (_run, *STORES, "--date", *RUN_OPTIONS, "--generate", *GENERATOR_OPTIONS),
+    "run": (_run, *STORES, "--date", *RUN_OPTIONS),
     "backfill": (_backfill, *STORES, "--first", "--last", *RUN_OPTIONS, *BACKFILL_OPTIONS),
     "quarantine": (_quarantine, "--lake", "--date"),
     "late-sales": (_late_sales, *STORES, "--date"),
@@ -256,9 +246,6 @@ def _arguments() -> dict[str, dict]:
         "--first": {"type": _date, "required": True, "help": "the first run date"},
         "--last": {"type": _date, "required": True, "help": "the last run date"},
         "--on": {"type": _date, "help": "the date to show (the newest)"},
-        "--generate": {"action": "store_true", "help": "first land synthetic events for the date"},
-        "--count": number(synthetic.EVENTS_PER_DAY, "how many events to generate"),
-        "--seed": number(0, "the seed of the generated events"),
         "--min-retention": number(usual.min_retention_pct, "the percentage that silver must keep"),
         "--retries": number(usual.retries, "how often a failed stage is tried again"),
         "--retry-seconds": number(usual.retry_delay.seconds, "the wait before trying again"),

@@ -29,11 +29,12 @@ def test_help_lists_the_queries(run, capsys):
     assert "stream_retention_monitor" in capsys.readouterr().out
 
 
-def test_a_generated_day_runs_end_to_end(run, warehouse):
-    assert run("run", "--date", DAY, "--generate", "--count", 2_000)[0] == 0
+def test_a_day_runs_end_to_end(run, lake, warehouse):
+    deliver(lake, DAY, [event("purchase") for _ in range(2_000)])
+    assert run("run", "--date", DAY)[0] == 0
     assert rows(warehouse.read(USERS), "date", "total_events") == [(DAY, 2_000)]
     assert "published" in run("history")[1]
-    assert "prod_laptop" in run("dashboard")[1]
+    assert "kettle" in run("dashboard")[1]
     assert "2000" in run("trend")[1]
     statement = "SELECT total_events + 1 FROM daily_active_users WHERE date = :day"
     assert "2001" in run("sql", statement, "--param", f"day={DAY}")[1]
