@@ -1,128 +1,119 @@
-"""Exact counts of items that share baskets, without pairing up everything in the large ones."""
+"""Exact counts of items that share baskets, without making a row of every pair in a basket."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.sources.scratch import stored
 
-# The largest baskets beyond this size are giants. Any further ones are paired like ordinary ones.
-ORDINARY_ITEMS = 64
-MAX_GIANTS = 1_024
+PAIRS_PER_BLOCK = 4_000_000
+PAIRS_AT_ONCE = 1_000_000
 
-TILE_ITEMS = 500
-WORD_BITS = 64
-
-
-class _Giants:
-    """The largest baskets, each with a ``place`` from 0. A set of them is an array of bit words."""
-
-    def __init__(self, sizes: DataFrame) -> None:
-        by_size = [F.desc("size"), F.asc("basket")]
-        place = F.row_number().over(Window.orderBy(*by_size)) - 1
-        largest = sizes.where(F.col("size") > ORDINARY_ITEMS).orderBy(*by_size).limit(MAX_GIANTS)
-        self.places = stored(largest.select("basket", place.alias("place")))
-        self.count = self.places.count()
-        self._words = range(max(1, math.ceil(self.count / WORD_BITS)))
-
-    def gathered(self) -> Column:
-        """An aggregate that makes a set of the rows' places."""
-        bit = f"shiftleft(1L, place % {WORD_BITS})"
-        words = (f"bit_or(IF(place DIV {WORD_BITS} = {word}, {bit}, 0))" for word in self._words)
-        return F.expr(f"array({', '.join(words)})")
-
-    def up_to_place(self, giants: str) -> Column:
-        """A set without the giants that come after the row's place."""
-        own = f"place DIV {WORD_BITS}"
-        low_bits = f"shiftrightunsigned(-1L, {WORD_BITS - 1} - place % {WORD_BITS})"
-        words = (
-            f"{giants}[{word}] & IF({word} < {own}, -1L, IF({word} = {own}, {low_bits}, 0L))"
-            for word in self._words
-        )
-        return F.expr(f"array({', '.join(words)})")
-
-    def shared(self, left: str, right: str) -> Column:
-        """How many giants two sets have in common."""
-        return F.expr(" + ".join(f"bit_count({left}[{w}] & {right}[{w}])" for w in self._words))
+# Beyond this size, looking a candidate pair up in a basket is cheaper than pairing its items.
+HUGE_BASKET_ITEMS = 2_000
 
 
 def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     """All pairs of items that share at least ``min_shared`` baskets.
 
-    ``memberships`` holds distinct ``basket`` and ``item`` rows and is read several times. The
-    result has ``item_a`` < ``item_b``, the ``baskets`` with both, ``baskets_a`` and ``baskets_b``.
+    ``memberships`` holds distinct ``basket`` and ``item`` rows and is read twice. The result has
+    ``item_a`` < ``item_b``, the ``baskets`` with both, ``baskets_a`` and ``baskets_b``.
+
+    Rare items are dropped first. The table of all pairs of the others is then cut into blocks, each
+    of which is counted in full by one task. So only frequent pairs ever become rows, however many
+    large baskets there are.
 
-    Ordinary baskets are counted pair by pair. The giants become one bit per item
-    instead, and a pair's share of them is counted from those bits. A crawler's basket with half the
-    catalogue in it thus adds no pair that is not in the result, and yet counts in full.
+    A frequent pair cannot owe everything to ``min_shared - 1`` baskets. So each item sits out that
+    many of its largest, if they are huge, and these are looked up afterwards. A crawler's basket
+    with the whole catalogue thus costs no more than its size, and yet counts in full.
     """
-    counted = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes = stored(counted.where("size > 1"))
-    giants = _Giants(sizes)
-    placed = memberships.join(giants.places, "basket", "left")
-    items = stored(
-        placed.groupBy("item")
-        .agg(F.count("*").alias("baskets"), giants.gathered().alias("giants"))
-        .where(F.col("baskets") >= min_shared)
+    counted = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = counted.where(F.col("baskets") >= min_shared)
+    items = stored(frequent.withColumn("number", F.monotonically_increasing_id()))
+    entries = stored(memberships.join(items, "item").select("basket", "number"))
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    huge = stored(entries.join(sizes.where(F.col("size") > HUGE_BASKET_ITEMS), "basket"))
+
+    if min_shared == 1 or huge.isEmpty():
+        pairs = _counted_in_blocks(entries, min_shared)
+    else:
+        skipped = stored(top_per_group(huge, ["number"], [F.desc("size"), "basket"], min_shared - 1))
+        [most_skipped] = skipped.agg(F.max("position")).first()
+        paired = entries.join(skipped, ["basket", "number"], "left_anti")
+        candidates = stored(_counted_in_blocks(paired, min_shared - most_skipped))
+        pairs = _with_skipped(candidates, skipped, huge).where(F.col("shared") >= min_shared)
+
+    for side in ("left", "right"):
+        about = items.select(F.col("number").alias(side), F.struct("item", "baskets").alias(f"of_{side}"))
+        pairs = pairs.join(about, side)
+    first, second = F.least("of_left", "of_right"), F.greatest("of_left", "of_right")
+    return pairs.select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        F.col("shared").alias("baskets"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
     )
 
-    entries = placed.join(sizes, "basket").join(items, "item")
-    candidates = _candidates(entries, giants, min_shared)
-    for side in "ab":
-        about_side = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        candidates = candidates.join(about_side, f"item_{side}")
-    baskets = F.col("ordinary") + giants.shared("giants_a", "giants_b")
-    return candidates.where(baskets >= min_shared).select(
-        "item_a", "item_b", baskets.alias("baskets"), "baskets_a", "baskets_b"
-    )
 
+def _with_skipped(candidates: DataFrame, skipped: DataFrame, huge: DataFrame) -> DataFrame:
+    """Add the baskets that hold both items of a pair, but that one of them sat out."""
 
-def _candidates(entries: DataFrame, giants: _Giants, min_shared: int) -> DataFrame:
-    """Every pair that may be frequent, with the number of ``ordinary`` baskets that it shares.
+    def sat_out_by(one: str, other: str) -> DataFrame:
+        own = candidates.join(skipped.select(F.col("number").alias(one), "basket"), one)
+        return own.join(huge.withColumnRenamed("number", other), ["basket", other], "left_semi")
 
-    A pair that is frequent through giants alone comes up once, in the giant that completes its
-    count. There, only items that are in enough larger giants need comparing at all.
-    """
-    is_ordinary = F.col("place").isNull()
-    members = (
-        entries.withColumn("so_far", F.when(~is_ordinary, giants.up_to_place("giants")))
-        .where(is_ordinary | (giants.shared("so_far", "so_far") >= min_shared))
-        .withColumn("member", F.struct("item", "so_far"))
-    )
-    completes = giants.shared("left.so_far", "right.so_far") == min_shared
-    ends = F.col("left.item"), F.col("right.item")
-    return (
-        _meetings(members)
-        .where(is_ordinary | completes)
-        .groupBy(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
-        .agg(F.count_if(is_ordinary).alias("ordinary"))
-        .where(F.col("ordinary") + giants.count >= min_shared)
-    )
+    found = sat_out_by("left", "right").unionByName(sat_out_by("right", "left"))
+    extra = found.groupBy("left", "right").agg(F.count_distinct("basket").alias("extra"))
+    totals = candidates.join(extra, ["left", "right"], "left")
+    return totals.selectExpr("left", "right", "shared + zeroifnull(extra) AS shared")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Each two members of a basket as ``left`` and ``right``.
+def _counted_in_blocks(entries: DataFrame, at_least: int) -> DataFrame:
+    """The pairs of numbers, ``left`` and ``right``, that are ``shared`` by enough baskets.
 
-    A basket is hashed into tiles, and a group holds two tiles, so no group outgrows a task.
+    Items are hashed into tiles, and a block is two tiles. A basket sends each block its items of
+    those tiles, and equal messages are merged into one with a weight before they are shuffled.
     """
-    tiles = F.ceil(F.col("size") / TILE_ITEMS)
-    tiled = members.select(
-        "basket",
-        "place",
-        "member",
-        F.pmod(F.xxhash64("item"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    low, high = F.least("tile", "other"), F.greatest("tile", "other")
-    groups = tiled.groupBy("basket", "place", low.alias("low"), high.alias("high")).agg(
-        F.collect_list(F.when(F.col("tile") == low, F.col("member"))).alias("lefts"),
-        F.collect_list(F.when(F.col("tile") == high, F.col("member"))).alias("rights"),
-    )
-    return (
-        groups.withColumn("left", F.explode("lefts"))
-        .withColumn("right", F.explode("rights"))
-        .where((F.col("low") < F.col("high")) | (F.col("left.item") < F.col("right.item")))
+    squares = entries.groupBy("basket").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tiles = math.ceil(math.sqrt(max(squares / PAIRS_PER_BLOCK, cores)))
+
+    slices = entries.groupBy("basket", F.pmod(F.xxhash64("number"), F.lit(tiles)).alias("tile"))
+    slices = slices.agg(F.sort_array(F.collect_list("number")))
+    messages = (
+        slices.toDF("basket", "low", "lefts")
+        .join(slices.toDF("basket", "high", "rights"), "basket")
+        .where("low < high OR low = high AND size(lefts) > 1")
+        .groupBy("low", "high", "lefts", "rights")
+        .count()
     )
+
+    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
+        for batch in batches:
+            widths = batch["rights"].value_lengths().to_numpy().astype(np.int64)
+            message = batch["lefts"].value_parent_indices().to_numpy()
+            lefts, rights = (batch[side].flatten().to_numpy() for side in ("lefts", "rights"))
+            firsts, spans = (widths.cumsum() - widths)[message], widths[message]
+            weights, is_diagonal = batch["count"].to_numpy()[message], batch["low"] == batch["high"]
+            cuts = np.flatnonzero(np.diff(spans.cumsum() // PAIRS_AT_ONCE)) + 1
+            for some in np.split(np.arange(len(lefts)), cuts):
+                own = np.repeat(some, spans[some])
+                within = np.arange(len(own)) - np.repeat(spans[some].cumsum() - spans[some], spans[some])
+                met = pa.table({"left": lefts[own], "right": rights[firsts[own] + within], "shared": weights[own]})
+                met = met.filter(pc.field("left") < pc.field("right")) if is_diagonal else met
+                pairs = pa.concat_tables([*counts, met]).group_by(["left", "right"], use_threads=False)
+                counts = [pairs.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})]
+        yield from counts[0].filter(pc.field("shared") >= at_least).to_batches()
+
+    blocks = messages.repartition(tiles * (tiles + 1) // 2, "low", "high").groupBy("low", "high")
+    return blocks.applyInArrow(count_block, "left bigint, right bigint, shared bigint")
