@@ -4,67 +4,101 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.mining.browsing import READING_SECONDS, product_ties
 from shoptrail.operators.graphs import relabelled
 from shoptrail.operators.nearest import nearest_neighbours
 from shoptrail.operators.ranking import with_position
-from shoptrail.session import tasks_for
+from shoptrail.session import concurrently
 from shoptrail.sources.scratch import small_frame, stored
 
 ALTERNATIVES = 10
 DIMENSIONS = 16
-MIN_TIES_PER_BLOCK = 25_000
-MAX_TIES_PER_BLOCK = 5_000_000
+BLOCKS = 4
+
+CONFIDENCE = 5.0
+REGULARISATION = 0.1
+FIRST_PASSES = 5
+
+# The fit has settled once twice the passes explain less than this share more.
+SETTLED_SHARE = 0.02
 
 
 def similar_products(
-    events: DataFrame, catalog: DataFrame, count: int = ALTERNATIVES, dimensions: int = DIMENSIONS
+    events: DataFrame,
+    catalog: DataFrame,
+    count: int = ALTERNATIVES,
+    dimensions: int = DIMENSIONS,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
-    """The nearest alternatives of each catalogue product that is viewed along with others.
+    """The nearest alternatives of each catalogue product, or one row whose ``note`` says why not.
 
     Two products are similar if the same products are viewed just before and after them, even if
     nobody ever viewed both. A catalogue with many unrelated ranges needs more ``dimensions``.
+    ``blocks`` is how many tasks learn the vectors; allow one per five million ties. It also fixes
+    their random start, so the lists depend on it but not on the cluster.
     """
-    ties = stored(product_ties(events, catalog))
-    tied = catalog.join(ties.select(F.col("source").alias("product_id")), "product_id", "left_semi")
-    numbered = with_position(tied.select("product_id", "category"), ["product_id"])
+    numbered = with_position(catalog.select("product_id", "category"), ["product_id"])
     products = stored(numbered.withColumnRenamed("position", "id"))
     labels = products.select(F.col("product_id").alias("node"), F.col("id").alias("label"))
+    ties = stored(relabelled(product_ties(events, catalog), labels))
 
     alternatives = products.toDF("similar_product_id", "similar_category", "neighbour")
-    vectors = _vectors(relabelled(ties, labels), ties.count(), dimensions)
-    return (
-        nearest_neighbours(vectors, count)
-        .join(products, "id")
-        .join(alternatives, "neighbour")
-        .select("product_id", "category", "position", *alternatives.columns[:2], "similarity")
+    nearest = nearest_neighbours(_vectors(ties, dimensions, blocks), count)
+    note = F.when(F.isnull("position"), "never viewed next to another product").alias("note")
+    return products.join(nearest.join(alternatives, "neighbour"), "id", "left").select(
+        "product_id", "category", "position", *alternatives.columns[:2], "similarity", note
     )
 
 
-def _vectors(ties: DataFrame, tie_count: int, dimensions: int) -> DataFrame:
-    """Factorise the ties between products by alternating least squares.
+def _vectors(ties: DataFrame, dimensions: int, blocks: int) -> DataFrame:
+    """Factorise the ties between products by alternating least squares, until the loss settles.
 
     This learns what a skip-gram model would, but Spark's Word2Vec keeps all vectors on one machine.
+    Spark cannot resume a fit, so the passes are doubled, which costs under twice the last fit.
     """
-    if not tie_count:
+    if ties.isEmpty():
         return small_frame(ties.sparkSession, [], {"id": "int", "vector": "array<float>"})
-    busy = tasks_for(ties.sparkSession, tie_count, MIN_TIES_PER_BLOCK)
-    blocks = max(busy, math.ceil(tie_count / MAX_TIES_PER_BLOCK))
+    ratings = ties.withColumn("rating", F.col("weight") / READING_SECONDS**2)
+    in_order = ratings.repartition(blocks, "source").sortWithinPartitions("source", "target")
     learner = ALS(
         userCol="source",
         itemCol="target",
         implicitPrefs=True,
         rank=dimensions,
-        maxIter=6,
-        regParam=0.1,
-        alpha=5.0,
+        regParam=REGULARISATION,
+        alpha=CONFIDENCE,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=0,
     )
-    model = learner.fit(ties.withColumn("rating", F.col("weight") / READING_SECONDS**2))
-    return model.userFactors.withColumnRenamed("features", "vector")
+    passes, earlier = FIRST_PASSES, math.inf
+    while True:
+        model = learner.setMaxIter(passes).fit(in_order)
+        factors = concurrently(ties.sparkSession, stored, [model.userFactors, model.itemFactors])
+        loss = _loss(ratings, *factors, dimensions)
+        if earlier - loss <= SETTLED_SHARE * abs(loss):
+            return factors[0].withColumnRenamed("features", "vector")
+        passes, earlier = 2 * passes, loss
+
+
+def _loss(ratings: DataFrame, sources: DataFrame, targets: DataFrame, dimensions: int) -> float:
+    """What the fit minimises, less the loss of vectors that are all zero."""
+
+    def dot(left: str, right: str) -> Column:
+        return F.expr(" + ".join(f"{left}[{at}] * {right}[{at}]" for at in range(dimensions)))
+
+    def gram(factors: DataFrame) -> list[float]:
+        products = F.expr("flatten(transform(features, x -> transform(features, y -> x * y)))")
+        sums = factors.select(F.posexplode(products)).groupBy("pos").sum("col")
+        return [value for _, value in sorted(sums.collect())]
+
+    tied = ratings.join(sources.toDF("source", "x"), "source").join(targets.toDF("target", "y"), "target")
+    extra, fit = CONFIDENCE * F.col("rating"), dot("x", "y")
+    penalty = REGULARISATION * (dot("x", "x") + dot("y", "y"))
+    [of_ties] = tied.agg(F.sum(extra * fit**2 - 2 * (1 + extra) * fit + penalty)).first()
+    return of_ties + np.dot(*concurrently(ratings.sparkSession, gram, [sources, targets]))

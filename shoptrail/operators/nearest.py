@@ -1,113 +1,116 @@
-"""Exact nearest neighbours by cosine, comparing each vector only with cells that can hold one."""
+"""Nearest neighbours by cosine, with neighbour descent (Dong, Charikar and Li, 2011)."""
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import top_per_group
-from shoptrail.sources.scratch import checkpointed, stored
+from shoptrail.operators.ranking import top_per_group, with_position
+from shoptrail.sources.scratch import stored
 
-BLOCK_ROWS = 1_000
-MAX_CELLS = 4_096
+log = logging.getLogger(__name__)
 
-# Room for rounding, so that a neighbour exactly on a cell's border is not missed.
-BORDER_SLACK = 1e-6
+FIRST_GROUP_ROWS = 200
+FIRST_GROUPINGS = 3
+HYPERPLANES = 30
+MIN_CANDIDATES = 20
+GROUPS_PER_BATCH = 100
 
+# The search has settled once a pass renews less than this share of all candidates.
+SETTLED_SHARE = 0.01
 
-def nearest_neighbours(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+
+def nearest_neighbours(
+    vectors: DataFrame, count: int, group_rows: int = FIRST_GROUP_ROWS
+) -> DataFrame:
     """For each ``id`` and non-zero ``vector``: ``position``, ``neighbour`` and ``similarity``.
 
-    K-means divides the space into cells, and cells are packed into blocks of bounded size. A
-    vector's own block tells how far its neighbours are at most. It then visits only those cells
-    whose border is closer than that, where one matrix product compares whole blocks.
+    Vectors first meet in small groups that lie on the same sides of random hyperplanes. Then, pass
+    after pass, those that are close to the same vector meet, until hardly any list improves. A pass
+    costs the same per vector at any size. Nearly all true neighbours are found, and which ones
+    depends only on the input.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x**2))
+    unit = F.transform("vector", lambda x: x / F.col("length")).alias("vector")
     measured = vectors.withColumn("length", length).where("length > 0")
-    units = checkpointed(
-        measured.select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
+    units = stored(measured.select(F.col("id").cast("bigint"), unit))
+    kept, order = max(MIN_CANDIDATES, 2 * count), [F.desc("similarity"), "neighbour"]
+
+    groups = _first_groups(units, group_rows)
+    floored, lists = units.withColumn("floor", F.lit(-2.0)), None
+    while True:
+        groups = stored(groups)
+        found = _compared(groups.join(floored, "id"), kept).withColumn("is_new", F.lit(True))
+        if lists is not None:
+            found = found.unionByName(lists.drop("position").withColumn("is_new", F.lit(False)))
+        pairs = found.repartition("id").groupBy("id", "neighbour")
+        pairs = pairs.agg(F.max("similarity").alias("similarity"), F.min("is_new").alias("is_new"))
+        lists = stored(top_per_group(pairs, ["id"], order, kept))
+        renewed, listed = lists.agg(F.count_if("is_new"), F.count("*")).first()
+        log.info("neighbour descent renewed %d of %d candidates", renewed, listed)
+        if renewed <= SETTLED_SHARE * listed:
+            return lists.where(F.col("position") <= count).drop("is_new")
+        weakest = lists.where(F.col("position") == kept).selectExpr("id", "similarity AS floor")
+        groups, floored = _neighbourhoods(lists, kept), units.join(weakest, "id", "left").fillna(-2.0)
+
+
+def _first_groups(units: DataFrame, group_rows: int) -> DataFrame:
+    """Several times over, order the vectors by their sides of some hyperplanes and cut that up."""
+    side = """aggregate(
+        transform(vector, (x, at) -> x * hash(grouping, plane, at)), 0D, (total, x) -> total + x
+    ) > 0"""
+    code = f"aggregate(sequence(1, {HYPERPLANES}), 0, (code, plane) -> 2 * code + int({side}))"
+    groupings = units.withColumn("grouping", F.explode(F.lit(list(range(FIRST_GROUPINGS)))))
+    coded = stored(groupings.select("grouping", "id", F.expr(code).alias("code")))
+    # Groupings are cut at different places, so that they overlap even where all codes are equal.
+    shifted = f"position + grouping * {group_rows // FIRST_GROUPINGS}"
+    group = f"({shifted}) DIV {group_rows} * {FIRST_GROUPINGS} + grouping AS group"
+    return with_position(coded, ["code", "id"], ["grouping"]).selectExpr(group, "id", "true AS is_new")
+
+
+def _neighbourhoods(lists: DataFrame, kept: int) -> DataFrame:
+    """Each vector's candidates, together with the closest of those that list it."""
+    listing = top_per_group(lists, ["neighbour"], [F.desc("similarity"), "id"], kept)
+    both = lists.selectExpr("id AS group", "neighbour AS id", "is_new").unionByName(
+        listing.selectExpr("neighbour AS group", "id", "is_new")
     )
-    placed, centres = _cells(units, min(MAX_CELLS, math.ceil(units.count() / block_rows)))
-    blocks = stored(_blocks(checkpointed(placed), block_rows))
+    return both.groupBy("group", "id").agg(F.max("is_new").alias("is_new"))
 
-    # Rows stand for much more work than their size shows, so they are dealt out over all cores.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    meetings = _visits(blocks.repartition(cores), centres, count).join(blocks, "cell")
-    candidates = _compare(meetings.repartition(cores, "cell", "block", "origin"), count)
-    return top_per_group(candidates, ["id"], [F.desc("similarity"), "neighbour"], count)
 
+def _compared(members: DataFrame, kept: int) -> DataFrame:
+    """Within each group, the pairs with a new member that beat the ``floor`` of their first."""
 
-def _cells(units: DataFrame, cells: int) -> tuple[DataFrame, np.ndarray | None]:
-    if cells < 2:
-        return units.withColumn("cell", F.lit(0)), None
-    points = units.withColumn("features", array_to_vector("vector"))
-    learner = KMeans(k=cells, maxIter=5, initMode="random", solver="row", seed=0)
-    model = learner.setPredictionCol("cell").fit(points)
-    return model.transform(points).drop("features"), np.array(model.clusterCenters())
+    def improvements(group) -> tuple[np.ndarray, ...]:
+        vectors = group.vectors.reshape(len(group.id), -1)
+        similarity = (vectors @ vectors.T).round(12)
+        np.fill_diagonal(similarity, -np.inf)
+        useful = (similarity > group.floor[:, None]) & (group.is_new | group.is_new[:, None])
+        best = np.argsort(np.where(useful, -similarity, np.inf), kind="stable")[:, :kept]
+        rows, ranks = np.nonzero(np.take_along_axis(useful, best, axis=1))
+        columns = best[rows, ranks]
+        return group.id[rows], group.id[columns], similarity[rows, columns]
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), GROUPS_PER_BATCH):
+                found = map(improvements, batch[first : first + GROUPS_PER_BATCH].itertuples())
+                columns = map(np.concatenate, zip(*found))
+                yield pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), columns)))
 
-def _blocks(placed: DataFrame, block_rows: int) -> DataFrame:
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    members = F.collect_list(F.struct(F.col("id").cast("bigint").alias("id"), "vector"))
+    # Rows stand for much more work than their size shows, so they are dealt out over all cores.
+    spark = members.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    gathered = F.sort_array(F.collect_list(F.struct("id", "is_new", "floor", "vector")))
     return (
-        placed.join(stored(sizes), "cell")
-        .groupBy("cell", block)
-        .agg(members["id"].alias("ids"), F.flatten(members["vector"]).alias("vectors"))
+        members.repartition(tasks, "group")
+        .groupBy("group")
+        .agg(gathered.alias("all"))
+        .where(F.array_contains("all.is_new", True))
+        .select("all.id", "all.is_new", "all.floor", F.flatten("all.vector").alias("vectors"))
+        .mapInPandas(compare, "id bigint, neighbour bigint, similarity double")
     )
-
-
-def _visits(blocks: DataFrame, centres: np.ndarray | None, count: int) -> DataFrame:
-    """For each block and cell, the block's vectors that may have a neighbour in that cell."""
-
-    def cells_in_reach(vectors: np.ndarray, home: int) -> np.ndarray:
-        if centres is None:
-            return np.ones((len(vectors), 1), dtype=bool)
-        reach = np.full(len(vectors), np.inf)
-        if len(vectors) > count:
-            weakest = np.partition(vectors @ vectors.T, -count - 1, axis=1)[:, -count - 1]
-            reach = np.sqrt(np.maximum(2 - 2 * weakest, 0))
-        away = centres - centres[home]
-        midway = (away * (centres + centres[home])).sum(axis=1) / 2
-        allowed = np.outer(reach + BORDER_SLACK, np.linalg.norm(away, axis=1) + BORDER_SLACK)
-        return midway - vectors @ away.T <= allowed
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in (block for batch in batches for block in batch.itertuples()):
-            vectors = block.vectors.reshape(len(block.ids), -1)
-            yield pd.DataFrame(
-                (cell, block.ids[0], block.ids[going], vectors[going].ravel())
-                for cell, going in enumerate(cells_in_reach(vectors, block.cell).T)
-                if going.any()
-            )
-
-    schema = "cell int, origin bigint, visitor_ids array<bigint>, visitors array<double>"
-    return blocks.mapInPandas(route, schema)
-
-
-def _compare(meetings: DataFrame, count: int) -> DataFrame:
-    """Each visitor's most similar members of the block that it meets."""
-
-    def best_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for meeting in (meeting for batch in batches for meeting in batch.itertuples()):
-            visitors = meeting.visitors.reshape(len(meeting.visitor_ids), -1)
-            similarity = visitors @ meeting.vectors.reshape(len(meeting.ids), -1).T
-            kept = min(count + 1, len(meeting.ids))
-            best = np.argpartition(similarity, -kept, axis=1)[:, -kept:]
-            yield pd.DataFrame(
-                {
-                    "id": np.repeat(meeting.visitor_ids, kept),
-                    "neighbour": meeting.ids[best].ravel(),
-                    "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1),
-                }
-            )
-
-    found = meetings.mapInPandas(best_of_blocks, "id bigint, neighbour bigint, similarity double")
-    return found.where("id != neighbour")

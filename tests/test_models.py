@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.models import anomalies, forecast, propensity, queries, recommendations, segments
 from shoptrail.schemas import SALES
 from shoptrail.sources.tables import ShopTables
+from shoptrail.session import overriding
 from tests.support import ask, assert_same_rows, day, event, frame, rows, timed
 
 CUTOFF = queries.DEFAULT_CUTOFF
@@ -235,7 +236,10 @@ def test_forecast_from_a_few_days_stays_near_what_was_seen(spark, history):
 def test_similar_products_are_ranked_lists_of_other_catalogue_products(spark, data_dir):
     listed = set(ask(data_dir, "SELECT product_id, category FROM product_catalog"))
     found = rows(queries.similar_products(spark, data_dir))
-    for product, group in itertools.groupby(found, key=lambda row: row[:2]):
+    assert {row[:2] for row in found} == listed
+    assert all((row[2] is None) == bool(row[-1]) for row in found)
+    lists = (row[:-1] for row in found if row[2])
+    for product, group in itertools.groupby(lists, key=lambda row: row[:2]):
         _, _, positions, others, categories, similarities = zip(*group)
         assert positions == tuple(range(1, len(set(others)) + 1))
         assert set(zip(others, categories)) <= listed - {product}
@@ -245,10 +249,21 @@ def test_similar_products_are_ranked_lists_of_other_catalogue_products(spark, da
 def test_similar_products_share_the_category_they_were_never_told(spark, realistic_dir):
     found = queries.similar_products(spark, realistic_dir).toPandas()
     [(products,)] = ask(realistic_dir, "SELECT count(*) FROM product_catalog")
-    assert found.product_id.nunique() > 0.9 * products
+    assert found.product_id.nunique() == products
+    assert found.note.count() < 0.1 * products
     assert (found.category == found.similar_category).mean() > 0.75
 
 
+def test_similar_products_do_not_depend_on_the_cluster(spark, sample_dir, monkeypatch):
+    def lists(cores: int) -> list[tuple]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with overriding(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            found = queries.similar_products(spark, sample_dir)
+            return rows(found, "product_id", "position", "similar_product_id")
+
+    assert lists(2) == lists(5)
+
+
 def test_every_session_gets_an_anomaly_score(spark, data_dir):
     expected = ask(
         data_dir, "SELECT user_id, ip_address, date, session_id, events FROM ${session_summary}"

@@ -7,6 +7,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +15,12 @@ from shoptrail import registry
 from shoptrail.analytics import bursts, carts, paths, users
 from shoptrail.functions.measures import is_type
 from shoptrail.mining import baskets, browsing, sequences
-from shoptrail.operators import graphs, pairs, skew
+from shoptrail.operators import graphs, nearest, pairs, skew
 from shoptrail.operators.deliveries import split_evenly
-from shoptrail.operators.nearest import nearest_neighbours
 from shoptrail.operators.ranking import exact_median, with_totals_before
 from shoptrail.operators.timeline import as_of_match, with_next
 from shoptrail.session import overriding
+from shoptrail.sources.scratch import stored
 from shoptrail.sources.tables import ShopTables
 from tests.support import assert_matches_sql, assert_same_rows, event, frame, rows, timed
 
@@ -119,9 +120,10 @@ def test_as_of_match_finds_the_nearest_event(odd_events, hot_keys, forward):
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 8])
-@pytest.mark.parametrize("repeats, max_giants", [(12, 0), (12, 3), (70, 130)])
-def test_frequent_pairs_are_exact(spark, monkeypatch, min_shared, repeats, max_giants):
-    for name, value in {"ORDINARY_ITEMS": 2, "MAX_GIANTS": max_giants, "TILE_ITEMS": 7}.items():
+@pytest.mark.parametrize("repeats, huge_items", [(12, 40), (12, 20), (70, 2)])
+def test_frequent_pairs_are_exact(spark, monkeypatch, min_shared, repeats, huge_items):
+    limits = {"HUGE_BASKET_ITEMS": huge_items, "PAIRS_PER_BLOCK": 300, "PAIRS_AT_ONCE": 50}
+    for name, value in limits.items():
         monkeypatch.setattr(pairs, name, value)
     chance = random.Random(min_shared)
     sizes = [1, 2, 2, 3, 5] * repeats + [20, 30, 30, 40]
@@ -144,15 +146,59 @@ def test_a_basket_with_every_item_is_counted_without_pairing_them_all(spark):
     assert found.count() == found.where("item_b = item_a + 1 AND baskets = 2").count() == 100_000
 
 
-@pytest.mark.parametrize("distinct_vectors, block_rows", [(400, 30), (400, 1_000), (3, 30)])
-def test_nearest_neighbours_are_exact(spark, distinct_vectors, block_rows):
+@pytest.mark.parametrize("basket_count", [1_000, 2_500])
+def test_overlapping_large_baskets_make_no_candidate_that_is_not_frequent(
+    spark, monkeypatch, basket_count
+):
+    contents = np.random.default_rng(0).random((basket_count, 1_000)) < 0.2
+    shared = np.triu(contents.T.astype(float) @ contents, k=1)
+    needed, candidates, count_in_blocks = basket_count // 20, [], pairs._counted_in_blocks
+
+    def recording(*arguments):
+        candidates.append(stored(count_in_blocks(*arguments)))
+        return candidates[-1]
+
+    monkeypatch.setattr(pairs, "_counted_in_blocks", recording)
+    memberships = frame(spark, np.argwhere(contents).tolist(), MEMBERSHIPS)
+    found = rows(pairs.frequent_pairs(memberships, needed), "item_a", "item_b", "baskets")
+    assert found == [(a, b, shared[a, b]) for a, b in np.argwhere(shared >= needed)]
+    assert [own.count() for own in candidates] == [len(found)]
+
+
+def clustered_vectors(spark, count: int):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(12, 16))[draw.integers(12, size=count)]
+    vectors += 0.3 * draw.normal(size=vectors.shape)
+    table = pa.table({"id": range(count), "vector": vectors.tolist()})
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), spark.createDataFrame(table)
+
+
+def test_neighbour_descent_finds_nearly_all_with_nearly_linear_work(spark, monkeypatch):
+    comparisons, compare = Counter(), nearest._compared
+
+    def counting(members, kept):
+        sizes = members.groupBy("group").count()
+        comparisons[count] += sizes.agg(F.sum(F.pow("count", 2))).first()[0]
+        return compare(members, kept)
+
+    monkeypatch.setattr(nearest, "_compared", counting)
+    for count in (6_000, 12_000):
+        units, vectors = clustered_vectors(spark, count)
+        found = rows(nearest.nearest_neighbours(vectors, 10).where("id < 500"), "id", "neighbour")
+        closest = np.argsort(-units[:500] @ units.T)[:, 1:11]
+        assert sum(other in closest[own] for own, other in found) >= 0.95 * closest.size
+    assert comparisons[12_000] < 2.5 * comparisons[6_000]
+
+
+@pytest.mark.parametrize("distinct_vectors, group_rows", [(400, 30), (400, 1_000), (3, 30)])
+def test_nearest_neighbours_in_few_dimensions_are_exact(spark, distinct_vectors, group_rows):
     vectors = np.resize(np.random.default_rng(5).normal(size=(distinct_vectors, 3)), (400, 3))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(400)
-    with_zero = list(enumerate([*vectors.tolist(), [0.0] * 3]))
+    with_zero = spark.createDataFrame(enumerate([*vectors.tolist(), [0.0] * 3]), ["id", "vector"])
 
-    nearest = nearest_neighbours(spark.createDataFrame(with_zero, ["id", "vector"]), 4, block_rows)
-    found = rows(nearest, "id", "position", "neighbour", "similarity")
+    lists = nearest.nearest_neighbours(with_zero, 4, group_rows)
+    found = rows(lists, "id", "position", "neighbour", "similarity")
     ids, _, neighbours, similarities = zip(*found)
     assert similarities == pytest.approx(-np.sort(-cosines)[:, :4].ravel())
     assert similarities == pytest.approx(cosines[ids, neighbours])
