@@ -21,9 +21,6 @@ SHARE_HALF_LIFE = 90
 # A day that misses the first fit by more than this many standard errors is a one-off.
 OUTLIER_ERRORS = 2.5
 
-# A trend read from a few days can be wild, so no forecast exceeds the best day by more than this.
-MAX_RECORD_FACTOR = 1.5
-
 RESULT_COLUMNS = {
     "category": "string",
     "date": "date",
@@ -70,12 +67,14 @@ def _shop_units(history: DataFrame, days: list[dt.date]) -> list[float]:
     """The whole shop's expected units on the given days.
 
     The logarithm of daily units is regressed on time and weekday, and once more without sale days
-    and outages. A date without sales counts as not loaded.
+    and outages. A date without sales counts as not loaded. The trend is followed for one horizon
+    beyond the last loaded date, and is flat from there.
     """
-    years = F.datediff("date", F.lit(days[0])) / 365
+    totals = history.groupBy("date").agg(F.sum("units").alias("units")).where("units > 0")
+    last_loaded = totals.agg(F.max("date")).first()[0] or days[0]
+    years = F.least(F.datediff("date", F.lit(last_loaded)), F.lit(len(days))) / 365
     weekdays = ((F.weekday("date") == weekday).cast("double") for weekday in range(7))
     features = array_to_vector(F.array(years, *weekdays)).alias("features")
-    totals = history.groupBy("date").agg(F.sum("units").alias("units")).where("units > 0")
     weight = F.pow(0.5, -365 * years / TREND_HALF_LIFE).alias("weight")
     examples = checkpointed(totals.select(features, F.log("units").alias("label"), weight))
     lowest, highest = examples.agg(F.exp(F.min("label")), F.exp(F.max("label"))).first()
@@ -91,4 +90,4 @@ def _shop_units(history: DataFrame, days: list[dt.date]) -> list[float]:
     model = learner.fit(usual.drop("prediction"))
     future = small_frame(history.sparkSession, zip(days), {"date": "date"}).select("date", features)
     predicted = dict(model.transform(future).select("date", F.exp("prediction")).collect())
-    return [min(predicted[day], MAX_RECORD_FACTOR * highest) for day in days]
+    return [predicted[day] for day in days]

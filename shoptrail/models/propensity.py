@@ -22,7 +22,6 @@ MAIN_DEVICES = ("desktop", "mobile")
 
 ACTIVE_DAYS = 14
 CHURN_DAYS = 7
-HISTORY_DAYS = 21
 
 
 def with_probability(
@@ -119,15 +118,16 @@ def user_churn(events: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def _users_as_of(events: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """For each date, the recently active users with their history and whether they came back."""
-    days = events.groupBy("user_id", "date").agg(
+    """For each date, the recently active users with all their history and if they came back."""
+    known = events.where(F.col("date") < max(dates) + dt.timedelta(days=CHURN_DAYS))
+    days = known.groupBy("user_id", "date").agg(
         F.count("*").alias("events"), F.count_if(is_type("purchase")).alias("purchases")
     )
     age = F.datediff("as_of", "date")
     past = age > 0
     users = (
         days.withColumn("as_of", F.explode(F.lit(list(dates))))
-        .where(age.between(1 - CHURN_DAYS, HISTORY_DAYS))
+        .where(age > -CHURN_DAYS)
         .groupBy("user_id", "as_of")
         .agg(
             F.min(F.when(past, age)).alias("days_idle"),

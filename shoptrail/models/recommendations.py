@@ -22,6 +22,7 @@ from shoptrail.sources.scratch import stored
 
 LIST_LENGTH = 10
 VALIDATION_DAYS = 7
+MAX_BROADCAST_PRODUCTS = 100_000
 
 
 class Mixture(NamedTuple):
@@ -152,8 +153,12 @@ def _candidates(tastes: _Tastes, count: int) -> DataFrame:
     """
 
     def leaders(users: DataFrame, bought: str, key: list[str]) -> DataFrame:
-        places = F.explode(F.sequence(F.lit(0), F.col(bought) + count - 1))
-        return users.withColumn(key[-1], places).join(tastes.products, key)
+        # Every user needs the first places, so those are broadcast. Only heavy buyers go deeper.
+        rank, deepest = F.col(key[-1]), F.col(bought) + count - 1
+        depth = MAX_BROADCAST_PRODUCTS // max(1, tastes.products.where(rank == 0).count())
+        near = users.withColumn(key[-1], F.explode(F.sequence(F.lit(0), deepest)))
+        far = near.where((deepest >= depth) & (rank >= depth)).join(tastes.products, key)
+        return near.join(F.broadcast(tastes.products.where(rank < depth)), key).unionByName(far)
 
     known_categories = tastes.user_categories.join(tastes.users, "user_id")
     sources = [

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from shoptrail.sources.scratch import checkpointed, stored
 # How many times chance a tie must exceed. At 1, modularity merges distinct groups of a large graph.
 RESOLUTION = 1.5
 
-SWEEPS_PER_LEVEL = 4
-MIN_MODULARITY_GAIN = 0.02
+# Modularity has settled once a sweep, or a whole level, adds less than this.
+SETTLED_GAIN = 0.001
 
 # One node in this many rests in each sweep. If all moved at once, neighbours would swap for ever.
 RESTING_ONE_IN = 4
@@ -43,8 +44,8 @@ class _Level:
         merged = relabelled(self.edges, labels).groupBy("source", "target")
         return _Level(merged.agg(F.sum("weight").alias("weight")), self.resolution)
 
-    def swept(self, seeds: Iterable[int], labels: DataFrame | None = None) -> DataFrame:
-        """The nodes' labels after one sweep per seed, starting from the given ones or all alone."""
+    def swept(self, seeds: Iterator[int], labels: DataFrame | None = None) -> DataFrame:
+        """The nodes' labels once sweeps gain no more, from the given ones or from all alone."""
         if labels is None:
             members = self.nodes.selectExpr("node", "degree", "node AS label")
         else:
@@ -55,14 +56,24 @@ class _Level:
             degrees.selectExpr("*", "target AS source", "0D AS weight")
         )
         with sending_along(ties, self.node_count) as send:
-            for seed in seeds:
+            best, best_modularity, gain = members, -math.inf, math.inf
+            while gain >= SETTLED_GAIN:
                 volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
                 offers = send(members.drop("degree").join(checkpointed(volumes), "label"))
-                members = checkpointed(self._best_offers(offers, str(seed)))
-        return stored(members.select("node", "label"))
+                # A checkpoint would keep the join's size estimate, whose digits double each sweep.
+                moved = stored(self._best_offers(offers, str(next(seeds))))
+                modularity = moved.agg(total("standing")).first()[0] / self.total_weight
+                gain = modularity - best_modularity
+                if gain > 0:
+                    best, best_modularity = members, modularity
+                members = moved.drop("standing")
+        return stored(best.select("node", "label"))
 
     def _best_offers(self, offers: DataFrame, seed: str) -> DataFrame:
-        """Each node picks the community it is tied to most beyond chance, or none if none is."""
+        """Each node picks the community it is tied to most beyond chance, or none if none is.
+
+        The nodes' ``standing`` before that adds up to the graph's modularity, but for a constant.
+        """
         draw = F.xxhash64(F.lit(seed), "target")
         choices = offers.groupBy("target", "degree", "label", "volume").agg(
             F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays")
@@ -73,7 +84,10 @@ class _Level:
         return (
             choices.where(F.col("stays") | (F.pmod(draw, F.lit(RESTING_ONE_IN)) > 0))
             .groupBy("target", "degree")
-            .agg(F.when(best["gain"] < 0, draw).otherwise(best["label"]).alias("label"))
+            .agg(
+                F.when(best["gain"] < 0, draw).otherwise(best["label"]).alias("label"),
+                F.sum(F.when(F.col("stays"), gain)).alias("standing"),
+            )
             .withColumnRenamed("target", "node")
         )
 
@@ -82,18 +96,14 @@ def communities(edges: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
     """Give each ``node`` the ``label`` of its community.
 
     ``edges`` lists every tie between numbered nodes in both directions, with a positive ``weight``.
-    In a sweep, nodes move to the neighbouring community that raises modularity most. After a few,
-    the communities become the nodes of a smaller graph, until that gains too little. Last, the
-    original nodes may move once more.
+    In a sweep, nodes move to the neighbouring community that raises modularity most. Once it has
+    settled, the communities become the nodes of a smaller graph, until that gains no more. Last,
+    the original nodes may move once more.
     """
-    sweeps = itertools.count()
-
-    def seeds() -> Iterable[int]:
-        return itertools.islice(sweeps, SWEEPS_PER_LEVEL)
-
+    seeds = itertools.count()
     level = original = _Level(edges, resolution)
-    labels = moves = level.swept(seeds())
-    while (coarser := level.contracted(moves)).modularity - level.modularity >= MIN_MODULARITY_GAIN:
-        level, moves = coarser, coarser.swept(seeds())
+    labels = moves = level.swept(seeds)
+    while (coarser := level.contracted(moves)).modularity - level.modularity >= SETTLED_GAIN:
+        level, moves = coarser, coarser.swept(seeds)
         labels = followed_by(labels, moves)
-    return original.swept(seeds(), labels)
+    return original.swept(seeds, labels)
