@@ -12,10 +12,21 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail import registry
-from shoptrail.plans import backfill, daily, gate, publish, restate, sales, transform, user_totals
+from shoptrail.plans import (
+    backfill,
+    compaction,
+    daily,
+    erasure,
+    gate,
+    publish,
+    recovery,
+    restate,
+    sales,
+    transform,
+    user_totals,
+)
 from shoptrail.quality import lines
 from shoptrail.reports import dashboard, status
 from shoptrail.schemas import USERS
@@ -24,6 +35,7 @@ from shoptrail.sources import files
 from shoptrail.sources.database import DatabaseWarehouse
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.metastore import CatalogWarehouse
+from shoptrail.sources.scratch import small_frame
 from shoptrail.sources.warehouse import ParquetWarehouse, WritableWarehouse
 from shoptrail.streaming import behaviour, ingest, metrics
 
@@ -48,55 +60,77 @@ SHOWN_ROWS = 1_000
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Take a day's raw files to silver and gold."""
-    transform.transform(Lake(spark, args.lake), [args.date])
+    transform.transform(_lake(spark, args), [args.date])
 
 
 def _gate(spark: SparkSession, args: Namespace) -> bool:
     """Check that a day's silver kept enough of its raw lines."""
-    results = gate.check_retention(Lake(spark, args.lake), [args.date], args.min_retention)
-    _show(gate.retention_report(spark, results))
+    results = gate.check_retention(_lake(spark, args), [args.date], args.min_retention)
+    _show(gate.retention_report(spark, results), args.output)
     return results[0].passed
 
 
 def _publish(spark: SparkSession, args: Namespace) -> bool:
     """Replace a date in the warehouse with its gold."""
     warehouse = _warehouse(spark, args)
-    loads = publish.publish(Lake(spark, args.lake), warehouse, [args.date])
-    _show(publish.load_report(warehouse, loads))
+    loads = publish.publish(_lake(spark, args), warehouse, [args.date])
+    _show(publish.load_report(warehouse, loads), args.output)
     return all(load.status != "rejected" for load in loads)
 
 
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Run a day end to end: silver, gate, gold and publishing."""
-    lake = Lake(spark, args.lake)
-    run_log = backfill.RunLog(spark, lake.run_log_path)
+    lake = _lake(spark, args)
+    run_log = backfill.RunLog(spark, args.run_log or lake.run_log_path)
     warehouse, options = _warehouse(spark, args), _run_options(args)
     [report] = backfill.run_and_record(lake, warehouse, run_log, [args.date], options)
-    _show(daily.stage_report(spark, [report]))
+    _show(daily.stage_report(spark, [report]), args.output)
     return report.status == "published"
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Run all unfinished days of a range. Start it again to resume."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     run_log = backfill.RunLog(spark, args.run_log or lake.run_log_path)
     deadline = time.monotonic() + 60 * args.max_minutes
     options = _run_options(args, should_stop=lambda stage, days: time.monotonic() > deadline)
-    reached_end = backfill.backfill(
+    result = backfill.backfill(
         lake, _warehouse(spark, args), run_log, args.first, args.last, options, args.dates_per_step
     )
-    outcomes = run_log.report().where(F.col("run_date").between(args.first, args.last))
-    _show(outcomes)
-    return reached_end and outcomes.where("status != 'published'").isEmpty()
+    missing = backfill.undelivered(lake, args.first, args.last)
+    known = {day: backfill.Outcome(day, "undelivered") for day in missing} | run_log.outcomes()
+    outcomes = [known[day] for day in sorted(known) if args.first <= day <= args.last]
+    _show(small_frame(spark, outcomes, backfill.OUTCOME_COLUMNS), args.output)
+    return bool(result) and {outcome.status for outcome in outcomes} == {"published"}
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside a day's lines that give no silver row, and count them by reason."""
-    lake = Lake(spark, args.lake)
-    landed = lake.bronze_lines.read([args.date])
-    lines.quarantine(lake, landed.withColumn("line_id", F.monotonically_increasing_id()))
+    lake = _lake(spark, args)
+    lines.quarantine(lake, lines.numbered_lines(lake, [args.date]))
     lost = lake.quarantine.read(filter(lake.quarantine.has, [args.date]))
-    _show(lost.groupBy("reason").count().orderBy("reason"))
+    _show(lost.groupBy("reason").count().orderBy("reason"), args.output)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Recover the quarantined lines whose sender renamed a key."""
+    lake = _lake(spark, args)
+    days = list(recovery.replay_quarantine(lake, dict(args.alias) or recovery.KEY_ALIASES))
+    results = gate.check_retention(lake, days, args.min_retention)
+    _show(gate.retention_report(spark, results), args.output)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the users who asked for it from the lake, and restate its gold."""
+    changes = erasure.erase_users(_lake(spark, args), spark.read.parquet(args.requests))
+    _show(changes.orderBy("run_date"), args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge silver's small files."""
+    lake = _lake(spark, args)
+    compaction.compact_silver(lake, args.file_rows)
+    _show(compaction.file_counts(lake).orderBy("run_date"), args.output)
 
 
 def _late_sales(spark: SparkSession, args: Namespace) -> None:
@@ -104,33 +138,33 @@ def _late_sales(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     if not isinstance(warehouse, ParquetWarehouse):
         raise ValueError("late sales can only be merged into a warehouse that is a folder")
-    sales.LateSales(warehouse).apply(Lake(spark, args.lake).records([args.date]))
+    sales.LateSales(warehouse).apply(_lake(spark, args).records([args.date]))
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Take a day into the silver and daily users that are kept by event date."""
-    restate.EventDateTables(spark, args.root).take_in(Lake(spark, args.lake).records([args.date]))
+    restate.EventDateTables(spark, args.root).take_in(_lake(spark, args).records([args.date]))
 
 
 def _user_totals(spark: SparkSession, args: Namespace) -> None:
     """Merge a day into the lifetime totals per user."""
     totals = user_totals.UserTotals(spark, files.join(args.root, "user_totals"))
-    totals.apply(Lake(spark, args.lake).records([args.date]), [args.date])
+    totals.apply(_lake(spark, args).records([args.date]), [args.date])
 
 
 def _status(spark: SparkSession, args: Namespace) -> bool:
     """Show the warehouse's row counts and a preview of its daily users."""
     warehouse = _warehouse(spark, args)
     counts = status.table_row_counts(warehouse)
-    _show(counts)
+    _show(counts, args.output)
     _show(status.preview_users(warehouse))
     return counts.where("error IS NOT NULL").isEmpty()
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Show how the latest run of each day ended, newest first."""
-    run_log = backfill.RunLog(spark, args.run_log or Lake(spark, args.lake).run_log_path)
-    _show(run_log.report().orderBy("run_date", ascending=False))
+    run_log = backfill.RunLog(spark, args.run_log or _lake(spark, args).run_log_path)
+    _show(run_log.report().orderBy("run_date", ascending=False), args.output)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -152,13 +186,15 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in the lake."""
     job = STREAM_JOBS[args.job](spark, args.root, args.state_partitions)
-    limit = {"maxFilesPerTrigger": args.batch_files} if args.batch_files else {}
-    arrivals = job.arrivals(Lake(spark, args.lake), **limit)
-    if args.every:
-        job.start(arrivals, processingTime=f"{args.every} seconds").awaitTermination()
-    else:
-        job.catch_up(arrivals)
-        _show(job.read())
+    lake = _lake(spark, args)
+    if args.every and not args.batch_files:
+        job.watch(job.start(job.arrivals(lake), processingTime=f"{args.every} seconds"))
+        return
+    job.follow(lake, args.batch_files)
+    while args.every:
+        time.sleep(args.every)
+        job.follow(lake, args.batch_files)
+    _show(job.finish(), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -166,32 +202,41 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _show(registry.queries()[args.name](spark, args.tables), args.output)
 
 
-STORES = ("--lake", "--warehouse")
-RUN_OPTIONS = ("--min-retention", "--retries", "--retry-seconds")
-BACKFILL_OPTIONS = ("--dates-per-step", "--max-minutes", "--run-log")
-STREAM_OPTIONS = ("--every", "--batch-files", "--state-partitions")
+LAYERS = ("bronze", "silver", "gold")
+LAKE = ("--lake", *(f"--{layer}" for layer in LAYERS))
+STORES = (*LAKE, "--warehouse")
+RUN_OPTIONS = ("--min-retention", "--retries", "--retry-seconds", "--run-log", "--output")
+BACKFILL_OPTIONS = ("--dates-per-step", "--max-minutes")
+STREAM_OPTIONS = ("--every", "--batch-files", "--state-partitions", "--output")
 
 # Each command's function, followed by the arguments that it takes.
 COMMANDS = {
-    "transform": (_transform, "--lake", "--date"),
-    "gate": (_gate, "--lake", "--date", "--min-retention"),
-    "publish": (_publish, *STORES, "--date"),
+    "transform": (_transform, *LAKE, "--date"),
+    "gate": (_gate, *LAKE, "--date", "--min-retention", "--output"),
+    "publish": (_publish, *STORES, "--date", "--output"),
     "run": (_run, *STORES, "--date", *RUN_OPTIONS),
     "backfill": (_backfill, *STORES, "--first", "--last", *RUN_OPTIONS, *BACKFILL_OPTIONS),
-    "quarantine": (_quarantine, "--lake", "--date"),
+    "quarantine": (_quarantine, *LAKE, "--date", "--output"),
+    "replay": (_replay, *LAKE, "--alias", "--min-retention", "--output"),
+    "erase": (_erase, *LAKE, "--requests", "--output"),
+    "compact": (_compact, *LAKE, "--file-rows", "--output"),
     "late-sales": (_late_sales, *STORES, "--date"),
-    "restate": (_restate, "--lake", "--date", "--root"),
-    "user-totals": (_user_totals, "--lake", "--date", "--root"),
-    "status": (_status, "--warehouse"),
-    "history": (_history, "--lake", "--run-log"),
+    "restate": (_restate, *LAKE, "--date", "--root"),
+    "user-totals": (_user_totals, *LAKE, "--date", "--root"),
+    "status": (_status, "--warehouse", "--output"),
+    "history": (_history, *LAKE, "--run-log", "--output"),
     "dashboard": (_dashboard, "--warehouse", "--on", "--output"),
     "trend": (_trend, "--warehouse", "--output"),
     "sql": (_sql, "statement", "--warehouse", "--param", "--output"),
-    "stream": (_stream, "job", "--lake", "--root", *STREAM_OPTIONS),
+    "stream": (_stream, "job", *LAKE, "--root", *STREAM_OPTIONS),
     "query": (_query, "name", "--tables", "--output"),
 }
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, bronze=args.bronze, silver=args.silver, gold=args.gold)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> WritableWarehouse:
     scheme, _, rest = args.warehouse.partition(":")
     if scheme == "catalog":
@@ -239,7 +284,8 @@ def _arguments() -> dict[str, dict]:
 
     usual = daily.RunOptions()
     return {
-        "--lake": location("SHOPTRAIL_LAKE", "the lake's root, as any Hadoop URI"),
+        "--lake": {**location("SHOPTRAIL_LAKE", "the lake's Hadoop URI"), "required": False},
+        **{f"--{layer}": {"help": f"another root than {layer}/ in the lake"} for layer in LAYERS},
         "--warehouse": location("SHOPTRAIL_WAREHOUSE", "a folder, a JDBC URL or catalog:DATABASE"),
         "--tables": location("SHOPTRAIL_TABLES", "the folder of input tables"),
         "--date": {"type": _date, "required": True, "help": "the run date"},
@@ -251,9 +297,12 @@ def _arguments() -> dict[str, dict]:
         "--retry-seconds": number(usual.retry_delay.seconds, "the wait before trying again"),
         "--dates-per-step": number(backfill.DATES_PER_STEP, "how many dates run together"),
         "--max-minutes": number(float("inf"), "stop before the next stage after this long"),
-        "--run-log": {"help": "the folder of recorded outcomes (runs/ in the lake)"},
-        "--output": {"help": "write the whole result to this new Parquet folder"},
+        "--run-log": {"help": "the folder of recorded outcomes (runs/ in gold)"},
+        "--output": {"help": f"write all rows to this new Parquet folder, not {SHOWN_ROWS} here"},
         "--param": {"type": _assignment, "action": "append", "default": [], "help": "NAME=VALUE"},
+        "--alias": {"type": _assignment, "action": "append", "default": [], "help": "FIELD=KEY"},
+        "--requests": {"required": True, "help": "a Parquet table with the user_id of each request"},
+        "--file-rows": number(compaction.MAX_FILE_ROWS, "the most rows in a file"),
         "--root": {"required": True, "help": "the folder of the job's tables and progress"},
         "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
         "--batch-files": {"type": int, "help": "work off a backlog in batches of so many files"},
@@ -284,7 +333,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code. A session that was active stays so."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "lake" in args and not (args.lake or all(getattr(args, layer) for layer in LAYERS)):
+        parser.error("give --lake, or --bronze, --silver and --gold")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()

@@ -15,6 +15,6 @@ SELECT line_id, run_date,
        r ->> 'category' AS category,
        CASE WHEN json_type(r, 'price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN CAST(r ->> 'price' AS DOUBLE) END AS price,
-       r ->> 'device' AS device, r ->> 'ip_address' AS ip_address
+       r ->> 'device' AS device, r ->> 'ip_address' AS ip_address, r AS record
 FROM records
 WHERE json_type(r) = 'OBJECT'

@@ -25,6 +25,7 @@ OUTCOME_COLUMNS = {
     "status": "string",
     "bronze_count": "bigint",
     "silver_count": "bigint",
+    "check_attempts": "int",
 }
 
 
@@ -35,6 +36,17 @@ class Outcome(NamedTuple):
     status: str
     bronze_count: int | None = None
     silver_count: int | None = None
+    check_attempts: int | None = None
+
+
+class BackfillResult(NamedTuple):
+    """What a backfill left undone. It is true if that is nothing."""
+
+    stopped: bool
+    in_error: list[dt.date]
+
+    def __bool__(self) -> bool:
+        return not self.stopped and not self.in_error
 
 
 class RunLog:
@@ -48,14 +60,17 @@ class RunLog:
         now = dt.datetime.now(dt.timezone.utc)
         self._journal.append({"at": now, "outcomes": [outcome._asdict() for outcome in outcomes]})
 
+    def history(self) -> list[Outcome]:
+        """Every outcome that was ever recorded, in the order of recording."""
+        return [
+            Outcome(**{**fields, "run_date": dt.date.fromisoformat(fields["run_date"])})
+            for entry in self._journal.entries()
+            for fields in entry["outcomes"]
+        ]
+
     def outcomes(self) -> dict[dt.date, Outcome]:
         """The latest outcome of every run date, oldest date first."""
-        latest = {}
-        for entry in self._journal.entries():
-            for fields in entry["outcomes"]:
-                day = dt.date.fromisoformat(fields["run_date"])
-                latest[day] = Outcome(**{**fields, "run_date": day})
-        return dict(sorted(latest.items()))
+        return dict(sorted({outcome.run_date: outcome for outcome in self.history()}.items()))
 
     def report(self) -> DataFrame:
         return small_frame(self.spark, self.outcomes().values(), OUTCOME_COLUMNS)
@@ -77,13 +92,21 @@ def run_and_record(
     except Exception:
         run_log.record(Outcome(day, "error") for day in days)
         raise
-    run_log.record(
-        Outcome(report.run_date, report.status, report.gate.bronze_count, report.gate.silver_count)
-        for report in reports
-    )
+    run_log.record(map(_outcome, reports))
     return reports
 
 
+def _outcome(report: DayReport) -> Outcome:
+    counts = report.gate.bronze_count, report.gate.silver_count
+    return Outcome(report.run_date, report.status, *counts, report.attempts["gate"])
+
+
+def undelivered(lake: Lake, first: dt.date, last: dt.date) -> list[dt.date]:
+    """The dates from ``first`` to ``last`` that have no raw files."""
+    calendar = (first + dt.timedelta(days=offset) for offset in range((last - first).days + 1))
+    return sorted(set(calendar) - set(lake.bronze.days()))
+
+
 def backfill(
     lake: Lake,
     warehouse: WritableWarehouse,
@@ -92,13 +115,13 @@ def backfill(
     last: dt.date,
     options: RunOptions = RunOptions(),
     dates_per_step: int = DATES_PER_STEP,
-) -> bool:
+) -> BackfillResult:
     """Run every delivered date from ``first`` to ``last`` that the log does not show as finished.
 
     Dates go through in steps of several, so that Spark gets few large jobs and a stop loses one
     step at most. Every stage replaces what it writes, so a half-done date is simply done again.
     If a step ends in an error, its dates are tried one by one, so that one cannot block the others.
-    Returns whether the backfill reached its end rather than being stopped.
+    Dates that end in an error are named in the result, and the next start does them again.
     """
 
     def run_step(days: Sequence[dt.date]) -> None:
@@ -114,9 +137,14 @@ def backfill(
 
     finished = {day for day, outcome in run_log.outcomes().items() if outcome.status in FINISHED}
     pending = [day for day in lake.bronze.days() if first <= day <= last and day not in finished]
+    stopped = False
     try:
         for start in range(0, len(pending), dates_per_step):
             run_step(pending[start : start + dates_per_step])
     except RunStopped:
-        return False
-    return True
+        stopped = True
+    latest = run_log.outcomes()
+    in_error = [day for day in pending if day in latest and latest[day].status == "error"]
+    if in_error:
+        log.error("left in error: %s", ", ".join(map(str, in_error)))
+    return BackfillResult(stopped, in_error)

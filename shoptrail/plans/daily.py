@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, TypeVar
@@ -38,7 +39,7 @@ class RunStopped(Exception):
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How strict the gate is, how a stage that raises an error is tried again, and when to stop.
+    """How strict the gate is, how a failed stage or check is tried again, and when to stop.
 
     ``should_stop`` is asked before each stage, with the stage's name and dates, for example to keep
     within a maintenance window.
@@ -74,7 +75,7 @@ class DayReport:
     @property
     def status(self) -> str:
         if not self.gate.passed:
-            return "gate_failed"
+            return "error" if self.gate.unreadable else "gate_failed"
         return "rejected" if any(load.status == "rejected" for load in self.loads) else "published"
 
     @property
@@ -107,7 +108,8 @@ def run_days(
     """Run several dates together, each with its own verdict.
 
     The gate comes before gold, so a bad delivery replaces neither gold nor the warehouse. A failed
-    check is reported rather than raised. An error that outlasts the retries ends the run.
+    check is tried again, and then reported rather than raised. If the check could never read a
+    date, that date alone is in ``error``. Any other error that outlasts the retries ends the run.
     """
     attempts: dict[str, int] = {}
 
@@ -126,13 +128,18 @@ def run_days(
 
     stage("silver", lambda: build_silver(lake, days))
     gates = stage("gate", lambda: check_retention(lake, days, options.min_retention_pct))
+    gates, rechecks = _rechecked(lake, gates, options)
     passed = [gate.run_date for gate in gates if gate.passed]
     loads: list[TableLoad] = []
     if passed:
         stage("gold", lambda: build_gold(lake, passed))
         loads = stage("publish", lambda: publish(lake, warehouse, passed))
     reports = [
-        DayReport(gate, [load for load in loads if load.run_date == gate.run_date], attempts)
+        DayReport(
+            gate,
+            [load for load in loads if load.run_date == gate.run_date],
+            {**attempts, "gate": attempts["gate"] + rechecks[gate.run_date]},
+        )
         for gate in gates
     ]
     for report in reports:
@@ -142,6 +149,24 @@ def run_days(
     return reports
 
 
+def _rechecked(
+    lake: Lake, gates: Sequence[GateResult], options: RunOptions
+) -> tuple[list[GateResult], Counter]:
+    """Check the failed dates again, and count how often. A read error never replaces a verdict."""
+    latest, rechecks = {gate.run_date: gate for gate in gates}, Counter()
+    for _ in range(options.retries):
+        failed = [day for day, gate in latest.items() if not gate.passed]
+        if not failed:
+            break
+        named = ", ".join(map(str, failed))
+        log.warning("the check of %s failed; trying again in %s", named, options.retry_delay)
+        time.sleep(options.retry_delay.total_seconds())
+        rechecks.update(failed)
+        again = check_retention(lake, failed, options.min_retention_pct)
+        latest |= {gate.run_date: gate for gate in again if not gate.unreadable}
+    return list(latest.values()), rechecks
+
+
 def run_day(
     lake: Lake, warehouse: WritableWarehouse, day: dt.date, options: RunOptions = RunOptions()
 ) -> DayReport:

@@ -39,6 +39,11 @@ class GateResult(NamedTuple):
     passed: bool
     reason: str
 
+    @property
+    def unreadable(self) -> bool:
+        """Whether a read error kept the check from judging the day at all."""
+        return self.reason.startswith("unreadable")
+
 
 class _Count(NamedTuple):
     rows: int | None = None
@@ -76,7 +81,7 @@ def _count_present_days(layer: DailyTable, days: Sequence[dt.date]) -> dict[dt.d
     try:
         found = dict(layer.read(days).groupBy("run_date").count().collect())
         return {day: _Count(found.get(day, 0)) for day in days}
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, OSError) as error:
         if len(days) > 1:
             half = len(days) // 2
             return _count_present_days(layer, days[:half]) | _count_present_days(layer, days[half:])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.constraints import inspect_batches
 from shoptrail.operators.frames import stack
+from shoptrail.plans.sales import load_dates
 from shoptrail.schemas import WAREHOUSE_TABLES, WarehouseTable
 from shoptrail.session import concurrently, side_by_side
 from shoptrail.sources.lake import Lake
@@ -61,7 +62,7 @@ def publish(lake: Lake, warehouse: WritableWarehouse, days: Sequence[dt.date]) -
         ]
         if accepted:
             rows = lake.gold[table].read(accepted).where(F.col("date") == F.col("run_date"))
-            refused = warehouse.replace_dates(table, rows)
+            refused = load_dates(warehouse, table, rows)
             if refused:
                 raise ValueError(f"{table.name} refused rows that passed every check: {refused}")
 

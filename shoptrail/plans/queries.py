@@ -16,26 +16,46 @@ from pyspark.sql import functions as F
 from shoptrail.operators import cleaning, gold
 from shoptrail.operators.deliveries import of_run_dates, run_dates, split_evenly
 from shoptrail.operators.frames import stack
-from shoptrail.plans.backfill import OUTCOME_COLUMNS, RunLog, backfill
+from shoptrail.operators.ranking import with_position
+from shoptrail.plans import compaction, erasure, recovery
+from shoptrail.plans.backfill import RunLog, backfill
 from shoptrail.plans.daily import RunOptions, run_day, run_days, stage_report
+from shoptrail.plans.drill import ReadFault, fault_drill
 from shoptrail.plans.gate import check_retention, retention_report
 from shoptrail.plans.publish import load_report, publish
 from shoptrail.plans.restate import EventDateTables
 from shoptrail.plans.sales import LateSales, replace_sales
 from shoptrail.plans.transform import build_silver, transform, transform_delivery
 from shoptrail.plans.user_totals import UserTotals
+from shoptrail.quality.lines import quarantine
 from shoptrail.reports.totals import daily_totals
 from shoptrail.schemas import EVENT_COLUMNS, FUNNEL, SALES, WAREHOUSE_TABLES, WarehouseTable
 from shoptrail.session import side_by_side
 from shoptrail.sources import files
 from shoptrail.sources.database import DatabaseWarehouse, embedded_database_url
 from shoptrail.sources.lake import Lake
-from shoptrail.sources.scratch import new_folder
+from shoptrail.sources.scratch import new_folder, small_frame, stored
 from shoptrail.sources.tables import ShopTables
 from shoptrail.sources.warehouse import ParquetWarehouse
 
 DEFAULT_RUN_DATE = dt.date(2026, 6, 19)
 INCREMENTS = 3
+MIN_FRAGMENTS = 8
+DRILL_FAULTS = (
+    ReadFault("bronze", dt.date(2026, 6, 19), times=1),
+    ReadFault("silver", dt.date(2026, 6, 20), times=1),
+    ReadFault("silver", dt.date(2026, 6, 22)),
+)
+HEADLINE_TOTALS = ["unique_users", "total_events", "units_sold", "revenue", "page_views"]
+REPLAY_COLUMNS = {
+    "run_date": "date",
+    "lines_recovered": "bigint",
+    "lines_quarantined": "bigint",
+    "silver_before": "bigint",
+    "silver_after": "bigint",
+    "passed_before": "boolean",
+    "passed_after": "boolean",
+}
 
 # Somebody is waiting for these results, so a failed stage is tried again at once.
 WITHOUT_WAITING = RunOptions(retry_delay=dt.timedelta(0))
@@ -46,12 +66,36 @@ def _new_lake(spark: SparkSession) -> Lake:
 
 
 def _lake_of_lines(spark: SparkSession, data_dir: str, *days: dt.date) -> Lake:
-    """A new lake with all raw lines landed. The given days get a file even if they have none."""
-    lake = _new_lake(spark)
-    lake.land_lines(ShopTables(spark, data_dir).bronze_lines(), days)
+    """A new lake with all raw lines, or only the given days, each of which then gets a file."""
+    lake, lines = _new_lake(spark), ShopTables(spark, data_dir).bronze_lines()
+    lake.land_lines(of_run_dates(lines, days) if days else lines, days)
+    return lake
+
+
+def _built_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake with the bronze, silver, gold and quarantine of all raw lines."""
+    lake = _lake_of_lines(spark, data_dir)
+    side_by_side(
+        spark,
+        lambda: transform(lake, lake.bronze.days()),
+        lambda: quarantine(lake, ShopTables(spark, data_dir).bronze_lines()),
+    )
     return lake
 
 
+def _with_gold_totals(days: DataFrame, lake: Lake) -> DataFrame:
+    """Add the totals of each run date's gold, over all event dates. Missing numbers become 0."""
+    tables = (layer.read().withColumn("date", F.col("run_date")) for layer in lake.gold.values())
+    totals = daily_totals(*tables).withColumnRenamed("date", "run_date")
+    return days.join(totals, "run_date", "left").fillna(0)
+
+
+def _with_warehouse_totals(days: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
+    totals = daily_totals(*map(warehouse.read, WAREHOUSE_TABLES))
+    joined = days.join(totals, days.run_date == totals.date, "left")
+    return joined.select(*days.columns, *HEADLINE_TOTALS).fillna(0, HEADLINE_TOTALS)
+
+
 def _working_copy(tables: ShopTables, *only: WarehouseTable) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(tables.spark, new_folder(tables.spark, "warehouse"))
     warehouse.copy_from(tables.warehouse(), only or WAREHOUSE_TABLES)
@@ -90,8 +134,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     transform_delivery(lake, ShopTables(spark, data_dir).bronze_events())
     rows = stack(
-        stored.read().withColumn("gold_table", F.lit(table.name))
-        for table, stored in lake.gold.items()
+        layer.read().withColumn("gold_table", F.lit(table.name))
+        for table, layer in lake.gold.items()
     )
     key = ["gold_table", "run_date", "date", "product_id", "category", "device"]
     return rows.select(*key, *(name for name in rows.columns if name not in key))
@@ -103,7 +147,7 @@ def transform_run_date(
     """Take one of the landed days to gold, and total that gold by event date."""
     lake = _lake_of_lines(spark, data_dir, day)
     transform(lake, [day])
-    return daily_totals(*(stored.read() for stored in lake.gold.values()))
+    return daily_totals(*(layer.read() for layer in lake.gold.values()))
 
 
 def retention_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,11 +205,69 @@ def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for options in (dataclasses.replace(WITHOUT_WAITING, should_stop=midway), WITHOUT_WAITING):
         backfill(lake, warehouse, RunLog(spark, lake.run_log_path), first, last, options, half)
 
-    outcomes = RunLog(spark, lake.run_log_path).report()
-    totals = daily_totals(*map(warehouse.read, WAREHOUSE_TABLES))
-    measures = ["unique_users", "total_events", "units_sold", "revenue", "page_views"]
-    joined = outcomes.join(totals, outcomes.run_date == totals.date, "left")
-    return joined.select(*OUTCOME_COLUMNS, *measures).fillna(0, measures)
+    outcomes = RunLog(spark, lake.run_log_path).report().drop("check_attempts")
+    return _with_warehouse_totals(outcomes, warehouse)
+
+
+def recover_from_read_errors(
+    spark: SparkSession,
+    data_dir: str,
+    faults: Sequence[ReadFault] = DRILL_FAULTS,
+    options: RunOptions = WITHOUT_WAITING,
+) -> DataFrame:
+    """Backfill through read errors in the gate, restart once, and report how each day fared."""
+    roots = {layer: new_folder(spark, layer) for layer in ("bronze", "silver", "gold")}
+    Lake(spark, **roots).land_lines(ShopTables(spark, data_dir).bronze_lines())
+    warehouse = ParquetWarehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.create_tables()
+    return _with_warehouse_totals(fault_drill(roots, warehouse, faults, options), warehouse)
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the quarantined lines with a renamed key, and report each day before and after."""
+    lake = _built_lake(spark, data_dir)
+    before = {gate.run_date: gate for gate in check_retention(lake, lake.bronze.days())}
+    recovered = recovery.replay_quarantine(lake)
+    after = before | {gate.run_date: gate for gate in check_retention(lake, list(recovered))}
+    remaining = dict(lake.quarantine.read().groupBy("run_date").count().collect())
+    rows = (
+        (day, recovered.get(day, 0), remaining.get(day, 0))
+        + (gate.silver_count, after[day].silver_count, gate.passed, after[day].passed)
+        for day, gate in before.items()
+    )
+    days = small_frame(spark, rows, REPLAY_COLUMNS)
+    return _with_gold_totals(days, lake).select(*REPLAY_COLUMNS, *HEADLINE_TOTALS)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who asked for it from a built lake, and report what each day has left."""
+    lake = _built_lake(spark, data_dir)
+    changes = erasure.erase_users(lake, ShopTables(spark, data_dir).erasure_requests())
+    left = retention_report(spark, check_retention(lake, lake.bronze.days()))
+    days = left.join(changes, "run_date", "left")
+    return _with_gold_totals(days.select(*changes.columns, "bronze_count", "silver_count"), lake)
+
+
+def compact_silver(
+    spark: SparkSession, data_dir: str, max_file_rows: int = compaction.MAX_FILE_ROWS
+) -> DataFrame:
+    """Store silver in many small files, compact it, and describe each day's files and rows."""
+    lake, silver = _new_lake(spark), cleaning.to_silver(ShopTables(spark, data_dir).bronze_events())
+    fragments = max(MIN_FRAGMENTS, spark.sparkContext.defaultParallelism)
+    numbered = with_position(silver, ["event_id", "timestamp"], ["run_date"])
+    dealt = numbered.repartitionById(fragments, (F.col("position") % fragments).cast("int"))
+    lake.silver.overwrite(dealt, clustered=True)
+    before = stored(compaction.file_counts(lake).selectExpr("run_date", "files AS files_before"))
+    compaction.compact_silver(lake, max_file_rows)
+    after = compaction.file_counts(lake).withColumnRenamed("files", "files_after")
+    contents = lake.silver.read().groupBy("run_date").agg(
+        F.count_distinct("event_id").alias("event_ids"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+        F.sum("price").alias("price_total"),
+    )
+    return before.join(after, "run_date").join(contents, "run_date")
 
 
 def rerun_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:

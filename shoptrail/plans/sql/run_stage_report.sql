@@ -1,4 +1,4 @@
--- The stages as they end when none has to be tried again.
+-- The stages as they end without errors. A failed check is tried once more.
 WITH silver AS ${cleaned_lines}, gold AS ${gold}, sizes AS (
     SELECT run_date, count(*) AS gold_rows,
            count(*) FILTER (date IS DISTINCT FROM run_date) AS late_rows
@@ -17,5 +17,6 @@ WITH silver AS ${cleaned_lines}, gold AS ${gold}, sizes AS (
 SELECT run_date, stage_order, stage,
        CASE WHEN NOT ran THEN 'blocked' WHEN succeeded THEN 'succeeded'
             ELSE 'failed' END AS outcome,
-       if(ran, 1, 0) AS attempts, if(ran, detail, NULL) AS detail
+       CASE WHEN NOT ran THEN 0 WHEN stage = 'gate' AND NOT passed THEN 2 ELSE 1 END AS attempts,
+       if(ran, detail, NULL) AS detail
 FROM (SELECT *, passed OR stage_order <= 2 AS ran FROM stages)

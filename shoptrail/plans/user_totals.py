@@ -5,15 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import purchase_count, purchase_revenue
 from shoptrail.operators import cleaning
 from shoptrail.operators.deliveries import of_run_dates
 from shoptrail.session import prepare
-from shoptrail.sources.partitioned import PartitionedTable
-from shoptrail.sources.upserts import UpsertTable
+from shoptrail.sources.deltas import MAX_DELTAS, DeltaTable
 
 TOTAL_COLUMNS = {
     "user_id": "string",
@@ -25,17 +24,14 @@ TOTAL_COLUMNS = {
     "last_device": "string",
 }
 
-# Part of the stored layout. It does not limit parallelism, as a large shard gets many files.
-SHARDS = 8
-
 
 class UserTotals:
-    """A stored table with one row per user, sharded by a hash of the user id."""
+    """A stored table with one row per user. An increment writes only the users that it changes."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_deltas: int = MAX_DELTAS) -> None:
         prepare(spark)
-        columns = {**TOTAL_COLUMNS, "last_device_at": "timestamp", "shard": "int"}
-        self._table = UpsertTable(PartitionedTable(spark, path, columns, ["shard"]))
+        columns = {**TOTAL_COLUMNS, "last_device_at": "timestamp"}
+        self._table = DeltaTable(spark, path, columns, "user_id", _per_user, max_deltas)
 
     def apply(self, bronze: DataFrame, days: Sequence[dt.date]) -> list[dt.date]:
         """Merge in those of the run dates that were not merged before, and return them."""
@@ -43,19 +39,13 @@ class UserTotals:
         days = [day for day in days if day.isoformat() not in applied]
         if days:
             events = cleaning.identified_events(of_run_dates(bronze, days))
-            self._table.merge([day.isoformat() for day in days], _per_device(events), _per_user)
+            self._table.merge([day.isoformat() for day in days], _per_device(events))
         return days
 
     def read(self, user_id: str | None = None) -> DataFrame:
-        """All users, or one user from their shard alone."""
-        rows = self._table.read()
-        if user_id is not None:
-            rows = rows.where((rows.shard == _shard(F.lit(user_id))) & (rows.user_id == user_id))
-        return rows.select(*TOTAL_COLUMNS)
-
-
-def _shard(user_id: Column) -> Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(SHARDS)).cast("int")
+        """All users, or one user, for whom most of each sorted file can be skipped."""
+        rows = self._table.read().select(*TOTAL_COLUMNS)
+        return rows if user_id is None else rows.where(rows.user_id == user_id)
 
 
 def _per_device(events: DataFrame) -> DataFrame:
@@ -67,16 +57,14 @@ def _per_device(events: DataFrame) -> DataFrame:
         purchase_count().alias("purchases"),
         purchase_revenue().alias("revenue"),
     )
-    return totals.withColumns(
-        {"last_device_at": F.col("last_seen"), "shard": _shard(F.col("user_id"))}
-    )
+    return totals.withColumn("last_device_at", F.col("last_seen"))
 
 
 def _per_user(totals: DataFrame) -> DataFrame:
     sighting = F.struct(-F.unix_micros("last_device_at"), "last_device", "last_device_at")
     known = F.col("last_device").isNotNull() & F.col("last_device_at").isNotNull()
     latest = F.min(F.when(known, sighting))
-    return totals.groupBy("shard", "user_id").agg(
+    return totals.groupBy("user_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         *(F.sum(name).alias(name) for name in ("events", "purchases", "revenue")),

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.evaluation import once
 from shoptrail.functions.measures import percent
 from shoptrail.functions.records import has_both_ids, line_records
+from shoptrail.functions.windows import sum_before
 from shoptrail.operators.deliveries import run_dates
 from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.sources.lake import Lake
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.sources.scratch import checkpointed, stored
 
 
 def lost_lines(lines: DataFrame) -> DataFrame:
@@ -28,8 +32,26 @@ def lost_lines(lines: DataFrame) -> DataFrame:
     return lost.withColumn("reason", reason).drop("records")
 
 
+def numbered_lines(lake: Lake, days: Sequence[dt.date]) -> DataFrame:
+    """The days' landed lines with their ``file``, and as ``line_id`` their number in it from 1."""
+    lines = lake.bronze_lines.read(days).withColumns(
+        {
+            "file": F.col("_metadata.file_name"),
+            "split": F.col("_metadata.file_block_start"),
+            "place": F.monotonically_increasing_id(),
+        }
+    )
+    split = ["run_date", "file", "split"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    before = sum_before("lines", Window.partitionBy("run_date", "file").orderBy("split"))
+    shifts = stored(sizes.select(*split, (before + 1 - F.col("first")).alias("shift")))
+    return lines.join(shifts, split).selectExpr("run_date", "file", "line", "place + shift AS line_id")
+
+
 def quarantine(lake: Lake, lines: DataFrame) -> None:
     """Store the lost lines of whole run dates. A date that no longer loses any is emptied."""
+    if "file" not in lines.columns:
+        lines = lines.withColumn("file", F.lit(None).cast("string"))
     stale = lake.quarantine.overwrite(lost_lines(lines), lake.quarantine.days())
     if stale:
         lake.quarantine.clear(stale.intersection(run_dates(lines)))

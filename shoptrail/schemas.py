@@ -22,6 +22,7 @@ CLEAN_EVENT_COLUMNS = {**EVENT_COLUMNS, "timestamp": "timestamp"}
 SILVER_COLUMNS = {**CLEAN_EVENT_COLUMNS, "hour": "int", "session_id": "string"}
 DELIVERY_COLUMNS = {**EVENT_COLUMNS, "run_date": "date"}
 LINE_COLUMNS = {"line_id": "bigint", "run_date": "date", "line": "string"}
+ERASURE_COLUMNS = {"request_id": "bigint", "user_id": "string", "requested_on": "date"}
 CATALOG_COLUMNS = {"product_id": "string", "category": "string", "price": "double"}
 DAY_FOLDER_COLUMNS = {"year": "string", "month": "string", "day": "string"}
 

@@ -46,9 +46,11 @@ class Folder:
         return sorted("/".join(uri.split("/")[-depth:]) for uri in uris)
 
     def first_file(self, relative: str) -> str | None:
-        """The first name in a subfolder, or None if that is empty or missing."""
-        matches = self._file_system.globStatus(self._path(f"{relative}/*"))
-        return matches[0].getPath().getName() if matches else None
+        """The first name that a subfolder lists, or None if that is empty or missing."""
+        if not self.exists(relative):
+            return None
+        listing = self._file_system.listStatusIterator(self._path(relative))
+        return listing.next().getPath().getName() if listing.hasNext() else None
 
     def read_text(self, relative: str) -> str:
         stream = self._file_system.open(self._path(relative))

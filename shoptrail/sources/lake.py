@@ -22,7 +22,10 @@ from shoptrail.session import prepare
 from shoptrail.sources import files
 from shoptrail.sources.partitioned import PartitionedTable
 
-QUARANTINE_COLUMNS = {"line_id": "bigint", "reason": "string", "line": "string"}
+QUARANTINE_COLUMNS = {"line_id": "bigint", "reason": "string", "line": "string", "file": "string"}
+
+# A file's age says nothing about its run date, so a stream must not pass over old ones.
+ANY_FILE_AGE = "36500d"
 
 
 def _day_of(partition: str) -> dt.date:
@@ -61,12 +64,17 @@ class DailyTable:
         partitions = None if days is None else map(self._partition, days)
         return self._with_run_date(self.folders.read(partitions))
 
-    def arrivals(self, **options: str) -> DataFrame:
-        """The stream of rows in files that land, oldest first, with options for the file source."""
+    def arrivals(self, days: Sequence[dt.date] = (), **options: str) -> DataFrame:
+        """The stream of rows in files that land, of all run dates or only of the given ones.
+
+        The options are those of Spark's file source, which takes files by age, not by run date.
+        """
         self.folders.folder.create()
+        root = self.folders.path
+        path = files.join(root, f"{{{','.join(map(self._partition, days))}}}") if days else root
         reader = self.folders.spark.readStream.format(self.folders.file_format)
-        rows = reader.schema(ddl(self.folders.columns)).load(self.folders.path, **options)
-        return self._with_run_date(rows)
+        reader = reader.schema(ddl(self.folders.columns)).options(maxFileAge=ANY_FILE_AGE)
+        return self._with_run_date(reader.load(path, basePath=root, **options))
 
     def _with_run_date(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, run_date_of_folder().alias("run_date"))
@@ -78,11 +86,14 @@ class DailyTable:
         *,
         clustered: bool = False,
         order_by: Sequence[str] = (),
+        max_file_rows: int = 0,
     ) -> set[dt.date]:
         """Replace the run dates that occur in the rows. Returns those of ``days`` that do not."""
         stamped = rows.withColumns(day_folder_columns("run_date"))
         expected = map(self._partition, days)
-        unfilled = self.folders.overwrite(stamped, expected, clustered=clustered, order_by=order_by)
+        unfilled = self.folders.overwrite(
+            stamped, expected, clustered=clustered, order_by=order_by, max_file_rows=max_file_rows
+        )
         return set(map(_day_of, unfilled))
 
     def replace(self, rows: DataFrame, days: Iterable[dt.date], **layout) -> None:
@@ -94,23 +105,40 @@ class DailyTable:
 
 
 class Lake:
-    """The datasets under one root, which may be any Hadoop URI.
+    """The datasets under three roots, by default ``bronze``, ``silver`` and ``gold`` in one folder.
+
+    A root may be any Hadoop URI. The quarantine and staged rewrites are kept under silver, hidden
+    from its readers, and the run log under gold.
 
     ``bronze`` and ``bronze_lines`` are two views of the same JSON lines files: as records under the
     fixed nine-field schema, and as physical lines, blank and broken ones included.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        *,
+        bronze: str | None = None,
+        silver: str | None = None,
+        gold: str | None = None,
+    ) -> None:
+        if not root and not (bronze and silver and gold):
+            raise ValueError("a lake needs a root, or one each for bronze, silver and gold")
         prepare(spark)
         self.spark = spark
-        self.run_log_path = files.join(root, "runs")
-        bronze = files.join(root, "bronze", "")
+        bronze = files.join(bronze or files.join(root, "bronze"))
+        silver = files.join(silver or files.join(root, "silver"))
+        gold = gold or files.join(root, "gold")
+        self.run_log_path = files.join(gold, "runs")
+        self.rewrites_path = files.join(silver, "_rewrites")
         self.bronze = DailyTable(spark, bronze, EVENT_COLUMNS, "json")
         self.bronze_lines = DailyTable(spark, bronze, {"line": "string"}, "text")
-        self.silver = DailyTable(spark, files.join(root, "silver", ""), SILVER_COLUMNS)
-        self.quarantine = DailyTable(spark, files.join(root, "quarantine", ""), QUARANTINE_COLUMNS)
+        self.silver = DailyTable(spark, silver, SILVER_COLUMNS)
+        quarantine = files.join(silver, "_quarantine", "lines")
+        self.quarantine = DailyTable(spark, quarantine, QUARANTINE_COLUMNS)
         self.gold = {
-            table: DailyTable(spark, files.join(root, "gold", table.name), table.gold_columns)
+            table: DailyTable(spark, files.join(gold, table.name), table.gold_columns)
             for table in WAREHOUSE_TABLES
         }
 
@@ -118,9 +146,9 @@ class Lake:
         """The days' raw records as cleaning takes them: a price that is no JSON number is null."""
         return forget_non_numeric_prices(self.bronze.read(days))
 
-    def arriving_records(self, **options: str) -> DataFrame:
+    def arriving_records(self, days: Sequence[dt.date] = (), **options: str) -> DataFrame:
         """The same records as a stream."""
-        return forget_non_numeric_prices(self.bronze.arrivals(**options))
+        return forget_non_numeric_prices(self.bronze.arrivals(days, **options))
 
     def land_events(self, events: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write raw events as JSON lines. Each run date replaces its earlier copy."""

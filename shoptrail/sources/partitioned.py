@@ -90,6 +90,7 @@ class PartitionedTable:
         *,
         clustered: bool = False,
         order_by: Sequence[str] = (),
+        max_file_rows: int = 0,
     ) -> set[str]:
         """Replace the partitions that the rows fall in, and return the expected ones that got none.
 
@@ -97,15 +98,19 @@ class PartitionedTable:
         over many tasks. ``clustered`` skips that shuffle for rows that were read from folders of
         the same layout. Every write names its files anew, which tells what it did not replace.
         """
-        before = {partition: self.folder.first_file(partition) for partition in expected}
+        expected = list(expected)
+        before = concurrently(self.spark, self.folder.first_file, expected)
         if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         if order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *order_by)
         writer = rows.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
+        if max_file_rows:
+            writer = writer.option("maxRecordsPerFile", max_file_rows)
         with overriding(self.spark, WRITE_SETTINGS):
             writer.save(self.path, self.file_format, "overwrite", self.partition_by)
-        return {name for name, file in before.items() if self.folder.first_file(name) == file}
+        after = concurrently(self.spark, self.folder.first_file, expected)
+        return {name for name, old, new in zip(expected, before, after) if old == new}
 
     def clear(self, partitions: Iterable[str]) -> None:
         """Replace partitions with no rows, which an overwrite driven by rows cannot do."""

@@ -11,6 +11,7 @@ from shoptrail.operators import cleaning
 from shoptrail.schemas import (
     CATALOG_COLUMNS,
     DELIVERY_COLUMNS,
+    ERASURE_COLUMNS,
     LINE_COLUMNS,
     Columns,
     WarehouseTable,
@@ -61,6 +62,10 @@ class ShopTables:
         """The products on offer, with their category and list price."""
         return _read(self.spark, self.data_dir, "product_catalog", CATALOG_COLUMNS)
 
+    def erasure_requests(self) -> DataFrame:
+        """The users who asked to have their events erased, as they typed their ids."""
+        return _read(self.spark, self.data_dir, "erasure_requests", ERASURE_COLUMNS)
+
     def warehouse(self) -> Warehouse:
         return WarehouseExport(self.spark, self.data_dir)
 

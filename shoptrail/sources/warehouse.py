@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -39,10 +40,17 @@ class Warehouse(ABC):
         """Read a whole table, or only its rows of the given dates."""
 
     def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Answer Spark SQL that names the three tables. ``:name`` markers take the parameters."""
-        for table in WAREHOUSE_TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
-        return self.spark.sql(sql, args=dict(parameters or {}))
+        """Answer a Spark SQL query over the three tables. ``:name`` markers take the parameters.
+
+        Only the tables that it mentions are opened, and no view of the session is touched.
+        """
+        words = set(re.findall(r"\w+", sql.lower()))
+        frames = {own.name: self.read(own) for own in WAREHOUSE_TABLES if own.name in words}
+        if frames:
+            named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+            literal = sql.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
+            sql = f"WITH {named} ({literal}\n)"
+        return self.spark.sql(sql, args=dict(parameters or {}), **frames)
 
 
 class WritableWarehouse(Warehouse):

@@ -53,7 +53,6 @@ class AbandonedCarts(WaitingJob):
     columns = {"user_id": "string", "product_id": "string", "carted_at": "timestamp"}
 
     _shopping = ("window", "user_id", "product_id")
-    _state_columns = (*_shopping, "carted_at", "last_same_day", "first_next_day")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         relevant = arrivals.where(is_type("add_to_cart", "purchase") & F.isnotnull("product_id"))
@@ -62,16 +61,20 @@ class AbandonedCarts(WaitingJob):
         same_day = at < F.col("window.start") + F.lit(DAY)
         closed = (
             windowed.where(same_day | is_type("purchase"))
-            .groupBy(*self._shopping, F.when(is_type("add_to_cart"), at))
-            .agg(F.max(F.when(same_day, at)), F.min(F.when(~same_day, at)))
+            .withColumn("carted_at", F.when(is_type("add_to_cart"), at))
+            .groupBy(*self._shopping, "carted_at")
+            .agg(
+                F.max(F.when(same_day, at)).alias("last_same_day"),
+                F.min(F.when(~same_day, at)).alias("first_next_day"),
+            )
         )
         return closed.writeStream.outputMode("append").foreachBatch(self._store_abandoned)
 
     def _store_abandoned(self, batch: DataFrame, batch_id: int) -> None:
         """Read the batch back through the job's own session, whose joins adapt to skew."""
-        closed, path = batch.toDF(*self._state_columns), files.join(self.root, "closed_windows")
-        closed.write.mode("overwrite").parquet(path)
-        self.append(self._abandoned(self.spark.read.schema(closed.schema).parquet(path)), batch_id)
+        path = files.join(self.root, "closed_windows")
+        batch.write.mode("overwrite").parquet(path)
+        self.append(self._abandoned(self.spark.read.schema(batch.schema).parquet(path)), batch_id)
 
     def _abandoned(self, windows: DataFrame) -> DataFrame:
         carts = windows.where("carted_at IS NOT NULL").select(*self._shopping, "carted_at")
@@ -84,4 +87,5 @@ class AbandonedCarts(WaitingJob):
 
     def still_open(self, state: DataFrame) -> DataFrame:
         """Carts that still wait for their purchase count as abandoned."""
-        return self._abandoned(state.select("key.*", "value.*").toDF(*self._state_columns))
+        times = ("value.max AS last_same_day", "value.min AS first_next_day")
+        return self._abandoned(state.selectExpr("key.*", *times))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +22,8 @@ from shoptrail.streaming.job import AppendJob, StreamJob, UpsertJob, punctual_ev
 class SilverStream(StreamJob):
     """Appends cleaned records to silver. The file sink's own log makes that exactly once."""
 
+    has_watermark = False
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         silver = cleaning.to_silver(arrivals)
         stamped = silver.withColumns(day_folder_columns("run_date")).drop("run_date")
@@ -40,9 +45,10 @@ class RetentionMonitor(UpsertJob):
         "alert": "boolean",
     }
     partitioning = {"month": "date"}
+    has_watermark = False
 
-    def arrivals(self, lake: Lake, **options: str) -> DataFrame:
-        return lake.bronze_lines.arrivals(**options)
+    def arrivals(self, lake: Lake, days: Sequence[dt.date] = (), **options: str) -> DataFrame:
+        return lake.bronze_lines.arrivals(days, **options)
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         kept = F.size(F.filter(line_records("line"), has_both_ids))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -13,11 +15,14 @@ from shoptrail.operators import cleaning
 from shoptrail.schemas import Columns
 from shoptrail.session import overriding, prepare
 from shoptrail.sources import files
+from shoptrail.sources.journal import Journal
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.partitioned import WRITE_SETTINGS, PartitionedTable
 from shoptrail.sources.upserts import UpsertTable
 
 MAX_LATE_DAYS = 2
+LOSS_FILE = "lost_rows.txt"
+POLL_SECONDS = 2
 
 # State lives off the heap, and a busy user's visits are merged in each task before the shuffle.
 STREAM_SETTINGS = {
@@ -31,6 +36,10 @@ STREAM_SETTINGS = {
 }
 
 
+class RowsTooLate(RuntimeError):
+    """Events came after the watermark had passed them, so the job's table is not whole."""
+
+
 def punctual_events(bronze: DataFrame) -> DataFrame:
     """The events dated their run date or up to two days before, under a watermark.
 
@@ -40,7 +49,8 @@ def punctual_events(bronze: DataFrame) -> DataFrame:
     """
     events = cleaning.timed_events(bronze)
     punctual = events.where(F.datediff("run_date", "date").between(0, MAX_LATE_DAYS))
-    return punctual.withWatermark("timestamp", f"{MAX_LATE_DAYS + 1} days")
+    watched = punctual.observe("punctual", F.min(F.unix_millis("timestamp")).alias("earliest"))
+    return watched.withWatermark("timestamp", f"{MAX_LATE_DAYS + 1} days")
 
 
 def sightings(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
@@ -63,6 +73,7 @@ class StreamJob(ABC):
 
     # Whether results come out when the watermark moves, rather than when their rows arrive.
     emits_on_watermark = False
+    has_watermark = True
 
     def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None) -> None:
         prepare(spark)
@@ -72,9 +83,9 @@ class StreamJob(ABC):
         self.table_path = files.join(root, "table")
         self.state_partitions = state_partitions
 
-    def arrivals(self, lake: Lake, **options: str) -> DataFrame:
+    def arrivals(self, lake: Lake, days: Sequence[dt.date] = (), **options: str) -> DataFrame:
         """The job's input, from the files that land in a lake, with options for the file source."""
-        return lake.arriving_records(**options)
+        return lake.arriving_records(days, **options)
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -84,11 +95,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result for all input so far."""
 
+    def finish(self) -> DataFrame:
+        """Store all that is known now that no more input is expected, and return the table."""
+        return self.read()
+
     def start(self, arrivals: DataFrame, *, settle: bool = True, **trigger) -> StreamingQuery:
         """Start or resume the job with the given trigger, by default as fast as files arrive.
 
         Without ``settle``, what the watermark has finished waits for the next batch with data.
         """
+        root = files.Folder(self.spark, self.root)
+        if root.exists(LOSS_FILE):
+            raise RowsTooLate(root.read_text(LOSS_FILE))
         idle_batches = settle and self.emits_on_watermark
         partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
         settings = {
@@ -102,7 +120,42 @@ class StreamJob(ABC):
 
     def catch_up(self, arrivals: DataFrame, *, settle: bool = True) -> None:
         """Resume the job, work through all that has arrived, and stop."""
-        self.start(arrivals, settle=settle, availableNow=True).awaitTermination()
+        self.watch(self.start(arrivals, settle=settle, availableNow=True))
+
+    def follow(self, lake: Lake, batch_files: int | None = None) -> None:
+        """Catch up with a lake, in one batch or in batches of at most ``batch_files`` files.
+
+        Small batches could take a newer run date before an older one, so a job with a watermark is
+        shown one more run date at a time. Files of the same run date are safe in any order.
+        """
+        limit = {"maxFilesPerTrigger": batch_files} if batch_files else {}
+        days = lake.bronze.days()
+        if not (batch_files and self.has_watermark and days):
+            self.catch_up(self.arrivals(lake, **limit))
+            return
+        released = Journal(self.spark, files.join(self.root, "released"))
+        reached = (released.last() or {}).get("run_date", "")
+        for count, day in enumerate(days, start=1):
+            if day.isoformat() >= reached or day == days[-1]:
+                self.catch_up(self.arrivals(lake, days[:count], **limit), settle=day == days[-1])
+            if day.isoformat() > reached:
+                released.append({"run_date": day})
+
+    def watch(self, query: StreamingQuery) -> None:
+        """Wait for a started query to end. Stop it for good if events came behind its watermark."""
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(POLL_SECONDS)
+            batches = (json.loads(progress.json) for progress in query.recentProgress)
+            for batch in filter(_lost_rows, batches):
+                query.stop()
+                message = (
+                    f"batch {batch['batchId']} had events from before its watermark "
+                    f"{batch['eventTime']['watermark']}, as their run date came after a later one; "
+                    f"the table in {self.root} may lack them, so build it anew in another root"
+                )
+                files.Folder(self.spark, self.root).add_text(LOSS_FILE, message)
+                raise RowsTooLate(message)
 
     def last_batch(self) -> int:
         """The number of the latest batch that is complete, or -1 before the first."""
@@ -114,6 +167,17 @@ class StreamJob(ABC):
         return self.spark.read.format("statestore").option("batchId", batch).load(self.checkpoint)
 
 
+def _lost_rows(batch: dict) -> bool:
+    """Session windows do not report what they drop, so the earliest event is checked as well."""
+    if any(operator["numRowsDroppedByWatermark"] for operator in batch["stateOperators"]):
+        return True
+    earliest = batch.get("observedMetrics", {}).get("punctual", {}).get("earliest")
+    if earliest is None:
+        return False
+    watermark = dt.datetime.strptime(batch["eventTime"]["watermark"], "%Y-%m-%dT%H:%M:%S.%f%z")
+    return earliest < 1_000 * watermark.timestamp()
+
+
 class UpsertJob(StreamJob):
     """A job that merges every batch into a stored table, once even if the batch is replayed."""
 
@@ -163,7 +227,10 @@ class AppendJob(StreamJob):
         return PartitionedTable(self.spark, self.table_path, columns, ["batch"])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._table().overwrite(rows.withColumn("batch", F.lit(batch_id)), clustered=True)
+        table, numbered = self._table(), rows.withColumn("batch", F.lit(batch_id))
+        earlier = table.existing([table.partition(batch_id)])
+        if stale := table.overwrite(numbered, earlier, clustered=True):
+            table.clear(stale)
 
     def written(self, up_to_batch: int | None = None) -> DataFrame:
         """The rows that are final and stored, by default those of all complete batches."""
@@ -177,8 +244,7 @@ class AppendJob(StreamJob):
 class WaitingJob(AppendJob):
     """A job that stores a result only once the watermark shows that it can no longer change.
 
-    Reading adds what is still open, straight from the checkpointed state. So the job never has to
-    be flushed, and can always go on.
+    Reading adds what is still open, straight from the checkpointed state, and ``finish`` stores it.
     """
 
     emits_on_watermark = True
@@ -191,3 +257,13 @@ class WaitingJob(AppendJob):
         batch = self.last_batch()
         written = self.written(batch)
         return written if batch < 0 else written.unionByName(self.still_open(self.state(batch)))
+
+    def finish(self) -> DataFrame:
+        """Store what is still open under the next batch's number, so that the table alone is whole.
+
+        This can be repeated, and if more input does come, that batch replaces these rows.
+        """
+        batch = self.last_batch()
+        if batch >= 0:
+            self.append(self.still_open(self.state(batch)), batch + 1)
+        return self.written(batch + 1)

@@ -55,6 +55,7 @@ class ProductSales(UpsertJob):
 
     columns = SALES.gold_columns
     partitioning = {"date": "date"}
+    has_watermark = False
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         purchases = cleaning.timed_events(arrivals.where(is_type("purchase")))

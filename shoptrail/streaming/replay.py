@@ -34,7 +34,7 @@ def replay_events(job: StreamJob, bronze: DataFrame, wave_count: int = WAVES) ->
         files.Folder(job.spark, inbox).move(f"waiting-{number}", f"arrived-{number}")
         reader = job.spark.readStream.schema(bronze.schema)
         job.catch_up(reader.parquet(files.join(inbox, "arrived-*")), settle=wave is waves[-1])
-    return job.read()
+    return job.finish()
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, wave_count: int = WAVES) -> DataFrame:
@@ -43,4 +43,4 @@ def replay_lines(job: StreamJob, lines: DataFrame, wave_count: int = WAVES) -> D
     for wave in waves:
         lake.land_lines(wave)
         job.catch_up(job.arrivals(lake), settle=wave is waves[-1])
-    return job.read()
+    return job.finish()

@@ -133,7 +133,22 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         for run_date, share in broken_shares.items()
         for text in _lines(chance, run_date, share)
     ]
+    renamed = {**event("purchase", user_id=None), "userId": "renamed"}
+    lines += [
+        (day(-2), text)
+        for text in (
+            *[line(renamed), f"[{line(event(user_id='gone'))}, {line(event())}]"] * 2,
+            f"[{line(renamed)}, {line({**renamed, 'event_id': None})}]",
+            f"[{line(renamed)}, {line(event())}]",
+            line({**renamed, "userId": "gone"}),
+            line(event(user_id="gone"))[:-9],
+            line(event(product_id="gone")),
+        )
+    ]
+    lines += [(day(5), line(event("purchase", on=day(5), user_id="gone")))]
+    requested = ["gone", "gone", "1500001", "nested", "u", "ANN", "", None, USERS[1]]
     return {
+        "erasure_requests": [(number, user, DAY) for number, user in enumerate(requested)],
         "bronze_events": chance.sample(events, len(events)),
         "bronze_redelivered": redelivered,
         "bronze_lines": [(3 * number, *row) for number, row in enumerate(lines)],

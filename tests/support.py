@@ -19,6 +19,7 @@ from shoptrail.operators import cleaning
 from shoptrail.schemas import (
     CATALOG_COLUMNS,
     DELIVERY_COLUMNS,
+    ERASURE_COLUMNS,
     LINE_COLUMNS,
     WAREHOUSE_TABLES,
     Columns,
@@ -32,6 +33,7 @@ TABLE_COLUMNS = {
     "bronze_redelivered": DELIVERY_COLUMNS,
     "bronze_lines": LINE_COLUMNS,
     "product_catalog": CATALOG_COLUMNS,
+    "erasure_requests": ERASURE_COLUMNS,
     **{f"wh_{table.name}": table.columns for table in WAREHOUSE_TABLES},
 }
 ARROW_TYPES = {

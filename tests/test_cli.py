@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from shoptrail import cli
@@ -43,14 +45,34 @@ def test_a_day_runs_end_to_end(run, lake, warehouse):
 def test_failed_checks_show_in_the_exit_code(run, lake):
     assert run("status")[0] == 1
     deliver(lake, DAY, DIRTY_DAY)
-    codes = [run(command, "--date", DAY)[0] for command in ("transform", "gate", "publish", "run")]
+    codes = [run(command, "--date", DAY)[0] for command in ("transform", "gate", "publish")]
+    codes.append(run("run", "--date", DAY, "--retry-seconds", 0)[0])
     assert codes == [0, 1, 1, 1] and gold_rows(lake) == DIRTY_GOLD
 
 
 def test_quarantine_explains_a_failed_gate(run, lake):
     deliver(lake, DAY, DIRTY_DAY)
     assert "no_record" in run("quarantine", "--date", DAY)[1]
-    assert lake.quarantine.read().count() == 3
+    lost = rows(lake.quarantine.read(), "file", "line_id", "line")
+    assert len(lost) == 3
+    for file, number, text in lost:
+        assert Path(lake.bronze.path(DAY), file).read_text().split("\n")[number - 1] == text
+
+
+def test_a_backfill_names_undelivered_dates_and_fails(spark, run, tmp_path):
+    code, _ = run("backfill", "--first", DAY, "--last", day(4), "--output", tmp_path / "out")
+    listed = rows(spark.read.parquet(str(tmp_path / "out")), "run_date", "status")
+    assert code == 1 and listed == [(day(offset), "undelivered") for offset in range(5)]
+
+
+def test_rerunning_a_day_keeps_its_late_purchases_once(run, lake, warehouse):
+    deliver(lake, DAY, [event("purchase")])
+    deliver(lake, day(1), [event("purchase"), event("purchase", product_id="pan")])
+    merged = [(DAY, "kettle", "kitchen", 2, 20.0), (DAY, "pan", "kitchen", 1, 10.0)]
+    run("run", "--date", DAY)
+    for command, date in [("late-sales", day(1)), ("run", DAY), ("late-sales", day(1))]:
+        run(command, "--date", date)
+        assert rows(warehouse.read(SALES)) == merged
 
 
 def test_a_late_purchase_reaches_each_incremental_table_once(spark, run, lake, warehouse, tmp_path):

@@ -8,6 +8,8 @@ import pytest
 from shoptrail.plans import daily
 from shoptrail.plans.backfill import RunLog, backfill
 from shoptrail.schemas import USERS
+from shoptrail.sources import files
+from shoptrail.sources.lake import Lake
 from tests.days import DIRTY_DAY, PAST_MIDNIGHT, SOCKS_WITHOUT_CATEGORY, clean_day, clean_gold
 from tests.support import DAY, data_files, day, deliver, fail_once, gold_rows, rows, warehouse_rows
 
@@ -85,5 +87,30 @@ def test_an_unreadable_date_does_not_block_its_neighbours(spark, lake, warehouse
     # This file is corrupted on purpose.
     Path(lake.bronze.path(DAY), "more.json.gz").write_text("this is not gzip")
 
-    assert backfill(lake, warehouse, RunLog(spark, lake.run_log_path), DAY, day(1), NO_RETRY)
+    result = backfill(lake, warehouse, RunLog(spark, lake.run_log_path), DAY, day(1), NO_RETRY)
+    assert not result and result == (False, [DAY])
     assert statuses(spark, lake) == ["error", "published"]
+
+
+def test_one_read_error_in_the_gate_costs_only_a_second_attempt(lake, warehouse, monkeypatch):
+    deliver(lake, DAY, clean_day())
+    fail_once(monkeypatch, lake.bronze_lines, "read")
+    report = daily.run_day(lake, warehouse, DAY, AT_ONCE)
+    assert (report.status, report.attempts["gate"]) == ("published", 2)
+
+
+def test_a_lasting_read_error_is_redone_on_restart(spark, lake, warehouse, monkeypatch):
+    deliver(lake, DAY, clean_day())
+    for _ in range(2):
+        fail_once(monkeypatch, lake.silver, "read")
+    for status, stored in [("error", [[], [], []]), ("published", clean_gold())]:
+        backfill(lake, warehouse, RunLog(spark, lake.run_log_path), DAY, DAY, AT_ONCE)
+        assert statuses(spark, lake) == [status] and warehouse_rows(warehouse) == stored
+
+
+def test_a_bare_scheme_needs_only_three_buckets(spark, monkeypatch):
+    opened = []
+    monkeypatch.setattr(files, "Folder", lambda spark, uri: opened.append(uri))
+    lake = Lake(spark, "s3a://")
+    paths = [*opened, lake.run_log_path, lake.rewrites_path]
+    assert {path.split("/")[2] for path in paths} == {"bronze", "silver", "gold"}

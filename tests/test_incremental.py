@@ -6,6 +6,7 @@ from shoptrail.plans.restate import EventDateTables
 from shoptrail.plans.sales import LateSales
 from shoptrail.plans.user_totals import UserTotals
 from shoptrail.schemas import SALES
+from shoptrail.sources.deltas import DeltaTable
 from shoptrail.sources.journal import Journal
 from shoptrail.sources.partitioned import PartitionedTable
 from tests.support import DAY, bronze, data_files, day, event, fail_once, frame, instant, rows
@@ -15,9 +16,36 @@ FAILURES = {
     "before it is installed": (PartitionedTable, "overwrite", False),
     "after it is installed": (PartitionedTable, "overwrite", True),
 }
+DELTA_FAILURES = {
+    "before it is noted": (Journal, "append", False),
+    "after it is noted": (Journal, "append", True),
+    "before it is compacted": (DeltaTable, "compact", False),
+}
 
 
 @pytest.mark.parametrize("owner, step, afterwards", FAILURES.values(), ids=FAILURES)
+def test_an_interrupted_merge_counts_once(spark, warehouse, monkeypatch, owner, step, afterwards):
+    late = bronze(spark, [event("purchase", run_date=day(1))])
+    fail_once(monkeypatch, owner, step, afterwards=afterwards)
+    with pytest.raises(OSError, match="simulated outage"):
+        LateSales(warehouse).apply(late)
+    LateSales(warehouse).apply(late)
+    assert rows(warehouse.read(SALES)) == [(DAY, "kettle", "kitchen", 1, 10.0)]
+
+
+def test_an_increment_writes_only_its_own_users(spark, tmp_path):
+    events = bronze(spark, [*(event(user_id=f"u{n}") for n in range(50)), event(on=day(1), user_id="u7")])
+    totals = UserTotals(spark, str(tmp_path))
+    totals.apply(events, [DAY])
+    before = data_files(tmp_path)
+    totals.apply(events, [day(1)])
+    added = map(str, data_files(tmp_path) - before)
+    assert before < data_files(tmp_path)
+    assert rows(spark.read.parquet(*added), "user_id") == [("u7",)]
+    assert rows(totals.read("u7"), "events") == [(2,)] and totals.read().count() == 50
+
+
+@pytest.mark.parametrize("owner, step, afterwards", DELTA_FAILURES.values(), ids=DELTA_FAILURES)
 def test_an_interrupted_increment_counts_once(
     spark, tmp_path, monkeypatch, owner, step, afterwards
 ):
@@ -26,9 +54,9 @@ def test_an_interrupted_increment_counts_once(
     UserTotals(spark, path).apply(events, [DAY])
     fail_once(monkeypatch, owner, step, afterwards=afterwards)
     with pytest.raises(OSError, match="simulated outage"):
-        UserTotals(spark, path).apply(events, [day(1)])
+        UserTotals(spark, path, max_deltas=0).apply(events, [day(1)])
 
-    restarted = UserTotals(spark, path)
+    restarted = UserTotals(spark, path, max_deltas=1)
     restarted.apply(events, [DAY, day(1), day(2)])
     assert restarted.apply(events, [day(1)]) == []
     assert rows(restarted.read("ann")) == [("ann", instant(), instant(on=day(2)), 3, 3, 30.0, "d2")]
@@ -36,7 +64,7 @@ def test_an_interrupted_increment_counts_once(
 
 def test_an_increment_can_be_retried_without_reopening_the_table(spark, tmp_path, monkeypatch):
     events, totals = bronze(spark, [event()]), UserTotals(spark, str(tmp_path / "totals"))
-    fail_once(monkeypatch, PartitionedTable, "overwrite")
+    fail_once(monkeypatch, Journal, "append")
     with pytest.raises(OSError, match="simulated outage"):
         totals.apply(events, [DAY])
     totals.apply(events, [DAY])

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from shoptrail import registry
 from shoptrail.analytics.carts import last_click_attribution
 from shoptrail.mining.browsing import view_steps
+from shoptrail.models import propensity
 from shoptrail.operators import cleaning
 from shoptrail.operators.deliveries import arranged_by_run_date
 from shoptrail.session import overriding
+from shoptrail.sources.lake import Lake
 from shoptrail.sources.tables import ShopTables
 from tests.days import clean_day
-from tests.support import DAY, deliver
+from tests.support import DAY, day, deliver, event, rows, timed
 
 QUERIES = registry.queries()
 IN_THE_JVM = [
@@ -77,3 +79,24 @@ def test_without_hot_keys_time_order_costs_one_shuffle(spark, sample_dir, plan):
     events = ShopTables(spark, sample_dir).timed_events()
     for result in (last_click_attribution(events), view_steps(events)):
         assert len(re.findall(r"^\(\d+\) Exchange", plan(result), re.MULTILINE)) == 1
+
+
+def test_one_day_lands_only_its_own_lines(spark, sample_dir, plan, monkeypatch):
+    landed, land = [], Lake.land_lines
+    monkeypatch.setattr(Lake, "land_lines", lambda *given: landed.append(given[1]) or land(*given))
+    QUERIES["transform_run_date"](spark, sample_dir)
+    assert "EqualTo(run_date,2026-06-19)" in plan(*landed)
+
+
+def test_churn_bounds_its_dates_before_the_shuffle_and_keeps_all_history(spark, plan):
+    events = timed(spark, [event(on=day(offset)) for offset in (-300, -1, 7)])
+    users = propensity._users_as_of(events, [DAY])
+    assert "< 2026-06-26" in re.split(r"\(\d+\) Exchange", plan(users))[0]
+    assert rows(users, "days_known", "events", "churned") == [(300, 2, True)]
+
+
+def test_the_first_places_of_a_ranking_are_broadcast_not_shuffled(spark, sample_dir, plan):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan(QUERIES["product_recommendations"](spark, sample_dir))
+    assert re.search(r"BroadcastHashJoin.*\nLeft keys \[1\]: \[in_shop_before", steps)
+    assert re.search(r"in_shop_before#\w+ >= 100000", steps)

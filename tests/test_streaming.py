@@ -1,5 +1,8 @@
 """Streams across many batches, crashes and restarts, and what they remember."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +10,7 @@ from shoptrail import registry
 from shoptrail.sources.tables import ShopTables
 from shoptrail.sources.upserts import UpsertTable
 from shoptrail.streaming import behaviour, ingest, metrics
-from shoptrail.streaming.job import AppendJob, UpsertJob
+from shoptrail.streaming.job import AppendJob, RowsTooLate, UpsertJob
 from shoptrail.streaming.replay import replay_events
 from tests.support import (
     DAY,
@@ -19,6 +22,7 @@ from tests.support import (
     instant,
     line,
     rows,
+    write_tables,
 )
 
 STATEFUL_JOBS = {
@@ -138,3 +142,47 @@ def test_a_running_monitor_follows_a_day_that_comes_in_parts(spark, lake, tmp_pa
         assert arrive("second.json", [line(event())] * 18) == [(DAY, 20, 19, 1, 95.0, False)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("batch_files", [1, 10, None])
+@pytest.mark.parametrize("name", STATEFUL_JOBS)
+def test_a_backlog_is_whole_whatever_the_age_of_its_files(spark, lake, tmp_path, name, batch_files):
+    events = []
+    for offset, part, age_days in [(0, "a", 1), (0, "b", 30), (9, "a", 60)]:
+        own = [
+            event(step, on=day(offset - late), run_date=day(offset), user_id=part)
+            for step in ("page_view", "add_to_cart")
+            for late in (0, 2)
+        ]
+        file = Path(lake.bronze.path(day(offset)), f"{part}.json")
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(map(line, own)))
+        os.utime(file, (0, file.stat().st_mtime - 86_400 * age_days))
+        events += own
+
+    job = STATEFUL_JOBS[name](spark, str(tmp_path / "job"), state_partitions=1)
+    job.follow(lake, batch_files)
+    data_dir = write_tables(tmp_path / "tables", bronze_events=events)
+    assert_matches_sql(job.finish(), registry.definition(name), data_dir)
+
+
+@pytest.mark.parametrize("kind", [metrics.HourlyFunnel, behaviour.Visits])
+def test_a_row_behind_the_watermark_is_an_error_that_lasts(feed, kind):
+    feed(kind, day(9), [event(on=day(9))])
+    feed(kind, day(10), [event(on=day(10))])
+    for run_date in (DAY, day(11)):
+        with pytest.raises(RowsTooLate, match="before its watermark"):
+            feed(kind, run_date, [event(on=run_date)])
+
+
+def test_finishing_stores_waiting_carts_once_and_the_stream_can_go_on(spark, feed):
+    def stored_products(job) -> list[tuple]:
+        return rows(spark.read.parquet(job.table_path), "product_id")
+
+    carts = [event("add_to_cart", product_id=name) for name in ("kettle", "pan")]
+    job = feed(behaviour.AbandonedCarts, DAY, carts)
+    for _ in range(2):
+        job.finish()
+        assert stored_products(job) == [("kettle",), ("pan",)]
+    feed(behaviour.AbandonedCarts, day(1), [event("purchase", at=5)]).finish()
+    assert stored_products(job) == [("pan",)]

@@ -158,3 +158,15 @@ def test_the_status_of_a_warehouse_without_tables(spark, tmp_path):
     for absent in (folder, DatabaseWarehouse(spark, embedded_database_url(spark))):
         assert all(count is None and error for _, count, error in rows(table_row_counts(absent)))
         assert preview_users(absent).isEmpty()
+
+
+def test_sql_opens_only_the_tables_it_names_and_keeps_the_callers_views(spark, tmp_path):
+    partial = ParquetWarehouse(spark, str(tmp_path))
+    partial.replace_dates(USERS, frame(spark, [(DAY, 1, 2), (day(1), 3, 4)], USERS.columns))
+    spark.range(7).createTempView(USERS.name)
+    sql = "WITH own AS (FROM Daily_Active_Users) SELECT '{}', date FROM own ORDER BY date DESC;"
+    try:
+        assert partial.query(sql).collect() == [("{}", day(1)), ("{}", DAY)]
+        assert spark.table(USERS.name).count() == 7
+    finally:
+        spark.catalog.dropTempView(USERS.name)
