@@ -19,7 +19,7 @@ from shoptrail.sources import files
 from shoptrail.sources.scratch import new_folder
 
 PIECE_BYTES = 2 << 20
-PIECE_ROWS = 1_024
+MIN_ROW_BYTES = 1 << 10
 
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
@@ -66,28 +66,35 @@ def as_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=table.column_names)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a piece has about ``PIECE_BYTES`` in the column."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str = "text", piece_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into pieces of about so many bytes and not too many rows."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        ends = np.cumsum(sizes, dtype=np.int64)
+        ends = np.cumsum(sizes.clip(MIN_ROW_BYTES), dtype=np.int64)
         first = 0
         while first < len(batch):
-            fitting = np.searchsorted(ends, ends[first] + PIECE_BYTES, side="right")
-            last = min(fitting, first + PIECE_ROWS)
+            last = np.searchsorted(ends, ends[first] + piece_bytes, side="right")
             yield batch.slice(first, last - first)
             first = last
 
 
 def map_pieces(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], ddl: str, column: str = "text"
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Sequence],
+    ddl: str,
+    column: str = "text",
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Apply a function from a piece of rows to a list of columns, without a shuffle."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(
-        lambda batches: (batch_of(work(piece), schema) for piece in pieces(batches, column)), ddl
-    )
+
+    def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch_of(work(piece), schema) for piece in pieces(batches, column, piece_bytes))
+
+    return rows.mapInArrow(mapped, ddl)
 
 
 def as_binary(texts: pa.Array) -> pa.LargeBinaryArray:

@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shoptrail.llm.batches import bounds_of, bytes_of, map_pieces, packed, ranges, unpacked
 from shoptrail.llm.speculative import SpeculativeBpe
-from shoptrail.llm.vocabulary import ID_TYPE, ChunkedEncoder, share_tokenizer
+from shoptrail.llm.vocabulary import ENCODING_PIECE_BYTES, ID_TYPE, ChunkedEncoder, share_tokenizer
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -62,6 +62,7 @@ def _coded(rows: DataFrame, column: str, work, ddl: str, tokenizer_path: str | N
         lambda piece: [piece["doc_id"], *work(_codec(tokenizer.value), piece[column])],
         f"doc_id {dict(rows.dtypes)['doc_id']}, {ddl}",
         column,
+        ENCODING_PIECE_BYTES,
     )
 
 

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from shoptrail.functions.windows import sum_before
 from shoptrail.llm import batches
 from shoptrail.llm.steps import freeing_shuffles
-from shoptrail.llm.vocabulary import ID_TYPE, ChunkedEncoder, share_tokenizer
+from shoptrail.llm.vocabulary import ENCODING_PIECE_BYTES, ID_TYPE, ChunkedEncoder, share_tokenizer
 from shoptrail.sources import files
 
 MANIFEST_DDL = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
@@ -65,7 +65,7 @@ def write_token_files(
     shards_uri, schema = target.uri(), batches.arrow_schema(MANIFEST_DDL)
 
     def write_shard(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = batches.pieces(rows)
+        pieces = batches.pieces(rows, "text", ENCODING_PIECE_BYTES)
         for first in pieces:
             shard = TaskContext.get().partitionId()
             name = f"{shard:06d}-{uuid.uuid4().hex}.arrow"

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -16,12 +18,16 @@ from shoptrail.llm.batches import bytes_of, packed
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_CHUNKS = 250_000
-MAX_REMEMBERED_CHUNK_BYTES = 64
+MAX_REMEMBERED_BYTES = 32 << 20
+NEW_CHUNKS_AT_ONCE = 40_000
+
+# All remembered chunks are hashed again for each piece of texts, so pieces should not be small.
+ENCODING_PIECE_BYTES = 8 << 20
 
 # The bytes with which white space can begin in UTF-8.
 _ASCII_SPACE = b" \t\n\r"
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_SENTENCE_MARKS = b".,;:!?"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -57,41 +63,55 @@ def _is_plain_byte_bpe(config: dict) -> bool:
 class ChunkedEncoder:
     """Cuts texts where the tokenizer is sure to cut, and encodes only the chunks that are new.
 
-    That is before the last white space in front of a word, unless the word could be a special
-    token. Chunks are remembered in two generations of bounded size, so frequent ones stay.
+    That is between a letter and a sentence mark, and before the last white space in front of a
+    word, unless a special token could be there. The most used chunks are remembered, up to a bound.
     """
 
     def __init__(self, config: dict, encode_chunks: Callable[[list[str]], pa.Array]) -> None:
+        def any_of(chosen) -> np.ndarray:
+            return np.isin(np.arange(256), list(chosen))
+
+        specials = [token["content"].encode() for token in config["added_tokens"]]
+        starts_word = ~any_of({*_SPACE_LEADS, *(special[0] for special in specials)})
+        # One bit for each kind of cut that a byte allows after itself, and before itself.
+        cuts_after = any_of(_ASCII_SPACE) + 2 * any_of(string.ascii_letters.encode())
+        cuts_before = starts_word + 2 * any_of(set(_SENTENCE_MARKS).difference(*specials))
+        self._cut_tables = bytes(cuts_after.tolist()), bytes(cuts_before.tolist())
         self._encode_chunks = encode_chunks
-        specials = b"".join(token["content"].encode()[:1] for token in config["added_tokens"])
-        self._is_space = np.isin(np.arange(256), list(_ASCII_SPACE))
-        self._starts_word = ~np.isin(np.arange(256), list(_SPACE_LEADS + specials))
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """Each text's ids, packed as ``ID_TYPE``. A null text has none."""
         data, bounds = bytes_of(texts)
+        after, before = (np.frombuffer(bytes(data).translate(own), "u1") for own in self._cut_tables)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = self._is_space[data[:-1]] & self._starts_word[data[1:]]
+        kinds = after[:-1] & before[1:]
+        is_cut[:-2] = kinds & 1
         is_cut[bounds - 1] = False
+        is_cut[1:-1] |= kinds > 1
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = packed(data, cuts).dictionary_encode()
-        known = pa.array(self._ids_of(chunks.dictionary.to_numpy(False)), pa.large_binary())
-        ids, id_bounds = bytes_of(known.take(chunks.indices))
+        ids, id_bounds = bytes_of(self._ids_of(packed(data, cuts)))
         return packed(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, chunks: np.ndarray) -> list[bytes]:
-        if len(self._recent) > MAX_REMEMBERED_CHUNKS:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, chunks))
-        missed = [at for at, ids in enumerate(found) if ids is None]
-        new = [chunk for chunk in chunks[missed] if chunk not in self._older]
-        encoded = self._encode_chunks([chunk.decode(errors="replace") for chunk in new])
-        fresh = iter(encoded.to_numpy(False))
-        for at, chunk in zip(missed, chunks[missed]):
-            found[at] = self._older.get(chunk) or next(fresh)
-            if len(chunk) <= MAX_REMEMBERED_CHUNK_BYTES:
-                self._recent[chunk] = found[at]
-        return found
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Number the chunks after the remembered ones, so that the highest numbers are the new."""
+        known = len(self._chunks)
+        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        distinct, numbers, parts = numbered.dictionary, numbered.indices[known:], [self._ids]
+        for first in range(known, len(distinct), NEW_CHUNKS_AT_ONCE):
+            new = distinct[first : first + NEW_CHUNKS_AT_ONCE].to_numpy(zero_copy_only=False)
+            parts.append(self._encode_chunks([chunk.decode(errors="replace") for chunk in new]))
+        ids, uses = pa.concat_arrays(parts), np.bincount(numbers, minlength=len(distinct))
+        uses[:known] += self._uses
+        self._remember(distinct, ids, uses)
+        return ids.take(numbers)
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
+        sizes = pc.add(pc.binary_length(chunks), pc.binary_length(ids)).to_numpy()
+        if sizes.sum() > MAX_REMEMBERED_BYTES:
+            most_used = np.argsort(-uses)
+            kept = most_used[np.cumsum(sizes[most_used]) <= MAX_REMEMBERED_BYTES // 2]
+            chunks, ids, uses = chunks.take(kept), ids.take(kept), uses[kept] // 2
+        self._chunks, self._ids, self._uses = chunks, ids, uses

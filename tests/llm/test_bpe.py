@@ -1,12 +1,14 @@
+import json
 import os
 import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers.models import BPE
 
-from shoptrail.llm import bpe, queries
+from shoptrail.llm import bpe, queries, vocabulary
 from shoptrail.llm.speculative import SpeculativeBpe
 from tests.llm.support import (
     documents,
@@ -19,7 +21,7 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, frame, rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　<'!0aés😀語՘",
+    *" \n\t\r\x0b\x1c\x85\xa0 　<'!.,0aés😀語՘",
     *("  ", "\n\n", "'s", "'ll", "the", "ing", "1234", "====", "<|endoftext|>", "<|endof"),
 ]
 
@@ -47,6 +49,16 @@ def test_random_mixes_of_awkward_fragments(spark):
     assert rows(bpe.decode(encoded)) == list(enumerate(texts))
 
 
+def test_forgetting_chunks_changes_no_id(monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_REMEMBERED_BYTES", 500)
+    monkeypatch.setattr(vocabulary, "NEW_CHUNKS_AT_ONCE", 7)
+    draw, codec = random.Random(1), bpe.Codec(json.loads(library_tokenizer().to_str()))
+    for count in [0, 1, 1, 1, *range(50)]:
+        texts = ["".join(draw.choices(FRAGMENTS, k=size)) for size in range(count)]
+        encoded = codec.encode(pa.array(texts, pa.string())).to_pylist()
+        assert encoded == [as_bytes(library_ids(text)) for text in texts]
+
+
 def test_decoding_arbitrary_ids_matches_the_library(spark):
     draw = random.Random(0)
     choices = [*range(90, 260), 50_256, 50_257, 4_000_000]
