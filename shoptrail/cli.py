@@ -301,7 +301,7 @@ def _arguments() -> dict[str, dict]:
         "--output": {"help": f"write all rows to this new Parquet folder, not {SHOWN_ROWS} here"},
         "--param": {"type": _assignment, "action": "append", "default": [], "help": "NAME=VALUE"},
         "--alias": {"type": _assignment, "action": "append", "default": [], "help": "FIELD=KEY"},
-        "--requests": {"required": True, "help": "a Parquet table with the user_id of each request"},
+        "--requests": {"required": True, "help": "a Parquet table with each user_id to erase"},
         "--file-rows": number(compaction.MAX_FILE_ROWS, "the most rows in a file"),
         "--root": {"required": True, "help": "the folder of the job's tables and progress"},
         "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},

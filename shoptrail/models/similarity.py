@@ -97,7 +97,8 @@ def _loss(ratings: DataFrame, sources: DataFrame, targets: DataFrame, dimensions
         sums = factors.select(F.posexplode(products)).groupBy("pos").sum("col")
         return [value for _, value in sorted(sums.collect())]
 
-    tied = ratings.join(sources.toDF("source", "x"), "source").join(targets.toDF("target", "y"), "target")
+    tied = ratings.join(sources.toDF("source", "x"), "source")
+    tied = tied.join(targets.toDF("target", "y"), "target")
     extra, fit = CONFIDENCE * F.col("rating"), dot("x", "y")
     penalty = REGULARISATION * (dot("x", "x") + dot("y", "y"))
     [of_ties] = tied.agg(F.sum(extra * fit**2 - 2 * (1 + extra) * fit + penalty)).first()

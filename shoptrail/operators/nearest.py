@@ -56,7 +56,8 @@ def nearest_neighbours(
         if renewed <= SETTLED_SHARE * listed:
             return lists.where(F.col("position") <= count).drop("is_new")
         weakest = lists.where(F.col("position") == kept).selectExpr("id", "similarity AS floor")
-        groups, floored = _neighbourhoods(lists, kept), units.join(weakest, "id", "left").fillna(-2.0)
+        groups = _neighbourhoods(lists, kept)
+        floored = units.join(weakest, "id", "left").fillna(-2.0)
 
 
 def _first_groups(units: DataFrame, group_rows: int) -> DataFrame:
@@ -70,7 +71,8 @@ def _first_groups(units: DataFrame, group_rows: int) -> DataFrame:
     # Groupings are cut at different places, so that they overlap even where all codes are equal.
     shifted = f"position + grouping * {group_rows // FIRST_GROUPINGS}"
     group = f"({shifted}) DIV {group_rows} * {FIRST_GROUPINGS} + grouping AS group"
-    return with_position(coded, ["code", "id"], ["grouping"]).selectExpr(group, "id", "true AS is_new")
+    placed = with_position(coded, ["code", "id"], ["grouping"])
+    return placed.selectExpr(group, "id", "true AS is_new")
 
 
 def _neighbourhoods(lists: DataFrame, kept: int) -> DataFrame:
@@ -103,8 +105,8 @@ def _compared(members: DataFrame, kept: int) -> DataFrame:
                 yield pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), columns)))
 
     # Rows stand for much more work than their size shows, so they are dealt out over all cores.
-    spark = members.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, usual)
     gathered = F.sort_array(F.collect_list(F.struct("id", "is_new", "floor", "vector")))
     return (
         members.repartition(tasks, "group")

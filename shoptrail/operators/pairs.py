@@ -45,14 +45,15 @@ def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     if min_shared == 1 or huge.isEmpty():
         pairs = _counted_in_blocks(entries, min_shared)
     else:
-        skipped = stored(top_per_group(huge, ["number"], [F.desc("size"), "basket"], min_shared - 1))
+        largest_first = [F.desc("size"), "basket"]
+        skipped = stored(top_per_group(huge, ["number"], largest_first, min_shared - 1))
         [most_skipped] = skipped.agg(F.max("position")).first()
         paired = entries.join(skipped, ["basket", "number"], "left_anti")
         candidates = stored(_counted_in_blocks(paired, min_shared - most_skipped))
         pairs = _with_skipped(candidates, skipped, huge).where(F.col("shared") >= min_shared)
 
     for side in ("left", "right"):
-        about = items.select(F.col("number").alias(side), F.struct("item", "baskets").alias(f"of_{side}"))
+        about = items.selectExpr(f"number AS {side}", f"struct(item, baskets) AS of_{side}")
         pairs = pairs.join(about, side)
     first, second = F.least("of_left", "of_right"), F.greatest("of_left", "of_right")
     return pairs.select(
@@ -97,23 +98,27 @@ def _counted_in_blocks(entries: DataFrame, at_least: int) -> DataFrame:
         .count()
     )
 
+    def meetings(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        """Each message's left items with each of its right ones, a bounded number at a time."""
+        widths = batch["rights"].value_lengths().to_numpy().astype(np.int64)
+        message = batch["lefts"].value_parent_indices().to_numpy()
+        lefts, rights = (batch[side].flatten().to_numpy() for side in ("lefts", "rights"))
+        ends, spans = widths.cumsum()[message], widths[message]
+        weights = batch["count"].to_numpy()[message]
+        cuts = np.flatnonzero(np.diff(spans.cumsum() // PAIRS_AT_ONCE)) + 1
+        for some in np.split(np.arange(len(lefts)), cuts):
+            left = np.repeat(some, spans[some])
+            right = np.arange(len(left)) + np.repeat(ends[some] - spans[some].cumsum(), spans[some])
+            met = pa.table({"left": lefts[left], "right": rights[right], "shared": weights[left]})
+            is_diagonal = batch["low"] == batch["high"]
+            yield met.filter(pc.field("left") < pc.field("right")) if is_diagonal else met
+
     def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = []
-        for batch in batches:
-            widths = batch["rights"].value_lengths().to_numpy().astype(np.int64)
-            message = batch["lefts"].value_parent_indices().to_numpy()
-            lefts, rights = (batch[side].flatten().to_numpy() for side in ("lefts", "rights"))
-            firsts, spans = (widths.cumsum() - widths)[message], widths[message]
-            weights, is_diagonal = batch["count"].to_numpy()[message], batch["low"] == batch["high"]
-            cuts = np.flatnonzero(np.diff(spans.cumsum() // PAIRS_AT_ONCE)) + 1
-            for some in np.split(np.arange(len(lefts)), cuts):
-                own = np.repeat(some, spans[some])
-                within = np.arange(len(own)) - np.repeat(spans[some].cumsum() - spans[some], spans[some])
-                met = pa.table({"left": lefts[own], "right": rights[firsts[own] + within], "shared": weights[own]})
-                met = met.filter(pc.field("left") < pc.field("right")) if is_diagonal else met
-                pairs = pa.concat_tables([*counts, met]).group_by(["left", "right"], use_threads=False)
-                counts = [pairs.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})]
-        yield from counts[0].filter(pc.field("shared") >= at_least).to_batches()
+        so_far = []
+        for met in (met for batch in batches for met in meetings(batch)):
+            pairs = pa.concat_tables([*so_far, met]).group_by(["left", "right"], use_threads=False)
+            so_far = [pairs.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})]
+        yield from so_far[0].filter(pc.field("shared") >= at_least).to_batches()
 
     blocks = messages.repartition(tiles * (tiles + 1) // 2, "low", "high").groupBy("low", "high")
     return blocks.applyInArrow(count_block, "left bigint, right bigint, shared bigint")

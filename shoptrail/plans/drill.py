@@ -33,12 +33,12 @@ class ReadFault(NamedTuple):
 
 
 class _FaultyTable(DailyTable):
-    """Any read that includes a faulty day fails. A check counts once it has tried that day alone."""
+    """Any read that includes a faulty day fails. A check counts once it tries that day alone."""
 
-    def __init__(self, table: DailyTable, faults: Iterable[ReadFault]) -> None:
+    def __init__(self, table: DailyTable, layer: str, faults: Iterable[ReadFault]) -> None:
         folders = table.folders
         super().__init__(folders.spark, folders.path, table.columns, folders.file_format)
-        self._failures_left = {fault.day: fault.times for fault in faults}
+        self._failures_left = {fault.day: fault.times for fault in faults if fault.layer == layer}
 
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         days = self.days() if days is None else list(days)
@@ -57,9 +57,8 @@ def fault_drill(
     """Backfill a new lake under faults, restart without them, and report from the run log."""
     spark = warehouse.spark
     lake, faulty = Lake(spark, **roots), Lake(spark, **roots)
-    of_bronze, of_silver = ([own for own in faults if own.layer == name] for name in ("bronze", "silver"))
-    faulty.bronze_lines = _FaultyTable(lake.bronze_lines, of_bronze)
-    faulty.silver = _FaultyTable(lake.silver, of_silver)
+    faulty.bronze_lines = _FaultyTable(lake.bronze_lines, "bronze", faults)
+    faulty.silver = _FaultyTable(lake.silver, "silver", faults)
     step = max(1, len(lake.bronze.days()))
 
     def start(view: Lake) -> RunLog:

@@ -39,7 +39,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
         lambda: stored(_edits(lake.bronze_lines.read(), erased)),
         lambda: stored(_edits(lake.quarantine.read(), erased)),
     )
-    counts = (F.sum(F.col("copies") * kind.cast("int")) for kind in (~F.col("stays"), F.col("stays")))
+    counts = F.expr("sum(IF(stays, 0, copies))"), F.expr("sum(IF(stays, copies, 0))")
     changed = {day: own for day, *own in edits[0].groupBy("run_date").agg(*counts).collect()}
     days = sorted({*changed, *silver_removed})
     changes = [(day, *changed.get(day, (0, 0)), silver_removed.get(day, 0)) for day in days]
@@ -56,8 +56,9 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
             rewrite.stage("silver", others, orphans)
         rewrite.commit(sorted(set(days) - set(orphans)), days, note={"erased": changes})
 
-    resumed = ((dt.date.fromisoformat(day), *own) for day, *own in rewrite.resumed.get("erased", []))
-    report = small_frame(lake.spark, [*resumed, *changes], CHANGE_COLUMNS)
+    for day, *resumed in rewrite.resumed.get("erased", []):
+        changes.append((dt.date.fromisoformat(day), *resumed))
+    report = small_frame(lake.spark, changes, CHANGE_COLUMNS)
     return report.groupBy("run_date").sum().toDF(*CHANGE_COLUMNS)
 
 

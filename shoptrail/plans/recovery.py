@@ -49,8 +49,8 @@ def _reread(lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
         schema.add(alias, schema[field].dataType)
 
     def renamed(record: Column) -> Column:
-        values = (F.coalesce(record[name], record[aliases.get(name, name)]) for name in EVENT_COLUMNS)
-        return F.struct(*(value.alias(name) for name, value in zip(EVENT_COLUMNS, values)))
+        keys = {name: aliases.get(name, name) for name in EVENT_COLUMNS}.items()
+        return F.struct(*(F.coalesce(record[name], record[key]).alias(name) for name, key in keys))
 
     events = F.filter(F.transform(F.from_json("line", ArrayType(schema)), renamed), has_both_ids)
     return lines.withColumn("events", once(F.coalesce(events, F.array())))

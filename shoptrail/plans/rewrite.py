@@ -45,7 +45,7 @@ class Rewrite:
         self.resumed = self._finish()
 
     def stage(self, layer: str, rows: DataFrame, days: Sequence[dt.date], **layout) -> DataFrame:
-        """Write what ``bronze_lines``, ``silver`` or ``quarantine`` is to hold, and read it back."""
+        """Write what ``bronze_lines``, ``silver`` or ``quarantine`` will hold, and read it back."""
         staged = getattr(self.staging, layer)
         staged.replace(rows, days, **{"clustered": True, **layout})
         return staged.read(days)

@@ -45,7 +45,8 @@ def numbered_lines(lake: Lake, days: Sequence[dt.date]) -> DataFrame:
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
     before = sum_before("lines", Window.partitionBy("run_date", "file").orderBy("split"))
     shifts = stored(sizes.select(*split, (before + 1 - F.col("first")).alias("shift")))
-    return lines.join(shifts, split).selectExpr("run_date", "file", "line", "place + shift AS line_id")
+    numbered = lines.join(shifts, split).withColumn("line_id", F.col("place") + F.col("shift"))
+    return numbered.select("run_date", "file", "line_id", "line")
 
 
 def quarantine(lake: Lake, lines: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import to_cents
 from shoptrail.operators.ranking import with_totals_before
+from shoptrail.sources.scratch import stored
 
 BASELINE_DATES = 28
 ANOMALY_FACTOR = 2
@@ -20,9 +21,9 @@ def category_units(sales: DataFrame) -> DataFrame:
 
     The loaded dates reach each category as one array, whose length the calendar bounds.
     """
-    sold = sales.groupBy("category", "date").agg(F.sum("units_sold").alias("units"))
-    loaded_dates = sales.agg(F.collect_set("date")).scalar()
-    categories = sales.select("category").distinct().withColumn("dates", loaded_dates)
+    sold = stored(sales.groupBy("category", "date").agg(F.sum("units_sold").alias("units")))
+    loaded_dates = sold.agg(F.collect_set("date")).scalar()
+    categories = sold.select("category").distinct().withColumn("dates", loaded_dates)
     zeros = categories.select("category", F.explode("dates").alias("date"), F.lit(0).alias("units"))
     return sold.unionByName(zeros).groupBy("date", "category").agg(F.sum("units").alias("units"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import percent, total
@@ -33,11 +33,17 @@ def daily_totals(users: DataFrame, sales: DataFrame, funnel: DataFrame) -> DataF
 
 
 def _calendar_totals(users: DataFrame, sales: DataFrame, funnel: DataFrame) -> DataFrame:
-    """Totals for every date from the earliest to the latest, loaded or not."""
-    rows = _stacked(users, sales, funnel)
-    calendar = rows.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
-    sums = (total(name).alias(name) for name in ("user_rows", *TOTALS))
-    return stack([rows, calendar]).groupBy("date").agg(*sums)
+    """Totals for every date from the earliest to the latest, loaded or not.
+
+    Each loaded date also makes the empty ones up to the next, so the tables are read only once.
+    """
+    names = ("user_rows", *TOTALS)
+    loaded = _stacked(users, sales, funnel).groupBy(F.col("date").alias("loaded"))
+    totals = loaded.agg(*(total(name).alias(name) for name in names))
+    last = F.coalesce(F.lead("loaded").over(Window.orderBy("loaded")) - 1, "loaded")
+    spans = totals.withColumn("dates", F.sequence("loaded", last))
+    days = spans.withColumn("date", F.explode("dates"))
+    return days.selectExpr("date", *(f"IF(date = loaded, {name}, 0) AS {name}" for name in names))
 
 
 def daily_kpis(users: DataFrame, sales: DataFrame, funnel: DataFrame) -> DataFrame:

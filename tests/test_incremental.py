@@ -34,7 +34,8 @@ def test_an_interrupted_merge_counts_once(spark, warehouse, monkeypatch, owner,
 
 
 def test_an_increment_writes_only_its_own_users(spark, tmp_path):
-    events = bronze(spark, [*(event(user_id=f"u{n}") for n in range(50)), event(on=day(1), user_id="u7")])
+    first_day = [event(user_id=f"u{n}") for n in range(50)]
+    events = bronze(spark, [*first_day, event(on=day(1), user_id="u7")])
     totals = UserTotals(spark, str(tmp_path))
     totals.apply(events, [DAY])
     before = data_files(tmp_path)

@@ -7,7 +7,18 @@ from shoptrail.plans.erasure import erase_users
 from shoptrail.plans.recovery import replay_quarantine
 from shoptrail.plans.transform import transform
 from shoptrail.quality import lines
-from tests.support import DAY, data_files, day, deliver, event, fail_once, frame, gold_rows, line, rows
+from tests.support import (
+    DAY,
+    data_files,
+    day,
+    deliver,
+    event,
+    fail_once,
+    frame,
+    gold_rows,
+    line,
+    rows,
+)
 
 STOPS = {
     "while staging": (rewrite.Rewrite, "stage", True),

@@ -62,7 +62,8 @@ def test_buyers_with_equal_cents_get_equal_scores(check):
 
 
 def test_price_periods_span_gaps_and_a_returning_price_starts_anew(check):
-    seen = [(0, 5.0), (0, 7.0), (3, 5.0), (4, 0.0), (4, math.nan), (5, 9.0), (5, 9.0), (5, 4.0), (6, 5.0)]
+    seen = [(0, 5.0), (0, 7.0), (3, 5.0), (4, 0.0), (4, math.nan)]
+    seen += [(5, 9.0), (5, 9.0), (5, 4.0), (6, 5.0)]
     expected = [
         ("kettle", day(0), day(5), 5.0, 2),
         ("kettle", day(5), day(6), 9.0, 1),
@@ -87,7 +88,8 @@ def test_a_class_ends_exactly_at_its_share(check):
 def test_exactly_twice_or_half_the_median_is_normal(check):
     last = {"twice": 8, "more": 9, "half": 2, "none": 0}
     sales = [(day(2 * n), name, name, 2 + 4 * (n % 2), 1.0) for n in range(28) for name in last]
-    sales += [(day(99), name, name, units, 1.0) for name, units in {**last, "new": 1}.items() if units]
+    sales += [(day(99), name, name, units, 1.0) for name, units in last.items() if units]
+    sales.append((day(99), "new", "new", 1, 1.0))
     expected = [
         (day(99), "twice", 8, 4.0, "normal"),
         (day(99), "more", 9, 4.0, "high"),
@@ -99,7 +101,8 @@ def test_exactly_twice_or_half_the_median_is_normal(check):
 
 
 def test_the_cube_tells_totals_from_null_groups(check):
-    events = [event("purchase", category=None), event("purchase", category=None, device=None, price=None)]
+    purchase = event("purchase", category=None)
+    events = [purchase, {**purchase, "device": None, "price": None}]
     groups = {0: (MONDAY, "unknown"), 2: (MONDAY, None), 4: (None, "unknown"), 6: (None, None)}
     expected = [
         row
@@ -117,13 +120,18 @@ def test_a_redelivery_differs_by_distinct_rows_only(check):
     same, respelt = event(event_id="same", price=math.nan, device=None), event(event_id="respelt")
     old = [same, respelt, event(event_id="gone"), event(event_id=None), event(on=day(1))]
     new = [same, same, {**respelt, "timestamp": "2026-06-19"}, *[event(event_id="new")] * 2]
-    expected = [(DAY, "respelt", "changed", 1, 1), (DAY, "gone", "removed", 1, 0), (DAY, "new", "added", 0, 2)]
+    expected = [
+        (DAY, "respelt", "changed", 1, 1),
+        (DAY, "gone", "removed", 1, 0),
+        (DAY, "new", "added", 0, 2),
+    ]
     check("redelivery_diff", expected, bronze_events=old, bronze_redelivered=new)
 
 
 def test_only_top_level_keys_of_whole_objects_drift(check):
     objects = ['{"price": null}', '{"pr\\u0069ce": 1, "Price": {"device": 1}}', "{}", "{}"]
-    lines = [(at, DAY, text) for at, text in enumerate([*objects, '[{"a": 1}]', '{"b": 1', "7", ""])]
+    others = ['[{"a": 1}]', '{"b": 1', "7", ""]
+    lines = [(at, DAY, text) for at, text in enumerate(objects + others)]
     expected = [(DAY, "price", 2, 50.0, True), (DAY, "Price", 1, 25.0, False)]
     check("bronze_schema_drift", expected, bronze_lines=lines)
 
