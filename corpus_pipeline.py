@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import bpe, decontamination, jaccard, quality, secrets
-from shoptrail.llm.tables import read_table
+from shoptrail.llm.tables import COLUMNS, read_for_all_cores, read_table
 from shoptrail.session import prepare
 from shoptrail.sources.scratch import stored
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def _documents(docs: DataFrame) -> DataFrame:
     """Only the columns of documents, so that no further column can clash with a stage's own."""
     prepare(docs.sparkSession)
-    return docs.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns))
+    return docs.select(*(name for name in COLUMNS["documents"] if name in docs.columns))
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +39,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked. Those without any are left as they are."""
+    masked = secrets.mask_secrets(_documents(docs))
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return _documents(secrets.mask_secrets(_documents(docs)).withColumn("n_chars", length))
+    return _documents(masked.withColumn("n_chars", length) if "n_chars" in docs.columns else masked)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs

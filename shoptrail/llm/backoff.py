@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import bounds_of, map_pieces, ranges, sums_between
+from shoptrail.llm.batches import bounds_of, ddl_of, map_pieces, ranges, sums_between
 from shoptrail.llm.steps import freeing_shuffles
 from shoptrail.llm.tally import with_corpus_totals
 from shoptrail.llm.words import Words, extended
@@ -40,7 +40,7 @@ class Model:
         return (count + 1) / (self.train_tokens + self.vocabulary + 1)
 
 
-def score_texts(docs: DataFrame, train: Column, order: int = 2, prior: float = 2_000.0) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, order: int = 2, prior: float = 2_000) -> DataFrame:
     """Learn from the rows where ``train`` is true, and score every whole ``text``.
 
     Tokens are the words, with A to Z in lower case, and one end. Each row gives ``doc_id``,
@@ -57,7 +57,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, prior: float = 2
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("trained"))
     model = Model(order, prior, *_token_totals(rows.where("trained").select("text")))
     ddl = (
-        f"doc_id {dict(rows.dtypes)['doc_id']}, trained boolean, n_tokens long, n_known long, "
+        f"{ddl_of(rows, 'doc_id', 'trained')}, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double"
     )
     return with_corpus_totals(rows, partial(_Block, model), ddl)
@@ -172,11 +172,11 @@ class _Block:
             target[grams] = np.where(is_state, grams, target[suffix])
             below[at] = grams
 
-        seen = np.flatnonzero(totals)
+        seen, unknown_word = np.flatnonzero(totals), self.model.word_chance(0)
         return Automaton(
             arcs=pd.Index(source[seen] * root + label[seen]),
             arc_weights=np.log10(chance[seen]),
             arc_targets=target[seen],
-            failure_weights=np.log10(np.append(prior / (totals + prior), self.model.word_chance(0))),
+            failure_weights=np.log10(np.append(prior / (totals + prior), unknown_word)),
             failure_targets=shorter,
         )

@@ -44,6 +44,11 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def ddl_of(rows: DataFrame, *names: str) -> str:
+    """Columns that pass through, with whatever types they have."""
+    return ", ".join(" ".join(column) for column in rows.select(*names).dtypes)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

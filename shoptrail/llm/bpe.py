@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shoptrail.llm.batches import bounds_of, bytes_of, map_pieces, packed, ranges, unpacked
+from shoptrail.llm.batches import bounds_of, bytes_of, ddl_of, map_pieces, packed, ranges, unpacked
 from shoptrail.llm.speculative import SpeculativeBpe
 from shoptrail.llm.vocabulary import ENCODING_PIECE_BYTES, ID_TYPE, ChunkedEncoder, share_tokenizer
 
@@ -60,7 +60,7 @@ def _coded(rows: DataFrame, column: str, work, ddl: str, tokenizer_path: str | N
     return map_pieces(
         rows,
         lambda piece: [piece["doc_id"], *work(_codec(tokenizer.value), piece[column])],
-        f"doc_id {dict(rows.dtypes)['doc_id']}, {ddl}",
+        f"{ddl_of(rows, 'doc_id')}, {ddl}",
         column,
         ENCODING_PIECE_BYTES,
     )
@@ -83,7 +83,7 @@ class Codec:
         self._split_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
         byte_of = _byte_of_symbol()
-        spelt = {number: token.translate(byte_of).encode("latin-1") for token, number in vocab.items()}
+        spelt = {vocab[token]: token.translate(byte_of).encode("latin-1") for token in vocab}
         spelt |= {number: token.encode() for token, number in self._specials.items()}
         self._spellings = pa.array(map(spelt.get, range(max(spelt) + 2)), pa.large_binary())
 

@@ -55,7 +55,8 @@ class ChatTemplate:
 
         def turn(fields: Column) -> Column:
             role = fields[0].substr(F.lit(len(self.turn_start) + 1), F.length(fields[0]))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(fields[1]).alias("text"))
+            role, text = map(self.unescape, (role, fields[1]))
+            return F.struct(role.alias("role"), text.alias("text"))
 
         turns = F.array_remove(F.split(formatted, re.escape(self.turn_end)), "")
         return F.transform(turns, lambda own: let(F.split(own, re.escape(self.text_start)), turn))

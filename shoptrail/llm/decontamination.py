@@ -16,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import lists, map_pieces
+from shoptrail.llm.batches import ddl_of, lists, map_pieces
 from shoptrail.llm.expressions import matches
-from shoptrail.llm.steps import fingerprint, freeing_shuffles, without
+from shoptrail.llm.steps import fingerprint, freeing_shuffles, join_summary, without
 from shoptrail.llm.words import SPACE_OR_PUNCTUATION, Words
 from shoptrail.sources.scratch import stored
 
@@ -59,7 +59,8 @@ def find_contamination(
         hits = stored(_words_hit(found).join(_items_hit(found, windows), "fingerprint"))
 
     n_hit = F.zeroifnull("n_hit").cast("long")
-    return probed.join(hits, "fingerprint", "left").select(
+    row_bytes = 8 * F.size("item_ids")
+    return join_summary(probed, hits, ["fingerprint"], "copies", "left", row_bytes).select(
         "doc_id",
         "fingerprint",
         "n_words",
@@ -76,7 +77,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """A bit set of bounded size that keeps nearly all shingles without a partner out of the join."""
+    """A bit set of bounded size that keeps most shingles without a partner out of the join."""
 
     bits: np.ndarray
     shingle_sizes: tuple[int, ...]
@@ -129,7 +130,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         )
 
     items = benchmark.select("item_id", "text", _words("text").alias("words"))
-    ddl = ", ".join(" ".join(column) for column in items.dtypes) + ", shingles array<long>"
+    ddl = f"{ddl_of(items, '*')}, shingles array<long>"
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     return (
         map_pieces(items.where(F.size("words") > 0), hashed, ddl)
@@ -162,7 +163,7 @@ def _prefixes(windows: DataFrame, docs: DataFrame) -> DataFrame:
         .groupBy("window", "length", "shingle_size")
         .agg(F.min(F.struct(F.zeroifnull("n").alias("n"), "shingle", "offset")).alias("rarest"))
         .where("rarest.n > 0")
-        .select("window", "length", "shingle_size", "rarest.shingle", "rarest.offset")
+        .select("window", "length", "shingle_size", "rarest.*")
     )
 
 
@@ -183,7 +184,7 @@ def _probe(docs: DataFrame, sieve: Broadcast, window_words: int) -> DataFrame:
 
     rows = docs.select("doc_id", "text", fingerprint().alias("fingerprint"))
     ddl = (
-        f"doc_id {dict(rows.dtypes)['doc_id']}, fingerprint binary, n_words long, "
+        f"{ddl_of(rows, 'doc_id')}, fingerprint binary, n_words long, "
         "probes array<struct<shingle long, position long, first long, around binary>>"
     )
     return map_pieces(rows, probes, ddl)
@@ -191,18 +192,18 @@ def _probe(docs: DataFrame, sieve: Broadcast, window_words: int) -> DataFrame:
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Every occurrence of a ``window`` in a text, from word ``start`` to before ``end``."""
-    texts = probed.where(F.size("probes") > 0).dropDuplicates(["fingerprint"])
+    texts = probed.where(F.size("probes") > 0).groupBy("fingerprint", "n_words")
+    probes = texts.agg(F.count("*").alias("copies"), F.inline(F.first("probes")))
     start = F.col("position") - F.col("offset")
     end = start + F.col("length")
-    fits = (F.col("length") <= F.col("n_words")) & (start >= F.col("first"))
-    there = F.slice(
-        matches(F.col("around").cast("string"), WORD), start - F.col("first") + 1, F.col("length")
-    )
+    long_enough = F.col("n_words") >= F.col("length")
+    in_place = (start >= F.col("first")) & (end <= F.col("n_words"))
+    around = matches(F.col("around").cast("string"), WORD)
+    there = F.array_join(F.slice(around, start - F.col("first") + 1, F.col("length")), " ")
     return (
-        texts.select("fingerprint", "n_words", F.inline("probes"))
-        .join(prefixes, "shingle")
-        .where(F.when(fits & (end <= F.col("n_words")), F.array_join(there, " ") == F.col("window")))
-        .select("fingerprint", "window", start.alias("start"), end.alias("end"))
+        join_summary(probes, prefixes, ["shingle"], "n", row_bytes=F.octet_length("window"))
+        .where(F.when(long_enough & in_place, there == F.col("window")))
+        .select("fingerprint", "copies", "window", start.alias("start"), end.alias("end"))
     )
 
 
@@ -211,9 +212,11 @@ def _words_hit(found: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("fingerprint").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     new = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
-    return found.withColumn("new", new).groupBy("fingerprint").agg(F.sum("new").alias("n_hit"))
+    texts = found.withColumn("new", new).groupBy("fingerprint", "copies")
+    return texts.agg(F.sum("new").alias("n_hit"))
 
 
 def _items_hit(found: DataFrame, windows: DataFrame) -> DataFrame:
     pairs = found.select("fingerprint", "window").distinct().join(windows, "window")
-    return pairs.groupBy("fingerprint").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    item_ids = F.sort_array(F.collect_set("item_id"))
+    return pairs.groupBy("fingerprint").agg(item_ids.alias("item_ids"))

@@ -1,13 +1,7 @@
 """An exact Jaccard self-join on word shingles, reported as groups of linked documents.
 
-Exact copies are collapsed first. Each distinct text gets PartEnum signatures, and only texts in the
-same bucket, that is with the same signature in their prefixes, can link. A bucket is never expanded
-into its pairs. Its texts are dealt into tiles of bounded size and verified in two passes:
-
-1. Tiles of a family of texts are searched in a chain. That joins up even a huge group of near copies
-   with work in proportion to its size.
-2. Where a bucket still spans several components, the tiles with a text outside its main component
-   meet all of its other tiles. So no link is lost.
+Exact copies are collapsed first. Each distinct text gets PartEnum signatures, which are counted
+over the whole corpus to keep only its rarest. Texts that share one of these are then verified.
 """
 
 from __future__ import annotations
@@ -21,79 +15,68 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm import batches
+from shoptrail.llm import batches, tiles
 from shoptrail.llm.partenum import Signatures, Similarity
-from shoptrail.llm.steps import broadcast_if_small, fingerprint, freeing_shuffles, without
+from shoptrail.llm.steps import fingerprint, freeing_shuffles, join_summary, only, without
 from shoptrail.llm.tally import with_corpus_totals
-from shoptrail.operators.components import connected_components
-from shoptrail.operators.graphs import followed_by
 from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import stored
 
-TILE_SHINGLES = 100_000
-
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that chains of similar whole texts connect.
 
-    Each row gives ``doc_id``, ``fingerprint``, ``n_shingles`` and ``component_id``, the smallest id
-    in its group. A to Z count as lower case, a text of too few words is a single shingle, and
-    shingles are told apart by 64-bit hashes. A similarity of exactly the threshold links.
+    Each row gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group), its
+    text's ``fingerprint``, and whether it ``leads`` the group. A to Z count as lower case, a text
+    of too few words is a single shingle, and shingles are told apart by 64-bit hashes. A similarity
+    of exactly the threshold links.
 
     A null text or one without words links with nothing, not even its like. Repeated rows stay, and
-    rows link by their texts alone, whatever their ids. A null id links too but names no group, so
-    a group of only such rows has a null id. An empty table gives an empty one. Further columns are
-    ignored.
+    rows link by their texts alone, whatever their ids. A null id counts as the largest, and of
+    texts that tie in their id the lowest fingerprint leads. An empty table gives an empty one.
+    Further columns are ignored.
     """
     with freeing_shuffles(docs.sparkSession):
         keys = stored(docs.select("doc_id", fingerprint().alias("fingerprint")))
-        copies = keys.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-        )
-        copies = stored(copies)
-        later = salted_join(keys, copies, ["fingerprint"], "copies").where("NOT doc_id <=> first_id")
-        sets = stored(_prefixed_sets(without(docs.select("doc_id", "text"), later), similarity))
+        per_text = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        copies = stored(keys.groupBy("fingerprint").agg(*per_text))
+        copied = join_summary(keys, copies.where("copies > 1"), ["fingerprint"], "copies")
+        distinct = without(docs.select("doc_id", "text"), copied.where("NOT doc_id <=> first_id"))
+        sets = stored(_prefixed_sets(distinct, similarity))
 
-        labels = _components(sets.where(F.size("prefix") > 0), similarity)
+        labels = tiles.components(sets.where(F.size("prefix") > 0), similarity)
         texts = stored(
             sets.select("node", "fingerprint", "n_shingles")
             .join(labels, "node", "left")
-            .withColumn("label", F.coalesce("label", "node"))
             .join(copies, "fingerprint")
         )
-        names = stored(texts.groupBy("label").agg(F.min("first_id").alias("name")))
-        texts = stored(texts.join(names, "label"))
-
-    component = F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("doc_id"))
-    return salted_join(keys, texts, ["fingerprint"], "copies").select(
-        "doc_id", "fingerprint", "n_shingles", component.alias("component_id")
+        rank = F.struct(F.isnull("first_id").alias("has_no_id"), "first_id", "fingerprint")
+        leaders = texts.where("label IS NOT NULL").groupBy("label")
+        leaders = stored(leaders.agg(F.min(rank).alias("leader"), F.count("*").alias("size")))
+        texts = texts.withColumn("label", F.coalesce("label", "node"))
+        texts = join_summary(texts, leaders, ["label"], "size", "left")
+        texts = stored(texts.withColumn("leader", F.coalesce("leader", rank)))
+
+    return salted_join(keys, texts, ["fingerprint"], "copies").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "IF(n_shingles > 0, leader.first_id, doc_id) AS component_id",
+        "fingerprint",
+        "n_shingles = 0 OR doc_id <=> component_id AND fingerprint = leader.fingerprint AS leads",
     )
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row, with all its columns, of each group of ``similar_groups``.
+    """Keep the leader of each group of ``similar_groups``, with all its columns.
 
-    That is the row with the smallest id. Among rows that share it, the one with the lowest hash
-    stays. Texts without words are in no group and all stay, as does each distinct text of a group
-    that has only null ids.
+    A leader whose id and text are repeated stays once. Texts without words all stay.
     """
-    groups = stored(similar_groups(docs, similarity).where("n_shingles > 0"))
-    is_first = F.expr("doc_id <=> component_id")
-    ties = groups.where(is_first).groupBy("doc_id").count().where("count > 1")
-    ties = stored(ties.select(F.col("doc_id").alias("tied_id")))
-    if ties.isEmpty():
-        return without(docs, groups.where(~is_first))
-
-    tied = groups.where(is_first).join(ties, F.expr("doc_id <=> tied_id"), "left_semi")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", fingerprint().alias("fingerprint"))
-    same = F.expr("own.doc_id <=> tied.doc_id AND own.fingerprint = tied.fingerprint")
-    one_each = (
-        rows.alias("own")
-        .join(tied.alias("tied"), same, "left_semi")
-        .groupBy("doc_id", "fingerprint")
-        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    )
-    return without(docs, groups.where(~is_first).union(tied)).union(one_each.select("row.*"))
+    groups = similar_groups(docs, similarity).where("n_shingles > 0")
+    keys = stored(groups.groupBy("doc_id", "fingerprint", "leads").count())
+    kept, repeated = without(docs, keys.where("NOT leads OR count > 1")), keys.where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only(docs, repeated.where("leads")).dropDuplicates(["doc_id", "text"]))
 
 
 class _Block:
@@ -125,151 +108,3 @@ def _prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         key_type=np.uint32,
     )
     return sets.withColumn("node", F.monotonically_increasing_id())
-
-
-def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``label`` of each ``node`` that shares a bucket with another."""
-    sizes = sets.select("node", "n_shingles")
-    members = sets.select("node", F.explode("prefix").alias("bucket"))
-    alone = sizes.withColumn("label", F.col("node"))
-    tiles = _tiles(members, alone.withColumn("is_outsider", F.lit(False)))
-
-    number = F.col("tile.number")
-    chained = F.explode(F.sequence(F.greatest(number - 1, F.lit(0)), number))
-    searches = tiles.withColumn("link", chained).select(
-        F.struct("tile.family", "link").alias("search"), "node", "label", F.col("node").alias("side")
-    )
-    labels = followed_by(tiles.select("node", "label"), _verified(searches, sets, similarity))
-    nodes = stored(labels.join(tiles.select("node", "tile", "n_shingles"), "node"))
-
-    undecided = stored(_undecided(members.join(broadcast_if_small(nodes), "node")))
-    labels = nodes.select("node", "label")
-    if undecided.isEmpty():
-        return labels
-    outsiders = undecided.groupBy("node").agg(F.max("is_outsider").alias("is_outsider"))
-    tiles = _tiles(undecided, nodes.drop("tile").join(outsiders, "node"))
-    return followed_by(labels, _verified(_remaining_searches(undecided, tiles), sets, similarity))
-
-
-def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Deal the nodes that share a bucket into tiles, so that those with common buckets lie close.
-
-    A node points to the first node of its buckets, and its family is where that one points.
-    """
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    firsts = stored(firsts.where("size > 1"))
-    pointers = salted_join(members, firsts, ["bucket"], "size").groupBy("node")
-    pointers = stored(pointers.agg(F.min("first").alias("label")))
-    families = followed_by(pointers, pointers).withColumnRenamed("label", "family")
-    nodes = stored(nodes.join(families, "node"))
-
-    tile_count = F.ceil(F.sum("n_shingles") / TILE_SHINGLES)
-    counts = nodes.groupBy("family", "is_outsider").agg(
-        F.least(tile_count, F.ceil(F.count("*") / 4)).alias("tiles")
-    )
-    number = F.pmod(F.xxhash64("node"), "tiles").alias("number")
-    tiled = nodes.join(stored(counts), ["family", "is_outsider"])
-    tile = F.struct("family", "is_outsider", number).alias("tile")
-    return stored(tiled.select("node", "label", "n_shingles", tile))
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components and were not searched as one.
-
-    A member ``is_outsider`` unless it is in the bucket's largest component.
-    """
-    components = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"),
-        F.min(F.xxhash64("tile")).alias("low"),
-        F.max(F.xxhash64("tile")).alias("high"),
-    )
-    buckets = (
-        components.groupBy("bucket")
-        .agg(
-            F.max_by("label", "size").alias("main"),
-            F.sum("size").alias("size"),
-            ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
-        )
-        .where("is_open")
-    )
-    return salted_join(members, stored(buckets), ["bucket"], "size").select(
-        "bucket", "node", (F.col("label") != F.col("main")).alias("is_outsider")
-    )
-
-
-def _remaining_searches(undecided: DataFrame, tiles: DataFrame) -> DataFrame:
-    """One search for each two tiles that share a bucket in which one of them has an outsider."""
-    tiles = tiles.withColumn("tile", F.xxhash64("tile"))
-    present = undecided.join(broadcast_if_small(tiles.select("node", "tile")), "node")
-    present = stored(present.groupBy("bucket", "tile").agg(F.max("is_outsider").alias("probes")))
-    probing = present.where("probes").select("bucket", F.col("tile").alias("other"))
-    pairs = present.join(probing, "bucket").select(
-        F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-    )
-    both = F.explode(F.array_distinct(F.array("low", "high")))
-    side = F.when(F.col("low") == F.col("high"), F.col("node")).otherwise(F.col("tile"))
-    return (
-        stored(pairs.distinct().withColumn("tile", both))
-        .join(tiles, "tile")
-        .select(F.struct("low", "high").alias("search"), "node", "label", side.alias("side"))
-    )
-
-
-def _verified(searches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Run the searches, and give each ``label`` that they link, as ``node``, its new ``label``."""
-    ddl = "source long, target long"
-    schema = batches.arrow_schema(ddl)
-
-    def search(rows: pa.Table) -> pa.Table:
-        return batches.table_of(_spanning_links(batches.as_batch(rows), similarity), schema)
-
-    # Should two searches share a hash, they only compare more.
-    searches = stored(searches.withColumn("search", F.xxhash64("search")))
-    texts = sets.select("node", "prefix", "text").join(broadcast_if_small(searches), "node")
-    return connected_components(texts.groupBy("search").applyInArrow(search, ddl))
-
-
-class _Overlaps:
-    """Counts what one set has in common with each of several others."""
-
-    def __init__(self, elements: np.ndarray, bounds: np.ndarray) -> None:
-        self.codes, distinct = pd.factorize(elements)
-        self.bounds, self.sizes = bounds, np.diff(bounds)
-        self.marks = np.zeros(len(distinct), bool)
-
-    def between(self, one: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self.codes[self.bounds[one] : self.bounds[one + 1]], self.sizes[others]
-        self.marks[own] = True
-        shared = self.marks[self.codes[batches.ranges(self.bounds[others], sizes)]]
-        self.marks[own] = False
-        return batches.sums_between(shared, batches.bounds_of(sizes))
-
-
-def _spanning_links(rows: pa.RecordBatch, similarity: Similarity) -> list[np.ndarray]:
-    """Links between labels that connect all that the similar pairs of different sides connect.
-
-    The search spreads from each text to those not yet reached, and compares the shingles only of
-    texts that fit in size and share a bucket.
-    """
-    labels, sides = rows["label"].to_numpy(), rows["side"].to_numpy()
-    shingles = _Overlaps(*similarity.sets_of(rows["text"]))
-    prefix_bounds = batches.bounds_of(rows["prefix"].value_lengths().to_numpy())
-    buckets = _Overlaps(rows["prefix"].flatten().to_numpy(), prefix_bounds)
-    sizes = shingles.sizes
-
-    reached_from, waiting = labels.copy(), np.ones(len(rows), bool)
-    for start in range(len(rows)):
-        frontier = np.flatnonzero(waiting & (labels == labels[start])).tolist()
-        waiting[frontier] = False
-        while frontier and waiting.any():
-            one = frontier.pop()
-            fit = similarity.links(np.minimum(sizes, sizes[one]), sizes[one], sizes)
-            others = np.flatnonzero(waiting & fit & (sides != sides[one]))
-            others = others[buckets.between(one, others) > 0]
-            similar = similarity.links(shingles.between(one, others), sizes[one], sizes[others])
-            if similar.any():
-                reached = np.flatnonzero(np.isin(labels, labels[others[similar]]))
-                waiting[reached], reached_from[reached] = False, labels[start]
-                frontier += reached.tolist()
-    moved = reached_from != labels
-    return [labels[moved], reached_from[moved]]

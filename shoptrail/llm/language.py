@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import as_binary, lists, map_pieces
+from shoptrail.llm.batches import as_binary, ddl_of, lists, map_pieces
 
 DIMENSIONS = 2_048
 MAX_LANGUAGES = 1_000
@@ -82,7 +82,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
         return [piece["doc_id"], names[best], cosines.max(axis=1, initial=0).round(12)]
 
     rows = docs.select("doc_id", "text")
-    ddl = f"doc_id {dict(rows.dtypes)['doc_id']}, lang_pred string, score double"
+    ddl = f"{ddl_of(rows, 'doc_id')}, lang_pred string, score double"
     return map_pieces(rows, nearest, ddl)
 
 

@@ -30,7 +30,7 @@ GROUPS_PER_DIFFERENCE = 0.675
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts link if their sets of shingles have a Jaccard similarity of ``percent`` or more."""
 
     shingle_words: int = 5
     percent: int = 75
@@ -82,7 +82,8 @@ class Signatures:
         """
         unique = (frequencies == 1).reshape(-1, CELLS_PER_GROUP).sum(axis=1)
         spent = np.sign(unique) + (unique == CELLS_PER_GROUP)
-        entries = np.flatnonzero(sums_between(spent, self._bounds // CELLS_PER_GROUP) <= self._allowed)
+        sure_differences = sums_between(spent, self._bounds // CELLS_PER_GROUP)
+        entries = np.flatnonzero(sure_differences <= self._allowed)
 
         cells = np.diff(self._bounds)[entries]
         at, entry = ranges(self._bounds[entries], cells), np.repeat(entries, cells)

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to its whole table, with a result that can be checked at a glance."""
+"""Each corpus operator applied to its whole table, with digests in place of large results."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from shoptrail.llm import (
     templates,
     token_files,
 )
-from shoptrail.llm.tables import read_table
+from shoptrail.llm.tables import read_for_all_cores, read_table
 from shoptrail.sources.scratch import new_folder
 
 
@@ -27,7 +27,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, the rules that it breaks, and whether it is kept."""
-    judged = quality.apply_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = quality.apply_rules(read_for_all_cores(spark, data_dir, "documents"))
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -39,7 +39,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learnt from four fifths of the documents."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    docs, held_out = read_for_all_cores(spark, data_dir, "documents"), _in_fold(0, 5)
     found = language.identify_languages(docs, language.learn_prototypes(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -64,12 +64,12 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text."""
-    return templates.extract_main_text(read_table(spark, data_dir, "pages"))
+    return templates.extract_main_text(read_for_all_cores(spark, data_dir, "pages"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    return bpe.round_trip(read_table(spark, data_dir, "documents")).select(
+    return bpe.round_trip(read_for_all_cores(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -90,7 +90,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     known = [shape.kind for shape in secrets.KNOWN_SHAPES]
-    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secrets.find_secrets(read_for_all_cores(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
@@ -100,7 +100,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of exact and near copies."""
-    return jaccard.similar_groups(read_table(spark, data_dir, "documents")).drop("fingerprint")
+    groups = jaccard.similar_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +70,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     Places count code points, the end is exclusive, and spans are ordered by start and then as in
     ``KINDS``. Known shapes are always reported, and may overlap. A random-looking string is added
-    unless a known shape already covers it.
+    unless a known shape has just that span.
 
     Rows are scanned one by one, without a shuffle, so repeated rows stay and an empty table gives
     an empty one. A null or empty text has no secrets. Other columns pass through, null or not,
@@ -81,7 +80,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     def with_random(known: Column) -> Column:
         random = _discoveries(_located(text, ENCODED_RUN), false_discovery_rate)
-        return _in_order(F.concat(known, let(random, lambda found: _uncovered(found, known))))
+        return _in_order(F.concat(known, _new_spans(random, known)))
 
     spans = let(F.concat(*(_located(text, shape) for shape in KNOWN_SHAPES)), with_random)
     return with_fields(docs, F.struct(spans.alias("secrets")))
@@ -107,6 +106,11 @@ def mask_secrets(
     return find_secrets(docs, false_discovery_rate).withColumn("text", masked)
 
 
+def _span(shape: Shape, start: Column, end: Column, value: Column) -> Column:
+    rank = F.lit(KINDS.index(shape.kind)).alias("rank")
+    return F.struct(start.alias("start"), rank, end.alias("end"), value.alias("value"))
+
+
 def _located(text: Column, shape: Shape) -> Column:
     """A shape's secrets with their places, from the lengths of its matches and of the gaps."""
 
@@ -119,12 +123,7 @@ def _located(text: Column, shape: Shape) -> Column:
         spans = F.zip_with(
             values,
             running_sums(steps),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"),
-                F.lit(KINDS.index(shape.kind)).alias("rank"),
-                end.alias("end"),
-                value.alias("value"),
-            ),
+            lambda value, end: _span(shape, end - F.length(value), end, value),
         )
         long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= shape.min_chars)
         return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
@@ -132,11 +131,15 @@ def _located(text: Column, shape: Shape) -> Column:
     return let(matches(text, shape.pattern, shape.group), place)
 
 
-def _uncovered(found: Column, known: Column) -> Column:
-    def covered(span: Column) -> Column:
-        return F.exists(known, lambda by: (by["start"] <= span["start"]) & (by["end"] >= span["end"]))
+def _new_spans(found: Column, known: Column) -> Column:
+    def places(spans: Column) -> Column:
+        return F.transform(spans, lambda own: own["start"] * (1 << 32) + own["end"])
+
+    def span(place: Column) -> Column:
+        start, end = F.shiftright(place, 32).cast("int"), (place % (1 << 32)).cast("int")
+        return _span(ENCODED_RUN, start, end, F.lit(""))
 
-    return F.filter(found, lambda span: ~covered(span))
+    return F.transform(F.array_except(places(found), places(known)), span)
 
 
 def _in_order(spans: Column) -> Column:
@@ -218,7 +221,7 @@ def _alphabet(value: Column) -> Column:
         )
 
     fitting = (F.when(value.rlike(f"^{form}$"), described(sizes)) for form, sizes in ENCODINGS)
-    return reduce(F.coalesce, fitting)
+    return F.coalesce(*fitting)
 
 
 def _uniformity(codes: Column, alphabet: Column) -> Column:

@@ -82,7 +82,8 @@ class Template:
                 weights[value.path] += prose_chars(value)
             slot = main_slot(weights)
 
-        inside = [at for at, own in enumerate(values) if own.path.startswith(slot) and _is_text(own)]
+        values = list(filter(_is_text, values))
+        inside = [at for at, own in enumerate(values) if own.path.startswith(slot)]
         headlines = [at for at, own in enumerate(values) if _tag(own.path) == "h1"]
         if inside and not set(headlines) & set(inside):
             inside[:0] = [at for at in headlines if at < inside[0]][-1:]
@@ -119,8 +120,10 @@ def main_slot(prose: Mapping[str, int]) -> str:
 @lru_cache(maxsize=16_384)
 def is_furniture(path: str) -> bool:
     """Whether markup says that a path is no part of an article. Its header's heading is one."""
-    in_article = False
-    for tag, *names in steps_of(path):
+    steps, in_article = steps_of(path), False
+    # Whatever wraps the main element, even a form, is the page's frame.
+    frame = next((depth for depth, step in enumerate(steps) if step[0] == "main"), 0)
+    for tag, *names in steps[frame:]:
         described = (set(name.split("-")) for name in names)
         words = set().union(*(own for own in described if not own & LAYOUT_NAMES))
         in_article |= bool({tag, *words} & {"article", "main", "post", "entry"})

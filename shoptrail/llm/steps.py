@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.expressions import or_empty
+from shoptrail.operators.skew import salted_join
 from shoptrail.session import overriding
 from shoptrail.sources.scratch import stored
 
@@ -25,19 +26,45 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 0) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast only if it is within a fixed bound."""
+def _is_small(rows: DataFrame, row_bytes: Column | int) -> bool:
     size = rows.agg(F.sum(F.lit(row_bytes) + ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return size <= MAX_BROADCAST_BYTES
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if it is measured to be within a bound."""
+    return F.broadcast(rows) if _is_small(rows, 0) else rows
+
+
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: list[str],
+    size: str,
+    how: str = "inner",
+    row_bytes: Column | int = 0,
+) -> DataFrame:
+    """Join a stored summary: by broadcast within the bound, or else with its hot keys salted."""
+    if _is_small(summary, row_bytes):
+        return rows.join(F.broadcast(summary), key, how)
+    return salted_join(rows, summary, key, size, how)
+
+
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``fingerprint`` are not listed. Null ids match each other.
 
     The id is part of the key, so a large group of copies is no hot key.
     """
-    keys = stored(unwanted.select("doc_id", "fingerprint"))
-    listed = broadcast_if_small(keys).alias("listed")
+    return _matched(docs, listed, "left_anti")
+
+
+def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents that ``without`` leaves out."""
+    return _matched(docs, listed, "left_semi")
+
+
+def _matched(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(stored(listed.select("doc_id", "fingerprint"))).alias("listed")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", fingerprint().alias("fingerprint"))
     same = F.expr("own.doc_id <=> listed.doc_id AND own.fingerprint = listed.fingerprint")
-    return keyed.alias("own").join(listed, same, "left_anti").select("row.*")
+    return keyed.alias("own").join(keys, same, how).select("row.*")

@@ -7,16 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.session import prepare
 from shoptrail.sources import files
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "benchmark": ("item_id", "text"),
+    "pages": ("page_id", "url", "html"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
+TASK_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's documented columns, with the types that they are stored in."""
     prepare(spark)
-    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
-    return spark.read.parquet(files.join(str(data_dir), f"{name}.parquet")).select(*columns)
+    return spark.read.parquet(files.join(str(data_dir), f"{name}.parquet")).select(*COLUMNS[name])
+
+
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for costly work on each row without a shuffle of its own.
+
+    A table of a few small files would leave most cores idle, so only that is dealt out anew.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    is_narrow = size < cores * TASK_BYTES and 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores) if is_narrow else rows

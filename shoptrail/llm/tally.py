@@ -31,7 +31,7 @@ class Block(Protocol):
     weights: np.ndarray | None
 
     def finish(self, key_numbers: np.ndarray, totals: np.ndarray) -> Sequence:
-        """The result's columns. Occurrence ``i`` has the corpus total ``totals[key_numbers[i]]``."""
+        """The result's columns. Occurrence ``i`` has the total ``totals[key_numbers[i]]``."""
 
 
 def with_corpus_totals(

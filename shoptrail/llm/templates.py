@@ -9,6 +9,7 @@ their tokens are its slots. The main text is the slot that holds most of the hos
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import batches
 from shoptrail.llm.expressions import or_empty
-from shoptrail.llm.markup import tokens_of
+from shoptrail.llm.markup import Token, tokens_of
 from shoptrail.llm.slots import Template, key_of, main_slot, prose_chars
-from shoptrail.llm.steps import broadcast_if_small, freeing_shuffles
+from shoptrail.llm.steps import freeing_shuffles, join_summary
 from shoptrail.sources.scratch import stored
 
 MIN_CLASS_TOKENS = 3
@@ -31,7 +32,7 @@ MIN_CLASS_SHARE = 0.2
 
 _OCCURRENCES_DDL = (
     "host string, page long, "
-    "tokens array<struct<token long, element long, path string, n int, first int, chars long>>"
+    "tokens array<struct<token long, element long, path string, first int, n int, chars long>>"
 )
 
 
@@ -49,27 +50,27 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     with freeing_shuffles(pages.sparkSession):
         templates = stored(deduce_templates(pages) if templates is None else templates)
     rows = pages.select("page_id", "url", "html", _host().alias("host"))
-    rows = rows.join(broadcast_if_small(templates, F.octet_length("template")), "host", "left")
+    rows = join_summary(rows, templates, ["host"], "pages", "left", F.octet_length("template"))
 
     def extract(piece: pa.RecordBatch) -> list:
         fitted = zip(map(_parsed, piece["template"].to_pylist()), _pages(piece))
         texts = ["\n".join(template.main_blocks(tokens)) for template, tokens in fitted]
         return [piece["page_id"], piece["url"], texts, list(map(len, texts))]
 
-    ddl = f"page_id {dict(rows.dtypes)['page_id']}, url string, text string, n_chars long"
+    ddl = f"{batches.ddl_of(rows, 'page_id')}, url string, text string, n_chars long"
     return batches.map_pieces(rows, extract, ddl, "html")
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Each ``host`` that has a template, with that ``template`` as JSON."""
-    ddl = "host string, template string"
+    """Each ``host`` that has a template, with its number of ``pages`` and the JSON ``template``."""
+    ddl = "host string, pages long, template string"
     schema = batches.arrow_schema(ddl)
 
     def assemble(key: tuple, classes: pa.Table) -> pa.Table:
         template = _assembled(classes["tokens"].to_pylist())
-        return batches.table_of([[key[0]], [template.to_json()]], schema)
+        return batches.table_of([[value] for value in (*key, template.to_json())], schema)
 
-    return equivalence_classes(pages).groupBy("host").applyInArrow(assemble, ddl)
+    return equivalence_classes(pages).groupBy("host", "pages").applyInArrow(assemble, ddl)
 
 
 def equivalence_classes(pages: DataFrame) -> DataFrame:
@@ -94,9 +95,9 @@ def equivalence_classes(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy(_host().alias("host")).agg(F.count("*").alias("pages"))
     token = F.struct("place", "token", "element", "path", "chars")
     return (
-        vectors.join(broadcast_if_small(stored(sizes), F.octet_length("host")), "host")
+        join_summary(vectors, stored(sizes), ["host"], "pages", row_bytes=F.octet_length("host"))
         .where(F.col("support") >= MIN_CLASS_SHARE * F.col("pages"))
-        .groupBy("host", "support", "vector")
+        .groupBy("host", "pages", "support", "vector")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
     )
 
@@ -105,26 +106,25 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), r"^(?:[\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)", 1))
 
 
-def _pages(piece: pa.RecordBatch):
+def _pages(piece: pa.RecordBatch) -> Iterator[list[Token]]:
     for page in batches.as_binary(piece["html"]).to_pylist():
         yield tokens_of(page.decode(errors="replace"))
 
 
 def _occurrences(piece: pa.RecordBatch) -> list:
-    """Each page's distinct tokens. An element has a path, and the prose that lies directly in it."""
-    pages = []
-    for tokens in _pages(piece):
-        found: dict[int, list] = {}
-        for place, token in enumerate(tokens):
-            key, element = key_of(token.path, token.text), key_of(token.path)
-            own = found.setdefault(key, [key, element, None if token.text else token.path, 0, place, 0])
-            own[3] += 1
-            if token.text and element in found:
-                chars = prose_chars(token)
-                own[5] += chars
-                found[element][5] += chars
-        pages.append(list(map(tuple, found.values())))
-    return [piece["host"], piece["page"], pages]
+    return [piece["host"], piece["page"], list(map(_distinct_tokens, _pages(piece)))]
+
+
+def _distinct_tokens(tokens: list[Token]) -> list[tuple]:
+    """Only an element has a path, and its prose is that of the blocks directly in it."""
+    counts, chars, firsts = Counter(), Counter(), {}
+    for place, token in enumerate(tokens):
+        key, element = key_of(token.path, token.text), key_of(token.path)
+        firsts.setdefault(key, (element, None if token.text else token.path, place))
+        counts[key] += 1
+        if token.text:
+            chars.update(dict.fromkeys((key, element), prose_chars(token)))
+    return [(key, *first, counts[key], chars[key]) for key, first in firsts.items()]
 
 
 def _assembled(classes: list[list[dict]]) -> Template:

@@ -49,9 +49,9 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole ``text`` into a new folder by ascending ``doc_id``. Returns the manifest.
 
-    Each range of ids becomes one shard, written by its task. A shard's name is new with every
-    attempt and only committed attempts enter the manifest, so a lost executor does no harm. The
-    folder must be one that PyArrow reaches from the executors. An existing manifest is an error.
+    Each shuffle partition is a range of ids, which its task writes as one shard. A shard's name is
+    new with every attempt and only committed attempts enter the manifest, so a lost executor does
+    no harm. PyArrow must reach the folder from the executors. An existing manifest is an error.
 
     A null text is empty and so is just an end id. Null ids come last, equal ids go by their texts'
     hashes, and repeated rows are written each time. An empty table gives a manifest without shards.
@@ -180,7 +180,9 @@ def _write_shard(
     return n_documents, n_tokens, -(-n_tokens // layout.sequence_length)
 
 
-def _sequences(ids: np.ndarray, ends: np.ndarray, doc_ids: pa.Array, layout: Layout) -> pa.RecordBatch:
+def _sequences(
+    ids: np.ndarray, ends: np.ndarray, doc_ids: pa.Array, layout: Layout
+) -> pa.RecordBatch:
     length = layout.sequence_length
     padded = np.pad(ids, (0, -len(ids) % length), constant_values=layout.end_id)
     is_real, is_end = np.zeros((2, len(padded)), bool)
@@ -189,7 +191,7 @@ def _sequences(ids: np.ndarray, ends: np.ndarray, doc_ids: pa.Array, layout: Lay
     columns = {name: pa.FixedSizeListArray.from_arrays(flat[name], length) for name in flat}
     ended_before = np.searchsorted(ends, np.arange(0, len(padded) + 1, length))
     columns["doc_ids"] = batches.lists(doc_ids, ended_before)
-    return pa.record_batch(columns, metadata={key: str(value) for key, value in vars(layout).items()})
+    return pa.record_batch(columns, metadata={key: str(own) for key, own in vars(layout).items()})
 
 
 @lru_cache(maxsize=1)

@@ -84,7 +84,8 @@ class ChunkedEncoder:
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """Each text's ids, packed as ``ID_TYPE``. A null text has none."""
         data, bounds = bytes_of(texts)
-        after, before = (np.frombuffer(bytes(data).translate(own), "u1") for own in self._cut_tables)
+        raw = data.tobytes()
+        after, before = (np.frombuffer(raw.translate(own), np.uint8) for own in self._cut_tables)
         is_cut = np.zeros(len(data) + 1, bool)
         kinds = after[:-1] & before[1:]
         is_cut[:-2] = kinds & 1

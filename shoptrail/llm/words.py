@@ -56,7 +56,8 @@ class Words:
         sizes = self.ends - self.starts
 
         def eight(words, skip: int) -> np.ndarray:
-            return eights[self.starts[words] + skip] & _FIRST_BYTES[(sizes[words] - skip).clip(0, 8)]
+            own_bytes = _FIRST_BYTES[(sizes[words] - skip).clip(0, 8)]
+            return eights[self.starts[words] + skip] & own_bytes
 
         hashes = extended(sizes.astype(np.uint64), eight(slice(None), 0))
         longer = np.flatnonzero(sizes > 8)

@@ -1,5 +1,7 @@
 import pytest
 
+from shoptrail.llm import steps
+from shoptrail.operators import skew
 from tests.llm.support import odd_rows, prose, write_corpus
 
 
@@ -18,3 +20,11 @@ def empty_corpus_dir(tmp_path_factory) -> str:
 def corpus_dir(request) -> str:
     """Each kind of corpus that an operator must get right."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch) -> None:
+    """Make small inputs take the routes of large ones: no broadcasts, and salt on hot keys."""
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_SALTS", 3)

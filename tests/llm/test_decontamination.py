@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from shoptrail.llm import decontamination, queries, steps
+from shoptrail.llm import decontamination, queries
 from tests.llm.support import (
     COLUMNS,
     documents,
@@ -54,11 +54,11 @@ def test_overlapping_items_of_every_length_through_a_full_sieve(spark, tmp_path,
     assert_exact(spark, write_corpus(tmp_path, documents=docs, benchmark=items))
 
 
-def test_five_percent_is_contaminated_and_twelve_words_are_not(spark, monkeypatch):
-    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
+def test_five_percent_is_contaminated_and_twelve_words_are_not(spark, as_if_large):
     passage = prose(1, 13)
     texts = [f"{passage} {prose(2, 247)}", f"{passage} {prose(2, 248)}", prose(1, 12), None]
-    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, passage), (2, passage)]))
+    given = [*enumerate(texts), (None, passage), (2, passage)]
+    docs = with_clashing_columns(documents(spark, given))
     benchmark = with_clashing_columns(frame(spark, [(1, prose(1, 30))], COLUMNS["benchmark"]))
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shoptrail.llm import jaccard, queries, steps
+from shoptrail.llm import jaccard, queries, tiles
 from shoptrail.llm.batches import bounds_of
 from shoptrail.llm.partenum import Signatures, Similarity
 from tests.llm.support import documents, prose, read_rows, with_clashing_columns, words_of
@@ -29,7 +29,8 @@ def by_brute_force(docs, size=5, percent=75):
     ids = defaultdict(list)
     for (doc_id, _), own in zip(docs, group):
         ids[own] += [doc_id] * (doc_id is not None)
-    return [(doc[0], len(own), min(ids[at], default=None)) for doc, own, at in zip(docs, sets, group)]
+    names = [min(ids[own], default=None) for own in group]
+    return [(doc_id, len(own), name) for (doc_id, _), own, name in zip(docs, sets, names)]
 
 
 def edited(text, draw, edits):
@@ -45,9 +46,9 @@ def test_groups_match_brute_force(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("size, percent", [(5, 75), (1, 90), (2, 40)])
+@pytest.mark.usefixtures("as_if_large")
 def test_families_chains_and_boilerplate_over_many_tiles(spark, monkeypatch, size, percent):
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 1_000)
-    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", 1_000)
     draw, chain = random.Random(size), prose(3, 700).split()
     texts = [
         *(edited(prose(1, 130), draw, draw.randrange(9)) for _ in range(150)),
@@ -58,7 +59,7 @@ def test_families_chains_and_boilerplate_over_many_tiles(spark, monkeypatch, siz
     draw.shuffle(texts)
     docs = list(enumerate(texts))
     found = jaccard.similar_groups(documents(spark, docs), Similarity(size, percent))
-    assert_same_rows(found.drop("fingerprint").collect(), by_brute_force(docs, size, percent))
+    assert_same_rows([row[:3] for row in found.collect()], by_brute_force(docs, size, percent))
 
 
 def test_sets_exactly_on_the_threshold_share_a_prefix_signature():
@@ -75,8 +76,10 @@ def test_sets_exactly_on_the_threshold_share_a_prefix_signature():
 
 def test_one_row_of_each_group_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
-    given = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second), (8, None), (9, None)]
+    given = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second)]
+    given += [(8, None), (9, None), (None, prose(3, 9)), (None, prose(3, 9) + " ")]
     docs = with_clashing_columns(documents(spark, given))
     kept = jaccard.drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text") == [given[1], given[3], (8, None), (9, None)]
+    *with_ids, without_id = rows(kept, "doc_id", "text")
+    assert with_ids == [given[1], given[3], (8, None), (9, None)] and without_id in given[-2:]

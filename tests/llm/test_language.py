@@ -46,7 +46,8 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (200, "ТЁПЛАЯ КОШКА")]))
     found = rows(language.identify_languages(docs, prototypes))
     assert len(found) == len(odd_rows()) + 1
-    assert [row for row in found if row[1] == "und"] == [(own, "und", 0) for own in (0, 1, 2, 9, None)]
+    undetermined = [(doc_id, score) for doc_id, name, score in found if name == "und"]
+    assert undetermined == [(doc_id, 0) for doc_id in (0, 1, 2, 9, None)]
     assert [row[1] for row in found if row[0] == 200] == ["ru"]
 
 

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from shoptrail.llm.__main__ import main
 from tests.llm.support import (
     COLUMNS,
     documents,
@@ -39,3 +40,8 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, odd_corpus_dir):
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
+
+
+def test_the_command_line_writes_a_whole_result(spark, odd_corpus_dir, tmp_path):
+    main(["secret_scan", "--tables", odd_corpus_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(odd_rows())

@@ -5,6 +5,7 @@ import pytest
 
 from shoptrail.llm import queries
 from shoptrail.llm.quality import Rule, apply_rules
+from shoptrail.llm.tables import read_table
 from tests.llm.support import (
     assert_native,
     documents,
@@ -72,6 +73,6 @@ def test_clashing_columns_are_replaced_and_others_pass(spark):
 
 
 def test_the_plan_is_native_and_has_no_shuffle(spark, sample_dir):
-    judged = queries.quality_rules(spark, sample_dir)
+    judged = apply_rules(read_table(spark, sample_dir, "documents"))
     assert_native(judged)
     assert "Exchange" not in plan_of(judged)

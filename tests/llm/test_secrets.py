@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm import queries, secrets
+from shoptrail.llm.tables import read_table
 from tests.llm.support import (
     assert_native,
     documents,
@@ -64,9 +65,11 @@ def test_known_shapes_match_brute_force(spark, corpus_dir):
 
 def test_crowded_and_overlapping_shapes(spark, tmp_path):
     draw = random.Random(0)
-    parts = [*"😀é \n\"'=:", "Token", "API_key", "secret: ", "paſſword=", "AKIA", "ABCD1234", "0123abcdef99"]
+    parts = [*"😀é \n\"'=:", "Token", "API_key", "secret: ", "paſſword="]
+    parts += ["AKIA", "ABCD1234", "0123abcdef99"]
     texts = ["".join(draw.choices(parts, k=size)) for size in [*range(300), 100_000]]
-    assert_exact(spark, write_corpus(tmp_path, documents=enumerate([*texts, "secret: token: abcdefgh"])))
+    texts.append("secret: token: abcdefgh")
+    assert_exact(spark, write_corpus(tmp_path, documents=enumerate(texts)))
 
 
 @pytest.mark.parametrize("alphabet", ALPHABETS.values(), ids=ALPHABETS)
@@ -95,7 +98,8 @@ def test_many_innocent_candidates_raise_the_bar_for_short_strings_only(spark):
 
     def finds(length, around):
         texts = [f"{key} {around}" for key in random_strings(ALPHABETS["base62"], length, 40)]
-        return secrets.find_secrets(documents(spark, enumerate(texts))).where("size(secrets) = 1").count()
+        found = secrets.find_secrets(documents(spark, enumerate(texts)))
+        return found.where("size(secrets) = 1").count()
 
     assert finds(20, crowd) < finds(20, "") - 10
     assert finds(80, crowd) >= 39
@@ -110,6 +114,6 @@ def test_masking_merges_overlaps_and_leaves_the_rest(spark):
 
 
 def test_the_plan_is_native_and_has_no_shuffle(spark, sample_dir):
-    scanned = queries.secret_scan(spark, sample_dir)
+    scanned = secrets.find_secrets(read_table(spark, sample_dir, "documents"))
     assert_native(scanned)
     assert "Exchange" not in plan_of(scanned)

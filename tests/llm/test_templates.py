@@ -22,7 +22,8 @@ def unmarked_page(number, blocks):
     """A page whose markup gives no hint of what is furniture."""
     paragraphs = "".join(f"<p>{text}" for text in blocks[1:])
     return (
-        f"<div class=a><div class=b>{prose(-1, 150)}</div><div class=c>{prose(-number - 9, 6)}</div>"
+        f"<div class=a><div class=b>{prose(-1, 150)}</div>"
+        f"<div class=c>{prose(-number - 9, 6)}</div>"
         f"<div class=d><h1>{blocks[0]}</h1>{paragraphs}<p>Tell your friends about us.</div>"
         f"<div class=e>All rights reserved</div></div>"
     )
@@ -66,7 +67,8 @@ def test_classes_out_of_order_or_across_another_are_not_valid():
     tokens = [Token("p/", text) for text in "abcdefgh"]
 
     def fixed(*classes):
-        return Template([[key_of("p/", text) for text in own] for own in classes]).fixed_places(tokens)
+        keys = [[key_of("p/", text) for text in own] for own in classes]
+        return Template(keys).fixed_places(tokens)
 
     assert fixed("bcd", "aeh") == {0, 1, 2, 3, 4, 7}
     assert fixed("aeh", "cbd") == fixed("aeh", "cdf") == fixed("aeh", "bcx") == {0, 4, 7}
@@ -77,13 +79,18 @@ def test_a_single_page_loses_its_furniture():
     <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
     <div id="cookie-banner">We use cookies</div><script>var p = "<p>no</p>";</script>
     <main><article><header><h1>Fish &amp; chips</h1><p>by someone</p></header><!-- <p>no</p> -->
-    <P title="a > b">One <b>bo</b>ld\n  <a href=x>link</a>&nbsp;&#x263A; 1 < 2<div class="ad-3">Buy</div>
+    <P title="a > b">One <b>bo</b>ld\n  <a href=x>link</a>&nbsp;&#x263A; 1 < 2
+    <div class="ad-3">Buy</div>
     <ul><li>first<li>second</ul><form><label>Mail</label></form><p hidden>no</p>
     <section id="comments"><article><p>Nice one</p></article></section></article></main>
     <aside>More</aside><footer>&copy; someone"""
     assert alone(page) == ["Fish & chips", "One bold link ☺ 1 < 2", "first", "second"]
 
 
+def test_a_form_around_the_whole_page_is_its_frame():
+    assert alone("<form><p>Search<main><p>The story</p></main></form>") == ["The story"]
+
+
 def test_odd_pages(spark):
     long_text = prose(1, 50_000)
     pages = [

@@ -23,7 +23,8 @@ def test_documents_read_back_in_order(spark, corpus_dir):
         expected.append((doc_id, len(ids), zlib.crc32(as_bytes(ids))))
     found = sorted(queries.token_output(spark, corpus_dir).collect(), key=lambda row: row.start)
     assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in found], expected)
-    assert [row.start for row in found] == np.cumsum([0, *(row.n_tokens for row in found)])[:-1].tolist()
+    ends = [0, *(row.start + row.n_tokens for row in found)]
+    assert [row.start for row in found] == ends[:-1]
     order = [(row.doc_id is None, row.doc_id) for row in found]
     assert order == sorted(order)
 
