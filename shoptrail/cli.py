@@ -194,7 +194,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     while args.every:
         time.sleep(args.every)
         job.follow(lake, args.batch_files)
-    _show(job.finish(), args.output)
+    _show(job.finish() if args.finish else job.read(), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -207,7 +207,7 @@ LAKE = ("--lake", *(f"--{layer}" for layer in LAYERS))
 STORES = (*LAKE, "--warehouse")
 RUN_OPTIONS = ("--min-retention", "--retries", "--retry-seconds", "--run-log", "--output")
 BACKFILL_OPTIONS = ("--dates-per-step", "--max-minutes")
-STREAM_OPTIONS = ("--every", "--batch-files", "--state-partitions", "--output")
+STREAM_OPTIONS = ("--every", "--batch-files", "--state-partitions", "--finish", "--output")
 
 # Each command's function, followed by the arguments that it takes.
 COMMANDS = {
@@ -307,6 +307,7 @@ def _arguments() -> dict[str, dict]:
         "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
         "--batch-files": {"type": int, "help": "work off a backlog in batches of so many files"},
         "--state-partitions": {"type": int, "help": "fixed by the first start (one per core)"},
+        "--finish": {"action": "store_true", "help": "also store the rows that are still waiting"},
         "statement": {"help": "Spark SQL, with :NAME for each parameter"},
         "job": {"choices": STREAM_JOBS},
         "name": {"choices": registry.queries(), "metavar": "name"},
