@@ -15,6 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node moves into the lowest-hashed node around it, and the graph is contracted along those
     moves (Bögeholz, Brand and Todor, 2020). Each level shrinks it by a constant factor, so even a
     long chain takes a logarithmic number of ever cheaper levels, and finished components drop out.
+    The first level goes by the nodes themselves, which settles stars around their smallest at once.
     """
     levels: list[DataFrame] = []
     edges = stored(_simple(edges))
@@ -36,5 +37,5 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     around = both_ways(edges).withColumn("near", F.explode(F.array("source", "target")))
-    lowest = F.min_by("near", F.xxhash64(F.lit(str(seed)), "near"))
+    lowest = F.min_by("near", F.xxhash64(F.lit(str(seed)), "near")) if seed else F.min("near")
     return around.groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))
