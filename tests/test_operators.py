@@ -230,7 +230,7 @@ WAYS_FOR_HUGE_GROUPS = {
 def test_the_way_for_huge_groups_gives_the_same(spark, data_dir, many_blocks, monkeypatch, name):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(pairs, "ORDINARY_ITEMS", 2)
+    monkeypatch.setattr(pairs, "HUGE_BASKET_ITEMS", 2)
     result = WAYS_FOR_HUGE_GROUPS[name](ShopTables(spark, data_dir).timed_events())
     assert_matches_sql(result, registry.definition(name), data_dir)
 
