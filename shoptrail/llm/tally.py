@@ -9,13 +9,13 @@ costs one entry per block, and nothing is broadcast or collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.llm import batches
@@ -48,7 +48,7 @@ def with_corpus_totals(
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
     question_ddl = "shard int, block int, keys binary, weights binary"
-    answer_ddl = "asker int, shard int, totals binary, width int"
+    answer_ddl = "asker int, shard int, totals binary"
     question, answer, result = map(batches.arrow_schema, (question_ddl, answer_ddl, ddl))
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
@@ -58,32 +58,59 @@ def with_corpus_totals(
         of_key = (keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         shards, sizes = np.unique(of_key, return_counts=True)
         bounds = batches.bounds_of(sizes)
-        messages = (batches.packed(values, bounds) for values in (keys.astype(key_type), weights))
+        messages = (_as_messages(values, bounds) for values in (keys.astype(key_type), weights))
         return batches.table_of([shards, [key[0]] * len(shards), *messages], question)
 
     def add_up(rows: pa.Table) -> pa.Table:
         asked = batches.as_batch(rows)
-        keys, bounds = batches.unpacked(asked["keys"], key_type)
+        keys, bounds = _from_messages(asked["keys"], key_type)
         numbers = pd.factorize(keys)[0]
-        sums = np.bincount(numbers, batches.unpacked(asked["weights"], np.uint32)[0])
-        totals = sums.astype(np.min_scalar_type(int(sums.max())))[numbers]
-        columns = [batches.packed(totals, bounds), [totals.itemsize] * len(asked)]
-        return batches.table_of([asked["block"], asked["shard"], *columns], answer)
+        sums = np.bincount(numbers, _from_messages(asked["weights"], np.uint32)[0])
+        totals = _as_messages(sums.astype(np.int64)[numbers], bounds)
+        return batches.table_of([asked["block"], asked["shard"], totals], answer)
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = read_block(batches.as_batch(rows))
-        in_order = answers.sort_by("shard").to_pylist()
-        totals = [np.frombuffer(own["totals"], f"<u{own['width']}") for own in in_order]
-        totals = np.concatenate([np.zeros(0, np.uint8), *totals]).astype(np.int64)
+        totals, _ = _from_messages(answers.sort_by("shard")["totals"].combine_chunks(), np.int64)
         return batches.table_of(block.finish(_numbered(block.keys)[1], totals), result)
 
+    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(count, F.col(number)).groupBy(number)
+
     block_of_row = F.pmod(F.xxhash64(*docs.columns), F.lit(count)).cast("int")
-    blocks = docs.withColumn("block", block_of_row).repartition(count, "block").groupBy("block")
-    shards = blocks.applyInArrow(ask, question_ddl).repartition(count, "shard").groupBy("shard")
-    askers = shards.applyInArrow(add_up, answer_ddl).repartition(count, "asker").groupBy("asker")
+    blocks = one_task_each(docs.withColumn("block", block_of_row), "block")
+    shards = one_task_each(blocks.applyInArrow(ask, question_ddl), "shard")
+    askers = one_task_each(shards.applyInArrow(add_up, answer_ddl), "asker")
     return blocks.cogroup(askers).applyInArrow(finish, ddl)
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, which is also shard order, and each key's number."""
     return np.unique(keys, return_inverse=True)
+
+
+def _as_messages(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary per stretch of numbers, with all their first bytes, then all second, and so on.
+
+    The high bytes of sorted keys and of small counts then form runs, which the shuffle compresses.
+    """
+    data = np.empty(values.nbytes, np.uint8)
+    for byte, places in enumerate(_places_of_bytes(bounds, values.itemsize)):
+        data[places] = values.view(np.uint8)[byte :: values.itemsize]
+    return batches.packed(data, bounds * values.itemsize)
+
+
+def _from_messages(messages: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = batches.unpacked(messages, dtype)
+    values = np.empty_like(data)
+    for byte, places in enumerate(_places_of_bytes(bounds, values.itemsize)):
+        values.view(np.uint8)[byte :: values.itemsize] = data.view(np.uint8)[places]
+    return values, bounds
+
+
+def _places_of_bytes(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    sizes = np.diff(bounds)
+    places, step = batches.ranges(bounds[:-1] * width, sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield places
+        places += step

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import queries, tally
 from shoptrail.llm.backoff import score_texts
-from tests.llm.support import documents, odd_rows, read_rows, with_clashing_columns, words_of
+from tests.llm.support import (
+    documents,
+    odd_rows,
+    plan_of,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, rows
 
 START, END = object(), object()
@@ -89,3 +96,11 @@ def test_context_helps_on_held_out_texts(spark, sample_dir):
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert rows(scored) == [(1, False, 3, 0, 0, 0.0, 0.0), (2, False, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_the_texts_are_shuffled_once_and_nothing_is_broadcast(spark, odd_corpus_dir):
+    scored = queries.lm_scoring(spark, odd_corpus_dir)
+    scored.collect()
+    final = plan_of(scored).partition("== Initial Plan ==")[0]
+    assert (final.count("- Exchange"), final.count("- ReusedExchange")) == (3, 1)
+    assert "Broadcast" not in final
