@@ -22,6 +22,8 @@ from shoptrail.llm.tally import with_corpus_totals
 from shoptrail.operators.skew import salted_join
 from shoptrail.sources.scratch import stored
 
+_CANDIDATE_COLUMNS = ["node", "n_shingles", "prefix", "text"]
+
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that chains of similar whole texts connect.
@@ -44,7 +46,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         distinct = without(docs.select("doc_id", "text"), copied.where("NOT doc_id <=> first_id"))
         sets = stored(_prefixed_sets(distinct, similarity))
 
-        labels = tiles.components(sets.where(F.size("prefix") > 0), similarity)
+        labels = tiles.components(stored(_candidates(sets, similarity)), similarity)
         texts = stored(
             sets.select("node", "fingerprint", "n_shingles")
             .join(labels, "node", "left")
@@ -79,7 +81,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept.union(only(docs, repeated.where("leads")).dropDuplicates(["doc_id", "text"]))
 
 
-class _Block:
+class _SignatureBlock:
     """Distinct texts and their signatures. A text is passed on only if it may have a partner."""
 
     weights = None
@@ -103,8 +105,34 @@ def _prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Frequencies only order the signatures and must not be too low, so short keys will do.
     sets = with_corpus_totals(
         docs.select(fingerprint().alias("fingerprint"), "text"),
-        partial(_Block, similarity),
+        partial(_SignatureBlock, similarity),
         "fingerprint binary, n_shingles long, prefix array<long>, text string",
         key_type=np.uint32,
     )
     return sets.withColumn("node", F.monotonically_increasing_id())
+
+
+class _ShingleBlock:
+    """Candidates and their shingles. One is passed on only if others have enough of these."""
+
+    weights = None
+
+    def __init__(self, similarity: Similarity, rows: pa.RecordBatch) -> None:
+        self.similarity, self.rows = similarity, rows
+        self.keys, self.bounds = similarity.sets_of(rows["text"])
+
+    def finish(self, key_numbers: np.ndarray, totals: np.ndarray) -> list:
+        shareable = batches.sums_between(totals[key_numbers] > 1, self.bounds)
+        may_link = self.similarity.links(shareable, np.diff(self.bounds), shareable)
+        return [*self.rows.select(_CANDIDATE_COLUMNS).filter(may_link).columns, shareable[may_link]]
+
+
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts in some bucket, with the number of their shingles that are ``shareable`` at all.
+
+    Texts that quote the same passage share buckets however different the rest of them is. Without
+    this bound, they would all have to be compared with each other.
+    """
+    in_buckets = sets.where(F.size("prefix") > 0).select(_CANDIDATE_COLUMNS)
+    ddl = f"{batches.ddl_of(in_buckets, '*')}, shareable long"
+    return with_corpus_totals(in_buckets, partial(_ShingleBlock, similarity), ddl, np.uint32)

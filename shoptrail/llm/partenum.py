@@ -48,7 +48,7 @@ class Similarity:
     def max_differences(self, smaller_size: np.ndarray) -> np.ndarray:
         return smaller_size * (100 - self.percent) // self.percent
 
-    def links(self, common: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
+    def links(self, common: np.ndarray, size, other_sizes: np.ndarray) -> np.ndarray:
         return 100 * common >= self.percent * (size + other_sizes - common)
 
 

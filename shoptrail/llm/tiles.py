@@ -31,7 +31,8 @@ MIN_TILE_TEXTS = 4
 def components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``label`` of each ``node`` that shares a bucket with another.
 
-    ``sets`` is a stored table of ``node``, ``text``, ``n_shingles`` and the buckets in ``prefix``.
+    ``sets`` is a stored table of ``node``, ``text``, the buckets in its ``prefix``, ``n_shingles``,
+    and how many of those are at most ``shareable`` with another text.
     """
     sizes = sets.select("node", "n_shingles")
     members = sets.select("node", F.explode("prefix").alias("bucket"))
@@ -127,7 +128,8 @@ def _verified(searches: DataFrame, sets: DataFrame, similarity: Similarity) -> D
 
     # Should two searches share a hash, they only compare more.
     searches = stored(searches.withColumn("search", F.xxhash64("search")))
-    texts = sets.select("node", "prefix", "text").join(broadcast_if_small(searches), "node")
+    texts = sets.select("node", "prefix", "text", "shareable")
+    texts = texts.join(broadcast_if_small(searches), "node")
     return connected_components(texts.groupBy("search").applyInArrow(search, ddl))
 
 
@@ -151,21 +153,21 @@ def _spanning_links(rows: pa.RecordBatch, similarity: Similarity) -> list[np.nda
     """Links between labels that connect all that the similar pairs of different sides connect.
 
     The search spreads from each text to those not yet reached, and compares the shingles only of
-    texts that fit in size and share a bucket.
+    texts that fit in size and share a bucket. Links lead to the smallest label that was reached.
     """
     labels, sides = rows["label"].to_numpy(), rows["side"].to_numpy()
     shingles = _Overlaps(*similarity.sets_of(rows["text"]))
     prefix_bounds = batches.bounds_of(rows["prefix"].value_lengths().to_numpy())
     buckets = _Overlaps(rows["prefix"].flatten().to_numpy(), prefix_bounds)
-    sizes = shingles.sizes
+    sizes, shareable = shingles.sizes, rows["shareable"].to_numpy()
 
     reached_from, waiting = labels.copy(), np.ones(len(rows), bool)
-    for start in range(len(rows)):
+    for start in np.argsort(labels):
         frontier = np.flatnonzero(waiting & (labels == labels[start])).tolist()
         waiting[frontier] = False
         while frontier and waiting.any():
             one = frontier.pop()
-            fit = similarity.links(np.minimum(sizes, sizes[one]), sizes[one], sizes)
+            fit = similarity.links(np.minimum(shareable, shareable[one]), sizes[one], sizes)
             others = np.flatnonzero(waiting & fit & (sides != sides[one]))
             others = others[buckets.between(one, others) > 0]
             similar = similarity.links(shingles.between(one, others), sizes[one], sizes[others])

@@ -62,6 +62,14 @@ def test_families_chains_and_boilerplate_over_many_tiles(spark, monkeypatch, siz
     assert_same_rows([row[:3] for row in found.collect()], by_brute_force(docs, size, percent))
 
 
+def test_texts_that_only_quote_the_same_passage_are_never_compared(spark, monkeypatch):
+    searched, search = [], tiles.components
+    monkeypatch.setattr(tiles, "components", lambda *args: searched.append(args) or search(*args))
+    docs = documents(spark, [(n, f"{prose(0, 100)} {prose(n, 40)}") for n in range(1, 300)])
+    assert jaccard.similar_groups(docs).where("doc_id != component_id").isEmpty()
+    assert searched[0][0].isEmpty()
+
+
 def test_sets_exactly_on_the_threshold_share_a_prefix_signature():
     draw = np.random.default_rng(0)
     for common, share in itertools.product(range(1, 400), (0, 0.5, 1)):
