@@ -82,6 +82,7 @@ def pieces(
         while first < len(batch):
             last = np.searchsorted(ends, ends[first] + piece_bytes, side="right")
             yield batch.slice(first, last - first)
+            pa.default_memory_pool().release_unused()
             first = last
 
 

@@ -18,11 +18,11 @@ from shoptrail.llm.batches import bytes_of, packed
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_BYTES = 32 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
 NEW_CHUNKS_AT_ONCE = 40_000
 
 # All remembered chunks are hashed again for each piece of texts, so pieces should not be small.
-ENCODING_PIECE_BYTES = 8 << 20
+ENCODING_PIECE_BYTES = 4 << 20
 
 # The bytes with which white space can begin in UTF-8.
 _ASCII_SPACE = b" \t\n\r"
