@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -38,9 +39,9 @@ def ship_library(spark: SparkSession) -> None:
                     folders.append((entry, f"{path}/{entry.name}"))
                 elif entry.name.endswith(".py"):
                     archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-    shared = new_folder(spark, "code")
-    files.Folder(spark, shared).add_bytes("shoptrail-workers.zip", content.getvalue())
-    context.addPyFile(files.join(shared, "shoptrail-workers.zip"))
+    shared, name = new_folder(spark, "code"), f"shoptrail-{uuid.uuid4().hex}.zip"
+    files.Folder(spark, shared).add_bytes(name, content.getvalue())
+    context.addPyFile(files.join(shared, name))
     _shipped_to.add(context)
 
 
