@@ -26,7 +26,7 @@ from shoptrail.llm.expressions import (
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose ``group`` ends the match and is a secret if it has ``min_chars``."""
+    """A pattern whose match is a secret if its value, the closing ``group``, has ``min_chars``."""
 
     kind: str
     pattern: str
@@ -66,11 +66,12 @@ MASK = "[SECRET]"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
-    """Add the ``secrets`` of each whole ``text``: structs of ``kind``, ``start`` and ``end``.
+    """Add the ``secrets`` of each whole ``text``: ``kind``, ``start``, ``end``, ``value_start``.
 
+    A span covers its whole match, so that of an assignment has the name in front of the value.
     Places count code points, the end is exclusive, and spans are ordered by start and then as in
     ``KINDS``. Known shapes are always reported, and may overlap. A random-looking string is added
-    unless a known shape has just that span.
+    unless it is just the value of a known shape.
 
     Rows are scanned one by one, without a shuffle, so repeated rows stay and an empty table gives
     an empty one. A null or empty text has no secrets. Other columns pass through, null or not,
@@ -80,7 +81,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     def with_random(known: Column) -> Column:
         random = _discoveries(_located(text, ENCODED_RUN), false_discovery_rate)
-        return _in_order(F.concat(known, _new_spans(random, known)))
+        bare = F.transform(known, lambda span: span.dropFields("value"))
+        return _in_order(F.concat(bare, _new_spans(random, known)))
 
     spans = let(F.concat(*(_located(text, shape) for shape in KNOWN_SHAPES)), with_random)
     return with_fields(docs, F.struct(spans.alias("secrets")))
@@ -89,7 +91,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 def mask_secrets(
     docs: DataFrame, mask: str = MASK, false_discovery_rate: float = 0.01
 ) -> DataFrame:
-    """Like ``find_secrets``, but also replace each stretch of secrets in ``text`` with the mask.
+    """Like ``find_secrets``, but also replace each stretch of secret values with the mask.
 
     A text without secrets, null included, stays as it is. The spans refer to the original text.
     """
@@ -100,44 +102,45 @@ def mask_secrets(
 
     # Text is free of secrets exactly between the i-th lowest end and the (i+1)-th lowest start.
     after = F.array_prepend(F.sort_array(spans["end"]), 0)
-    before = F.array_append(spans["start"], F.length(text))
+    before = F.array_append(F.sort_array(spans["value_start"]), F.length(text))
     gaps = F.filter(F.zip_with(after, before, gap), lambda free: free["start"] <= free["end"])
     masked = F.when(F.size(spans) > 0, F.array_join(slices(text, gaps), mask)).otherwise(text)
     return find_secrets(docs, false_discovery_rate).withColumn("text", masked)
 
 
-def _span(shape: Shape, start: Column, end: Column, value: Column) -> Column:
+def _span(shape: Shape, start: Column, end: Column, value_start: Column) -> Column:
     rank = F.lit(KINDS.index(shape.kind)).alias("rank")
-    return F.struct(start.alias("start"), rank, end.alias("end"), value.alias("value"))
+    return F.struct(start.alias("start"), rank, end.alias("end"), value_start.alias("value_start"))
 
 
 def _located(text: Column, shape: Shape) -> Column:
     """A shape's secrets with their places, from the lengths of its matches and of the gaps."""
 
-    def place(values: Column) -> Column:
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        start, value_start = end - F.length(match), end - F.length(value)
+        return _span(shape, start, end, value_start).withField("value", value)
+
+    def place(found: Column) -> Column:
         steps = F.zip_with(
             F.split(text, shape.pattern),
-            matches(text, shape.pattern) if shape.group else values,
+            found,
             lambda gap, match: F.length(gap) + F.length(or_empty(match)),
         )
-        spans = F.zip_with(
-            values,
-            running_sums(steps),
-            lambda value, end: _span(shape, end - F.length(value), end, value),
-        )
-        long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= shape.min_chars)
-        return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
+        spans = F.zip_with(found, running_sums(steps), span)
+        long_enough = F.filter(spans, lambda own: F.length(own["value"]) >= shape.min_chars)
+        return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
 
-    return let(matches(text, shape.pattern, shape.group), place)
+    return let(matches(text, shape.pattern), place)
 
 
 def _new_spans(found: Column, known: Column) -> Column:
     def places(spans: Column) -> Column:
-        return F.transform(spans, lambda own: own["start"] * (1 << 32) + own["end"])
+        return F.transform(spans, lambda own: own["value_start"] * (1 << 32) + own["end"])
 
     def span(place: Column) -> Column:
         start, end = F.shiftright(place, 32).cast("int"), (place % (1 << 32)).cast("int")
-        return _span(ENCODED_RUN, start, end, F.lit(""))
+        return _span(ENCODED_RUN, start, end, start)
 
     return F.transform(F.array_except(places(found), places(known)), span)
 
@@ -147,8 +150,7 @@ def _in_order(spans: Column) -> Column:
         F.sort_array(spans),
         lambda span: F.struct(
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
-            span["start"].alias("start"),
-            span["end"].alias("end"),
+            *(span[place].alias(place) for place in ("start", "end", "value_start")),
         ),
     )
 

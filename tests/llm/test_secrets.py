@@ -37,7 +37,7 @@ ALPHABETS = {
 def by_brute_force(data_dir):
     for doc_id, text in read_rows(data_dir, "documents", "doc_id", "text"):
         spans = sorted(
-            (match.start(group), rank, kind, match.end(group))
+            (match.start(), rank, kind, match.end())
             for rank, (kind, pattern, group, least) in enumerate(SHAPES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -72,6 +72,13 @@ def test_crowded_and_overlapping_shapes(spark, tmp_path):
     assert_exact(spark, write_corpus(tmp_path, documents=enumerate(texts)))
 
 
+def test_an_assignment_is_reported_with_its_name_and_masked_without(spark):
+    docs = documents(spark, [(1, "é Token: " + "0a" * 12 + " passwd=short")])
+    [found] = secrets.mask_secrets(docs).collect()
+    assert found.secrets == [("assign", 2, 33, 9), ("hex", 9, 33, 9)]
+    assert found.text == "é Token: [SECRET] passwd=short"
+
+
 @pytest.mark.parametrize("alphabet", ALPHABETS.values(), ids=ALPHABETS)
 def test_random_strings_score_as_standard_normal_and_are_found(spark, alphabet):
     docs = documents(spark, enumerate(random_strings(alphabet, 40)))
@@ -79,7 +86,7 @@ def test_random_strings_score_as_standard_normal_and_are_found(spark, alphabet):
     for scores in zip(*tests.select("tests.*").collect()):
         assert abs(statistics.mean(scores)) < 0.3 and 0.7 < statistics.stdev(scores) < 1.3
     found = [row.secrets for row in secrets.find_secrets(docs).collect()]
-    assert found.count([("random", 0, 40)]) >= 0.95 * len(found)
+    assert found.count([("random", 0, 40, 0)]) >= 0.95 * len(found)
 
 
 def test_names_paths_and_words_are_left_alone(spark):
