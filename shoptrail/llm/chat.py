@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.expressions import let, or_empty, running_sums, slices
+from shoptrail.llm.steps import broadcast_if_small
+from shoptrail.sources.scratch import stored
 
 RESTARTS = ("message", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
@@ -66,13 +68,19 @@ class ChatTemplate:
         return F.transform(slices(formatted, loss_spans), lambda text: self.unescape(text))
 
 
+def _part(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """Which stretch of its conversation a row's ``turn`` lies in. Null turns come last."""
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
+
+
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """Log each finished row of ``conv_id``, ``turn``, ``role`` and ``text`` as one message.
 
-    Rows that share a turn, repeated ones too, stay apart and are numbered by role and text.
+    Rows that share a turn, repeated ones too, stay apart and are numbered by role and text. The
+    events come partitioned as ``format_log`` needs them, so that it does not shuffle them again.
     """
-    within_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    return turns.select(
+    within_turn = Window.partitionBy("conv_id", _part(), "turn").orderBy("role", "text")
+    return turns.repartition("conv_id", _part()).select(
         "conv_id",
         "turn",
         F.row_number().over(within_turn).alias("message_id"),
@@ -96,7 +104,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     event = F.struct("seq", is_delta.alias("appends"), "kind", "role", "text")
     logs = (
         events.where(is_delta | F.col("kind").isin(*RESTARTS))
-        .groupBy("conv_id", "turn", "message_id")
+        .groupBy("conv_id", _part(), "turn", "message_id")
         .agg(F.sort_array(F.collect_set(event)).alias("log"))
     )
     restarts = F.transform("log", lambda own, at: F.when(~own["appends"], at + 1).otherwise(1))
@@ -133,8 +141,7 @@ def render(
         template.escape(text).alias("body"),
         role.isin(list(template.trained_roles)).alias("trained"),
     )
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
-    parts = messages.groupBy("conv_id", part.alias("part")).agg(
+    parts = messages.groupBy("conv_id", _part(turns_per_part).alias("part")).agg(
         F.sort_array(F.collect_list(message)).alias("messages")
     )
 
@@ -156,33 +163,41 @@ def render(
 
 
 def format_log(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Fold a log and render its final messages."""
-    return render(fold_events(events), template)
+    """Fold a log and render its final messages, in one shuffle by conversation and part."""
+    return render(fold_events(events.repartition("conv_id", _part())), template)
 
 
 def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digest each conversation from its formatted parts alone, to compare it with its source.
 
-    Parts are parsed where they lie. A digest needs its input in one piece, so this last step does
-    join each conversation's text. ``turns_sha256`` covers each role and text, followed by a line
-    break each, and ``loss_sha256`` the texts under the mask with nothing between them.
+    Parts are parsed where they lie, and a conversation that is all in part 0 is digested there too.
+    A digest needs its input in one piece, so the text of any other conversation is brought
+    together. ``turns_sha256`` covers each role and text, followed by a line break each, and
+    ``loss_sha256`` the texts under the mask with nothing between them.
     """
 
     def line(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     formatted = F.col("formatted")
-    parsed = parts.select(
+    # The filter reaches the log's scan, so finding the long conversations formats only their tails.
+    tails = parts.where("part != 0").selectExpr("conv_id AS long_id", "true AS is_long")
+    long_ones = broadcast_if_small(stored(tails.distinct()))
+    own = parts.select("conv_id", "part", "formatted", "loss_spans")
+    parsed = own.join(long_ones, F.expr("conv_id <=> long_id"), "left").select(
         "conv_id",
         "part",
+        "is_long",
         F.transform(template.read_turns(formatted), line).alias("turns"),
         F.array_join(template.read_trained(formatted, F.col("loss_spans")), "").alias("trained"),
         F.length(formatted).alias("chars"),
     )
 
     def digest(text: Column) -> Column:
-        ordered = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.array_join(ordered["text"], ""), 256)
+        sent = F.when(F.col("is_long"), text).otherwise(F.sha2(text, 256))
+        ordered = F.sort_array(F.collect_list(F.struct("part", sent.alias("sent"))))
+        joined = F.array_join(ordered["sent"], "")
+        return F.when(F.bool_or("is_long"), F.sha2(joined, 256)).otherwise(joined)
 
     return parsed.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),

@@ -4,11 +4,14 @@ from collections import defaultdict
 
 import pytest
 
-from shoptrail.llm import chat
+from shoptrail.llm import chat, steps
+from shoptrail.llm.tables import read_table
+from shoptrail.session import overriding
 from tests.llm.support import (
     COLUMNS,
     ODD_TEXTS,
     assert_native,
+    plan_of,
     read_rows,
     sha256,
     with_clashing_columns,
@@ -101,6 +104,19 @@ def test_an_endless_conversation_is_cut_into_parts(spark):
     assert rows(chat.format_log(chat.turns_as_events(turns)), "part") == [(0,), (1,), (2,)]
 
 
+def test_turns_are_logged_folded_and_rendered_in_one_shuffle(spark, sample_dir):
+    turns = read_table(spark, sample_dir, "conversations")
+    assert plan_of(chat.format_log(chat.turns_as_events(turns))).count("hashpartitioning(") == 1
+
+
+def test_long_conversations_read_back_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", -1)
+    lengths = {None: 600, 1: 256, 2: 257}
+    turns = [(own, turn, "assistant", f"{turn}") for own in lengths for turn in range(lengths[own])]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_round_trip(spark, [*turns, (3, 300, "user", "only a tail")])
+
+
 @pytest.mark.parametrize("marker", ["\n", "a\\b", "<<SYS>>"])
 def test_markers_that_cannot_be_escaped_are_refused(marker):
     with pytest.raises(ValueError):
