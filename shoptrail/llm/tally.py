@@ -23,6 +23,10 @@ from shoptrail.llm import batches
 BLOCK_BYTES = 6 << 20
 ROW_BYTES = 32
 
+# Spark tracks every pair of tasks across a shuffle. So beyond this many blocks, or the session's
+# shuffle partitions if those are more, a task takes several blocks in turn.
+MAX_TASKS = 16_384
+
 
 class Block(Protocol):
     """Some documents, seen as occurrences of well-mixed 64-bit ``keys`` with ``weights``."""
@@ -47,6 +51,7 @@ def with_corpus_totals(
     batches.ship_library(spark)
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
+    tasks = min(count, max(MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     question_ddl = "shard int, block int, keys binary, weights binary"
     answer_ddl = "asker int, shard int, totals binary"
     question, answer, result = map(batches.arrow_schema, (question_ddl, answer_ddl, ddl))
@@ -74,13 +79,13 @@ def with_corpus_totals(
         totals, _ = _from_messages(answers.sort_by("shard")["totals"].combine_chunks(), np.int64)
         return batches.table_of(block.finish(_numbered(block.keys)[1], totals), result)
 
-    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(count, F.col(number)).groupBy(number)
+    def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(tasks, F.col(number)).groupBy(number)
 
     block_of_row = F.pmod(F.xxhash64(*docs.columns), F.lit(count)).cast("int")
-    blocks = one_task_each(docs.withColumn("block", block_of_row), "block")
-    shards = one_task_each(blocks.applyInArrow(ask, question_ddl), "shard")
-    askers = one_task_each(shards.applyInArrow(add_up, answer_ddl), "asker")
+    blocks = dealt_evenly(docs.withColumn("block", block_of_row), "block")
+    shards = dealt_evenly(blocks.applyInArrow(ask, question_ddl), "shard")
+    askers = dealt_evenly(shards.applyInArrow(add_up, answer_ddl), "asker")
     return blocks.cogroup(askers).applyInArrow(finish, ddl)
 
 
