@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import conversion_rate, funnel_counts, is_type
 from shoptrail.operators.cleaning import fill_defaults
-from shoptrail.schemas import FUNNEL, SALES, USERS, WarehouseTable
+from shoptrail.schemas import FUNNEL, FUNNEL_STAGES, SALES, USERS, WarehouseTable
+
+_STACKED_KEY = ("table_name", "run_date", "date", "product_id", "category", "device")
 
 
 def daily_active_users(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -48,3 +50,45 @@ def gold_tables(events: DataFrame) -> dict[WarehouseTable, DataFrame]:
     """All three metrics per run date. A late event stays under the run date that brought it."""
     metrics = {USERS: daily_active_users, SALES: product_sales, FUNNEL: funnel_metrics}
     return {table: metric(events, per=["run_date"]) for table, metric in metrics.items()}
+
+
+def gold_keys(events: DataFrame) -> DataFrame:
+    """What tells the rows of ``gold_tables`` apart, under their ``table_name``, from one scan."""
+    return _grouped_for_each_table(events, []).select(*_STACKED_KEY)
+
+
+def stacked_gold(events: DataFrame) -> DataFrame:
+    """All rows of ``gold_tables`` under their ``table_name``, from one scan of the events.
+
+    Only the columns of its own table mean anything in a row.
+    """
+    groups = _grouped_for_each_table(events, ["user_id"]).groupBy(*_STACKED_KEY)
+    sums = groups.agg(
+        F.count("user_id").alias("unique_users"),
+        *(F.sum(name).alias(name) for name in ("total_events", "revenue", *FUNNEL_STAGES.values())),
+    )
+    return sums.withColumns({"units_sold": sums["purchases"], "conversion_rate": conversion_rate()})
+
+
+def _grouped_for_each_table(events: DataFrame, users_by: Sequence[str]) -> DataFrame:
+    """Counts and revenue by one grouping set per table. The users' is split by ``users_by``."""
+    day, product = ["run_date", "date"], ["product_id", "category"]
+    if_sold = {name: F.when(is_type("purchase"), F.col(name)) for name in (*product, "price")}
+    table_name = (
+        F.when(F.grouping("device") == 0, FUNNEL.name)
+        .when(F.grouping("product_id") == 0, SALES.name)
+        .otherwise(USERS.name)
+    )
+    sets = [[*day, *users_by], [*day, *product], [*day, "device"]]
+    return (
+        fill_defaults(events)
+        .withColumns(if_sold)
+        .groupingSets(sets, *day, *users_by, *product, "device")
+        .agg(
+            table_name.alias("table_name"),
+            F.count("*").alias("total_events"),
+            F.sum("price").alias("revenue"),
+            *funnel_counts(),
+        )
+        .where((F.col("table_name") != SALES.name) | F.col("product_id").isNotNull())
+    )

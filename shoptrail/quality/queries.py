@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.gold import gold_tables
 from shoptrail.quality import drift, impact, lines, profile, resends, rules
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import new_folder
@@ -13,12 +12,12 @@ from shoptrail.sources.tables import ShopTables
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse keys that gold would hit more than once."""
-    return rules.key_collisions(gold_tables(ShopTables(spark, data_dir).events()))
+    return rules.key_collisions(ShopTables(spark, data_dir).events())
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold values that the warehouse's columns would refuse."""
-    return rules.broken_column_rules(gold_tables(ShopTables(spark, data_dir).events()))
+    return rules.broken_column_rules(ShopTables(spark, data_dir).events())
 
 
 def quarantine_bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,38 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.constraints import column_violations, repeated_keys
-from shoptrail.operators.frames import stack
-from shoptrail.schemas import WarehouseTable
+from shoptrail.operators.constraints import repeated_keys, stacked_violations
+from shoptrail.operators.gold import gold_keys, stacked_gold
+from shoptrail.schemas import WAREHOUSE_TABLES
 
 
-def key_collisions(gold: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
+def key_collisions(events: DataFrame) -> DataFrame:
     """Primary keys that two or more gold rows would claim, in one run date or across several."""
-
-    def collisions(table: WarehouseTable, rows: DataFrame) -> DataFrame:
-        repeated = repeated_keys(rows, table.key, F.count_distinct("run_date").alias("run_dates"))
-        rest_of_key = F.coalesce(*table.key[1:], F.lit(None).cast("string"))
-        return repeated.select(
-            F.lit(table.name).alias("table_name"),
-            "date",
-            rest_of_key.alias("key_value"),
-            F.col("rows").alias("gold_rows"),
-            "run_dates",
-        )
-
-    return stack(collisions(table, rows) for table, rows in gold.items())
+    claims = gold_keys(events).withColumn("key_value", F.coalesce("product_id", "device"))
+    # The calendar bounds this set, which saves the extra shuffle of a distinct count.
+    run_dates = F.size(F.collect_set("run_date")).cast("long").alias("run_dates")
+    repeated = repeated_keys(claims, ["table_name", "date", "key_value"], run_dates)
+    return repeated.withColumnRenamed("rows", "gold_rows")
 
 
-def broken_column_rules(gold: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
+def broken_column_rules(events: DataFrame) -> DataFrame:
     """Per run date, table, column and rule, the gold rows that the warehouse would refuse."""
-    return stack(
-        column_violations(rows, table, per=["run_date"]).select(
-            "run_date", F.lit(table.name).alias("table_name"), "column_name", "rule", "violations"
-        )
-        for table, rows in gold.items()
-    )
+    return stacked_violations(stacked_gold(events), WAREHOUSE_TABLES, per=["run_date"])

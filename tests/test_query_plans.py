@@ -100,3 +100,8 @@ def test_the_first_places_of_a_ranking_are_broadcast_not_shuffled(spark, sample_
         steps = plan(QUERIES["product_recommendations"](spark, sample_dir))
     assert re.search(r"BroadcastHashJoin.*\nLeft keys \[1\]: \[in_shop_before", steps)
     assert re.search(r"in_shop_before#\w+ >= 100000", steps)
+
+
+@pytest.mark.parametrize("name", ["check_unique_keys", "check_column_rules"])
+def test_all_three_tables_are_checked_in_one_scan(spark, sample_dir, plan, name):
+    assert plan(QUERIES[name](spark, sample_dir)).count("PushedFilters") == 1
