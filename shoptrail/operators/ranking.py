@@ -23,6 +23,14 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows into stretches of similar size, whatever their distribution, numbered by ``block``.
+
+    The checkpoint fixes the blocks, whose sampled bounds would differ if they were recomputed.
+    """
+    return checkpointed(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
 def with_totals_before(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -34,13 +42,9 @@ def with_totals_before(
     The new columns are ``<name>_before`` and ``<name>_total``. The order must have no ties within
     a group, and the group columns no nulls.
 
-    Rows are range-partitioned into blocks of similar size, whatever their distribution. Sums run
-    within each block, and a window over just one row per block supplies where each block starts.
-    The checkpoint fixes the blocks, whose sampled bounds would differ if they were recomputed.
+    Sums run within blocks, and a window over just one row per block supplies where each starts.
     """
-    ranged = rows.repartitionByRange(*group, *order)
-    blocks = checkpointed(ranged.withColumn("block", F.spark_partition_id()))
-
+    blocks = in_blocks(rows, *group, *order)
     across = Window.partitionBy(*group).orderBy("block")
     sums = blocks.groupBy(*group, "block").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())

@@ -1,8 +1,8 @@
 """Operators over events in time order that withstand a key holding a large share of all rows.
 
 Ordinary keys take one shuffle and a plain window, which would sort a hot key in one task. A hot key
-is cut into slots of time instead. These are sorted apart, and only a row or two per slot meet to
-carry the result across the cuts.
+is cut into blocks of about equally many rows instead, however short the time that they fall in.
+These are sorted apart, and only a row or two per block meet to carry the result across the cuts.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import MINUTE, micros, slot_start
+from shoptrail.functions.clock import micros
 from shoptrail.functions.windows import earlier_rows
 from shoptrail.operators.frames import stack
+from shoptrail.operators.ranking import in_blocks
 from shoptrail.operators.skew import by_key_size, salted_join
 from shoptrail.sources.scratch import stored
 
-SLOT = 5 * MINUTE
-
 
 def with_next(
     events: DataFrame, key: Sequence[str], value: Column, tie_break: Sequence[str] = ()
@@ -31,26 +30,26 @@ def with_next(
     or ``tie_break``, and the value must never be null.
     """
 
-    def in_order(*slot: Column | str) -> WindowSpec:
-        return Window.partitionBy(*key, *slot).orderBy("timestamp", *tie_break)
+    def in_order(*block: Column | str) -> WindowSpec:
+        return Window.partitionBy(*key, *block).orderBy("timestamp", *tie_break)
 
     def at_once(rows: DataFrame) -> DataFrame:
         distinct = rows.repartition(*key).groupBy(*events.columns).count()
         return distinct.withColumn("next", F.lead(value).over(in_order()))
 
-    def slot_by_slot(rows: DataFrame) -> DataFrame:
+    def block_by_block(rows: DataFrame) -> DataFrame:
         distinct = rows.groupBy(*events.columns).count()
-        local = distinct.withColumn("slot", slot_start("timestamp", SLOT)).select(
+        local = in_blocks(distinct, *key, "timestamp", *tie_break).select(
             "*",
-            F.lead(value).over(in_order("slot")).alias("next"),
-            F.row_number().over(in_order("slot")).alias("place"),
+            F.lead(value).over(in_order("block")).alias("next"),
+            F.row_number().over(in_order("block")).alias("place"),
         )
-        # Inner rows stay in their slots, while the first and last of all slots come together.
-        inner_slot = F.when((F.col("place") > 1) & F.col("next").isNotNull(), F.col("slot"))
-        following = F.coalesce("next", F.lead(value).over(in_order(inner_slot)))
+        # Inner rows stay in their blocks, while the first and last of all blocks come together.
+        inner_block = F.when((F.col("place") > 1) & F.col("next").isNotNull(), F.col("block"))
+        following = F.coalesce("next", F.lead(value).over(in_order(inner_block)))
         return local.select(*distinct.columns, following.alias("next"))
 
-    return by_key_size(events, key, ordinary=at_once, hot=slot_by_slot)
+    return by_key_size(events, key, ordinary=at_once, hot=block_by_block)
 
 
 def as_of_match(
@@ -83,29 +82,27 @@ def as_of_match(
         so_far = Window.partitionBy(*key).orderBy("clock")
         return rows.withColumn("best", F.min("offer").over(so_far)).where("asker IS NOT NULL")
 
-    answered = by_key_size(timeline, key, at_once, hot=lambda rows: _best_slot_by_slot(rows, key))
+    answered = by_key_size(timeline, key, at_once, hot=lambda rows: _best_by_block(rows, key))
     near_enough = F.col("clock") + F.col("best.age") <= micros(within)
     match = F.when(near_enough, F.struct(*(f"best.{name}" for name in ("timestamp", *carry))))
     return answered.select(*key, "asker.*", match.alias("match"))
 
 
-def _best_slot_by_slot(timeline: DataFrame, key: Sequence[str]) -> DataFrame:
+def _best_by_block(timeline: DataFrame, key: Sequence[str]) -> DataFrame:
     """The asking rows of hot keys with their ``best`` offer so far.
 
-    Each slot starts with one more offer, the best of all slots before it.
+    Each block starts with one more offer, the best of all blocks before it, which has no clock.
     """
     timeline = stored(timeline)
-    slot = (F.col("clock") - F.pmod("clock", F.lit(micros(SLOT)))).alias("slot")
-    instants = timeline.groupBy(*key, slot, "clock").agg(
-        F.min("offer").alias("offer"), F.count("asker").alias("askers")
-    )
-    before = earlier_rows(Window.partitionBy(*key).orderBy("slot"))
+    per_instant = F.min("offer").alias("offer"), F.count("asker").alias("askers")
+    instants = in_blocks(timeline.groupBy(*key, "clock").agg(*per_instant), *key, "clock")
+    before = earlier_rows(Window.partitionBy(*key).orderBy("block"))
     openings = (
-        timeline.groupBy(*key, slot)
+        instants.groupBy(*key, "block")
         .agg(F.min("offer").alias("offer"))
-        .withColumns({"offer": F.min("offer").over(before), "clock": F.col("slot")})
+        .withColumn("offer", F.min("offer").over(before))
     )
-    best = F.min("offer").over(Window.partitionBy(*key, "slot").orderBy("clock"))
+    best = F.min("offer").over(Window.partitionBy(*key, "block").orderBy("clock"))
     answers = stack([instants, openings]).select(*key, "clock", "askers", best.alias("best"))
     askers, summary = timeline.where("asker IS NOT NULL"), stored(answers.where("askers > 0"))
     return salted_join(askers, summary, [*key, "clock"], size="askers", how="left").drop("askers")

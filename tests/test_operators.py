@@ -39,7 +39,7 @@ def odd_events(spark, odd_dir):
 
 
 @pytest.fixture(params=[10_000, 100, 1], ids=["no hot keys", "some hot keys", "mostly hot keys"])
-def hot_keys(request, monkeypatch):
+def hot_keys(request, monkeypatch, many_blocks):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", request.param)
 
@@ -96,6 +96,14 @@ def test_each_event_gets_the_next_of_its_key(odd_events, hot_keys):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_flood_within_one_second_is_put_in_order_by_several_tasks(spark, many_blocks):
+    flood = spark.range(200_000).selectExpr("'guest' AS key", "timestamp_micros(id) AS timestamp")
+    followed = with_next(flood, ["key"], F.unix_micros("timestamp"))
+    right = followed.where("next = unix_micros(timestamp) + 1")
+    per_task = [count for _, count in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 199_999 and max(per_task) < 100_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_match_finds_the_nearest_event(odd_events, hot_keys, forward):
     asking, offering = is_type("purchase"), is_type("click")
