@@ -6,12 +6,12 @@ import itertools
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import total
-from shoptrail.operators.graphs import followed_by, relabelled, sending_along
-from shoptrail.sources.scratch import checkpointed, stored
+from shoptrail.operators.graphs import are_few, followed_by, relabelled, sending_along
+from shoptrail.sources.scratch import stored
 
 # How many times chance a tie must exceed. At 1, modularity merges distinct groups of a large graph.
 RESOLUTION = 1.5
@@ -19,6 +19,9 @@ RESOLUTION = 1.5
 # Modularity has settled once a sweep, or a whole level, adds less than this.
 SETTLED_GAIN = 0.001
 
+# Storing and measuring cost as much as a sweep. Unless the first sweep settles, this many share it.
+SWEEPS_PER_MEASUREMENT = 3
+
 # One node in this many rests in each sweep. If all moved at once, neighbours would swap for ever.
 RESTING_ONE_IN = 4
 
@@ -56,23 +59,38 @@ class _Level:
             degrees.selectExpr("*", "target AS source", "0D AS weight")
         )
         with sending_along(ties, self.node_count) as send:
-            best, best_modularity, gain = members, -math.inf, math.inf
-            while gain >= SETTLED_GAIN:
-                volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-                offers = send(members.drop("degree").join(checkpointed(volumes), "label"))
+            best, best_modularity = members, -math.inf
+            for sweeps in itertools.chain([1, 1], itertools.repeat(SWEEPS_PER_MEASUREMENT)):
+                for sweep in range(sweeps):
+                    offers = send(self._with_volumes(members, is_stored=not sweep))
+                    members = self._best_offers(offers, str(next(seeds)))
                 # A checkpoint would keep the join's size estimate, whose digits double each sweep.
-                moved = stored(self._best_offers(offers, str(next(seeds))))
-                modularity = moved.agg(total("standing")).first()[0] / self.total_weight
-                gain = modularity - best_modularity
+                members = stored(members)
+                modularity = members.agg(total("standing")).first()[0] / self.total_weight
+                gain = (modularity - best_modularity) / sweeps
                 if gain > 0:
-                    best, best_modularity = members, modularity
-                members = moved.drop("standing")
-        return stored(best.select("node", "label"))
+                    best, best_modularity = members.selectExpr("node", "was AS label"), modularity
+                if gain < SETTLED_GAIN:
+                    return best.select("node", "label")
+
+    def _with_volumes(self, members: DataFrame, is_stored: bool) -> DataFrame:
+        """Each ``node`` and ``label`` with that community's ``volume``: the sum of its degrees.
+
+        Nodes that fit a broadcast also fit a window, which reads them once. Of more, one community
+        could overload a task, so they are summed and joined.
+        """
+        members = members.select("node", "degree", "label")
+        if are_few(self.node_count):
+            volume = F.sum("degree").over(Window.partitionBy("label"))
+            return members.select("node", "label", volume.alias("volume"))
+        members = members if is_stored else stored(members)
+        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+        return members.drop("degree").join(stored(volumes), "label")
 
     def _best_offers(self, offers: DataFrame, seed: str) -> DataFrame:
         """Each node picks the community it is tied to most beyond chance, or none if none is.
 
-        The nodes' ``standing`` before that adds up to the graph's modularity, but for a constant.
+        Its ``standing`` where it ``was`` adds up to the graph's modularity, but for a constant.
         """
         draw = F.xxhash64(F.lit(seed), "target")
         choices = offers.groupBy("target", "degree", "label", "volume").agg(
@@ -87,6 +105,7 @@ class _Level:
             .agg(
                 F.when(best["gain"] < 0, draw).otherwise(best["label"]).alias("label"),
                 F.sum(F.when(F.col("stays"), gain)).alias("standing"),
+                F.expr("max(IF(stays, label, NULL)) AS was"),
             )
             .withColumnRenamed("target", "node")
         )

@@ -37,6 +37,11 @@ def followed_by(labels: DataFrame, further: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("onward", "label").alias("label"))
 
 
+def are_few(node_count: int) -> bool:
+    """Whether a few numbers for each of so many nodes fit a broadcast."""
+    return node_count <= MAX_BROADCAST_NODES
+
+
 @contextmanager
 def sending_along(edges: DataFrame, node_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that puts a few numbers of each ``node`` on the edges that leave it.
@@ -45,7 +50,7 @@ def sending_along(edges: DataFrame, node_count: int) -> Iterator[Callable[[DataF
     no shuffle. Many nodes take a shuffle join, in which Spark splits the edges of a hub. The edges
     must be cheap to read again, as a lost executor takes its part of the cache with it.
     """
-    few_nodes = node_count <= MAX_BROADCAST_NODES
+    few_nodes = are_few(node_count)
     if few_nodes:
         tasks = tasks_for(edges.sparkSession, node_count, MIN_NODES_PER_TASK)
         edges = edges.repartition(tasks, "target").persist()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shoptrail.mining import browsing, households, queries
-from shoptrail.operators import cleaning, fixed_point
+from shoptrail.operators import cleaning, fixed_point, graphs
 from shoptrail.operators.communities import communities
 from shoptrail.operators.graphs import both_ways
 from shoptrail.sources.scratch import checkpointed
@@ -143,7 +143,9 @@ def test_an_address_links_twenty_users_but_not_twenty_one(spark):
     assert Counter(size for (size,) in rows(groups, "group_size")) == {20: 20, 1: 21}
 
 
-def test_communities_recover_planted_groups_despite_noise(spark):
+@pytest.mark.parametrize("broadcast_nodes", [1_000, 0], ids=["few nodes", "many nodes"])
+def test_communities_recover_planted_groups_despite_noise(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", broadcast_nodes)
     chance = random.Random(1)
     ties = [
         (a, b, 1.0)
