@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_per_group, with_position
+from shoptrail.session import tasks_for
 from shoptrail.sources.scratch import stored
 
 log = logging.getLogger(__name__)
@@ -19,7 +20,9 @@ FIRST_GROUP_ROWS = 200
 FIRST_GROUPINGS = 3
 HYPERPLANES = 30
 MIN_CANDIDATES = 20
-GROUPS_PER_BATCH = 100
+MIN_BLOCK_VECTORS = 500
+MAX_BLOCK_VECTORS = 30_000
+PAIRS_AT_ONCE = 2_000_000
 
 # The search has settled once a pass renews less than this share of all candidates.
 SETTLED_SHARE = 0.01
@@ -34,30 +37,53 @@ def nearest_neighbours(
     after pass, those that are close to the same vector meet, until hardly any list improves. A pass
     costs the same per vector at any size. Nearly all true neighbours are found, and which ones
     depends only on the input.
+
+    Groups that lie close together share most of their members, so one task compares a whole block
+    of them. It gets each vector once, and returns one list per vector.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x**2))
-    unit = F.transform("vector", lambda x: x / F.col("length")).alias("vector")
-    measured = vectors.withColumn("length", length).where("length > 0")
-    units = stored(measured.select(F.col("id").cast("bigint"), unit))
-    kept, order = max(MIN_CANDIDATES, 2 * count), [F.desc("similarity"), "neighbour"]
-
-    groups = _first_groups(units, group_rows)
-    floored, lists = units.withColumn("floor", F.lit(-2.0)), None
+    measured = vectors.select(F.col("id").cast("bigint"), "vector", length.alias("length"))
+    measured = stored(measured.where("length > 0"))
+    units = measured.withColumn("vector", F.transform("vector", lambda x: x / F.col("length")))
+    size, kept = measured.count(), max(MIN_CANDIDATES, 2 * count)
+    cores = tasks_for(vectors.sparkSession, size, MIN_BLOCK_VECTORS)
+    blocks = max(cores, math.ceil(size / MAX_BLOCK_VECTORS))
+
+    block = f"group DIV {FIRST_GROUPINGS} * {group_rows * blocks} DIV {size + group_rows}"
+    groups = stored(_first_groups(units, group_rows).withColumn("block", F.expr(block).cast("int")))
+    homes = groups.where(F.col("group") % FIRST_GROUPINGS == 0).selectExpr("id AS group", "block")
+    floored, lists = measured.withColumn("floor", F.lit(-2.0)), None
     while True:
-        groups = stored(groups)
-        found = _compared(groups.join(floored, "id"), kept).withColumn("is_new", F.lit(True))
+        members = groups.repartition(blocks, "id").join(floored.hint("shuffle_hash"), "id")
+        found = _compared(members, kept).withColumn("is_new", F.lit(True))
         if lists is not None:
             found = found.unionByName(lists.drop("position").withColumn("is_new", F.lit(False)))
-        pairs = found.repartition("id").groupBy("id", "neighbour")
-        pairs = pairs.agg(F.max("similarity").alias("similarity"), F.min("is_new").alias("is_new"))
-        lists = stored(top_per_group(pairs, ["id"], order, kept))
-        renewed, listed = lists.agg(F.count_if("is_new"), F.count("*")).first()
+        lists = stored(_merged(found.repartition(blocks, "id"), kept))
+        renewed, listed = _entries(lists, "is_new").agg(F.count_if("is_new"), F.count("*")).first()
         log.info("neighbour descent renewed %d of %d candidates", renewed, listed)
         if renewed <= SETTLED_SHARE * listed:
-            return lists.where(F.col("position") <= count).drop("is_new")
-        weakest = lists.where(F.col("position") == kept).selectExpr("id", "similarity AS floor")
-        groups = _neighbourhoods(lists, kept)
-        floored = units.join(weakest, "id", "left").fillna(-2.0)
+            entries = _entries(lists, "neighbour", "similarity", "position")
+            return entries.where(F.col("position") <= count)
+        weakest = lists.select("id", F.get("similarity", kept - 1).alias("floor"))
+        groups = _neighbourhoods(lists, homes, kept)
+        floored = measured.repartition(blocks, "id").join(weakest.hint("merge"), "id", "left")
+        floored = floored.fillna({"floor": -2.0})
+
+
+def _entries(lists: DataFrame, *arrays: str) -> DataFrame:
+    """One row per ``id`` and place in its equally long arrays."""
+    return lists.select("id", F.inline(F.arrays_zip(*arrays)))
+
+
+def _merged(found: DataFrame, kept: int) -> DataFrame:
+    """One list per ``id`` with the best of all its lists. What an old list has is not new."""
+    flagged = found.withColumn("is_new", F.array_repeat("is_new", F.size("neighbour")))
+    pairs = _entries(flagged, "neighbour", "similarity", "is_new").groupBy("id", "neighbour")
+    pairs = pairs.agg(F.max("similarity").alias("similarity"), F.min("is_new").alias("is_new"))
+    best = top_per_group(pairs, ["id"], [F.desc("similarity"), "neighbour"], kept)
+    fields = ["position", "neighbour", "similarity", "is_new"]
+    lists = best.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("all"))
+    return lists.select("id", *(f"all.{name}" for name in fields))
 
 
 def _first_groups(units: DataFrame, group_rows: int) -> DataFrame:
@@ -75,44 +101,82 @@ def _first_groups(units: DataFrame, group_rows: int) -> DataFrame:
     return placed.selectExpr(group, "id", "true AS is_new")
 
 
-def _neighbourhoods(lists: DataFrame, kept: int) -> DataFrame:
-    """Each vector's candidates, together with the closest of those that list it."""
-    listing = top_per_group(lists, ["neighbour"], [F.desc("similarity"), "id"], kept)
-    both = lists.selectExpr("id AS group", "neighbour AS id", "is_new").unionByName(
-        listing.selectExpr("neighbour AS group", "id", "is_new")
+def _neighbourhoods(lists: DataFrame, homes: DataFrame, kept: int) -> DataFrame:
+    """Each vector's candidates, together with the closest of those that list it, if any is new."""
+    entries = _entries(lists, "neighbour", "similarity", "is_new")
+    closest = top_per_group(entries, ["neighbour"], [F.desc("similarity"), "id"], kept)
+    listing = closest.groupBy(F.col("neighbour").alias("group")).agg(
+        F.collect_list("id").alias("listing"),
+        F.collect_list(F.when(F.col("is_new"), F.col("id"))).alias("newly_listing"),
+    )
+    newly_listed = "filter(neighbour, (other, at) -> is_new[at]) AS newly_listed"
+    listed = lists.selectExpr("id AS group", "neighbour AS listed", newly_listed)
+    both = listed.join(homes.hint("merge"), "group").join(listing.hint("merge"), "group", "left")
+    groups = both.selectExpr(
+        "block",
+        "group",
+        "array_union(listed, coalesce(listing, array())) AS members",
+        "concat(newly_listed, coalesce(newly_listing, array())) AS newcomers",
     )
-    return both.groupBy("group", "id").agg(F.max("is_new").alias("is_new"))
+    members = groups.where(F.size("newcomers") > 0).withColumn("id", F.explode("members"))
+    return members.selectExpr("block", "group", "id", "array_contains(newcomers, id) AS is_new")
 
 
 def _compared(members: DataFrame, kept: int) -> DataFrame:
-    """Within each group, the pairs with a new member that beat the ``floor`` of their first."""
+    """Within each group, the pairs with a new member that beat the ``floor`` of their first.
 
-    def improvements(group) -> tuple[np.ndarray, ...]:
-        vectors = group.vectors.reshape(len(group.id), -1)
+    A block gives the best of them as arrays of ``neighbour`` and ``similarity`` per ``id``.
+    """
+
+    def improvements(rows, is_new, units, floors) -> tuple[np.ndarray, ...]:
+        vectors = units[rows]
         similarity = (vectors @ vectors.T).round(12)
         np.fill_diagonal(similarity, -np.inf)
-        useful = (similarity > group.floor[:, None]) & (group.is_new | group.is_new[:, None])
+        useful = (similarity > floors[rows, None]) & (is_new | is_new[:, None])
         best = np.argsort(np.where(useful, -similarity, np.inf), kind="stable")[:, :kept]
-        rows, ranks = np.nonzero(np.take_along_axis(useful, best, axis=1))
-        columns = best[rows, ranks]
-        return group.id[rows], group.id[columns], similarity[rows, columns]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first in range(0, len(batch), GROUPS_PER_BATCH):
-                found = map(improvements, batch[first : first + GROUPS_PER_BATCH].itertuples())
-                columns = map(np.concatenate, zip(*found))
-                yield pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), columns)))
+        own, ranks = np.nonzero(np.take_along_axis(useful, best, axis=1))
+        other = best[own, ranks]
+        return rows[own], rows[other], similarity[own, other]
+
+    def best_of(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        own, other, similarity = map(np.concatenate, zip(*found))
+        pairs = own.astype(np.int64) << 32 | other
+        order = np.argsort(pairs)
+        firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        similarity = np.maximum.reduceat(similarity[order], firsts)
+        own, other = own[order[firsts]], other[order[firsts]]
+        ranks = np.arange(len(own)) - np.searchsorted(own, own)
+        best = np.lexsort((-similarity, own))[ranks < kept]
+        return own[best], other[best], similarity[best]
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids, lengths, floors = (block[name].to_numpy() for name in ("id", "length", "floor"))
+        vectors, seats = block["vector"].combine_chunks(), block["seats"].combine_chunks()
+        units = vectors.flatten().to_numpy().reshape(len(ids), -1) / lengths[:, None]
+        groups, is_new = np.divmod(seats.flatten().to_numpy(), 2)
+        rows = seats.value_parent_indices().to_numpy().astype(np.int32)
+        order = np.argsort(groups, kind="stable")
+        found, waiting = [], 0
+        for group in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+            found.append(improvements(rows[group], is_new[group] > 0, units, floors))
+            waiting += len(found[-1][0])
+            if waiting > PAIRS_AT_ONCE:
+                found, waiting = [best_of(found)], 0
+        own, other, similarity = best_of(found)
+        owners, starts = np.unique(own, return_index=True)
+        offsets = pa.array(np.append(starts, len(own)), pa.int32())
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (ids[other], similarity))
+        return pa.table([ids[owners], *lists], names=["id", "neighbour", "similarity"])
 
     # Rows stand for much more work than their size shows, so they are dealt out over all cores.
     usual = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(members.sparkSession.sparkContext.defaultParallelism, usual)
-    gathered = F.sort_array(F.collect_list(F.struct("id", "is_new", "floor", "vector")))
+    seats = F.collect_list(F.expr("2 * group + int(is_new)")).alias("seats")
     return (
-        members.repartition(tasks, "group")
-        .groupBy("group")
-        .agg(gathered.alias("all"))
-        .where(F.array_contains("all.is_new", True))
-        .select("all.id", "all.is_new", "all.floor", F.flatten("all.vector").alias("vectors"))
-        .mapInPandas(compare, "id bigint, neighbour bigint, similarity double")
+        members.groupBy("id", "block")
+        .agg(seats, *(F.first(name).alias(name) for name in ("vector", "length", "floor")))
+        .repartitionById(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(compare, "id bigint, neighbour array<bigint>, similarity array<double>")
     )

@@ -213,6 +213,23 @@ def test_nearest_neighbours_in_few_dimensions_are_exact(spark, distinct_vectors,
     assert len(set(zip(ids, neighbours))) == len(found)
 
 
+def test_a_block_returns_one_list_per_vector_and_does_not_change_it(spark, monkeypatch):
+    (_, vectors), returned, compare = clustered_vectors(spark, 300), [], nearest._compared
+
+    def counting(members, kept):
+        found = stored(compare(members, kept))
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(nearest, "_compared", counting)
+    in_one_block = rows(nearest.nearest_neighbours(vectors, 5))
+    assert max(returned) == 300
+
+    monkeypatch.setattr(nearest, "MAX_BLOCK_VECTORS", 60)
+    monkeypatch.setattr(nearest, "PAIRS_AT_ONCE", 500)
+    assert rows(nearest.nearest_neighbours(vectors, 5)) == in_one_block
+
+
 def test_a_graph_too_large_to_broadcast_gives_the_same_ranks(spark, odd_events, monkeypatch):
     broadcast = dict(browsing.pagerank(odd_events).collect())
     monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 0)
