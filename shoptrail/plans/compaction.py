@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.rewrite import Rewrite, in_full_files
+from shoptrail.plans.rewrite import Rewrite, full_file_layout, in_full_files
 from shoptrail.session import concurrently
 from shoptrail.sources.lake import Lake
 
@@ -38,7 +38,7 @@ def compact_silver(lake: Lake, max_file_rows: int = MAX_FILE_ROWS) -> list[dt.da
         rewrite.begin({"silver": days})
         old = lake.silver.read(days)
         packed = in_full_files(old, max_file_rows)
-        new = rewrite.stage("silver", packed, days, max_file_rows=max_file_rows)
+        new = rewrite.stage("silver", packed, days, **full_file_layout(max_file_rows))
         expected, found = concurrently(lake.spark, _checksums, [old, new])
         if found != expected:
             raise OSError("the compacted files do not hold silver's rows; silver stays as it was")

@@ -5,30 +5,68 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.windows import sum_before
+from shoptrail.operators.frames import stack
 from shoptrail.plans.transform import build_gold, build_silver
-from shoptrail.session import concurrently
+from shoptrail.session import concurrently, overriding
 from shoptrail.sources import files
 from shoptrail.sources.journal import Journal
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.scratch import stored
 
+# A plan with more scans than this costs more than the shuffle that they save.
+MAX_SCANS = 400
+
+# Spark would otherwise run a union of one-task scans as a single task.
+SEPARATE_SCANS = {"spark.sql.unionOutputPartitioning": "false"}
+
+# Most of silver's bytes are hexadecimal ids, which Snappy leaves as they are.
+DENSE_COMPRESSION = "zstd"
+
 
 def in_full_files(scanned: DataFrame, file_rows: int) -> DataFrame:
     """Deal rows that come straight from Parquet into pieces of exactly so many per run date.
 
     A row's number follows from the sizes of the files before its own, so nothing is sorted, and
-    repeated rows are spread like any others.
+    repeated rows are spread like any others. One task per piece reads just the files that hold its
+    rows. They are only shuffled if the pieces are very many, or if many would read the same file.
     """
     rows = scanned.select("*", "_metadata.file_path", "_metadata.row_index")
-    sizes = rows.groupBy("run_date", "file_path").count()
-    before = sum_before("count", Window.partitionBy("run_date").orderBy("file_path"))
-    starts = stored(sizes.select("file_path", before.alias("start")))
+    sizes = rows.groupBy("run_date", "file_path").agg(F.count("*").alias("size"))
+    largest_first = Window.partitionBy("run_date").orderBy(F.desc("size"), "file_path")
+    starts = stored(sizes.withColumn("start", sum_before("size", largest_first)))
+    spanned = F.expr(f"sequence(start DIV {file_rows}, (start + size - 1) DIV {file_rows})")
+    pieces = (
+        starts.withColumn("piece", F.explode(spanned))
+        .groupBy("run_date", "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "size", "file_path"))).alias("sources"))
+        .orderBy("piece", "run_date")
+        .take(MAX_SCANS + 1)
+    )
+
+    def scan(piece: int, sources: list[Row]) -> DataFrame:
+        path, index, start = F.col("file_path"), F.col("row_index"), piece * file_rows
+        own = rows.where(path.isin([file.file_path for file in sources]))
+        for file in sources:
+            first, end = start - file.start, start + file_rows - file.start
+            if first > 0 or end < file.size:
+                own = own.where((path != file.file_path) | index.between(first, end - 1))
+        return own.select(*scanned.columns).coalesce(1)
+
+    largest = max((file.size for row in pieces for file in row.sources), default=0)
+    if 0 < len(pieces) <= MAX_SCANS and largest <= 2 * file_rows:
+        return stack(scan(row.piece, row.sources) for row in pieces)
+    numbered = rows.join(starts.select("file_path", "start"), "file_path")
     piece = F.expr(f"(start + row_index) DIV {file_rows}")
-    return rows.join(starts, "file_path").repartition("run_date", piece).select(*scanned.columns)
+    return numbered.repartition("run_date", piece).select(*scanned.columns)
+
+
+def full_file_layout(file_rows: int) -> dict:
+    """How to write the pieces of ``in_full_files``."""
+    return {"max_file_rows": file_rows, "compression": DENSE_COMPRESSION}
 
 
 class Rewrite:
@@ -47,7 +85,8 @@ class Rewrite:
     def stage(self, layer: str, rows: DataFrame, days: Sequence[dt.date], **layout) -> DataFrame:
         """Write what ``bronze_lines``, ``silver`` or ``quarantine`` will hold, and read it back."""
         staged = getattr(self.staging, layer)
-        staged.replace(rows, days, **{"clustered": True, **layout})
+        with overriding(self.lake.spark, SEPARATE_SCANS):
+            staged.replace(rows, days, **{"clustered": True, **layout})
         return staged.read(days)
 
     def begin(self, days: Mapping[str, Sequence[dt.date]]) -> None:
@@ -85,10 +124,11 @@ class Rewrite:
         def install(layer: str) -> None:
             rows = getattr(self.staging, layer).read(days[layer])
             rows = in_full_files(rows, file_rows) if file_rows else rows
-            table = getattr(self.lake, layer)
-            table.replace(rows, days[layer], clustered=True, max_file_rows=file_rows)
+            layout = full_file_layout(file_rows) if file_rows else {}
+            getattr(self.lake, layer).replace(rows, days[layer], clustered=True, **layout)
 
-        concurrently(self.lake.spark, install, days)
+        with overriding(self.lake.spark, SEPARATE_SCANS):
+            concurrently(self.lake.spark, install, days)
         if entry["silver"]:
             build_silver(self.lake, _dates(entry["silver"]))
         if gold_days:

@@ -87,12 +87,18 @@ class DailyTable:
         clustered: bool = False,
         order_by: Sequence[str] = (),
         max_file_rows: int = 0,
+        compression: str | None = None,
     ) -> set[dt.date]:
         """Replace the run dates that occur in the rows. Returns those of ``days`` that do not."""
         stamped = rows.withColumns(day_folder_columns("run_date"))
         expected = map(self._partition, days)
         unfilled = self.folders.overwrite(
-            stamped, expected, clustered=clustered, order_by=order_by, max_file_rows=max_file_rows
+            stamped,
+            expected,
+            clustered=clustered,
+            order_by=order_by,
+            max_file_rows=max_file_rows,
+            compression=compression,
         )
         return set(map(_day_of, unfilled))
 

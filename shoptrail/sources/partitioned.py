@@ -14,12 +14,15 @@ from shoptrail.sources.scratch import small_frame
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Each open Parquet file holds a row group in memory.
+OPEN_PARQUET_FILES = 8
+
 WRITE_SETTINGS = {
     # Opening a file costs the same however little goes into it, so tiny partitions must not be
     # merged into one task that then writes hundreds of folders in a row.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     # A task with rows for only a few folders need not sort them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARQUET_FILES),
 }
 
 
@@ -91,6 +94,7 @@ class PartitionedTable:
         clustered: bool = False,
         order_by: Sequence[str] = (),
         max_file_rows: int = 0,
+        compression: str | None = None,
     ) -> set[str]:
         """Replace the partitions that the rows fall in, and return the expected ones that got none.
 
@@ -107,6 +111,8 @@ class PartitionedTable:
         writer = rows.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
         if max_file_rows:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
+        if compression:
+            writer = writer.option("compression", compression)
         with overriding(self.spark, WRITE_SETTINGS):
             writer.save(self.path, self.file_format, "overwrite", self.partition_by)
         after = concurrently(self.spark, self.folder.first_file, expected)

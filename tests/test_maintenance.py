@@ -2,11 +2,12 @@
 
 import pytest
 
-from shoptrail.plans import compaction, rewrite
+from shoptrail.plans import compaction, queries, rewrite
 from shoptrail.plans.erasure import erase_users
 from shoptrail.plans.recovery import replay_quarantine
 from shoptrail.plans.transform import transform
 from shoptrail.quality import lines
+from shoptrail.sources.lake import Lake
 from tests.support import (
     DAY,
     data_files,
@@ -18,6 +19,7 @@ from tests.support import (
     gold_rows,
     line,
     rows,
+    write_tables,
 )
 
 STOPS = {
@@ -102,3 +104,42 @@ def test_old_files_stay_if_the_new_ones_lack_a_row(lake, monkeypatch):
     with pytest.raises(OSError, match="do not hold"):
         compaction.compact_silver(lake)
     assert rows(lake.silver.read()) == before and data_files(lake.silver.path(DAY)) == files
+
+
+def test_small_files_are_merged_by_one_task_each_without_a_shuffle(spark, tmp_path, capsys):
+    lake = Lake(spark, str(tmp_path / "50% full"))
+    before = fragmented_silver(lake)
+    rewrite.in_full_files(lake.silver.read(), 10).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    assert compaction.compact_silver(lake, max_file_rows=10) == [DAY]
+    tasks = {file.name.split("-")[1] for file in data_files(lake.silver.path(DAY))}
+    assert len(tasks) == 3 and rows(lake.silver.read()) == before
+
+
+def test_a_file_far_over_the_limit_is_cut_up(lake):
+    build(lake, {DAY: [event() for _ in range(25)]})
+    before = rows(lake.silver.read())
+    assert compaction.compact_silver(lake, max_file_rows=4) == [DAY]
+    assert rows(compaction.file_counts(lake)) == [(DAY, 7, 4, 25)]
+    assert rows(lake.silver.read()) == before
+
+
+def test_only_dates_with_few_visitors_are_sorted_into_fragments(spark, tmp_path, monkeypatch):
+    fragments = max(8, spark.sparkContext.defaultParallelism)
+    busy = [event(user_id=f"u{n}") for n in range(40 * fragments)]
+    quiet = [event(on=day(1))] * 3 + [event(on=day(2))] * (fragments + 1)
+    numbered, number = [], queries.with_position
+
+    def counting(events, *order):
+        numbered.append(events.count())
+        return number(events, *order)
+
+    monkeypatch.setattr(queries, "with_position", counting)
+    found = queries.compact_silver(spark, write_tables(tmp_path, bronze_events=busy + quiet))
+    assert rows(found, "files_before", "files_after", "silver_count") == [
+        (3, 1, 3),
+        (fragments, 1, fragments + 1),
+        (fragments, 1, len(busy)),
+    ]
+    assert numbered == [len(quiet)]
