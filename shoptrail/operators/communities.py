@@ -93,7 +93,7 @@ class _Level:
         Its ``standing`` where it ``was`` adds up to the graph's modularity, but for a constant.
         """
         draw = F.xxhash64(F.lit(seed), "target")
-        choices = offers.groupBy("target", "degree", "label", "volume").agg(
+        choices = offers.groupBy("part", "target", "degree", "label", "volume").agg(
             F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS stays")
         )
         by_chance = F.expr("degree * (volume - IF(stays, degree, 0))") / self.total_weight
@@ -101,12 +101,13 @@ class _Level:
         best = F.max(F.struct(gain.alias("gain"), "stays", "label"))
         return (
             choices.where(F.col("stays") | (F.pmod(draw, F.lit(RESTING_ONE_IN)) > 0))
-            .groupBy("target", "degree")
+            .groupBy("part", "target", "degree")
             .agg(
                 F.when(best["gain"] < 0, draw).otherwise(best["label"]).alias("label"),
                 F.sum(F.when(F.col("stays"), gain)).alias("standing"),
                 F.expr("max(IF(stays, label, NULL)) AS was"),
             )
+            .drop("part")
             .withColumnRenamed("target", "node")
         )
 

@@ -54,8 +54,8 @@ def _pushed(state: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFra
     steps, moving = [state.withColumnRenamed("residual", "step_0")], state
     arrived = F.expr("sum(weight * residual) AS residual")
     for step in range(1, STEPS_PER_CYCLE + 1):
-        targets = send(moving.select("node", "residual")).groupBy(F.col("target").alias("node"))
-        moving = checkpointed(targets.agg(arrived))
+        targets = send(moving.select("node", "residual")).groupBy("part", "target")
+        moving = checkpointed(targets.agg(arrived).selectExpr("target AS node", "residual"))
         steps.append(moving.withColumnRenamed("residual", f"step_{step}"))
     return _added(steps)
 
@@ -111,8 +111,9 @@ def _with_shortcuts(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     sole = links.groupBy(F.col("target").alias("source")).agg(
         F.max("source").alias("origin"), F.max("weight").alias("share"), F.count("*").alias("links")
     )
-    routes = stored(links.join(stored(sole.where("links = 1")), "source", "left"))
-    skipped = routes.where("origin IS NOT NULL").join(state, F.col("source") == F.col("node"))
+    # This may run after every cycle, so neither join is left to become a broadcast.
+    routes = stored(links.join(stored(sole.where("links = 1")).hint("merge"), "source", "left"))
+    skipped = routes.where("origin IS NOT NULL").join(state.hint("merge"), F.expr("source = node"))
     passed_on = skipped.selectExpr(
         "target AS node", "weight * residual AS residual", "weight * settled AS settled"
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.session import tasks_for
@@ -13,6 +14,13 @@ from shoptrail.session import tasks_for
 # With a dozen numbers per node, this many take about 50 MB.
 MAX_BROADCAST_NODES = 500_000
 MIN_NODES_PER_TASK = 1_000
+MAX_NODES_PER_TASK = 200_000
+
+# Each step broadcasts anew through the driver, so the nodes must fit this many times over.
+USUAL_STEPS = 50
+
+# A target with more edges than this is too much for one task.
+HUB_EDGES = 1_000_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -46,21 +54,53 @@ def are_few(node_count: int) -> bool:
 def sending_along(edges: DataFrame, node_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that puts a few numbers of each ``node`` on the edges that leave it.
 
-    Few nodes are broadcast to edges that stay cached by target, so that summing up per target needs
-    no shuffle. Many nodes take a shuffle join, in which Spark splits the edges of a hub. The edges
-    must be cheap to read again, as a lost executor takes its part of the cache with it.
+    The edges stay cached in parts by target, so that grouping by ``part`` and ``target`` needs no
+    shuffle. Only a tiny graph's numbers are broadcast. Otherwise executors send each node's numbers
+    once to each part that has an edge from it. The edges must be cheap to read again, as a lost
+    executor takes its part of the cache with it.
     """
-    few_nodes = are_few(node_count)
-    if few_nodes:
-        tasks = tasks_for(edges.sparkSession, node_count, MIN_NODES_PER_TASK)
-        edges = edges.repartition(tasks, "target").persist()
+    cores = tasks_for(edges.sparkSession, node_count, MIN_NODES_PER_TASK)
+    parts = max(cores, math.ceil(node_count / MAX_NODES_PER_TASK))
+    hubs = _hubs(edges) if node_count > HUB_EDGES else []
+
+    def part_of(node: Column | str) -> Column:
+        return F.pmod(F.hash(node), F.lit(parts))
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.withColumn("part", part).repartitionById(parts, "part")
+
+    def broadcast(values: DataFrame) -> DataFrame:
+        return placed.join(F.broadcast(values.withColumnRenamed("node", "source")), "source")
 
-    def send(values: DataFrame) -> DataFrame:
-        sources = values.withColumnRenamed("node", "source")
-        return edges.join(F.broadcast(sources) if few_nodes else sources, "source")
+    def route(values: DataFrame) -> DataFrame:
+        sources = dealt(values.withColumnRenamed("node", "source"), part_of("source"))
+        addressed = routes.join(sources.hint("shuffle_hash"), ["part", "source"])
+        copies = dealt(addressed, F.explode("parts")).drop("parts")
+        arrived = placed.join(copies.hint("shuffle_hash"), ["part", "source"])
+        return arrived.withColumn("part", part_of("target")) if hubs else arrived
 
+    # A hub's edges lie with their sources, so there the grouping does shuffle its partial sums.
+    anchor = F.when(F.col("target").isin(hubs), F.col("source")).otherwise(F.col("target"))
+    with _cached(dealt(edges, part_of(anchor))) as placed:
+        if are_few(USUAL_STEPS * node_count):
+            yield broadcast
+        else:
+            wanted = placed.select("source", "part").distinct().groupBy("source")
+            wanted = wanted.agg(F.collect_list("part").alias("parts"))
+            with _cached(dealt(wanted, part_of("source"))) as routes:
+                # Spark only knows how a cache is partitioned once it is filled.
+                routes.count()
+                yield route
+
+
+def _hubs(edges: DataFrame) -> list:
+    crowded = edges.groupBy("target").count().where(F.col("count") > HUB_EDGES)
+    return [row.target for row in crowded.collect()]
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
-        yield send
+        yield rows.persist()
     finally:
-        if few_nodes:
-            edges.unpersist()
+        rows.unpersist()

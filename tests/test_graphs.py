@@ -105,6 +105,50 @@ def test_purchase_chance_reaches_back_along_a_long_chain(spark):
     assert [row.purchase_chance for row in chances] == pytest.approx([0.5] * 5_000, rel=1e-3)
 
 
+@pytest.fixture
+def step_plans(monkeypatch, capsys):
+    """Gives the plans of all steps that an iteration has taken."""
+
+    def explaining(result):
+        result.explain()
+        return checkpointed(result)
+
+    monkeypatch.setattr(fixed_point, "checkpointed", explaining)
+    return lambda: capsys.readouterr().out
+
+
+def views_leading_to_one_product(shoppers: int) -> list[dict]:
+    return [
+        event(at=at, user_id=f"u{n}", product_id=product)
+        for n in range(shoppers)
+        for at, product in enumerate([f"p{n}", "hit"])
+    ]
+
+
+def test_purchase_chance_of_many_products_does_not_iterate_through_broadcasts(spark, step_plans):
+    purchases = [event("purchase", at=5, user_id=f"u{n}") for n in range(3_000)]
+    events = timed(spark, views_leading_to_one_product(12_000) + purchases)
+
+    chances = browsing.purchase_chance(events).collect()
+    assert [row.purchase_chance for row in chances] == pytest.approx([0.25] * 12_001, rel=1e-3)
+    plans = step_plans()
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
+
+
+def test_the_edges_into_a_hub_are_spread_over_tasks_and_still_add_up(spark, monkeypatch):
+    limits = {"MAX_BROADCAST_NODES": 0, "MAX_NODES_PER_TASK": 50, "HUB_EDGES": 100}
+    for name, value in limits.items():
+        monkeypatch.setattr(graphs, name, value)
+    nodes = spark.range(200).selectExpr("id AS node", "id AS value")
+    edges = nodes.selectExpr("node AS source", "explode(array(0, node + 1)) AS target")
+
+    with graphs.sending_along(edges, 201) as send:
+        into_hub = send(nodes).selectExpr("target", "spark_partition_id()").where("target = 0")
+        assert max(Counter(rows(into_hub)).values()) < 100
+        sums = rows(send(nodes).groupBy("part", "target").sum("value").drop("part"))
+    assert sums == [(0, sum(range(200))), *((n + 1, n) for n in range(200))]
+
+
 def test_linked_groups_equal_a_search_from_every_user(spark, data_dir):
     seen = ask(data_dir, "SELECT DISTINCT user_id, ip_address FROM ${identified_events}")
     links = [(("user", user), ("address", address)) for user, address in seen if address]
