@@ -135,6 +135,15 @@ def test_purchase_chance_of_many_products_does_not_iterate_through_broadcasts(sp
     assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
 
 
+def test_pagerank_of_many_products_does_not_iterate_through_broadcasts(spark, step_plans):
+    scores = dict(browsing.pagerank(timed(spark, views_leading_to_one_product(12_000))).collect())
+    hit = 1 + 0.85 * 12_000
+    assert scores.pop("hit") == pytest.approx(hit / (hit + 12_000), rel=1e-3)
+    assert list(scores.values()) == pytest.approx([1 / (hit + 12_000)] * 12_000, rel=1e-3)
+    plans = step_plans()
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
+
+
 def test_the_edges_into_a_hub_are_spread_over_tasks_and_still_add_up(spark, monkeypatch):
     limits = {"MAX_BROADCAST_NODES": 0, "MAX_NODES_PER_TASK": 50, "HUB_EDGES": 100}
     for name, value in limits.items():
