@@ -5,28 +5,43 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Files of this many rows have some megabytes, and are not worth a shuffle to merge them.
+AMPLE_FILE_ROWS = 25_000
+
 
 def run_dates(deliveries: DataFrame) -> list[dt.date]:
     """The distinct run dates, oldest first. The calendar bounds their number."""
     return sorted(row.run_date for row in deliveries.select("run_date").distinct().collect())
 
 
-def arranged_by_run_date(deliveries: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+def arranged_by_run_date(
+    deliveries: DataFrame, open_files: int = 0
+) -> tuple[DataFrame, list[dt.date]]:
     """The rows, ready to be written to daily folders, and their run dates.
 
     A large table of deliveries is usually stored in the order they came, and shuffling it would
     cost more than all else. So rows are only rebalanced if their tasks would each write to many
-    folders, or would leave most cores idle.
+    folders, or would leave most cores idle. Many folders do no harm if the files get ample rows,
+    and each task writes fewer than the ``open_files`` that it can fill at once.
     """
-    pieces = deliveries.select("run_date", F.spark_partition_id().alias("task")).distinct()
-    days = pieces.groupBy("run_date").agg(F.count("*"), F.max("task") + 1).collect()
-    files = sum(count for _, count, _ in days)
-    tasks = max((reach for *_, reach in days), default=0)
+    pieces = deliveries.select("run_date", F.spark_partition_id().alias("task"))
+    pieces = pieces.groupBy("run_date", "task").count()
+    pieces = pieces.withColumn("folders", F.count("*").over(Window.partitionBy("task")))
+    days = pieces.groupBy("run_date").agg(
+        F.count("*").alias("files"),
+        F.sum("count").alias("rows"),
+        F.max("folders").alias("folders"),
+        (F.max("task") + 1).alias("tasks"),
+    )
+    days = days.collect()
+    files, rows = sum(day.files for day in days), sum(day.rows for day in days)
+    tasks = max((day.tasks for day in days), default=0)
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if files > 2 * (tasks + len(days)) or 2 * tasks < cores:
+    harmless = rows >= AMPLE_FILE_ROWS * files and all(day.folders < open_files for day in days)
+    if (files > 2 * (tasks + len(days)) and not harmless) or 2 * tasks < cores:
         deliveries = deliveries.hint("rebalance", "run_date")
     return deliveries, sorted(day for day, *_ in days)
 

@@ -53,6 +53,6 @@ def transform(lake: Lake, days: Sequence[dt.date]) -> None:
 
 def transform_delivery(lake: Lake, bronze: DataFrame) -> None:
     """Take already decoded raw events to gold, replacing exactly the run dates they belong to."""
-    arranged, days = arranged_by_run_date(bronze)
+    arranged, days = arranged_by_run_date(bronze, lake.silver.folders.open_files)
     lake.silver.replace(cleaning.to_silver(arranged), days, clustered=True)
     build_gold(lake, days)

@@ -158,10 +158,10 @@ class Lake:
 
     def land_events(self, events: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write raw events as JSON lines. Each run date replaces its earlier copy."""
-        arranged, _ = arranged_by_run_date(events)
+        arranged, _ = arranged_by_run_date(events, self.bronze.folders.open_files)
         self.bronze.replace(arranged, days, clustered=True)
 
     def land_lines(self, lines: DataFrame, days: Iterable[dt.date] = ()) -> None:
         """Write undecoded lines as they are. Any of ``days`` without lines gets an empty file."""
-        arranged, _ = arranged_by_run_date(lines)
+        arranged, _ = arranged_by_run_date(lines, self.bronze_lines.folders.open_files)
         self.bronze_lines.replace(arranged, days, clustered=True, order_by=["line_id"])

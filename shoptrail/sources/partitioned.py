@@ -14,15 +14,14 @@ from shoptrail.sources.scratch import small_frame
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Each open Parquet file holds a row group in memory.
+# Each open Parquet file holds a row group in memory, and a file of lines only a small buffer.
 OPEN_PARQUET_FILES = 8
+OPEN_LINE_FILES = 128
 
 WRITE_SETTINGS = {
     # Opening a file costs the same however little goes into it, so tiny partitions must not be
     # merged into one task that then writes hundreds of folders in a row.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-    # A task with rows for only a few folders need not sort them first.
-    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARQUET_FILES),
 }
 
 
@@ -46,6 +45,7 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.folder = files.Folder(spark, path)
+        self.open_files = OPEN_LINE_FILES if file_format in ("json", "text") else OPEN_PARQUET_FILES
 
     def partition(self, *values: object) -> str:
         """The partition that holds the given values of the partition columns."""
@@ -113,7 +113,9 @@ class PartitionedTable:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
         if compression:
             writer = writer.option("compression", compression)
-        with overriding(self.spark, WRITE_SETTINGS):
+        # A task with rows for fewer folders than this need not sort them first.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(self.open_files)}
+        with overriding(self.spark, WRITE_SETTINGS | unsorted):
             writer.save(self.path, self.file_format, "overwrite", self.partition_by)
         after = concurrently(self.spark, self.folder.first_file, expected)
         return {name for name, old, new in zip(expected, before, after) if old == new}

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail import registry
@@ -11,6 +12,7 @@ from shoptrail.mining.browsing import view_steps
 from shoptrail.models import propensity
 from shoptrail.operators import cleaning
 from shoptrail.operators.deliveries import arranged_by_run_date
+from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.session import overriding
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.tables import ShopTables
@@ -75,6 +77,22 @@ def test_only_scattered_deliveries_are_shuffled_for_writing(spark, plan, day_num
     assert len(days) == 30 and ("Exchange" in plan(arranged)) == shuffled
 
 
+def test_scattered_events_that_fill_their_files_land_unshuffled(spark, lake, plan, monkeypatch):
+    tasks, writes = max(4, spark.sparkContext.defaultParallelism), []
+    fields = (f"CAST(id AS {kind}) AS {name}" for name, kind in EVENT_COLUMNS.items())
+    run_date = f"date_add(DATE '{DAY}', int(id % 12)) AS run_date"
+    events = spark.range(0, 12 * 30_000 * tasks, 1, tasks).selectExpr(*fields, run_date)
+
+    def note(writer, *_):
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append(("Exchange" in plan(writer._df), open_files > 12))
+
+    monkeypatch.setattr(DataFrameWriter, "save", note)
+    lake.land_events(events)
+    assert writes == [(False, True)]
+    assert "Exchange" in plan(arranged_by_run_date(events, open_files=8)[0])
+
+
 def test_without_hot_keys_time_order_costs_one_shuffle(spark, sample_dir, plan):
     events = ShopTables(spark, sample_dir).timed_events()
     for result in (last_click_attribution(events), view_steps(events)):
