@@ -54,7 +54,7 @@ def pagerank(
         F.lit(1.0).alias("constant"),
         (1 / F.col("views")).alias("importance"),
     )
-    edges = steps.where(moves).join(products, "source")
+    edges = steps.where(moves).join(products.hint("merge"), "source")
     weighted = edges.withColumn("weight", damping * F.col("steps") / F.col("departures"))
     ranks = fixed_point(nodes, weighted, allowed_residual=F.lit(tolerance / 2.5))
     score = F.col("value") / ranks.agg(F.sum("value")).scalar()
@@ -85,7 +85,7 @@ def purchase_chance(events: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     # The chance flows backwards, from a product to the one viewed before it.
     edges = (
         steps.where(F.col("source") != F.col("target"))
-        .join(products, "source")
+        .join(products.hint("merge"), "source")
         .selectExpr("target AS source", "source AS target", "steps / departures AS weight")
     )
     all_views = steps.agg(total("steps")).first()[0]

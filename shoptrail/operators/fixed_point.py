@@ -35,7 +35,8 @@ def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) ->
     """
     numbered = stored(nodes.withColumn("label", F.monotonically_increasing_id()))
     node_count = numbered.count()
-    links = stored(relabelled(edges.select("source", "target", "weight"), numbered))
+    # Going by their compressed size, Spark would broadcast even hundreds of thousands of nodes.
+    links = stored(relabelled(edges.select("source", "target", "weight"), numbered.hint("merge")))
     state = numbered.selectExpr("label AS node", "importance", "constant AS residual")
     state = state.withColumns(dict.fromkeys(["value", "gained", "settled"], F.lit(0.0)))
     for shortcuts in range(MAX_SHORTCUTS):
@@ -44,7 +45,7 @@ def fixed_point(nodes: DataFrame, edges: DataFrame, allowed_residual: Column) ->
                 state = _mixed(checkpointed(_pushed(state, send)))
                 if not state.where(F.abs("residual") > allowed_residual).count():
                     values = state.selectExpr("node AS label", "value")
-                    return numbered.join(values, "label").drop("label")
+                    return numbered.join(values.hint("merge"), "label").drop("label")
         state, links = _with_shortcuts(state, links)
     raise RuntimeError("the values did not settle")
 

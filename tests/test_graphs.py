@@ -11,7 +11,7 @@ from shoptrail.mining import browsing, households, queries
 from shoptrail.operators import cleaning, fixed_point, graphs
 from shoptrail.operators.communities import communities
 from shoptrail.operators.graphs import both_ways
-from shoptrail.sources.scratch import checkpointed
+from shoptrail.sources.scratch import checkpointed, stored
 from tests.support import ask, bronze, event, frame, rows, timed
 
 
@@ -144,6 +144,22 @@ def test_pagerank_of_many_products_does_not_iterate_through_broadcasts(spark, st
     assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
 
 
+@pytest.mark.parametrize("job", [browsing.pagerank, browsing.purchase_chance])
+def test_products_are_not_broadcast_before_or_after_the_iteration(spark, monkeypatch, capsys, job):
+    def explained(result):
+        # Spark may still turn a join into a broadcast while it runs.
+        result.collect()
+        result.explain()
+        return result
+
+    for module in (browsing, fixed_point):
+        monkeypatch.setattr(module, "stored", lambda result: stored(explained(result)))
+
+    assert explained(job(timed(spark, views_leading_to_one_product(12_000)))).count() == 12_001
+    plans = capsys.readouterr().out
+    assert plans.count("Join") > 0 and plans.count("Broadcast") == 0
+
+
 def test_the_edges_into_a_hub_are_spread_over_tasks_and_still_add_up(spark, monkeypatch):
     limits = {"MAX_BROADCAST_NODES": 0, "MAX_NODES_PER_TASK": 50, "HUB_EDGES": 100}
     for name, value in limits.items():
